@@ -10,10 +10,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from poolspeed.calibration.least_squares import in_memory, minimize, on_cluster
+from poolspeed.calibration.least_squares import in_memory, minimize, on_cluster, search
 from poolspeed.functions.columns import at_most, clipped, weighted_mean
 from poolspeed.models import Behavioral, RefiSCurve
 from poolspeed.models.base import monthly
@@ -37,6 +37,8 @@ _CURVE_ONLY, _WITH_BURNOUT, _EVERYTHING = 4, 6, 18
 _START_MIDPOINTS = (-0.02, -0.005, 0.003, 0.01, 0.025)
 _START_STEEPNESSES = (100.0, 900.0)
 _TOLERANCE = 1e-5
+# With no more reports than this, single ones shape the error surface, so the grid must be fine.
+_FEW_REPORTS = 5000
 _TRAITS = ("loan_month", "incentive", "passed_up")
 
 
@@ -84,39 +86,42 @@ def _fit(observations: DataFrame, seasoning_months: float, n_free: int) -> Fit |
     needed = [*_TRAITS, "calendar", "exposure", "smm"]
     cached = observations.select(*needed, "n_reports", "scatter").persist()
     try:
-        grid = _coarse_grid(cached)
-        if not grid.num_rows:
+        grid, n_rough = _averaged(cached, _coarse_cells(), F.lit(0)), min(n_free, _WITH_BURNOUT)
+        n_reports, exposure, scatter = (
+            grid[name].to_numpy().sum() for name in ("n_reports", "exposure", "scatter")
+        )
+        if not n_reports:
             return None
-        on_grid = in_memory(gram, grid.combine_chunks().to_batches()[0])
-        n_rough = min(n_free, _WITH_BURNOUT)
+        if n_reports <= _FEW_REPORTS:
+            grid, n_rough = _averaged(cached, _coarse_cells(zoom=10), F.col("calendar")), n_free
         starts = (
             completed(np.array([*neutral[:2], *shape]))[:n_rough]
             for shape in itertools.product(_START_MIDPOINTS, _START_STEEPNESSES)
         )
-        rough = (minimize(on_grid, start, _BOUNDS[:, :n_rough], _TOLERANCE) for start in starts)
-        start = completed(min(rough, key=lambda each: each.squared_error).parameters)[:n_free]
+        on_grid = in_memory(gram, grid.combine_chunks().to_batches()[0])
+        rough = search(on_grid, starts, _BOUNDS[:, :n_rough], _TOLERANCE).parameters
         on_reports = on_cluster(gram, cached.select(*needed))
-        best = minimize(on_reports, start, _BOUNDS[:, :n_free], _TOLERANCE)
+        best = minimize(on_reports, completed(rough)[:n_free], _BOUNDS[:, :n_free], _TOLERANCE)
     finally:
         cached.unpersist()
-    n_reports, exposure, scatter = (
-        grid[name].to_numpy().sum() for name in ("n_reports", "exposure", "scatter")
-    )
     mse = (best.squared_error + scatter) / exposure
     return Fit(_model(completed(best.parameters)), int(n_reports), float(mse))
 
 
-def _coarse_grid(observations: DataFrame) -> pa.Table:
-    """The observations averaged over at most 21 ages, 161 incentives and 13 levels of burnout."""
-    bands = [
-        F.floor(at_most(F.col("loan_month"), 60.0) / 3),
-        F.floor(clipped(F.col("incentive"), -0.08, 0.08) * 1000),
-        F.floor(at_most(F.sqrt("passed_up"), 1.2) * 10),
-    ]
+def _coarse_cells(zoom: int = 1) -> list[Column]:
+    """Without zoom, at most 21 ages, 161 incentives and 13 levels of burnout."""
+    positions = (
+        at_most(F.col("loan_month"), 60.0) / 3,
+        clipped(F.col("incentive"), -0.08, 0.08) * 1000,
+        at_most(F.sqrt("passed_up"), 1.2) * 10,
+    )
+    return [F.floor(position * zoom) for position in positions]
+
+
+def _averaged(observations: DataFrame, cells: list[Column], calendar: Column) -> pa.Table:
     means = [weighted_mean(name, "exposure").alias(name) for name in (*_TRAITS, "smm")]
     sums = [F.sum(name).alias(name) for name in ("exposure", "n_reports", "scatter")]
-    grid = observations.groupBy(*bands).agg(*means, *sums).withColumn("calendar", F.lit(0))
-    return grid.toArrow()
+    return observations.groupBy(*cells, calendar.alias("calendar")).agg(*means, *sums).toArrow()
 
 
 def _model(parameters: np.ndarray) -> Behavioral:

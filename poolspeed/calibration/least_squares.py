@@ -6,6 +6,7 @@ numbers come back.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -75,6 +76,26 @@ def minimize(
     return Solution(parameters, float(gram[-1, -1]))
 
 
+def search(
+    evaluate: Evaluate, starts: Iterable[np.ndarray], bounds: np.ndarray, tolerance: float
+) -> Solution:
+    """The lowest minimum found from many starts. This is too many evaluations for large data.
+
+    Each parameter of the best is then scanned over its whole range, in case a ridge hides a
+    lower valley, and the descent goes on from there.
+    """
+    error = attrgetter("squared_error")
+    best = min((minimize(evaluate, start, bounds, tolerance) for start in starts), key=error)
+    alone = np.eye(bounds.shape[1], dtype=bool)
+    for _ in range(_MAX_STEPS):
+        scan = np.vstack([np.where(alone, x, best.parameters) for x in np.linspace(*bounds, 21)])
+        errors = [gram[-1, -1] for gram in evaluate(scan)]
+        if min(errors) >= (1.0 - tolerance) * best.squared_error:
+            break
+        best = minimize(evaluate, scan[np.argmin(errors)], bounds, tolerance)
+    return best
+
+
 def _step(start: np.ndarray, gram: np.ndarray, bounds: np.ndarray, damping: float) -> np.ndarray:
     curvature, descent = gram[:-1, :-1], gram[:-1, -1]
     pinned = np.where(descent < 0, start <= bounds[0], start >= bounds[1])

@@ -44,6 +44,13 @@ class PoolBlock:
         annuity = np.where(growth > 0, -np.expm1(-self.months_left * growth), self.months_left)
         return annuity / annuity[:, :1]
 
+    @cached_property
+    def instalment_share(self) -> np.ndarray:
+        """The share of each month's opening balance that falls due as principal."""
+        rate, term = self["wac"] / 12.0, np.maximum(self.months_left[:, :-1], 1.0)
+        with np.errstate(over="ignore"):
+            return np.divide(rate, np.expm1(term * np.log1p(rate)), out=1.0 / term, where=rate > 0)
+
 
 class Runoff:
     """The monthly cash flows of a block at the given speeds, per unit of starting balance."""
@@ -69,7 +76,7 @@ class Runoff:
     @property
     def scheduled(self) -> np.ndarray:
         """Principal that falls due."""
-        return self.opening - self.exposure
+        return self.opening * self._block.instalment_share
 
     @property
     def prepaid(self) -> np.ndarray:

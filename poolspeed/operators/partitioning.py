@@ -16,9 +16,13 @@ _UNKNOWN_SIZE = 1 << 62
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The size of the tables behind ``rows`` as far as Spark knows it, without running a job."""
+    """The size of the stored tables behind ``rows``, found without running a job.
+
+    Checkpoints and stream batches do not count: Spark's guess at their size can be absurdly high.
+    """
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+    sources = (leaves.apply(i) for i in range(leaves.size()))
+    sizes = (int(each.stats().sizeInBytes()) for each in sources if "Relation" in each.nodeName())
     return sum(size for size in sizes if size < _UNKNOWN_SIZE)
 
 

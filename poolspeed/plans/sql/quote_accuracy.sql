@@ -1,7 +1,8 @@
 WITH pairs AS (
     SELECT dealer, smm, if(speed_unit = 'smm', speed, 1 - pow(1 - speed, 1 / 12)) AS quoted
     FROM kept_reports JOIN tidy_quotes USING (pool_id)
-    WHERE dealer <> '' AND speed BETWEEN 0 AND 1 AND speed_unit IN ('smm', 'cpr')
+    WHERE dealer <> '' AND speed_unit IN ('smm', 'cpr')
+      AND speed BETWEEN 0 AND 1 AND isfinite(speed)
       AND epoch_us(quoted_at) >= epoch_us(report_month - 60)
       AND epoch_us(quoted_at) < epoch_us(report_month)
     QUALIFY row_number() OVER (

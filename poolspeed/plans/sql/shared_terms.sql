@@ -1,5 +1,7 @@
 -- Definitions that the other statements in this folder build on. Each goes by the letter of the
 -- rules, one row per month, and shares no shortcut with the Spark jobs that it is compared with.
+-- Ranges are paired with isfinite() because Parquet statistics leave NaN out, and DuckDB drops a
+-- bound that the statistics seem to guarantee.
 WITH tape AS NOT MATERIALIZED (
     SELECT * REPLACE (
         coalesce(original_term, 360) AS original_term, coalesce(balance, 0) AS balance,
@@ -11,7 +13,8 @@ WITH tape AS NOT MATERIALIZED (
     FROM valid_pools WHERE isfinite(wac)
 ), live_pools AS NOT MATERIALIZED (
     FROM valid_pools
-    WHERE age < original_term AND balance > 0 AND isfinite(balance) AND wac BETWEEN 0 AND 1
+    WHERE age < original_term AND balance > 0 AND isfinite(balance)
+      AND wac BETWEEN 0 AND 1 AND isfinite(wac)
 
 ), distinct_updates AS NOT MATERIALIZED (
     SELECT DISTINCT *, coalesce(age BETWEEN 0 AND 4294967295
@@ -33,11 +36,11 @@ WITH tape AS NOT MATERIALIZED (
 ), valid_configs AS NOT MATERIALIZED (
     SELECT * REPLACE (coalesce(model_version, 0) AS model_version)
     FROM model_configs
-    WHERE model_type = 'CONST_CPR' AND param BETWEEN 0 AND 1
+    WHERE model_type = 'CONST_CPR' AND param BETWEEN 0 AND 1 AND isfinite(param)
        OR model_type = 'PSA' AND param >= 0 AND NOT isnan(param)
        OR model_type = 'REFI_SCURVE' AND 0 <= scurve_floor AND scurve_floor <= scurve_ceiling
           AND scurve_ceiling <= 1 AND isfinite(scurve_midpoint) AND isfinite(scurve_steepness)
-          AND isfinite(scurve_seasoning_months)
+          AND isfinite(scurve_ceiling) AND isfinite(scurve_seasoning_months)
 
 ), delivered_rates AS NOT MATERIALIZED (
     SELECT scenario_id, probability, unnest(range(len(mortgage_rate))) AS t,
@@ -47,7 +50,8 @@ WITH tape AS NOT MATERIALIZED (
     -- With how long the path stays finite, and how long it stays within [0, 1].
     SELECT *,
         min(if(isfinite(rate), n_months, t)) OVER (PARTITION BY scenario_id) AS finite_months,
-        min(if(rate BETWEEN 0 AND 1, n_months, t)) OVER (PARTITION BY scenario_id) AS sane_months
+        min(if(isfinite(rate) AND rate BETWEEN 0 AND 1, n_months, t))
+            OVER (PARTITION BY scenario_id) AS sane_months
     FROM delivered_rates
 
 ), psa_speeds AS NOT MATERIALIZED (
@@ -121,7 +125,7 @@ WITH tape AS NOT MATERIALIZED (
 ), pooled_loans AS NOT MATERIALIZED (
     FROM loans
     WHERE pool_id IS NOT NULL AND balance > 0 AND isfinite(balance)
-      AND age BETWEEN 0 AND 4294967295 AND note_rate BETWEEN 0 AND 1
+      AND age BETWEEN 0 AND 4294967295 AND note_rate BETWEEN 0 AND 1 AND isfinite(note_rate)
 
 ), standing_reports AS NOT MATERIALIZED (
     SELECT *, year(report_month) * 12 + month(report_month) AS month_no
@@ -135,7 +139,7 @@ WITH tape AS NOT MATERIALIZED (
 ), rated_reports AS NOT MATERIALIZED (
     SELECT *, wac - mortgage_rate AS incentive
     FROM kept_reports JOIN market_rates USING (report_month)
-    WHERE age >= 0 AND wac BETWEEN 0 AND 1 AND mortgage_rate BETWEEN 0 AND 1
+    WHERE age >= 0 AND wac BETWEEN 0 AND 1 AND mortgage_rate BETWEEN 0 AND 1 AND isfinite(incentive)
 
 ), tidy_quotes AS NOT MATERIALIZED (
     SELECT * REPLACE (
