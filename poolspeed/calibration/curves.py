@@ -6,6 +6,7 @@ refined by passes over all the reports, which also gives its exact error.
 """
 
 import itertools
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolspeed.calibration.least_squares import in_memory, minimize, on_cluster, search
-from poolspeed.functions.columns import at_most, clipped, weighted_mean
+from poolspeed.functions.columns import as_column, at_most, clipped, weighted_mean
 from poolspeed.models import Behavioral, RefiSCurve
 from poolspeed.models.base import monthly
 from poolspeed.models.rate_driven import logistic, seasoning_ramp
@@ -37,7 +38,7 @@ _CURVE_ONLY, _WITH_BURNOUT, _EVERYTHING = 4, 6, 18
 _START_MIDPOINTS = (-0.02, -0.005, 0.003, 0.01, 0.025)
 _START_STEEPNESSES = (100.0, 900.0)
 _TOLERANCE = 1e-5
-# With no more reports than this, single ones shape the error surface, so the grid must be fine.
+# With no more reports than this, single ones shape the error surface, so none is blurred.
 _FEW_REPORTS = 5000
 _TRAITS = ("loan_month", "incentive", "passed_up")
 
@@ -93,7 +94,7 @@ def _fit(observations: DataFrame, seasoning_months: float, n_free: int) -> Fit |
         if not n_reports:
             return None
         if n_reports <= _FEW_REPORTS:
-            grid, n_rough = _averaged(cached, _coarse_cells(zoom=10), F.col("calendar")), n_free
+            grid, n_rough = _averaged(cached, _TRAITS, F.col("calendar")), n_free
         starts = (
             completed(np.array([*neutral[:2], *shape]))[:n_rough]
             for shape in itertools.product(_START_MIDPOINTS, _START_STEEPNESSES)
@@ -108,20 +109,22 @@ def _fit(observations: DataFrame, seasoning_months: float, n_free: int) -> Fit |
     return Fit(_model(completed(best.parameters)), int(n_reports), float(mse))
 
 
-def _coarse_cells(zoom: int = 1) -> list[Column]:
-    """Without zoom, at most 21 ages, 161 incentives and 13 levels of burnout."""
+def _coarse_cells() -> list[Column]:
+    """At most 21 ages, 161 incentives and 13 levels of burnout."""
     positions = (
         at_most(F.col("loan_month"), 60.0) / 3,
         clipped(F.col("incentive"), -0.08, 0.08) * 1000,
         at_most(F.sqrt("passed_up"), 1.2) * 10,
     )
-    return [F.floor(position * zoom) for position in positions]
+    return [F.floor(position) for position in positions]
 
 
-def _averaged(observations: DataFrame, cells: list[Column], calendar: Column) -> pa.Table:
+def _averaged(observations: DataFrame, cells: Sequence[Column | str], calendar: Column) -> pa.Table:
     means = [weighted_mean(name, "exposure").alias(name) for name in (*_TRAITS, "smm")]
     sums = [F.sum(name).alias(name) for name in ("exposure", "n_reports", "scatter")]
-    return observations.groupBy(*cells, calendar.alias("calendar")).agg(*means, *sums).toArrow()
+    keys = [as_column(cell).alias(f"cell_{i}") for i, cell in enumerate(cells)]
+    grid = observations.groupBy(*keys, calendar.alias("calendar")).agg(*means, *sums).toArrow()
+    return grid.sort_by([(name, "ascending") for name in grid.column_names])
 
 
 def _model(parameters: np.ndarray) -> Behavioral:

@@ -18,7 +18,8 @@ Gram = Callable[[np.ndarray, pa.RecordBatch], np.ndarray]
 Evaluate = Callable[[Sequence[np.ndarray]], Sequence[np.ndarray]]
 
 _MAX_STEPS = 60
-_MAX_DAMPING = 1e6
+_SCAN_LEVELS = 41
+_MIN_DAMPING, _MAX_DAMPING = 1e-9, 1e6
 
 
 class Solution(NamedTuple):
@@ -58,20 +59,20 @@ def minimize(
     """Descend from ``start`` until a step gains less than ``tolerance`` of the error.
 
     A Gram matrix has the residual in its last row and column. ``bounds`` has a row of lower and a
-    row of upper limits. Three dampings are tried at once, since a pass costs more than a candidate.
+    row of upper limits. After a failed step, several shorter ones are tried in the same pass.
     """
-    parameters, (gram,), damping = start, evaluate([start]), 1e-3
+    parameters, (gram,), dampings = start, evaluate([start]), [1e-4]
     for _ in range(_MAX_STEPS):
-        dampings = [damping / 30, damping, damping * 30]
         candidates = [_step(parameters, gram, bounds, each) for each in dampings]
         grams = evaluate(candidates)
         best = int(np.argmin([each[-1, -1] for each in grams]))
         gain = gram[-1, -1] - grams[best][-1, -1]
         if gain > 0:
-            parameters, gram, damping = candidates[best], grams[best], max(dampings[best], 1e-8)
+            parameters, gram = candidates[best], grams[best]
+            dampings = [max(dampings[best] / 10, _MIN_DAMPING)]
         else:
-            damping *= 1e3
-        if abs(gain) <= tolerance * gram[-1, -1] or damping > _MAX_DAMPING:
+            dampings = [dampings[-1] * factor for factor in (10, 100, 1000)]
+        if abs(gain) <= tolerance * gram[-1, -1] or dampings[0] > _MAX_DAMPING:
             break
     return Solution(parameters, float(gram[-1, -1]))
 
@@ -86,9 +87,9 @@ def search(
     """
     error = attrgetter("squared_error")
     best = min((minimize(evaluate, start, bounds, tolerance) for start in starts), key=error)
-    alone = np.eye(bounds.shape[1], dtype=bool)
+    alone, levels = np.eye(bounds.shape[1], dtype=bool), np.linspace(*bounds, _SCAN_LEVELS)
     for _ in range(_MAX_STEPS):
-        scan = np.vstack([np.where(alone, x, best.parameters) for x in np.linspace(*bounds, 21)])
+        scan = np.vstack([np.where(alone, level, best.parameters) for level in levels])
         errors = [gram[-1, -1] for gram in evaluate(scan)]
         if min(errors) >= (1.0 - tolerance) * best.squared_error:
             break

@@ -17,6 +17,7 @@ from poolspeed.functions.columns import clipped
 from poolspeed.functions.rules import fails, is_finite
 from poolspeed.functions.speeds import cpr_to_smm
 from poolspeed.operators.loans import usable_loans
+from poolspeed.operators.partitioning import spread
 from poolspeed.operators.sweep import block_of
 
 _RATE_KNOTS_BP = (300, 400, 500, 550, 600, 650, 700, 750, 800, 1000)
@@ -31,8 +32,7 @@ def train_payoff_models(loans: DataFrame, folds: int = 2) -> list[LinearModel]:
         raise ValueError(f"cross-fitting needs at least two folds, got {folds}")
     features = _features()
     labelled = (
-        usable_loans(loans)
-        .where(F.col("paid_off").isNotNull())
+        spread(usable_loans(loans).where(F.col("paid_off").isNotNull()), len(features), "loan_id")
         .withColumns({"fold": _fold(folds), "label": F.col("paid_off").cast("double"), **features})
         .select("fold", "label", *features)
         .persist()

@@ -1,4 +1,4 @@
-"""The command line: list the standard runs, start one, or project a tape with any built-in model."""
+"""The command line: list the standard runs, start one, or project a tape with a given model."""
 
 import argparse
 import inspect
@@ -39,7 +39,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _project(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     reader = spark.read.option("mergeSchema", True)
     scenarios = reader.parquet(options.scenarios) if options.scenarios else None
-    job = (_model(options), reader.parquet(options.tape), options.horizon, options.output, scenarios)
+    tape = reader.parquet(options.tape)
+    job = (_model(options), tape, options.horizon, options.output, scenarios)
     if options.form == "cashflows":
         return store_cashflows(*job)
     return store_projection(*job, as_paths=options.form == "paths")

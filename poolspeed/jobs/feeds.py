@@ -4,6 +4,7 @@ A merge costs in proportion to its batch and commits atomically. Batches may com
 in any order.
 """
 
+import datetime as dt
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from poolspeed.operators.changes import (
     deciding_entries,
     remaining_pools,
     starting_entries,
+    tape_history,
     update_entries,
 )
 from poolspeed.operators.projection import project_paths
@@ -42,6 +44,24 @@ def batches_by_time(feed: DataFrame, column: str, count: int) -> Iterator[DataFr
             yield feed.where(F.col(column).between(*bounds))
 
 
+def store_tape_history(
+    pools: DataFrame, updates: DataFrame, output: str, received_since: dt.datetime | None = None
+) -> DataFrame:
+    """Store and return the ``history`` of every pool, given the starting tape and the whole feed.
+
+    With ``received_since``, only pools with an update received from then on are worked out again.
+    A late update then splits the stored period that it falls into.
+    """
+    history = Output(pools.sparkSession, output).table("history")
+    if received_since is None or not history.version:
+        history.replace(tape_history(pools, updates))
+    else:
+        changed = updates.where(F.col("received_at") >= received_since).select("pool_id").distinct()
+        own_rows = (rows.join(changed, "pool_id", "left_semi") for rows in (pools, updates))
+        history.upsert(tape_history(*own_rows), replacing=changed)
+    return history.read()
+
+
 class TapeStore:
     """The current tape. A deleted pool leaves a marker, so a late older update cannot revive it."""
 

@@ -1,6 +1,7 @@
 """Jobs that store a smaller stand-in for a large table: pools, lines and monthly speeds."""
 
 import datetime as dt
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 
 from poolspeed.operators.cohorts import assign_lines, line_tape
 from poolspeed.operators.loans import loan_rejects, reconcile, roll_up
-from poolspeed.operators.reports import realized_speeds, report_rejects, standing_reports
+from poolspeed.operators.reports import realized_speeds, standing_reports
 from poolspeed.sources.output import Output
 from poolspeed.sources.tables import few_rows
 
+_KEPT, _REJECTED = "kept", "rejected"
+
 
 def store_rolled_up_tape(loans: DataFrame, pools: DataFrame, output: str) -> DataFrame:
     """Roll loans up into ``tape``, checked against ``pools``; the rest go to ``rejected_loans``."""
@@ -31,25 +34,23 @@ def store_rep_lines(pools: DataFrame, max_lines: int, output: str) -> DataFrame:
 def store_realized_speeds(
     remittances: DataFrame, output: str, months: Sequence[dt.date] | None = None
 ) -> DataFrame:
-    """Store actual ``speeds`` by report month, and failed reports in ``rejected_reports``.
+    """Store the standing ``reports`` by verdict and month, and return the speeds of all kept ones.
 
-    Given ``months``, only those are read and replaced. Returns the whole table of speeds.
+    Failed reports are set aside under the verdict ``rejected``; sharing a table with the kept ones
+    lets both come from one shuffle. Given ``months``, only those are read and replaced.
     """
     out = Output(remittances.sparkSession, output)
-    speeds = out.table("speeds", partition_by=["report_month"])
-    rejects = out.table("rejected_reports")
+    reports = out.table("reports", partition_by=["report_month", "verdict"])
     if months is not None:
         remittances = remittances.where(F.col("report_month").isin(list(months)))
-    standing = standing_reports(remittances)
+    verdict = F.when(F.col("reason").isNull(), _KEPT).otherwise(_REJECTED)
+    rows = realized_speeds(standing_reports(remittances)).withColumn("verdict", verdict)
     # Rebalancing gives each month a few large files, and splits a month too large for one task.
-    rows = realized_speeds(standing).hint("rebalance", "report_month")
-    failed = report_rejects(standing)
+    rows = rows.hint("rebalance", "report_month")
     if months is None:
-        out.side_by_side(lambda: speeds.replace(rows), lambda: rejects.replace(failed))
+        reports.replace(rows)
     else:
-        redone = few_rows(out.spark, [(month,) for month in months], "report_month date")
-        out.side_by_side(
-            lambda: speeds.replace_partitions(rows, cleared=redone),
-            lambda: rejects.upsert(failed, replacing=redone),
-        )
-    return speeds.read()
+        redone = list(itertools.product(months, [_KEPT, _REJECTED]))
+        cleared = few_rows(out.spark, redone, "report_month date, verdict string")
+        reports.replace_partitions(rows, cleared)
+    return reports.read().where(F.col("verdict") == _KEPT).drop("verdict", "reason")

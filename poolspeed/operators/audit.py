@@ -206,7 +206,8 @@ def _records_by_cause(earlier: DataFrame, later: DataFrame, group: str) -> DataF
         live_pools(earlier)
         .select("pool_id", record.alias("old"))
         .join(live_pools(later).select("pool_id", record.alias("new")), "pool_id", "full")
-        .select("pool_id", cause.alias("cause"), F.posexplode(F.array(old, new)).alias("at", "pool"))
+        .withColumn("cause", cause)
+        .select("pool_id", "cause", F.posexplode(F.array(old, new)).alias("side", "pool"))
         .where(F.col("pool").isNotNull())
-        .select("pool_id", "cause", (F.col("at") == 1).alias("is_later"), "pool.*")
+        .select("pool_id", "cause", (F.col("side") == 1).alias("is_later"), "pool.*")
     )

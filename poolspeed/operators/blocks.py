@@ -25,7 +25,7 @@ from poolspeed.operators.scenarios import scenario_cases
 from poolspeed.operators.sweep import TILE, tiles
 
 # A block's matrices should stay within a core's cache.
-_CELLS_PER_BLOCK = 1 << 15
+_CELLS_PER_BLOCK = 1 << 14
 # Roughly how many pool-months numpy handles in the time that Spark takes for one row.
 _CELLS_PER_ROW = 20
 

@@ -55,7 +55,8 @@ def mean_squared_error(predicted: Column) -> Column:
 
 def seasoning_curve(remittances: DataFrame) -> DataFrame:
     """The pooled speed in each month of a loan's life, also as a multiple of the PSA ramp."""
-    by_age = _pooled_speeds(aged_reports(remittances), F.try_add("age", F.lit(1)).alias("loan_month"))
+    loan_month = F.try_add("age", F.lit(1)).alias("loan_month")
+    by_age = _pooled_speeds(aged_reports(remittances), loan_month)
     return by_age.withColumn("psa_speed", psa_multiple("cpr", "loan_month"))
 
 

@@ -39,7 +39,11 @@ def task_count(rows: DataFrame, growth: float) -> int:
 
 def spread(rows: DataFrame, growth: float, *keys: str) -> DataFrame:
     """Deal rows out evenly, by ``keys`` if given. A stream is left as it is."""
-    return rows if rows.isStreaming else rows.repartition(task_count(rows, growth), *keys)
+    if rows.isStreaming:
+        return rows
+    # Naming the keys twice changes no grouping, but keeps Spark from taking an earlier shuffle on
+    # them for this one and then merging its partitions, which look small before they grow.
+    return rows.repartition(task_count(rows, growth), *keys, *keys)
 
 
 def cluster(rows: DataFrame, growth: float, group: str, *keys: str) -> DataFrame:

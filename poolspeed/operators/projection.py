@@ -77,14 +77,16 @@ def project(
     *,
     key: Sequence[str] = POOL_KEY,
     skip_invalid: bool = False,
+    group: str | None = None,
 ) -> DataFrame:
     """One row per pool, month and, if the model needs them, scenario.
 
     Adds ``t``, ``loan_month``, ``smm``, ``cpr`` and ``model_version``. A scenario that does not
     cover the horizon raises ``ValueError`` and an invalid pool fails the job that meets it, unless
-    ``skip_invalid`` leaves both out. ``pools`` may be a stream.
+    ``skip_invalid`` leaves both out. ``pools`` may be a stream. ``key`` names the columns that
+    tell pools apart, and ``group`` one by which a rate-driven run will be summed or stored.
     """
-    prepared = _prepare(model, pools, horizon, scenarios, key, skip_invalid)
+    prepared = _prepare(model, pools, horizon, scenarios, key, skip_invalid, group)
     return _stamped(monthly_speeds(model, prepared, horizon), model)
 
 
@@ -96,9 +98,10 @@ def project_paths(
     *,
     key: Sequence[str] = POOL_KEY,
     skip_invalid: bool = False,
+    group: str | None = None,
 ) -> DataFrame:
     """Like ``project``, but with a pool's months in the arrays ``smm_path`` and ``cpr_path``."""
-    prepared = _prepare(model, pools, horizon, scenarios, key, skip_invalid)
+    prepared = _prepare(model, pools, horizon, scenarios, key, skip_invalid, group)
     if isinstance(model, PathModel):
         paths = {f"{name}_path": F.col(f"paths.{name}") for name in model.outputs}
         paths.setdefault("cpr_path", F.transform(paths["smm_path"], smm_to_cpr))
@@ -136,7 +139,7 @@ def project_models(
             width=cases.width + paths.width,
         )
     tape = valid_pools(pools, rate_driven).drop(*MODEL_COLUMNS)
-    paired = sweep(tape, POOL_KEY, cases, horizon)
+    paired = sweep(tape, POOL_KEY, cases, horizon, group="config_id")
     return monthly_speeds(ConfiguredModel(rate_driven), paired, horizon)
 
 
@@ -177,6 +180,7 @@ def _prepare(
     scenarios: DataFrame | None,
     key: Sequence[str],
     skip_invalid: bool,
+    group: str | None,
 ) -> DataFrame:
     """Check a run's inputs, lay the pools out and pair them with the scenarios."""
     check_horizon(horizon)
@@ -193,7 +197,7 @@ def _prepare(
             f"{status.SHORT_PATH}: scenario {short.scenario_id} covers "
             f"{short.n_months} of {horizon} months"
         )
-    return sweep(tape, key, scenario_cases(scenarios, horizon), horizon)
+    return sweep(tape, key, scenario_cases(scenarios, horizon), horizon, group)
 
 
 def _failing_on_invalid(tape: DataFrame, rules: Sequence[Rule], key: Sequence[str]) -> DataFrame:

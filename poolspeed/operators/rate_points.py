@@ -80,9 +80,7 @@ def scenario_coverage(points: DataFrame, horizon: int) -> DataFrame:
     )
     n_months = F.aggregate("seen", F.lit(0).cast("bigint"), lambda n, word: n + F.bit_count(word))
     unbroken = F.transform("seen", lambda word: F.bit_count(word.bitwiseXOR(word + 1)) - 1)
-    first_gap = F.array_min(
-        F.transform(unbroken, lambda run, word: F.when(run < _WORD_MONTHS, word * _WORD_MONTHS + run))
-    )
+    gaps = F.transform(unbroken, lambda run, i: F.when(run < _WORD_MONTHS, i * _WORD_MONTHS + run))
     is_short = F.col("n_months") < horizon
     verdict = (
         F.when(is_short, status.SHORT_PATH)
@@ -93,7 +91,7 @@ def scenario_coverage(points: DataFrame, horizon: int) -> DataFrame:
         marks.groupBy("scenario_id")
         .agg(F.count("word").alias("n_points"), F.array(*words).alias("seen"))
         .withColumn("n_months", n_months)
-        .withColumn("first_missing_t", F.when(is_short, first_gap).cast("bigint"))
+        .withColumn("first_missing_t", F.when(is_short, F.array_min(gaps)).cast("bigint"))
         .withColumn("status", verdict)
         .drop("seen")
     )

@@ -38,22 +38,8 @@ def report_rules() -> list[Rule]:
 
 
 def with_speeds(standing: DataFrame) -> DataFrame:
-    """The reports that yield a speed, with ``exposure``, ``prepaid``, ``smm`` and ``loan_month``."""
-    exposure, prepaid = exact_exposure().cast("double"), F.col("prepaid_principal").cast("double")
-    return standing.where(all_hold(report_rules())).withColumns(
-        {
-            "exposure": exposure,
-            "prepaid": prepaid,
-            "smm": F.try_divide(prepaid, exposure),
-            "loan_month": F.when(F.col("age") >= 0, F.col("age") + 1.0),
-        }
-    )
-
-
-def report_rejects(standing: DataFrame) -> DataFrame:
-    """The reports that yield no speed. An earlier report never stands in for one of these."""
-    reason = first_broken(report_rules())
-    return standing.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    """The reports that yield a speed, with ``exposure``, ``prepaid``, ``smm``, ``loan_month``."""
+    return standing.where(all_hold(report_rules())).withColumns(_speed_columns())
 
 
 def kept_reports(remittances: DataFrame) -> DataFrame:
@@ -93,12 +79,16 @@ def incentive_passed_up() -> Column:
 
 
 def realized_speeds(standing: DataFrame) -> DataFrame:
-    """Each kept report's speed as SMM, CPR and PSA multiple; the last is null without an age."""
+    """Each report's speed as SMM, CPR and PSA multiple, or the ``reason`` why it has none.
+
+    The multiple is null without an age. An earlier report never stands in for a failed one.
+    """
     return (
-        with_speeds(standing)
+        standing.withColumns({**_speed_columns(), "reason": first_broken(report_rules())})
+        .withColumn("smm", F.when(F.col("reason").isNull(), F.col("smm")))
         .withColumn("cpr", smm_to_cpr("smm"))
         .withColumn("psa_speed", psa_multiple("cpr", "loan_month"))
-        .select(*REPORT_KEY, "report_id", "servicer_id", "smm", "cpr", "psa_speed")
+        .select(*REPORT_KEY, "report_id", "servicer_id", "smm", "cpr", "psa_speed", "reason")
     )
 
 
@@ -118,7 +108,7 @@ def trailing_speeds(remittances: DataFrame, spans: tuple[int, ...] = (3, 12)) ->
 
 
 def remittance_breaks(remittances: DataFrame) -> DataFrame:
-    """Standing reports that follow a ``gap``, are ``incomplete``, or miss the carried ``balance``."""
+    """The reports that follow a ``gap``, are ``incomplete``, or miss the carried ``balance``."""
     carried = F.lag(exact_exposure() - F.col("prepaid_principal")).over(pool_history())
     difference = F.col("difference")
     kind = (
@@ -194,3 +184,13 @@ def fast_streaks(standing: DataFrame, psa_speed: float, min_months: int) -> Data
         .where(F.col("n_months") >= min_months)
         .drop("streak")
     )
+
+
+def _speed_columns() -> dict[str, Column]:
+    exposure, prepaid = exact_exposure().cast("double"), F.col("prepaid_principal").cast("double")
+    return {
+        "exposure": exposure,
+        "prepaid": prepaid,
+        "smm": F.try_divide(prepaid, exposure),
+        "loan_month": F.when(F.col("age") >= 0, F.col("age") + 1.0),
+    }

@@ -18,8 +18,8 @@ VERDICT = ("request_id", "status", "status_code", "n_pools")
 _TILE = ["book_id", "request_block", "pool_block"]
 _REQUESTS_PER_TILE = 64
 _POOLS_PER_TILE = 256
-# The lengths of the time cells in which requests and updates meet: from 1 second to 18 hours.
-_CELL_MICROS = [MICROS_PER_SECOND * 16**level for level in range(5)]
+# The lengths of the time cells in which requests and updates meet: from 16 seconds to 12 days.
+_CELL_MICROS = [MICROS_PER_SECOND * 16**level for level in range(1, 6)]
 
 
 def check_requests(
@@ -102,9 +102,9 @@ def stale_requests(requests: DataFrame, updates: DataFrame, within_hours: int) -
     """Requests made after a change to their book took effect but before it arrived.
 
     The change must arrive within ``within_hours`` of the request. Works on tables and on streams.
-    Each update covers its blind period with time cells about as long as that period, and each
-    request is filed under one cell of every length. The join therefore compares few more pairs
-    than it returns, even inside one huge book.
+    Each update is filed under the one or two time cells, of the shortest length that will do, that
+    cover its blind period, and each request under one cell of every length. The join's work is
+    therefore in proportion to the pairs that it returns, even inside one huge book.
     """
     received = F.unix_micros("received_at")
     asked, cell_length = F.unix_micros("requested_at"), F.col("cell_length")
@@ -123,7 +123,7 @@ def stale_requests(requests: DataFrame, updates: DataFrame, within_hours: int) -
         .where(F.col("book_id").isNotNull() & (blind_from < received))
         .select("update_id", "book_id", "pool_id", "received_at", "blind_from")
         .dropDuplicates(["update_id"])
-        .withColumn("cell_length", _longest_cell_within(received - blind_from))
+        .withColumn("cell_length", _shortest_cell_spanning(received - blind_from))
         .withColumn("cell", F.explode(cells))
     )
     return (
@@ -133,6 +133,6 @@ def stale_requests(requests: DataFrame, updates: DataFrame, within_hours: int) -
     )
 
 
-def _longest_cell_within(micros: Column) -> Column:
-    fitting = (F.when(micros >= length, length) for length in reversed(_CELL_MICROS))
-    return F.coalesce(*fitting, F.lit(_CELL_MICROS[0]))
+def _shortest_cell_spanning(micros: Column) -> Column:
+    fitting = (F.when(micros <= length, length) for length in _CELL_MICROS)
+    return F.coalesce(*fitting, F.lit(_CELL_MICROS[-1]))

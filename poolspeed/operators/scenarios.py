@@ -1,4 +1,4 @@
-"""Rate scenarios: a ``scenario_id`` and the array ``mortgage_rate``, indexed by projection month."""
+"""Rate scenarios: a ``scenario_id`` and the array ``mortgage_rate``, indexed by month."""
 
 from collections.abc import Callable
 

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from poolspeed.operators.partitioning import cluster, spread, within_cluster_range
+from poolspeed.functions.columns import floor_div
+from poolspeed.operators.partitioning import cluster, spread, task_count, within_cluster_range
 
 INLINE_SETTING = "spark.poolspeed.inlineValues"
 TILE = ["row_block", "case_block"]
@@ -46,7 +47,8 @@ def sweep(
 ) -> DataFrame:
     """One row per row and case, laid out for ``growth`` rows' worth of work on each.
 
-    Name a ``group`` if the results will be summed by it, so that most sums finish within a task.
+    Name a ``group`` if the results will be summed or stored by it, so that a task holds few
+    groups. It may be a column of the rows or part of the cases' key.
     """
     few = cases.as_json_if_few()
     if few is None:
@@ -54,6 +56,11 @@ def sweep(
         return tiled_rows.join(tiled_cases.hint("merge"), TILE).drop(*TILE)
     constant = F.from_json(F.lit(f"[{','.join(few)}]"), ArrayType(cases.table.schema))
     growth *= len(few)
+    if not few:
+        return rows.select("*", F.inline(constant))
+    if group in cases.key:
+        dealt = _case_by_case(rows, key, len(few), task_count(rows, growth))
+        return dealt.select(*rows.columns, F.inline(F.array(constant[F.col("case_no")])))
     dealt = cluster(rows, growth, group, *key) if group else spread(rows, growth, *key)
     return dealt.select("*", F.inline(constant))
 
@@ -86,3 +93,10 @@ def block_of(key: Sequence[str], blocks: int | Column) -> Column:
 def every_block(blocks: int | Column) -> Column:
     """Generator: repeats a row for each of the other side's blocks."""
     return F.explode(F.sequence(F.lit(0), F.lit(blocks).cast("bigint") - 1))
+
+
+def _case_by_case(rows: DataFrame, key: Sequence[str], n_cases: int, tasks: int) -> DataFrame:
+    """Each row once per ``case_no``, dealt out evenly such that tasks take the cases in order."""
+    numbered = rows.withColumn("case_no", every_block(n_cases))
+    task = floor_div(F.col("case_no") * tasks + block_of(key, tasks), n_cases)
+    return numbered.repartitionById(tasks, task.cast("int"))

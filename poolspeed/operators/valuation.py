@@ -24,7 +24,8 @@ PRICE_RANGE = (50.0, 200.0)
 
 # At this spread a month's discount factor is at least 2, so every price in range lies above it.
 _LOWEST_SPREAD = -7.0
-_CONVERGED = 1e-9
+# Newton's method squares its error, so after a step this small about 13 digits are right.
+_CONVERGED = 1e-7
 _MAX_STEPS = 100
 
 
@@ -165,14 +166,15 @@ def _spread_over_many_paths(
     measure = Measure(valued, ["value", "fall"], horizon, inputs=[*model.inputs, "spread"])
     value, fall = F.avg("value"), F.avg("fall")
     step = F.log(100.0 * value / F.col("price")) * value / fall
+    moved = F.greatest(F.col("spread") + F.col("step"), F.lit(_LOWEST_SPREAD))
     search = tape.withColumn("spread", F.lit(0.0))
+    kept = search.columns
     for _ in range(_MAX_STEPS):
-        kept = [*tape.columns, "spread"]
         search = checkpointed(
             measure_pools(search, measure, scenarios, keep=kept)
             .groupBy(*kept)
             .agg(step.alias("step"))
-            .withColumn("spread", F.greatest(F.col("spread") + F.col("step"), F.lit(_LOWEST_SPREAD)))
+            .withColumn("spread", moved)
         )
         if search.where(F.abs("step") >= _CONVERGED).isEmpty():
             return search.select("pool_id", "spread")

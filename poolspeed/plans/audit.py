@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from poolspeed.jobs.feeds import store_tape_history
 from poolspeed.jobs.golden import freeze_golden, reconcile_runs
 from poolspeed.jobs.projections import store_audited_run
 from poolspeed.models import psa
@@ -38,8 +39,8 @@ def audit_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tape_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every version of every pool, with the period in which it was in force."""
-    history = changes.tape_history(*read_tables(spark, data_dir, "pools", "pool_updates"))
-    stored = Output(spark, output or new_output(spark, "tape_history")).store("history", history)
+    tables = read_tables(spark, data_dir, "pools", "pool_updates")
+    stored = store_tape_history(*tables, output or new_output(spark, "tape_history"))
     return stored.drop("book_id", "original_term", "note_rate")
 
 

@@ -1,7 +1,8 @@
 WITH runs AS (
     SELECT DATE '2025-09-08' + 7 * week::INT AS run_date FROM range(4) weeks(week)
 ), known AS (
-    SELECT run_date, u.* FROM runs JOIN distinct_updates u ON epoch_us(received_at) < epoch_us(run_date)
+    SELECT run_date, u.*
+    FROM runs JOIN distinct_updates u ON epoch_us(received_at) < epoch_us(run_date)
     QUALIFY row_number() OVER (
         PARTITION BY run_date, pool_id ORDER BY changed_at DESC, update_id DESC) = 1
 ), tapes AS (

@@ -8,7 +8,8 @@ WITH cohorts AS (
         PARTITION BY scenario_id, t ORDER BY published_at DESC, mortgage_rate DESC) = 1
 ), survivals AS (
     SELECT coupon_bp, age_years, scenario_id, product(pow(1 - least((mean_age + t + 1) / 30, 1)
-        * (0.05 + 0.40 / (1 + exp(-400 * (mean_wac - mortgage_rate - 0.0075)))), 1 / 12)) AS survival
+        * (0.05 + 0.40 / (1 + exp(-400 * (mean_wac - mortgage_rate - 0.0075)))), 1 / 12))
+        AS survival
     FROM cohorts, standing GROUP BY ALL HAVING count(*) = 120
 ), sorted AS (
     SELECT coupon_bp, age_years, count(*) AS n_paths, avg(survival) AS mean_survival,

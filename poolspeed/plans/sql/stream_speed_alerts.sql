@@ -1,7 +1,7 @@
 WITH fast AS (
     SELECT pool_id, report_month, 1 - pow(1 - smm, 12) AS cpr,
-        month_no - 1 IS DISTINCT FROM lag(month_no) OVER (PARTITION BY pool_id ORDER BY report_month)
-            AS starts_run
+        month_no - 1 IS DISTINCT FROM lag(month_no)
+            OVER (PARTITION BY pool_id ORDER BY report_month) AS starts_run
     FROM kept_reports WHERE age >= 0 AND cpr > 3 * 2e-3 * least(age + 1, 30)
 ), runs AS (
     SELECT *, sum(starts_run::INT) OVER (PARTITION BY pool_id ORDER BY report_month) AS run_no

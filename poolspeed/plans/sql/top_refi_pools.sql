@@ -6,7 +6,7 @@ WITH totals AS (
     GROUP BY ALL
 )
 SELECT scenario_id, servicer_id,
-    row_number() OVER (
-        PARTITION BY scenario_id, servicer_id ORDER BY prepaid_principal DESC, pool_id)::INT AS place,
+    row_number() OVER (PARTITION BY scenario_id, servicer_id
+        ORDER BY prepaid_principal DESC, pool_id)::INT AS place,
     pool_id, prepaid_principal
 FROM totals QUALIFY place <= 10

@@ -13,6 +13,7 @@ Nothing is ever deleted. A table takes one writer at a time.
 import json
 import operator
 import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -42,7 +43,7 @@ def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFr
 
 
 class StoredTable:
-    """A table at ``location``, optionally partitioned by integer or date columns.
+    """A table at ``location``, optionally partitioned by integers, dates or plain words.
 
     With a ``schema``, only its columns are stored, and the table reads as empty until it is first
     written. A write that names a ``batch_id`` happens at most once, which is what a stream needs
@@ -58,7 +59,7 @@ class StoredTable:
     ):
         self._spark = spark
         self._folder = Folder(spark, location)
-        self._partition_by = tuple(partition_by)
+        self.partition_by = tuple(partition_by)
         self._schema = schema and StructType.fromDDL(schema)
         self._seen: _Commit | None = None
 
@@ -82,6 +83,21 @@ class StoredTable:
         commit = self._latest()
         return self._scan(commit, [name for name in commit.folders if _write_of(name) in writes])
 
+    def read_partitions(self, like: DataFrame) -> DataFrame:
+        """The partitions that the rows of ``like`` fall in."""
+        commit = self._latest()
+        wanted = self._partitions_in(like) if commit.folders else set()
+        return self._scan(commit, [f for f in commit.folders if _partition_of(f) in wanted])
+
+    def rewrite_fragmented(self, max_writes: int, tidy: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass each partition made of more than ``max_writes`` through ``tidy`` into one write."""
+        before = self._latest()
+        pieces = Counter(map(_partition_of, before.folders))
+        kept = [folder for folder in before.folders if pieces[_partition_of(folder)] <= max_writes]
+        if len(kept) < len(before.folders):
+            rows = tidy(self._scan(before, sorted(set(before.folders) - set(kept))))
+            self._publish(before, rows, [*kept, *self._write(rows)])
+
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether a stream's batch has been stored already."""
         return batch_id is not None and batch_id <= self._latest().last_batch
@@ -149,8 +165,8 @@ class StoredTable:
         if self._schema:
             rows = rows.select(*self._schema.names).to(self._schema)
         folders = [f"write=w{uuid.uuid4().hex}"]
-        rows.write.partitionBy(*self._partition_by).parquet(f"{self._folder.uri}/{folders[0]}")
-        for _ in self._partition_by:
+        rows.write.partitionBy(*self.partition_by).parquet(f"{self._folder.uri}/{folders[0]}")
+        for _ in self.partition_by:
             folders = [f"{above}/{name}" for above in folders for name in self._folder.names(above)]
         return folders
 
@@ -167,7 +183,7 @@ class StoredTable:
     def _partitions_in(self, rows: DataFrame) -> set[str]:
         levels = (
             F.concat(F.lit(f"{name}="), F.nvl(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
-            for name in self._partition_by
+            for name in self.partition_by
         )
         return {row[0] for row in rows.select(F.concat_ws("/", *levels)).distinct().collect()}
 
@@ -177,8 +193,8 @@ class MergedTable:
 
     ``resolve`` reduces any rows to one per key, for instance the newest. It must not care about
     order, grouping or repeats; then late and repeated batches are harmless. A batch is stored
-    beside the table and resolved against it on reading, until ``max_pending`` have gathered and
-    the table is rewritten.
+    beside the table and resolved against it on reading, until ``max_pending`` have gathered in a
+    partition and that partition is rewritten. Partition columns must be among the keys.
     """
 
     def __init__(
@@ -195,14 +211,12 @@ class MergedTable:
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Upsert a batch in one atomic step."""
-        self.table.append(self._resolve(rows), batch_id)
-        if len(self.table.writes) > self._max_pending + 1:
-            self.compact()
+        self.table.append(self._for_writing(rows), batch_id)
+        self.table.rewrite_fragmented(self._max_pending + 1, self._for_writing)
 
     def compact(self) -> None:
         """Rewrite the table with exactly one row per key."""
-        if len(self.table.writes) > 1:
-            self.table.replace(self._resolve(self.table.read()))
+        self.table.rewrite_fragmented(1, self._for_writing)
 
     def read(self, merged_with: DataFrame | None = None) -> DataFrame:
         """One row per key: as stored, or as they would be after merging ``merged_with``."""
@@ -213,13 +227,19 @@ class MergedTable:
         pending = self.table.read_writes(writes[1:])
         if merged_with is not None:
             pending = pending.unionByName(merged_with)
-        changed = pending.select(*self._keys)
+        changed = pending.select(*self._keys).distinct()
         contested = settled.join(changed, self._keys, "left_semi").unionByName(pending)
         return settled.join(changed, self._keys, "left_anti").unionByName(self._resolve(contested))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows that match ``keys``, which holds some or all of the key columns."""
-        return self._resolve(self.table.read().join(keys, keys.columns, "left_semi"))
+        can_prune = self.table.partition_by and set(self.table.partition_by) <= set(keys.columns)
+        stored = self.table.read_partitions(keys) if can_prune else self.table.read()
+        return self._resolve(stored.join(keys.distinct(), keys.columns, "left_semi"))
+
+    def _for_writing(self, rows: DataFrame) -> DataFrame:
+        resolved, partition_by = self._resolve(rows), self.table.partition_by
+        return resolved.hint("rebalance", *partition_by) if partition_by else resolved
 
 
 def _commit_file(version: int) -> str:

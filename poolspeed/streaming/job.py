@@ -21,6 +21,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # Turn this off only for a plan without state whose batches are cheaper to read again.
+    caches_batches = True
 
     def __init__(self, spark: SparkSession, output: str):
         self.output = Output(spark, output)
@@ -49,10 +51,15 @@ class StreamJob(ABC):
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, then return the result."""
-        self.start(*streams).awaitTermination()
+        with _stream_defaults(self.output.spark):
+            self.start(*streams).awaitTermination()
         return self.result()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.caches_batches:
+            if not batch.isEmpty():
+                self.store(batch, batch_id)
+            return
         # Counting runs the stateful operators to their end, which Spark requires even of a batch
         # that is stored already. Caching keeps them from running once per table.
         batch.persist()
@@ -65,12 +72,15 @@ class StreamJob(ABC):
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for a stream to copy as it starts, wherever the session has none of its own."""
+    """Settings that suit these streams, in force for a while wherever the session has none."""
+    cores = str(spark.sparkContext.defaultParallelism)
     defaults = {
         # State that is never expired belongs on disk, and is checkpointed by its changes.
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": cores,
+        # Otherwise every small file of a batch gets a task of its own just to be looked up.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:

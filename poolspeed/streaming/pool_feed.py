@@ -90,6 +90,8 @@ class BookSpeeds(StreamJob):
     would let one absurd balance ruin a book's sum for good, even after its correction.
     """
 
+    caches_batches = False
+
     def __init__(self, spark: SparkSession, output: str, model: AgeDrivenModel, pools: DataFrame):
         super().__init__(spark, output)
         self.tape = TapeStore(spark, output)

@@ -20,8 +20,8 @@ from poolspeed.operators.reports import (
     exact_exposure,
     fast_streaks,
     is_faster_than,
+    rated_reports,
     standing_reports,
-    with_incentive,
     with_speeds,
 )
 from poolspeed.sources.stored import MergedTable
@@ -30,11 +30,14 @@ from poolspeed.streaming.job import StreamJob
 
 
 class ReportJob(StreamJob, ABC):
-    """A job that keeps the standing ``reports``."""
+    """A job that keeps the standing ``reports``, by month so that a batch reads few of them."""
+
+    caches_batches = False
+    partition_by = ("report_month",)
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        table = self.output.table("reports", schema=SCHEMAS["remittances"])
+        table = self.output.table("reports", self.partition_by, SCHEMAS["remittances"])
         self.reports = MergedTable(table, REPORT_KEY, standing_reports)
 
 
@@ -90,6 +93,8 @@ class SpeedAlerts(ReportJob):
     are derived anew for each pool in the batch that has an alert or brings a fast month.
     """
 
+    # A streak can span any months, so partitions by month would spare no reading.
+    partition_by = ()
     _SCHEMA = "pool_id bigint, first_month date, last_month date, n_months bigint, max_cpr double"
 
     def __init__(self, spark: SparkSession, output: str, psa_speed: float, min_months: int):
@@ -142,13 +147,13 @@ class Recalibration(ReportJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.reports.merge(batch, batch_id)
-        aged = with_speeds(self.reports.read()).where(F.col("age") >= 0)
-        rated = with_incentive(aged, self._market_rates)
-        through = rated.agg(F.max("report_month")).first()[0]
+        stored, month = self.reports.table.read(), F.col("report_month")
+        rated_months = self._market_rates.join(stored.select(month).distinct(), "report_month")
+        through = rated_months.agg(F.max(month)).first()[0]
         if through is None or self.versions.has_batch(batch_id):
             return
         too_old = F.add_months(F.lit(through), -self._window_months)
-        recent = rated.where(F.col("report_month") > too_old)
+        recent = rated_reports(stored.where(month > too_old), self._market_rates)
         current = self.current_model()
         squared_miss = F.pow(F.col("smm") - modelled_smm(current), 2)
         n_reports, mse = recent.agg(F.count("*"), weighted_mean(squared_miss, "exposure")).first()

@@ -33,7 +33,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def larger_dir():
-    """Enough generated rows to judge a fit or an estimate by."""
+    """Enough generated rows to measure the accuracy of a fit or an estimate."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

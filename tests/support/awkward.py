@@ -128,13 +128,15 @@ def _pool_updates(draw):
 def _tape_files(draw):
     # Deliberately corrupted deliveries, made up for the tests.
     numbers = ["5.", ".5", "-0.5", "+7", "1e2", "1E-1", "1e999", "-1", "4294967295.9", "4294967296"]
-    junk = ["", " ", "n/a", "NaN", "Infinity", "6.25%", "١٢", "1d", "0x1p3", ".", "1e", "\t1", "1 2"]
+    junk = ["", " ", "n/a", "NaN", "Infinity", "6.25%", "١٢", "1d", "0x1p3", ".", "1e"]
+    junk += ["\t1", "1 2"]
     csv = [
         "pool_id,age\n" + "".join(f"1,{value}\n" for value in numbers + junk),
         "pool_id,age,original_term\n" + "".join(f"1,2,{value}\n" for value in numbers + junk),
         "wac,age,pool_id\r\n" + "".join(f"{value},2,1\r\n" for value in numbers + junk),
         "age,pool_id\n1,-5\n1,5.0\n1,\n1,9223372036854775807\n1,9223372036854775808\n1,007",
-        " age , memo,age,pool_id \n 3 ,é\rx,junk, 4\n\n\r\n   \n1,2\n1,2,3,4,5\nage,memo,age,pool_id",
+        " age , memo,age,pool_id \n 3 ,é\rx,junk, 4\n"
+        "\n\r\n   \n1,2\n1,2,3,4,5\nage,memo,age,pool_id",
         "pool_id,age\r\n1,2\r\n3,4\r",
         "pool_id,Age\n1,2\n",
         "age\n1\n",
@@ -270,7 +272,8 @@ def _rate_points(draw):
         for t, rate in enumerate(_walk(draw, length))
         if (scenario_id, t) != (5, 179)
     ]
-    rows += [(2, draw.randrange(9), draw.choice([0.01, 0.09, NAN]), published()) for _ in range(900)]
+    for _ in range(900):
+        rows.append((2, draw.randrange(9), draw.choice([0.01, 0.09, NAN]), published()))
     rows += [(4, t, 0.05, published()) for t in (-1, 1024, 1025, 2**63 - 1, -(2**63))]
     rows += [(9, 0, rate, published()) for rate in (None, NAN, INF)]
     return rows + [(10, 1, 5.5, published()), (1, 360, NAN, published())]
@@ -293,12 +296,13 @@ def _run_requests(draw):
 
 def _speed_quotes(draw):
     april = dt.datetime(2025, 4, 1, tzinfo=dt.UTC)
+    midnights = [april + dt.timedelta(days) for days in (-60, -30, 0, 1, 45)]
     return [
         (
             quote_id,
             _mostly(draw, draw.randrange(12), 2, 2, 999, share=0.4),
             draw.choice(["Øre", " øre", "ØRE ", "Alder", "Birch", "\tBirch", " ", None]),
-            april + dt.timedelta(draw.choice([-60, -30, 0, 1, 45])) - draw.randrange(2) * MICROSECOND,
+            draw.choice(midnights) - draw.randrange(2) * MICROSECOND,
             draw.choice(["CPR", " cpr", "SMM ", "smm", "PSA", "psa", "ABS", None]),
             _mostly(draw, draw.random(), None, NAN, INF, -0.1, 0.0, 1.0, 25.0, share=0.3),
             draw.choice([None, [], [0.0, 1.0, None, NAN, -0.5, 1.5, 0.06]]),

@@ -37,8 +37,9 @@ def amortize(pool, speeds):
         payment = balance * rate / (1 - (1 + rate) ** -left) if rate else balance / left
         scheduled = balance if left == 1 else payment - balance * rate
         prepaid = smm * (balance - scheduled)
-        flows.append(Flow(balance, balance * rate, scheduled, prepaid, balance - scheduled - prepaid))
-        balance = flows[-1].closing
+        closing = balance - scheduled - prepaid
+        flows.append(Flow(balance, balance * rate, scheduled, prepaid, closing))
+        balance = closing
     return flows
 
 

@@ -137,8 +137,8 @@ def test_trigger_rates_give_a_book_twenty_percent_cpr(spark, data_dir):
 
 def test_the_change_between_two_runs_is_fully_explained(spark, awkward_dir):
     old = {pool["pool_id"]: pool for pool in sql_rows(awkward_dir, "FROM live_pools")}
-    updated = """SELECT pool_id, book_id, age, coalesce(original_term, 360) AS original_term, balance,
-            coalesce(wac, 0) AS wac
+    updated = """SELECT pool_id, book_id, age, coalesce(original_term, 360) AS original_term,
+            balance, coalesce(wac, 0) AS wac
         FROM valid_updated_pools WHERE age < coalesce(original_term, 360) AND balance > 0
             AND isfinite(balance) AND coalesce(wac, 0) BETWEEN 0 AND 1"""
     new = {pool["pool_id"]: pool for pool in sql_rows(awkward_dir, updated)}

@@ -4,14 +4,18 @@ import pytest
 
 from poolspeed.plans.catalog import standard_runs
 from tests.support.awkward import awkward_tables, write_tables
+from tests.support.parallel import for_selected_names
+
+RUNS = standard_runs()
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(awkward_tables(), []))
+def rows_from_nothing(spark, tmp_path_factory, request):
+    folder = write_tables(tmp_path_factory.mktemp("empty"), {name: [] for name in awkward_tables()})
+    return for_selected_names(request, lambda name: RUNS[name](spark, folder).collect())
 
 
-@pytest.mark.parametrize("name", standard_runs())
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
+@pytest.mark.parametrize("name", RUNS)
+def test_empty_tables_give_no_rows(rows_from_nothing, name):
     starting_version = 1 if name == "stream_model_recalibration" else 0
-    assert len(standard_runs()[name](spark, empty_dir).collect()) == starting_version
+    assert len(rows_from_nothing[name].result()) == starting_version

@@ -5,6 +5,7 @@ import pytest
 from poolspeed.plans.catalog import equivalent_sql, standard_runs
 from tests.support.awkward import awkward_tables, write_tables
 from tests.support.compare import assert_same, run_sql
+from tests.support.parallel import for_selected_names
 
 RUNS, STATEMENTS = standard_runs(), equivalent_sql()
 
@@ -18,9 +19,14 @@ def check(spark, data_dir, name):
     return expected.num_rows
 
 
+@pytest.fixture(scope="module")
+def rows_matched(spark, data_dir, request):
+    return for_selected_names(request, lambda name: check(spark, data_dir, name))
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_run_matches_its_sql(spark, data_dir, name):
-    assert check(spark, data_dir, name) > 0
+def test_run_matches_its_sql(rows_matched, name):
+    assert rows_matched[name].result() > 0
 
 
 @pytest.mark.parametrize(

@@ -120,7 +120,8 @@ def test_model_rejects_are_the_configurations_that_cannot_be_built(spark, data_d
                 model_from_config(config)
             assert reject.reason == reasons.get(config["model_type"], "unknown type")
             assert reject.detail[:18] == str(refusal.value)[:18]
-            if reject.reason in ("bad cpr", "bad speed") and math.isfinite(config["param"] or math.nan):
+            has_number = config["param"] is not None and math.isfinite(config["param"])
+            if reject.reason in ("bad cpr", "bad speed") and has_number:
                 assert reject.detail == str(refusal.value)
         else:
             model_from_config(config)
@@ -138,7 +139,8 @@ def test_csv_lines_get_the_verdicts_of_a_plain_parser(spark, data_dir):
 
 def test_a_csv_file_split_among_tasks_keeps_its_header_and_numbering(spark, tmp_path, setting):
     setting("spark.sql.files.maxPartitionBytes", "500")
-    text = "age,pool_id\r\n" + "".join(f"{n % 50},{n}\r\n" + "\n" * (n % 7 == 0) for n in range(400))
+    lines = (f"{n % 50},{n}\r\n" + "\n" * (n % 7 == 0) for n in range(400))
+    text = "age,pool_id\r\n" + "".join(lines)
     folder = write_tables(tmp_path, {"tape_files": [(1, "csv", SEPTEMBER, text + "1,2\r")]})
     assert_same(inputs.csv_tape_load(spark, folder), list(csv_lines(folder)))
 

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from poolspeed import Output, project, psa
 from poolspeed.cli import main
-from poolspeed.jobs.feeds import ProjectionStore, ScenarioStore, TapeStore, batches_by_time
+from poolspeed.jobs.feeds import (
+    ProjectionStore,
+    ScenarioStore,
+    TapeStore,
+    batches_by_time,
+    store_tape_history,
+)
 from poolspeed.jobs.golden import freeze_golden, reconcile_runs
 from poolspeed.jobs.projections import store_model_sweep, store_projection
 from poolspeed.jobs.registry import merge_into_registry
@@ -17,7 +23,7 @@ from poolspeed.operators import requests
 from poolspeed.plans import audit, projections, runoff
 from poolspeed.plans.catalog import equivalent_sql, standard_runs
 from poolspeed.plans.house import SCURVE
-from tests.support.awkward import MONTHS
+from tests.support.awkward import MONTHS, SEPTEMBER
 from tests.support.compare import assert_same, run_sql, sql_rows
 from tests.support.stops import stopped_before_commit
 
@@ -81,7 +87,7 @@ def test_a_stopped_sweep_resumes_without_redoing_anything(spark, table, expected
     version = speeds.version
     store_model_sweep(*job)
     assert speeds.version == version
-    skipped, finished = (Output(spark, output).read(name) for name in ("skipped_configs", "finished"))
+    skipped, finished = map(Output(spark, output).read, ["skipped_configs", "finished"])
     assert distinct(skipped, "status") == {"invalid argument", "unsupported operation"}
     assert skipped.count() + finished.count() == table("model_configs").count()
 
@@ -110,7 +116,8 @@ def test_the_registry_is_the_same_in_batches_and_when_repeated(spark, table, exp
     assert_same(outcomes, expected("model_registry_merge"))
     registered = outcomes.where("outcome = 'registered'").select("config_id")
     assert_same(stored.read("registry").select("config_id"), registered)
-    assert_same(stored.read("refused_configs"), outcomes.where("outcome IN ('rejected', 'conflict')"))
+    refused = outcomes.where("outcome IN ('rejected', 'conflict')")
+    assert_same(stored.read("refused_configs"), refused)
 
 
 def test_the_tape_survives_a_stop_and_takes_batches_in_any_order(spark, table, expected, output):
@@ -127,6 +134,13 @@ def test_the_tape_survives_a_stop_and_takes_batches_in_any_order(spark, table, e
     assert_same(store.read(), expected("tape_upsert"))
 
 
+def test_late_updates_split_the_stored_periods(table, expected, output):
+    pools, updates, cutoff = table("pools"), table("pool_updates"), SEPTEMBER.replace(day=25)
+    store_tape_history(pools, updates.where(F.col("received_at") < cutoff), output)
+    history = store_tape_history(pools, updates, output, received_since=cutoff)
+    assert_same(history.drop("book_id", "original_term", "note_rate"), expected("tape_history"))
+
+
 def test_a_refresh_projects_only_what_is_new(spark, table, expected, output):
     store = ProjectionStore(spark, output, psa(), 36)
     store.start_from(table("pools"))
@@ -178,18 +192,20 @@ def test_the_manifest_describes_the_rows_and_fingerprints_the_inputs(spark, awkw
 
 
 def test_a_rerun_for_some_months_leaves_the_others_alone(spark, table, output):
-    def stored(name):
-        return Output(spark, output).read(name)
-
     remittances = table("remittances")
     store_realized_speeds(remittances, output)
-    before = {name: stored(name) for name in ("speeds", "rejected_reports")}
-    redone = F.col("report_month").isin(MONTHS[:9])
+    before = Output(spark, output).read("reports")
+    assert before.count() == len(distinct(remittances, "pool_id", "report_month"))
+    assert distinct(before, "verdict", "reason") == {
+        ("kept", None),
+        ("rejected", "exposure not positive"),
+        ("rejected", "prepayment out of range"),
+    }
+
     remains = (F.col("pool_id") < 8) & (F.col("report_month") != MONTHS[0])
     store_realized_speeds(remittances.where(remains), output, months=MONTHS[:9])
-    for name, rows in before.items():
-        assert stored(name).count() < rows.count()
-        assert_same(stored(name), rows.where(~redone | remains))
+    untouched = ~F.col("report_month").isin(MONTHS[:9])
+    assert_same(Output(spark, output).read("reports"), before.where(untouched | remains))
 
 
 def test_the_command_line_lists_runs_and_projects(spark, awkward_dir, output, capsys):

@@ -1,7 +1,7 @@
 """The shape of physical plans, and how rows spread when one key holds a third of them."""
 
-import inspect
 import re
+from inspect import signature
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +14,9 @@ from poolspeed.plans.catalog import standard_runs
 from poolspeed.plans.house import SCURVE
 from poolspeed.sources.shared_folder import checkpointed
 
-UNSTORED = [n for n, f in standard_runs().items() if "output" not in inspect.signature(f).parameters]
+UNSTORED = [
+    name for name, run in standard_runs().items() if "output" not in signature(run).parameters
+]
 
 
 @pytest.fixture
@@ -81,7 +83,8 @@ def test_a_huge_group_is_shared_among_tasks(skewed, monkeypatch):
 def test_slices_are_ordered_and_even(skewed, monkeypatch):
     monkeypatch.setattr("poolspeed.operators.ordering.task_count", lambda rows, growth: 37)
     slices = skewed.groupBy(slice_number(skewed, F.col("id")))
-    _, lows, highs, sizes = zip(*sorted(slices.agg(F.min("id"), F.max("id"), F.count("*")).collect()))
+    extents = slices.agg(F.min("id"), F.max("id"), F.count("*")).collect()
+    _, lows, highs, sizes = zip(*sorted(extents))
     assert [low - 1 for low in lows[1:]] == list(highs[:-1])
     assert max(sizes) < 1.5 * 30_000 / 37
 

@@ -88,7 +88,11 @@ def test_extreme_speeds_are_exact(aged, model, smm):
 
 @pytest.mark.parametrize(
     ("age", "rate", "smm"),
-    [(60, 0.0575, 0.023688424222607), (0, 0.0575, 0.000697111044323), (60, 0.065, 0.005937648238673)],
+    [
+        (60, 0.0575, 0.023688424222607),
+        (0, 0.0575, 0.000697111044323),
+        (60, 0.065, 0.005937648238673),
+    ],
 )
 def test_known_scurve_speeds(aged, rates, age, rate, smm):
     close(matrix(project(SEASONED_CURVE, aged(age), 1, rates([rate]))), smm)

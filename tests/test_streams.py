@@ -69,8 +69,8 @@ def test_a_book_recovers_from_an_absurd_balance_and_goes_when_emptied(spark, tmp
     ]
     for number, (changes, balances) in enumerate(steps):
         updates = [
-            (10 * number + pool, pool, False, SEPTEMBER, SEPTEMBER, book, 40, 360, balance, 0.06, 0.0)
-            for pool, book, balance in changes
+            (10 * number + pool, pool, False, SEPTEMBER, SEPTEMBER, book, 40, 360, owed, 0.06, 0.0)
+            for pool, book, owed in changes
         ]
         deliver(tmp_path, "pool_updates", number, updates)
         books = streams.stream_book_speeds(spark, data_dir, output)
