@@ -20,13 +20,14 @@ from poolspeed.models import Behavioral, RefiSCurve
 from poolspeed.models.base import monthly
 from poolspeed.models.rate_driven import logistic, seasoning_ramp
 from poolspeed.operators.observed import condense
+from poolspeed.operators.partitioning import task_count
 from poolspeed.operators.reports import incentive_passed_up
 
-# The limits of the parameters, in order; twelve month weights follow them. "Lift" places the
-# ceiling between the floor and 1, which keeps the two in order.
+# The limits of the parameters, in order; twelve month weights follow them. A ceiling below the
+# floor counts as the floor, which keeps the two in order.
 _LIMITS = {
     "floor": (0.0, 1.0),
-    "lift": (0.0, 1.0),
+    "ceiling": (0.0, 1.0),
     "midpoint": (-0.05, 0.05),
     "steepness": (0.0, 2000.0),
     "seasoning_months": (1.0, 60.0),
@@ -76,7 +77,7 @@ def fit_behavioral(rated: DataFrame) -> Fit | None:
 
 def _fit(observations: DataFrame, seasoning_months: float, n_free: int) -> Fit | None:
     """Fit the first ``n_free`` parameters and leave the others at their neutral values."""
-    neutral = np.array([0.05, 0.4, 0.0, 0.0, seasoning_months, 0.0, *[1.0] * 12])
+    neutral = np.array([0.05, 0.45, 0.0, 0.0, seasoning_months, 0.0, *[1.0] * 12])
 
     def completed(leading: np.ndarray) -> np.ndarray:
         return np.concatenate([leading, neutral[len(leading) :]])
@@ -85,7 +86,8 @@ def _fit(observations: DataFrame, seasoning_months: float, n_free: int) -> Fit |
         return _gram(completed(leading), len(leading), batch)
 
     needed = [*_TRAITS, "calendar", "exposure", "smm"]
-    cached = observations.select(*needed, "n_reports", "scatter").persist()
+    tasks = task_count(observations, growth=4)
+    cached = observations.select(*needed, "n_reports", "scatter").coalesce(tasks).persist()
     try:
         grid, n_rough = _averaged(cached, _coarse_cells(), F.lit(0)), min(n_free, _WITH_BURNOUT)
         n_reports, exposure, scatter = (
@@ -128,30 +130,29 @@ def _averaged(observations: DataFrame, cells: Sequence[Column | str], calendar:
 
 
 def _model(parameters: np.ndarray) -> Behavioral:
-    floor, lift, midpoint, steepness, seasoning_months, beta = parameters[:6].tolist()
-    ceiling = min(floor + lift * (1.0 - floor), 1.0)
+    floor, ceiling, midpoint, steepness, seasoning_months, beta = parameters[:6].tolist()
     factors = parameters[6:] / parameters[6:].mean()
-    curve = RefiSCurve(floor, ceiling, midpoint, steepness, seasoning_months)
+    curve = RefiSCurve(floor, max(ceiling, floor), midpoint, steepness, seasoning_months)
     return Behavioral(curve, beta, tuple(factors.tolist()))
 
 
 def _gram(parameters: np.ndarray, n_free: int, batch: pa.RecordBatch) -> np.ndarray:
     """The weighted Gram matrix of the modelled SMM's slopes and the residual."""
-    floor, lift, midpoint, steepness, seasoning_months, beta = parameters[:6]
+    floor, ceiling, midpoint, steepness, seasoning_months, beta = parameters[:6]
     loan_month, incentive, passed_up, calendar, exposure, actual = (
         batch[name].to_numpy() for name in (*_TRAITS, "calendar", "exposure", "smm")
     )
     weights = parameters[6:]
     scale = seasoning_ramp(loan_month, seasoning_months) * weights[calendar] / weights.mean()
     response = logistic(steepness * (incentive - midpoint))
-    appetite = response * np.exp(-beta * passed_up)
-    refinancing = scale * (1.0 - floor) * lift * appetite
+    appetite = response * np.exp(-beta * passed_up) * (ceiling >= floor)
+    refinancing = scale * (ceiling - floor) * appetite
     cpr = np.minimum(scale * floor + refinancing, 1.0)
     smm = monthly(cpr)
 
     cpr_slopes = [
-        scale * (1.0 - lift * appetite),
-        scale * (1.0 - floor) * appetite,
+        scale * (1.0 - appetite),
+        scale * appetite,
         refinancing * (1.0 - response) * -steepness,
         refinancing * (1.0 - response) * (incentive - midpoint),
     ]

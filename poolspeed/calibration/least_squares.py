@@ -83,17 +83,19 @@ def search(
     """The lowest minimum found from many starts. This is too many evaluations for large data.
 
     Each parameter of the best is then scanned over its whole range, in case a ridge hides a
-    lower valley, and the descent goes on from there.
+    lower valley, and the descent starts again from the lowest point until neither gains anything.
     """
     error = attrgetter("squared_error")
     best = min((minimize(evaluate, start, bounds, tolerance) for start in starts), key=error)
     alone, levels = np.eye(bounds.shape[1], dtype=bool), np.linspace(*bounds, _SCAN_LEVELS)
     for _ in range(_MAX_STEPS):
-        scan = np.vstack([np.where(alone, level, best.parameters) for level in levels])
-        errors = [gram[-1, -1] for gram in evaluate(scan)]
-        if min(errors) >= (1.0 - tolerance) * best.squared_error:
+        here = best.parameters
+        scan = np.vstack([here, *(np.where(alone, level, here) for level in levels)])
+        lowest = scan[np.argmin([gram[-1, -1] for gram in evaluate(scan)])]
+        further = minimize(evaluate, lowest, bounds, tolerance)
+        if further.squared_error >= (1.0 - tolerance) * best.squared_error:
             break
-        best = minimize(evaluate, scan[np.argmin(errors)], bounds, tolerance)
+        best = further
     return best
 
 
