@@ -21,6 +21,7 @@ from poolspeed.operators.changes import (
     tape_history,
     update_entries,
 )
+from poolspeed.operators.partitioning import join_summary
 from poolspeed.operators.projection import project_paths
 from poolspeed.operators.rate_points import (
     POINT_KEY,
@@ -57,7 +58,7 @@ def store_tape_history(
         history.replace(tape_history(pools, updates))
     else:
         changed = updates.where(F.col("received_at") >= received_since).select("pool_id").distinct()
-        own_rows = (rows.join(changed, "pool_id", "left_semi") for rows in (pools, updates))
+        own_rows = (join_summary(rows, changed, "pool_id", "semi") for rows in (pools, updates))
         history.upsert(tape_history(*own_rows), replacing=changed)
     return history.read()
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from poolspeed.operators.audit import TOLERANCE, diff_runs, diff_verdicts
 from poolspeed.sources.output import Output
@@ -15,8 +16,8 @@ def freeze_golden(speeds: DataFrame, output: str) -> DataFrame:
     """
     golden = Output(speeds.sparkSession, output).table("golden", partition_by=["model_version"])
     if golden.version:
-        frozen = golden.read().select("model_version").distinct()
-        speeds = speeds.join(frozen, "model_version", "left_anti").select(*speeds.columns)
+        frozen = golden.read().select("model_version").distinct().collect()
+        speeds = speeds.where(~F.col("model_version").isin([row.model_version for row in frozen]))
     golden.append(speeds)
     return golden.read()
 

@@ -34,7 +34,7 @@ def run_requests(
     out = Output(requests.sparkSession, output)
     speeds = out.table("speeds", partition_by=["wave"], schema=_SPEEDS_SCHEMA)
     ledger = out.table("ledger", schema=_LEDGER_SCHEMA)
-    unfinished = requests.join(ledger.read(), "request_id", "left_anti")
+    unfinished = requests.dropDuplicates(["request_id"]).join(ledger.read(), "request_id", "anti")
     queue = out.store("queue", check_requests(unfinished, configs, scenarios, pools))
 
     accepted = F.col("status") == status.OK

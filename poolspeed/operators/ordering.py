@@ -71,10 +71,12 @@ def order_statistics(
         F.array(*ranks.values()), lambda rank: (rank - F.col("below")).between(1, F.col("size"))
     )
     in_slice = Window.partitionBy(*keys, "slice").orderBy(value)
-    picks = (F.max(F.when(F.col("place") == k, F.col(value))).alias(n) for n, k in ranks.items())
+    picks = (F.min(F.when(F.col("up_to") >= k, F.col(value))).alias(n) for n, k in ranks.items())
     return (
-        sliced.join(histogram.where(holds_a_rank), [*keys, "slice"])
-        .withColumn("place", F.col("below") + F.row_number().over(in_slice))
+        sliced.groupBy(*keys, "slice", value)
+        .agg(F.count("*").alias("ties"))
+        .join(histogram.where(holds_a_rank), [*keys, "slice"])
+        .withColumn("up_to", F.col("below") + F.sum("ties").over(in_slice))
         .groupBy(*keys)
         .agg(F.max("n").alias("n"), F.max("mean").alias("mean"), *picks)
     )

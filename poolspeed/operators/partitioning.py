@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _GROWN_BYTES_PER_TASK = 512 << 20
+# A task may grow this large before a shuffle to make it smaller is worth its cost.
+_MOST_GROWN_BYTES = 8 << 30
 _MAX_TASKS = 200_000
 _UNKNOWN_SIZE = 1 << 62
 
@@ -38,8 +40,8 @@ def task_count(rows: DataFrame, growth: float) -> int:
 
 
 def spread(rows: DataFrame, growth: float, *keys: str) -> DataFrame:
-    """Deal rows out evenly, by ``keys`` if given. A stream is left as it is."""
-    if rows.isStreaming:
+    """Deal rows out evenly, by ``keys`` if given, unless they are a stream or need not move."""
+    if rows.isStreaming or _scan_is_fine_enough(rows, growth):
         return rows
     # Naming the keys twice changes no grouping, but keeps Spark from taking an earlier shuffle on
     # them for this one and then merging its partitions, which look small before they grow.
@@ -54,3 +56,21 @@ def cluster(rows: DataFrame, growth: float, group: str, *keys: str) -> DataFrame
     """
     ranges = rows.repartitionByRange(task_count(rows, growth), group, F.xxhash64(*keys))
     return ranges.sortWithinPartitions(group)
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows, of which one key may hold any share, to an aggregate with one row per key.
+
+    Spark broadcasts a summary that it finds small. Otherwise adaptive execution splits the hot
+    key among tasks, but only if the join shuffles both sides itself, so the summary must first
+    lose the partitioning that its aggregation left it with.
+    """
+    return rows.join(summary.hint("rebalance"), key, how)
+
+
+def _scan_is_fine_enough(rows: DataFrame, growth: float) -> bool:
+    spark = rows.sparkSession
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    splits = input_bytes(rows) / split_bytes
+    keeps_cores_busy = splits >= 4 * spark.sparkContext.defaultParallelism
+    return keeps_cores_busy and (split_bytes * growth <= _MOST_GROWN_BYTES or splits >= _MAX_TASKS)

@@ -121,12 +121,17 @@ def refi_incentive(pools: DataFrame, scenarios: DataFrame, horizon: int) -> Data
 
 
 def project_models(
-    configs: DataFrame, pools: DataFrame, horizon: int, scenarios: DataFrame | None = None
+    configs: DataFrame,
+    pools: DataFrame,
+    horizon: int,
+    scenarios: DataFrame | None = None,
+    *,
+    group: str | None = None,
 ) -> DataFrame:
     """Project every valid pool under every valid configuration in one pass over the tape.
 
     Without scenarios the rate-independent configurations run. With them, the rate-driven ones
-    run, once under each usable scenario.
+    run, once under each usable scenario. ``group`` is as in ``project``.
     """
     check_horizon(horizon)
     rate_driven = scenarios is not None
@@ -139,7 +144,7 @@ def project_models(
             width=cases.width + paths.width,
         )
     tape = valid_pools(pools, rate_driven).drop(*MODEL_COLUMNS)
-    paired = sweep(tape, POOL_KEY, cases, horizon, group="config_id")
+    paired = sweep(tape, POOL_KEY, cases, horizon, group)
     return monthly_speeds(ConfiguredModel(rate_driven), paired, horizon)
 
 
@@ -203,7 +208,10 @@ def _prepare(
 def _failing_on_invalid(tape: DataFrame, rules: Sequence[Rule], key: Sequence[str]) -> DataFrame:
     reason = first_broken(rules)
     message = F.format_string("cannot project pool %s: %s", F.concat_ws("/", *key), reason)
-    return tape.where(F.when(reason.isNull(), True).otherwise(F.raise_error(message)))
+    # As a filter, the check could be pushed down to pools that the caller has already excluded,
+    # and as a column it could be pruned. A generator stays where it is.
+    check = F.explode(F.array(F.assert_true(reason.isNull(), message).isNull()))
+    return tape.withColumn("is_checked", check).drop("is_checked")
 
 
 def _stamped(speeds: DataFrame, model: Model) -> DataFrame:

@@ -8,6 +8,7 @@ from poolspeed.functions.columns import MICROS_PER_HOUR, MICROS_PER_SECOND, floo
 from poolspeed.functions.rules import Rule, all_hold, fails, first_broken
 from poolspeed.models import ConfiguredModel
 from poolspeed.operators.configs import MODEL_COLUMNS, config_rules, conform_configs, is_rate_driven
+from poolspeed.operators.partitioning import join_summary
 from poolspeed.operators.projection import monthly_speeds
 from poolspeed.operators.scenarios import months_covered
 from poolspeed.operators.sweep import block_of, every_block
@@ -43,8 +44,7 @@ def check_requests(
     ]
     codes = F.map_from_arrays(F.lit(list(status.CODES)), F.lit(list(status.CODES.values())))
     return (
-        requests.dropDuplicates(["request_id"])
-        .join(books, "book_id", "left")
+        join_summary(requests.dropDuplicates(["request_id"]), books, "book_id", "left")
         .join(models, "config_id", "left")
         .join(reach, "scenario_id", "left")
         .withColumn("n_pools", F.coalesce("count", F.lit(0)))
@@ -67,16 +67,15 @@ def project_requests(
         F.ceil(F.max("n_pools") / _POOLS_PER_TILE).alias("pool_blocks"),
     )
     runs = (
-        accepted.withColumn("scenario_id", F.when(is_rate_driven(), F.col("scenario_id")))
+        join_summary(accepted, books, "book_id")
+        .withColumn("scenario_id", F.when(is_rate_driven(), F.col("scenario_id")))
         .join(scenarios.select("scenario_id", "mortgage_rate"), "scenario_id", "left")
         .withColumn("mortgage_rate", F.slice("mortgage_rate", 1, F.col("horizon")))
-        .join(books, "book_id")
         .withColumn("request_block", block_of(["request_id"], F.col("request_blocks")))
         .withColumn("pool_block", every_block(F.col("pool_blocks")))
     )
     members = (
-        valid_pools(pools, needs_scenario=True)
-        .join(books, "book_id")
+        join_summary(valid_pools(pools, needs_scenario=True), books, "book_id")
         .withColumn("pool_block", block_of(["pool_id"], F.col("pool_blocks")))
         .withColumn("request_block", every_block(F.col("request_blocks")))
         .select(*_TILE, "pool_id", "age", "wac")

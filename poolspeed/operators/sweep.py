@@ -97,6 +97,6 @@ def every_block(blocks: int | Column) -> Column:
 
 def _case_by_case(rows: DataFrame, key: Sequence[str], n_cases: int, tasks: int) -> DataFrame:
     """Each row once per ``case_no``, dealt out evenly such that tasks take the cases in order."""
-    numbered = rows.withColumn("case_no", every_block(n_cases))
+    numbered = spread(rows, n_cases, *key).withColumn("case_no", every_block(n_cases))
     task = floor_div(F.col("case_no") * tasks + block_of(key, tasks), n_cases)
     return numbered.repartitionById(tasks, task.cast("int"))

@@ -39,8 +39,12 @@ def equivalent_sql() -> dict[str, str]:
     These spell a result out row by row with no regard for speed, and the tests hold the runs to
     them.
     """
-    files = {name: _SQL / f"{name}.sql" for name in standard_runs()}
-    return {name: with_shared_terms(f.read_text()) for name, f in files.items() if f.is_file()}
+    return {name: statement(name) for name in standard_runs() if (_SQL / f"{name}.sql").is_file()}
+
+
+def statement(name: str) -> str:
+    """A file in ``sql/``. Those named ``exact_*`` give what a run estimates or adds to."""
+    return with_shared_terms((_SQL / f"{name}.sql").read_text())
 
 
 def with_shared_terms(query: str) -> str:

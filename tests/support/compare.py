@@ -9,16 +9,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from poolspeed.plans.catalog import with_shared_terms
+from poolspeed.plans.catalog import statement, with_shared_terms
 
 
-def run_sql(data_dir: str, statement: str) -> pa.Table:
+def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a complete DuckDB statement over the tables in a folder."""
     with duckdb.connect() as database:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             database.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
-        return pa.table(database.sql(statement))
+        return pa.table(database.sql(sql))
 
 
 def sql_rows(data_dir: str, query: str) -> list[dict]:
@@ -26,6 +26,11 @@ def sql_rows(data_dir: str, query: str) -> list[dict]:
     return run_sql(data_dir, with_shared_terms(query)).to_pylist()
 
 
+def exact_rows(data_dir: str, name: str) -> list[dict]:
+    """The rows of the library's statement ``exact_<name>``."""
+    return run_sql(data_dir, statement(f"exact_{name}")).to_pylist()
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     """A result's rows, with timestamps in UTC."""
     return result.toArrow().to_pylist()

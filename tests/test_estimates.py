@@ -10,7 +10,7 @@ from poolspeed import Output
 from poolspeed.operators.cohorts import assign_lines
 from poolspeed.operators.loans import sample_loans
 from poolspeed.plans import actuals, inputs, portfolio, runoff
-from tests.support.compare import assert_same, sql_rows
+from tests.support.compare import assert_same, exact_rows, sql_rows
 
 
 @pytest.fixture(params=["larger_dir", "awkward_dir"])
@@ -25,24 +25,16 @@ def assert_near_rank(estimate, ordered, quantile, slack):
 
 
 def test_speed_quantiles(spark, data_dir):
-    query = """SELECT servicer_id, list(1 - pow(1 - smm, 12) ORDER BY smm) AS speeds
-        FROM kept_reports GROUP BY ALL ORDER BY servicer_id"""
     estimates = actuals.speed_quantiles(spark, data_dir).orderBy("servicer_id").collect()
-    for row, exact in zip(estimates, sql_rows(data_dir, query), strict=True):
+    for row, exact in zip(estimates, exact_rows(data_dir, "speeds"), strict=True):
         assert (row.servicer_id, row.n_reports) == (exact["servicer_id"], len(exact["speeds"]))
         for percent in (50, 90, 99):
             assert_near_rank(row[f"p{percent}"], exact["speeds"], percent / 100, 0.002)
 
 
 def test_rate_bands(spark, data_dir):
-    query = """SELECT t, list(rate ORDER BY rate) AS rates FROM (
-            SELECT t, last(mortgage_rate ORDER BY published_at, mortgage_rate) AS rate
-            FROM rate_points
-            WHERE t BETWEEN 0 AND 359 AND mortgage_rate BETWEEN 0 AND 1 AND isfinite(mortgage_rate)
-            GROUP BY scenario_id, t)
-        GROUP BY t ORDER BY t"""
     estimates = inputs.rate_path_bands(spark, data_dir).orderBy("t").collect()
-    for row, exact in zip(estimates, sql_rows(data_dir, query), strict=True):
+    for row, exact in zip(estimates, exact_rows(data_dir, "rates"), strict=True):
         rates = exact["rates"]
         assert row[:3] == pytest.approx((exact["t"], len(rates), np.mean(rates)))
         for percent in (5, 50, 95):
@@ -50,11 +42,8 @@ def test_rate_bands(spark, data_dir):
 
 
 def test_distinct_pool_counts(spark, data_dir):
-    query = """SELECT servicer_id, year(report_month) AS year, count(*), count(DISTINCT pool_id),
-            count(DISTINCT pool_id) FILTER (prepaid_principal * 25 > exposure)
-        FROM kept_reports GROUP BY CUBE (servicer_id, year)"""
     estimates = {row[:2]: row[2:] for row in actuals.fast_pool_counts(spark, data_dir).collect()}
-    for exact in sql_rows(data_dir, query):
+    for exact in exact_rows(data_dir, "pool_counts"):
         servicer_id, year, n_reports, *n_distinct = exact.values()
         estimate = estimates.pop((servicer_id, year))
         assert estimate[0] == n_reports
@@ -63,11 +52,8 @@ def test_distinct_pool_counts(spark, data_dir):
 
 
 def test_representative_lines_track_the_whole_tape(spark, data_dir, output):
-    query = """SELECT scenario_id, t // 12 + 1 AS year, sum(closing) FROM flows
-        WHERE model = 'scurve' AND variant = 0 AND t % 12 = 11
-          AND scenario_id IN (SELECT scenario_id FROM rates WHERE finite_months >= 360)
-        GROUP BY ALL"""
-    exact = {(s, year): total for s, year, total in map(dict.values, sql_rows(data_dir, query))}
+    balances = map(dict.values, exact_rows(data_dir, "balances"))
+    exact = {(scenario_id, year): total for scenario_id, year, total in balances}
     pools = sql_rows(data_dir, "SELECT pool_id, balance FROM live_pools")
     start = sum(pool.pop("balance") for pool in pools)
     for row in runoff.rep_line_runoff(spark, data_dir, output).collect():
@@ -85,16 +71,8 @@ def test_the_number_of_lines_is_the_callers_choice(table):
 
 
 def test_sampled_runoff_is_within_its_standard_error(spark, data_dir):
-    query = """SELECT scenario_id, count(*) AS n_loans, sum(repaid) AS runoff FROM (
-            SELECT scenario_id, balance * (1 - product(pow(1 - least((age + t + 1) / 30, 1)
-                * (0.05 + 0.40 / (1 + exp(-400 * (note_rate - rate - 0.0075)))), 1 / 12))) AS repaid
-            FROM loans, rates
-            WHERE balance > 0 AND isfinite(balance + note_rate) AND age BETWEEN 0 AND 4294967295
-              AND note_rate BETWEEN 0 AND 1 AND t < 12 AND finite_months >= 12
-            GROUP BY scenario_id, loan_id, balance)
-        GROUP BY scenario_id ORDER BY scenario_id"""
     estimates = runoff.sampled_runoff(spark, data_dir).orderBy("scenario_id").collect()
-    for row, exact in zip(estimates, sql_rows(data_dir, query), strict=True):
+    for row, exact in zip(estimates, exact_rows(data_dir, "loan_runoff"), strict=True):
         assert row.n_loans == exact["n_loans"]
         assert row.n_sampled <= min(5000, row.n_loans)
         assert row.std_error < 0.02 * row.runoff

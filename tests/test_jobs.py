@@ -24,7 +24,7 @@ from poolspeed.plans import audit, projections, runoff
 from poolspeed.plans.catalog import equivalent_sql, standard_runs
 from poolspeed.plans.house import SCURVE
 from tests.support.awkward import MONTHS, SEPTEMBER
-from tests.support.compare import assert_same, run_sql, sql_rows
+from tests.support.compare import assert_same, exact_rows, run_sql
 from tests.support.stops import stopped_before_commit
 
 
@@ -176,14 +176,7 @@ def test_a_golden_version_is_frozen_and_judged_on_its_own(spark, table, output):
 
 
 def test_the_manifest_describes_the_rows_and_fingerprints_the_inputs(spark, awkward_dir):
-    query = """
-        SELECT config_id, scenario_id, s.model_version, count(DISTINCT pool_id) AS n_pools,
-            count(*) AS n_rows, sum(smm) AS sum_smm, min(smm) AS min_smm, max(smm) AS max_smm,
-            [scurve_floor, scurve_ceiling, scurve_midpoint, scurve_steepness,
-                scurve_seasoning_months, scenario_id]::VARCHAR AS inputs
-        FROM config_speeds s JOIN valid_configs USING (config_id) JOIN rates USING (scenario_id, t)
-        WHERE t < 12 AND finite_months >= 12 GROUP BY ALL ORDER BY config_id, scenario_id"""
-    summaries = sql_rows(awkward_dir, query)
+    summaries = exact_rows(awkward_dir, "manifest")
     inputs = [summary.pop("inputs") for summary in summaries]
     manifest = audit.audit_stamps(spark, awkward_dir)
     assert_same(manifest.drop("fingerprint"), summaries)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from poolspeed import const_cpr, project, project_cashflows, project_paths, psa
 from poolspeed.operators.ordering import order_statistics, rank_descending, slice_number
-from poolspeed.operators.partitioning import cluster, task_count
+from poolspeed.operators.partitioning import cluster, join_summary, spread, task_count
 from poolspeed.plans import projections, runoff
 from poolspeed.plans.catalog import standard_runs
 from poolspeed.plans.house import SCURVE
@@ -74,6 +74,22 @@ def test_task_counts_follow_the_input_and_ignore_guessed_sizes(spark, table):
     assert task_count(joined, growth=1e4) == spark.sparkContext.defaultParallelism
 
 
+def test_a_tape_of_many_splits_is_shuffled_only_if_its_tasks_would_be_huge(table, plan, setting):
+    setting("spark.sql.files.maxPartitionBytes", "100")
+    assert "Exchange" not in plan(project(psa(), table("pools"), 360))
+    assert "Exchange" in plan(spread(table("pools"), growth=1e9))
+
+
+def test_a_hot_key_is_split_when_its_summary_cannot_be_broadcast(skewed, plan, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.shuffle.partitions", "60")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    joined = join_summary(skewed, skewed.groupBy("key").count(), "key", "left")
+    assert len(joined.collect()) == 30_000
+    assert "skew=true" in plan(joined)
+
+
 def test_a_huge_group_is_shared_among_tasks(skewed, monkeypatch):
     monkeypatch.setattr("poolspeed.operators.partitioning.task_count", lambda rows, growth: 30)
     sizes = cluster(skewed, 1, "key", "id").groupBy(F.spark_partition_id()).count()

@@ -187,6 +187,11 @@ def test_an_invalid_pool_fails_the_job_unless_skipped(aged, age):
     assert project(psa(), aged(0, age), 2, skip_invalid=True).count() == 2
 
 
+def test_a_pool_that_the_caller_joined_away_fails_nothing(spark, aged):
+    chosen = aged(0, -1).join(spark.range(1).toDF("pool_id").repartition(2), "pool_id")
+    assert len(project(psa(), chosen, 2).collect()) == 2
+
+
 def test_a_stream_is_projected_like_a_table(spark, awkward_dir, table):
     def speeds(pools):
         rows = project(SEASONED_CURVE, pools, 3, table("scenarios"), skip_invalid=True)
