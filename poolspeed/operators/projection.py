@@ -16,16 +16,8 @@ from pyspark.sql import functions as F
 from poolspeed import status
 from poolspeed.functions.columns import double_array
 from poolspeed.functions.rules import Rule, all_hold, first_broken, is_finite
-from poolspeed.functions.speeds import RAMP_MONTHS, cpr_to_smm, smm_to_cpr
-from poolspeed.models import (
-    AgeDrivenModel,
-    ConfiguredModel,
-    FormulaModel,
-    Model,
-    Month,
-    PathModel,
-    PoolBlock,
-)
+from poolspeed.functions.speeds import cpr_to_smm, ramp_month, smm_to_cpr
+from poolspeed.models import AgeDrivenModel, ConfiguredModel, Model, Month, PathModel, PoolBlock
 from poolspeed.operators.blocks import blocks_of
 from poolspeed.operators.configs import MODEL_COLUMNS, config_cases, is_rate_driven, valid_configs
 from poolspeed.operators.partitioning import spread
@@ -102,13 +94,17 @@ def project_paths(
 ) -> DataFrame:
     """Like ``project``, but with a pool's months in the arrays ``smm_path`` and ``cpr_path``."""
     prepared = _prepare(model, pools, horizon, scenarios, key, skip_invalid, group)
-    if isinstance(model, PathModel):
+    if isinstance(model, AgeDrivenModel):
+        paths = _age_driven_paths(model, horizon)
+    elif isinstance(model, PathModel):
+        prepared = prepared.withColumn("paths", _whole_paths(model, horizon))
         paths = {f"{name}_path": F.col(f"paths.{name}") for name in model.outputs}
         paths.setdefault("cpr_path", F.transform(paths["smm_path"], smm_to_cpr))
-        prepared = prepared.withColumn("paths", _whole_paths(model, horizon))
     else:
-        paths = _formula_paths(model, prepared, horizon)
-    return _stamped(prepared.withColumns(paths).drop("paths"), model)
+        cpr = F.transform(_months(horizon), lambda t: model.cpr(_month(prepared, t)))
+        prepared = prepared.withColumn("paths", cpr)
+        paths = {"smm_path": F.transform("paths", cpr_to_smm), "cpr_path": F.col("paths")}
+    return _stamped(prepared.withColumns(paths).drop("paths", "mortgage_rate"), model)
 
 
 def refi_incentive(pools: DataFrame, scenarios: DataFrame, horizon: int) -> DataFrame:
@@ -231,13 +227,9 @@ def _month(pools: DataFrame, t: Column) -> Month:
     return Month(t, F.col("age") + t + 1, rate)
 
 
-def _formula_paths(model: FormulaModel, pools: DataFrame, horizon: int) -> dict[str, Column]:
-    if not isinstance(model, AgeDrivenModel):
-        cpr = F.transform(_months(horizon), lambda t: model.cpr(_month(pools, t)))
-        return {"smm_path": F.transform(cpr, cpr_to_smm), "cpr_path": cpr}
-
-    # Every path is a window on the path of a new pool, which Spark folds to one constant.
-    start = (F.least(F.col("age") + 1, F.lit(RAMP_MONTHS))).cast("int")
+def _age_driven_paths(model: AgeDrivenModel, horizon: int) -> dict[str, Column]:
+    """Every path is a window on the path of a new pool, which Spark folds to one constant."""
+    start = ramp_month(F.col("age") + 1).cast("int")
     cpr = [F.lit(float(value)) for value in model.ramp_cpr()]
     ramps = {"smm_path": [cpr_to_smm(value) for value in cpr], "cpr_path": cpr}
     return {

@@ -1,5 +1,6 @@
 """Dealers' speed forecasts, quoted as CPR, SMM or a PSA multiple."""
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -91,7 +92,9 @@ def accuracy(quotes: DataFrame, remittances: DataFrame, lookback_days: int) -> D
 
 
 def _tidy(quotes: DataFrame) -> DataFrame:
-    return quotes.withColumns({name: F.lower(F.trim(name)) for name in ("dealer", "speed_unit")})
+    # Units are ASCII, so only dealers' names need the much slower Unicode case rules.
+    unit = F.translate(F.trim("speed_unit"), string.ascii_uppercase, string.ascii_lowercase)
+    return quotes.withColumns({"dealer": F.lower(F.trim("dealer")), "speed_unit": unit})
 
 
 def _usable(quotes: DataFrame) -> DataFrame:

@@ -70,6 +70,15 @@ def project_refi_scurve(spark: SparkSession, data_dir: str, output: str | None =
     return store_projection(SCURVE, pools, 36, output, scenarios, columns=columns)
 
 
+def project_scenario_paths(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the S-curve's speed matrix per scenario: a row per pool, its 36 months in arrays."""
+    pools, scenarios = read_tables(spark, data_dir, "pools", "scenarios")
+    output = output or new_output(spark, "scenario_paths")
+    return store_projection(SCURVE, pools, 36, output, scenarios, as_paths=True)
+
+
 def project_behavioral(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store 36 months of speeds with burnout and seasonality, under every usable scenario."""
     pools, scenarios = read_tables(spark, data_dir, "pools", "scenarios")
