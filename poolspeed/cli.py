@@ -18,8 +18,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, run in standard_runs().items():
-            print(f"{name:28}{inspect.getdoc(run).splitlines()[0]}")
+        runs = standard_runs().items()
+        print("\n".join(f"{name:28}{inspect.getdoc(run).splitlines()[0]}" for name, run in runs))
         return
     try:
         result = options.action(build_session(options.master), options)

@@ -30,8 +30,8 @@ from poolspeed.operators.rate_points import (
     storable_points,
 )
 from poolspeed.operators.tape import pool_tape, projection_rules
+from poolspeed.sources.merged import MergedTable
 from poolspeed.sources.output import Output
-from poolspeed.sources.stored import MergedTable
 from poolspeed.sources.tables import SCHEMAS
 
 

@@ -20,15 +20,15 @@ def store_rolled_up_tape(loans: DataFrame, pools: DataFrame, output: str) -> Dat
     """Roll loans up into ``tape``, checked against ``pools``; the rest go to ``rejected_loans``."""
     tape = reconcile(roll_up(loans), pools)
     out = Output(loans.sparkSession, output)
-    return out.store_all(tape=tape, rejected_loans=loan_rejects(loans))[0]
+    return out.store("tape", tape, rejected_loans=loan_rejects(loans))
 
 
 def store_rep_lines(pools: DataFrame, max_lines: int, output: str) -> DataFrame:
     """Store and return the representative ``lines``; ``members`` gives each pool's line."""
     assigned = assign_lines(pools, max_lines)
-    members = assigned.select("pool_id", "line_id")
     out = Output(pools.sparkSession, output)
-    return out.store_all(lines=line_tape(assigned), members=members)[0]
+    out.store("members", assigned.select("pool_id", "line_id"), lines=line_tape(assigned))
+    return out.read("lines")
 
 
 def store_realized_speeds(

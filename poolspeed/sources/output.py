@@ -27,15 +27,18 @@ class Output:
         """The current rows of a table."""
         return self.table(name).read()
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table, and return its rows as stored."""
+    def store(self, name: str, rows: DataFrame, **small: DataFrame) -> DataFrame:
+        """Replace a table, and any ``small`` ones that go with it; return its rows as stored."""
         table = self.table(name)
-        table.replace(rows)
+        self.side_by_side(partial(table.replace, rows), *self.small_writes(**small))
         return table.read()
 
-    def store_all(self, **tables: DataFrame) -> list[DataFrame]:
-        """Replace several tables side by side, and return their rows as stored."""
-        return self.side_by_side(*(partial(self.store, *table) for table in tables.items()))
+    def small_writes(self, **tables: DataFrame) -> list[Callable[[], None]]:
+        """Writes that replace small tables, in a few files however many tasks found their rows."""
+        return [
+            partial(self.table(name).replace, rows.hint("rebalance"))
+            for name, rows in tables.items()
+        ]
 
     def side_by_side(self, *writes: Callable[[], object]) -> list:
         """Run independent writes at once, so that a small one does not leave the cluster idle."""

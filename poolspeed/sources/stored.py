@@ -99,8 +99,11 @@ class StoredTable:
             self._publish(before, rows, [*kept, *self._write(rows)])
 
     def has_batch(self, batch_id: int | None) -> bool:
-        """Whether a stream's batch has been stored already."""
-        return batch_id is not None and batch_id <= self._latest().last_batch
+        """Whether a stream's batch has been stored already. Only its last is ever replayed."""
+        last_batch = self._latest().last_batch
+        if batch_id is not None and batch_id < last_batch:
+            raise ValueError(f"{self._folder.uri} is ahead of the stream's checkpoint")
+        return batch_id == last_batch
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows."""
@@ -136,7 +139,7 @@ class StoredTable:
         self.replace(rows, batch_id)
 
     def unused_folders(self) -> list[str]:
-        """Folders that the current version does not need, for a retention policy to act on."""
+        """Folders that the current version does not need. Ask only while no job is writing."""
         used = set(self.writes)
         return [f"{self._folder.uri}/{name}" for name in self._folder.names("") if name not in used]
 
@@ -188,60 +191,6 @@ class StoredTable:
         return {row[0] for row in rows.select(F.concat_ws("/", *levels)).distinct().collect()}
 
 
-class MergedTable:
-    """A large keyed table that takes small batches at a cost in proportion to the batch.
-
-    ``resolve`` reduces any rows to one per key, for instance the newest. It must not care about
-    order, grouping or repeats; then late and repeated batches are harmless. A batch is stored
-    beside the table and resolved against it on reading, until ``max_pending`` have gathered in a
-    partition and that partition is rewritten. Partition columns must be among the keys.
-    """
-
-    def __init__(
-        self,
-        table: StoredTable,
-        keys: Sequence[str],
-        resolve: Callable[[DataFrame], DataFrame],
-        max_pending: int = 16,
-    ):
-        self.table = table
-        self._keys = list(keys)
-        self._resolve = resolve
-        self._max_pending = max_pending
-
-    def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Upsert a batch in one atomic step."""
-        self.table.append(self._for_writing(rows), batch_id)
-        self.table.rewrite_fragmented(self._max_pending + 1, self._for_writing)
-
-    def compact(self) -> None:
-        """Rewrite the table with exactly one row per key."""
-        self.table.rewrite_fragmented(1, self._for_writing)
-
-    def read(self, merged_with: DataFrame | None = None) -> DataFrame:
-        """One row per key: as stored, or as they would be after merging ``merged_with``."""
-        writes = self.table.writes
-        settled = self.table.read_writes(writes[:1])
-        if len(writes) <= 1 and merged_with is None:
-            return settled
-        pending = self.table.read_writes(writes[1:])
-        if merged_with is not None:
-            pending = pending.unionByName(merged_with)
-        changed = pending.select(*self._keys).distinct()
-        contested = settled.join(changed, self._keys, "left_semi").unionByName(pending)
-        return settled.join(changed, self._keys, "left_anti").unionByName(self._resolve(contested))
-
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that match ``keys``, which holds some or all of the key columns."""
-        can_prune = self.table.partition_by and set(self.table.partition_by) <= set(keys.columns)
-        stored = self.table.read_partitions(keys) if can_prune else self.table.read()
-        return self._resolve(stored.join(keys.distinct(), keys.columns, "left_semi"))
-
-    def _for_writing(self, rows: DataFrame) -> DataFrame:
-        resolved, partition_by = self._resolve(rows), self.table.partition_by
-        return resolved.hint("rebalance", *partition_by) if partition_by else resolved
-
-
 def _commit_file(version: int) -> str:
     return f"_commits/{version:010d}.json"
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from poolspeed import status
 from poolspeed.functions.rules import is_finite
-from poolspeed.sources.stored import MergedTable
+from poolspeed.sources.merged import MergedTable
 from poolspeed.streaming.job import StreamJob
 
 

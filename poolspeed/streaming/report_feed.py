@@ -24,7 +24,7 @@ from poolspeed.operators.reports import (
     standing_reports,
     with_speeds,
 )
-from poolspeed.sources.stored import MergedTable
+from poolspeed.sources.merged import MergedTable
 from poolspeed.sources.tables import SCHEMAS, few_rows
 from poolspeed.streaming.job import StreamJob
 

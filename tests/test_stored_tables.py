@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from poolspeed.operators.ordering import latest
+from poolspeed.sources.merged import MergedTable
 from poolspeed.sources.shared_folder import Folder, new_output, shared_folder
-from poolspeed.sources.stored import MergedTable, StoredTable
+from poolspeed.sources.stored import StoredTable
 from poolspeed.sources.tables import few_rows
 from tests.support.stops import stopped_before_commit
 
@@ -51,6 +52,8 @@ def test_a_replayed_batch_is_ignored(spark, rows, output):
     for batch_id in (0, 0, 1, 1):
         StoredTable(spark, output).append(rows((batch_id, 0)), batch_id)
     assert content(StoredTable(spark, output).read()) == [(0, 0), (1, 0)]
+    with pytest.raises(ValueError, match="checkpoint"):
+        StoredTable(spark, output).append(rows((2, 0)), batch_id=0)
 
 
 def test_only_the_partitions_written_or_cleared_are_replaced(spark, rows, output):
@@ -70,7 +73,7 @@ def test_an_upsert_treats_null_as_a_key_and_can_remove_rows(spark, rows, output)
 
 def test_a_merged_table_reads_the_same_before_and_after_compaction(spark, rows, output):
     stored = StoredTable(spark, output, schema=SCHEMA)
-    table = MergedTable(stored, ["key"], lambda all: latest(all, ["key"], "value"), max_pending=2)
+    table = MergedTable(stored, ["key"], lambda both: latest(both, ["key"], "value"), max_pending=2)
     highest = {}
     for batch in ([(1, 5), (1, 6), (2, 1)], [(1, 2)], [(3, 1), (2, 4)], [(1, 2)], [(3, 9)]):
         table.merge(rows(*batch))
