@@ -11,6 +11,7 @@ from poolspeed.models import Model, RefiSCurve, const_cpr, psa
 from poolspeed.plans.catalog import standard_runs
 from poolspeed.session import build_session
 from poolspeed.sources.output import Output
+from poolspeed.sources.stored import StoredTable
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -37,15 +38,19 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _project(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    reader = spark.read.option("mergeSchema", True)
-    scenarios = reader.parquet(options.scenarios) if options.scenarios else None
-    tape = reader.parquet(options.tape)
-    job = (_model(options), tape, options.horizon, options.output, scenarios)
+    scenarios = _read(spark, options.scenarios) if options.scenarios else None
+    job = (_model(options), _read(spark, options.tape), options.horizon, options.output, scenarios)
     if options.form == "cashflows":
         return store_cashflows(*job)
     return store_projection(*job, as_paths=options.form == "paths")
 
 
+def _read(spark: SparkSession, location: str) -> DataFrame:
+    """Plain Parquet, or a table that another job stored, such as a tape rolled forward."""
+    stored = StoredTable(spark, location)
+    return stored.read() if stored.version else spark.read.parquet(location, mergeSchema=True)
+
+
 def _model(options: argparse.Namespace) -> Model:
     if options.scurve is not None:
         return RefiSCurve(*options.scurve, model_version=options.model_version)
@@ -71,8 +76,8 @@ def _parser() -> argparse.ArgumentParser:
 
     project = commands.add_parser("project", parents=[on_spark], help="project a tape")
     project.set_defaults(action=_project)
-    project.add_argument("--tape", required=True, help="Parquet with pool_id and age")
-    project.add_argument("--scenarios", help="Parquet with scenario_id and mortgage_rate arrays")
+    project.add_argument("--tape", required=True, help="a table with pool_id and age")
+    project.add_argument("--scenarios", help="a table with scenario_id and mortgage_rate arrays")
     project.add_argument("--output", required=True, help="the folder for the stored tables")
     project.add_argument("--horizon", type=int, default=360, help="months to project")
     project.add_argument("--form", choices=["speeds", "paths", "cashflows"], default="speeds")

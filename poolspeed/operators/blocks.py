@@ -62,7 +62,7 @@ def measure_pools(
     """The ``keep`` columns and the measure for each pool, under each usable scenario if given."""
 
     def lay_out(rows: DataFrame, growth: float) -> DataFrame:
-        return spread(rows, growth, *rows.columns)
+        return spread(rows, growth, "pool_id")
 
     return _run(pools, _Task(measure, keep, summed=False), scenarios, lay_out)
 
@@ -73,7 +73,7 @@ def measure_groups(
     """The measure summed over each group's pools. Null is one group."""
 
     def lay_out(rows: DataFrame, growth: float) -> DataFrame:
-        return cluster(rows, growth, group, *rows.columns)
+        return cluster(rows, growth, group, "pool_id")
 
     partial = _run(pools, _Task(measure, [group], summed=True), scenarios, lay_out)
     keys = [name for name in partial.columns if name not in measure.columns]
@@ -146,6 +146,6 @@ def _run(
         results = list(task.run(tile_pools.to_batches(), tile_paths.to_pylist()))
         return pa.Table.from_batches(results) if results else to_arrow_schema(schema).empty_table()
 
-    tiled_pools, tiled_paths = tiles(rows, rows.columns, cases)
+    tiled_pools, tiled_paths = tiles(rows, ["pool_id"], cases)
     paired = tiled_pools.groupBy(*TILE).cogroup(tiled_paths.groupBy(*TILE))
     return paired.applyInArrow(run_tile, schema)

@@ -90,15 +90,15 @@ def speed_gap(model: RefiSCurve, loans: DataFrame, scenarios: DataFrame, horizon
     model_age = F.least("age", F.lit(max(math.ceil(model.seasoning_months), 0)))
     lots = (
         usable_loans(loans, needs_pool=True)
-        .groupBy("pool_id", F.col("note_rate").alias("wac"), model_age.alias("model_age"))
+        .groupBy("pool_id", "note_rate", model_age.alias("model_age"))
         .agg(F.sum("balance").alias("balance"), weighted_mean("age", "balance").alias("age"))
-        .drop("model_age")
+        .withColumn("wac", F.col("note_rate"))
     )
     averages = lots.groupBy("pool_id").agg(
         weighted_mean("wac", "balance").alias("wac"), weighted_mean("age", "balance").alias("age")
     )
     both = lots.unionByName(averages, allowMissingColumns=True)
-    paired = sweep(both, ["pool_id", "wac"], scenario_cases(scenarios, horizon), horizon)
+    paired = sweep(both, ["pool_id", "note_rate"], scenario_cases(scenarios, horizon), horizon)
     return (
         monthly_speeds(model, paired, horizon)
         .groupBy("pool_id", "scenario_id")

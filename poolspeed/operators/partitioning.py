@@ -3,6 +3,9 @@
 Spark sizes tasks by the bytes they read, blind to the fact that one pool is about to become
 thousands of monthly values. Moving the narrow rows first costs a sliver of the output, and
 afterwards nothing has to move again.
+
+Keys must be ids or other exact values. A floating-point total can differ in its last digit when a
+lost task is run again, and its row would then be sent to another partition.
 """
 
 import math

@@ -43,10 +43,10 @@ def month_grid(pools: DataFrame, horizon: int | Column) -> DataFrame:
     if not isinstance(horizon, Column):
         check_horizon(horizon)
     month = _month(pools, F.col("t"))
-    grid = pools.withColumn("t", F.explode(_months(horizon))).withColumn(
-        "loan_month", month.loan_month
-    )
-    return grid.withColumn("mortgage_rate", month.mortgage_rate) if _has_path(pools) else grid
+    monthly = {"loan_month": month.loan_month}
+    if _has_path(pools):
+        monthly["mortgage_rate"] = month.mortgage_rate
+    return pools.withColumn("t", F.explode(_months(horizon))).withColumns(monthly)
 
 
 def monthly_speeds(model: Model, pools: DataFrame, horizon: int | Column) -> DataFrame:

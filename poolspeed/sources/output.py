@@ -34,9 +34,9 @@ class Output:
         return table.read()
 
     def small_writes(self, **tables: DataFrame) -> list[Callable[[], None]]:
-        """Writes that replace small tables, in a few files however many tasks found their rows."""
+        """Writes that replace small tables, gathered by their leading id into a few files."""
         return [
-            partial(self.table(name).replace, rows.hint("rebalance"))
+            partial(self.table(name).replace, rows.hint("rebalance", rows.columns[0]))
             for name, rows in tables.items()
         ]
 

@@ -12,11 +12,10 @@ from poolspeed.streaming.job import StreamJob
 class ScenarioReadiness(StreamJob):
     """Tracks the ``months`` that each scenario covers, and adds it to ``announcements`` once whole.
 
-    Spark's state holds the first publication of each scenario and month, so a batch hands on at
-    most one row for each of them, however often they were revised.
+    Only the first publication of each scenario and month is kept, however often it is revised.
     """
 
-    output_mode = "update"
+    caches_batches = False
     _MONTHS_SCHEMA = "scenario_id bigint, t bigint, published_at timestamp"
     # Stands for a scenario's unusable points, so that it is known even if it has no others.
     _NO_MONTH = -1
@@ -33,7 +32,7 @@ class ScenarioReadiness(StreamJob):
     def plan(self, points: DataFrame) -> DataFrame:
         usable = F.col("t").between(0, self._horizon - 1) & is_finite(F.col("mortgage_rate"))
         month = F.when(usable, F.col("t")).otherwise(self._NO_MONTH)
-        return _first_publications(points.withColumn("t", month))
+        return points.select("scenario_id", month.alias("t"), "published_at")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.months.merge(batch, batch_id)

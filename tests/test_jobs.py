@@ -216,3 +216,12 @@ def test_the_command_line_lists_runs_and_projects(spark, awkward_dir, output, ca
     with pytest.raises(SystemExit):
         main([*command, "--psa", "-1"])
     assert "speed multiple must be >= 0" in capsys.readouterr().err
+
+
+def test_a_tape_rolled_forward_twice_is_projected_once(spark, awkward_dir, output):
+    runoff.tape_roll_forward(spark, awkward_dir, output)
+    future = runoff.tape_roll_forward(spark, awkward_dir, output)
+    main(["project", "--tape", f"{output}/tape", "--psa", "1", "--output", output])
+    first_months = Output(spark, output).read("speeds").where("t = 0")
+    expected = future.select("pool_id", (F.col("age") + 1).alias("loan_month"))
+    assert_same(first_months.select("pool_id", "loan_month"), expected)

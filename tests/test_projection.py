@@ -237,3 +237,9 @@ def test_sql_callers_get_errors_too(spark, call, message):
     register_sql(spark)
     with pytest.raises(PySparkException, match=message):
         spark.sql(f"SELECT * FROM {call}").collect()
+
+
+def test_sql_callers_can_convert_speeds(spark):
+    register_sql(spark)
+    row = spark.sql("SELECT cpr_to_smm(0.06), smm_to_cpr(0.005143012831823), smm_to_cpr(1)").first()
+    close(row, [0.005143012831823, 0.06, 1])
