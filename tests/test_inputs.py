@@ -145,6 +145,13 @@ def test_a_csv_file_split_among_tasks_keeps_its_header_and_numbering(spark, tmp_
     assert_same(inputs.csv_tape_load(spark, folder), list(csv_lines(folder)))
 
 
+def test_a_byte_order_mark_is_not_part_of_the_header(spark, tmp_path):
+    file = (1, "csv", SEPTEMBER, "\ufeffpool_id,age\n7,5\n")
+    folder = write_tables(tmp_path / "with space", {"tape_files": [file]})
+    (line,) = inputs.csv_tape_load(spark, folder, f"{folder}/output").collect()
+    assert (line.status, line.pool_id) == ("ok", 7)
+
+
 def test_a_csv_rerun_loads_only_new_files(spark, tmp_path, output):
     # The bad line is made up for the test.
     first, second = [(n, "csv", SEPTEMBER, f"pool_id,age\n{n},5\n{n},n/a\n") for n in (1, 2)]

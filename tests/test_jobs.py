@@ -175,7 +175,11 @@ def test_a_golden_version_is_frozen_and_judged_on_its_own(spark, table, output):
     assert distinct(verdicts, "model_version", "verdict") == {(1, "fail"), (2, "pass")}
 
 
-def test_the_manifest_describes_the_rows_and_fingerprints_the_inputs(spark, awkward_dir):
+@pytest.mark.parametrize("inline_values", ["100000", "30"], ids=["inlined", "tiled"])
+def test_the_manifest_describes_the_rows_and_fingerprints_the_inputs(
+    spark, awkward_dir, setting, inline_values
+):
+    setting("spark.poolspeed.inlineValues", inline_values)
     summaries = exact_rows(awkward_dir, "manifest")
     inputs = [summary.pop("inputs") for summary in summaries]
     manifest = audit.audit_stamps(spark, awkward_dir)

@@ -84,6 +84,17 @@ def test_a_merged_table_reads_the_same_before_and_after_compaction(spark, rows,
     assert content(table.lookup(rows((3, 0)).select("key"))) == [(3, 9)]
 
 
+def test_a_partitioned_merge_reads_and_rewrites_only_what_it_must(spark, rows, output):
+    stored = StoredTable(spark, output, partition_by=["key"], schema=SCHEMA)
+    table = MergedTable(stored, ["key"], lambda both: latest(both, ["key"], "value"), max_pending=1)
+    table.merge(rows((1, 1), (2, 1)))
+    (quiet_file,) = table.lookup(rows((2, 0)).select("key")).inputFiles()
+    for value in (3, 2):
+        table.merge(rows((1, value)))
+    assert content(stored.read()) == [(1, 3), (2, 1)]
+    assert quiet_file in stored.read().inputFiles()
+
+
 def test_a_second_writer_cannot_replace_a_commit(spark, output):
     Folder(spark, output).publish_text("commit", "first")
     with pytest.raises(FileExistsError):

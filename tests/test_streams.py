@@ -1,5 +1,7 @@
 """Streams end up where a batch would, whatever the order, the batching and the interruptions."""
 
+from decimal import Decimal
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -8,7 +10,7 @@ from poolspeed.plans import streams
 from poolspeed.plans.catalog import equivalent_sql
 from poolspeed.sources.tables import stream_table
 from poolspeed.streaming.pool_feed import UpdateProjection
-from tests.support.awkward import SEPTEMBER, as_arrow, awkward_tables, write_tables
+from tests.support.awkward import MONTHS, SEPTEMBER, as_arrow, awkward_tables, write_tables
 from tests.support.compare import assert_same, run_sql
 from tests.support.stops import stopped_before_commit
 
@@ -83,3 +85,20 @@ def test_a_scenario_is_announced_once_when_its_last_month_arrives(spark, tmp_pat
         deliver(tmp_path, "rate_points", number, rows)
         streams.stream_scenario_readiness(spark, str(tmp_path), output)
         assert Output(spark, output).read("announcements").count() == announced
+
+
+def test_late_reports_and_corrections_join_split_and_withdraw_alerts(spark, tmp_path, output):
+    fast, slow = Decimal(100), Decimal(0)
+    steps = [
+        ([0, 1, 2, 4, 5], fast, {(0, 2)}),
+        ([3, 6], fast, {(0, 6)}),
+        ([3], slow, {(0, 2), (4, 6)}),
+        ([1], None, {(4, 6)}),
+    ]
+    for number, (months, prepaid, expected) in enumerate(steps):
+        state = (SEPTEMBER, 40, 0.06, Decimal(1000), Decimal(0), prepaid)
+        reports = [(10 * number + month, 1, 1, MONTHS[month], *state) for month in months]
+        deliver(tmp_path, "remittances", number, reports)
+        alerts = streams.stream_speed_alerts(spark, str(tmp_path), output)
+        spans = alerts.select("first_month", "last_month").collect()
+        assert {tuple(map(MONTHS.index, span)) for span in spans} == expected
