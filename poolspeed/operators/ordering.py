@@ -26,12 +26,13 @@ def latest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     return winners.select(*keys, "winner.*").select(*rows.columns)
 
 
-def slice_number(rows: DataFrame, value: Column) -> Column:
+def slice_number(rows: DataFrame, value: Column, slices: int | None = None) -> Column:
     """Numbers ranges of ``value`` that hold about equally many of ``rows``; null is in slice 0.
 
-    A window over (key, slice) then never sees more than a task's share of the rows.
+    A window over (key, slice) then never sees more than a task's share of the rows. The number of
+    ``slices`` follows the size of the rows unless it is given.
     """
-    slices = min(task_count(rows, growth=4), _MAX_SLICES)
+    slices = slices or min(task_count(rows, growth=4), _MAX_SLICES)
     value = value.cast("double")
     shares = [step / slices for step in range(slices)]
     cuts = rows.select(F.percentile_approx(value, double_array(shares), 10 * slices)).first()[0]
