@@ -22,6 +22,7 @@ from poolspeed.llm.tasks import per_text
 _STRENGTH_RANGE = (2.0, 1e6)
 # No site is so good or so bad that a text could not overrule it.
 _PRIOR_RANGE = (1e-3, 1 - 1e-3)
+_LEAST_SHARPNESS = 0.25
 
 
 class TextModel(NamedTuple):
@@ -35,6 +36,19 @@ class TextModel(NamedTuple):
         return per_text(lambda texts: pa.array(text_features(texts) @ self.weights), "double", text)
 
 
+class _Priors(NamedTuple):
+    """What the corpus says about its sites.
+
+    A strength is how many documents a Beta prior is worth. Unsure scores understate how far a site
+    lies from the corpus's ``rate``; for calibrated ones, by the factor ``sharpness``.
+    """
+
+    rate: float = 0.5
+    host_strength: float = _STRENGTH_RANGE[1]
+    path_strength: float = _STRENGTH_RANGE[1]
+    sharpness: float = 1.0
+
+
 def fit_text_model(
     documents: DataFrame, labels: DataFrame, label: str = "quality", max_examples: int = 10_000
 ) -> TextModel:
@@ -135,10 +149,12 @@ def _score(
     )
     hosts = stored(by_host, "host-rates")
     sites = stored(join_salted(paths, hosts, "host", "paths", F.col("path")), "site-rates")
-    overall, host_strength, path_strength = _estimate_priors(sites)
+    overall, host_strength, path_strength, sharpness = _estimate_priors(sites)
 
     def shrunk(level: str, strength: float, toward: Column | float) -> Column:
-        others_good, others = F.col(f"{level}_good") - own, F.col(f"{level}_docs") - 1
+        others = F.col(f"{level}_docs") - 1
+        excess = F.col(f"{level}_good") - own - overall * others
+        others_good = overall * others + excess / sharpness
         return clipped((others_good + strength * toward) / (others + strength), *_PRIOR_RANGE)
 
     host_prior = shrunk("host", host_strength, overall)
@@ -155,8 +171,8 @@ def _score(
     )
 
 
-def _estimate_priors(sites: DataFrame) -> tuple[float, float, float]:
-    """The corpus's rate, and the strengths of the Beta priors of hosts and of paths.
+def _estimate_priors(sites: DataFrame) -> _Priors:
+    """Estimate the priors by the method of moments.
 
     A nested analysis of variance splits the spread of the scores into that between hosts, between
     the paths of a host, and between the documents of a path. A prior's strength is the ratio of
@@ -177,7 +193,7 @@ def _estimate_priors(sites: DataFrame) -> tuple[float, float, float]:
     }
     total = sites.select(*(F.sum(term).alias(name) for name, term in sums.items())).first()
     if total.docs is None:
-        return 0.5, _STRENGTH_RANGE[1], _STRENGTH_RANGE[1]
+        return _Priors()
 
     def spread(squares: float, weight: float) -> float:
         return max(squares, 0) / weight if weight > 0.5 else 0.0
@@ -197,7 +213,9 @@ def _estimate_priors(sites: DataFrame) -> tuple[float, float, float]:
         total.docs - total.host_sizes / total.docs,
     )
     rate = total.good / total.docs
-    return rate, strength(of_docs + of_paths, of_hosts), strength(of_docs, of_paths)
+    sharpness = (total.squares / total.docs - rate**2) / max(rate * (1 - rate), _PRIOR_RANGE[0])
+    strengths = strength(of_docs + of_paths, of_hosts), strength(of_docs, of_paths)
+    return _Priors(rate, *strengths, max(sharpness, _LEAST_SHARPNESS))
 
 
 def _probability(log_odds: Column) -> Column:
