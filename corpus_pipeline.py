@@ -36,9 +36,13 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, from which it can be decoded, and ``n_tokens``."""
-    encoded = bpe.encode_texts(docs, vocabulary_file(RANKS_FILE))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint")).drop("text")
+    """Replace each text by ``token_ids``, ``n_tokens``, and whether it ``decodes_exactly``."""
+    encoded = bpe.encode_texts(docs, vocabulary_file(RANKS_FILE), with_decoded=True)
+    results = {
+        "n_tokens": F.size("token_ids").cast("bigint"),
+        "decodes_exactly": F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary"),
+    }
+    return encoded.withColumns(results).drop("text", "decoded")
 
 
 STAGES = [
