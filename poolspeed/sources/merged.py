@@ -13,7 +13,7 @@ class MergedTable:
     ``resolve`` reduces any rows to one per key, for instance the newest. It must not care about
     order, grouping or repeats; then late and repeated batches are harmless. A batch is stored
     beside the table and resolved against it on reading, until ``max_pending`` have gathered in a
-    partition and that partition is rewritten. Partition columns must be among the keys.
+    partition and its newest writes are merged. Partition columns must be among the keys.
     """
 
     def __init__(

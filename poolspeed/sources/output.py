@@ -1,5 +1,6 @@
 """The output location of a job: a folder of named stored tables."""
 
+import re
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -7,6 +8,7 @@ from functools import partial
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from poolspeed.sources.shared_folder import Folder
 from poolspeed.sources.stored import StoredTable
 
 
@@ -23,6 +25,15 @@ class Output:
         """The table of that name."""
         return StoredTable(self.spark, f"{self.location}/{name}", partition_by, schema)
 
+    def pin_settings(self, store: str, **settings: object) -> None:
+        """Record what a store's rows depend on, and refuse to continue it with anything else."""
+        folder, name = Folder(self.spark, self.location), f"_{store}-settings.txt"
+        wanted = re.sub(r" at 0x\w+", "", repr(settings))
+        if not folder.has(name):
+            folder.publish_text(name, wanted)
+        elif (pinned := folder.read_text(name)) != wanted:
+            raise ValueError(f"{self.location} was started with {pinned}, not {wanted}")
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
         return self.table(name).read()

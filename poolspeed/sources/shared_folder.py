@@ -58,6 +58,10 @@ class Folder:
         """Whether a file or subfolder exists."""
         return self._files.exists(self._path(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a subfolder."""
+        return self._files.getContentSummary(self._path(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path(name))

@@ -13,7 +13,7 @@ Nothing is ever deleted. A table takes one writer at a time.
 import json
 import operator
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -47,7 +47,7 @@ class StoredTable:
 
     With a ``schema``, only its columns are stored, and the table reads as empty until it is first
     written. A write that names a ``batch_id`` happens at most once, which is what a stream needs
-    when it replays a batch.
+    when it replays a batch. A write that would leave rows of two layouts side by side is refused.
     """
 
     def __init__(
@@ -73,6 +73,17 @@ class StoredTable:
         """The writes that still hold rows of the table, oldest first."""
         return list(dict.fromkeys(_write_of(folder) for folder in self._latest().folders))
 
+    @property
+    def partitions(self) -> DataFrame:
+        """The values of the partition columns that hold rows, found without reading any."""
+        commit = self._latest()
+        names = sorted({_partition_of(folder) for folder in commit.folders})
+        values = [[level.partition("=")[2] for level in name.split("/")] for name in names]
+        listed = few_rows(self._spark, values, ", ".join(f"{c} string" for c in self.partition_by))
+        types = dict(self._scan(commit, []).dtypes)
+        null = F.lit(_NULL_PARTITION)
+        return listed.withColumns({c: F.nullif(c, null).cast(types[c]) for c in self.partition_by})
+
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at an earlier version."""
         commit = self._latest() if version is None else self._commit(version)
@@ -90,12 +101,22 @@ class StoredTable:
         return self._scan(commit, [f for f in commit.folders if _partition_of(f) in wanted])
 
     def rewrite_fragmented(self, max_writes: int, tidy: Callable[[DataFrame], DataFrame]) -> None:
-        """Pass each partition made of more than ``max_writes`` through ``tidy`` into one write."""
-        before = self._latest()
-        pieces = Counter(map(_partition_of, before.folders))
-        kept = [folder for folder in before.folders if pieces[_partition_of(folder)] <= max_writes]
-        if len(kept) < len(before.folders):
-            rows = tidy(self._scan(before, sorted(set(before.folders) - set(kept))))
+        """Merge, through ``tidy``, the newest writes of each partition with over ``max_writes``.
+
+        An older write joins in only if it is at most twice as large as the newer ones together. A
+        row is thus rewritten a logarithmic number of times, and small batches leave the bulk alone.
+        """
+        before, pieces, merged = self._latest(), defaultdict(list), set()
+        for folder in before.folders:
+            pieces[_partition_of(folder)].append(folder)
+        for older in (folders for folders in pieces.values() if len(folders) > max_writes):
+            size = 0
+            while older and (len(older) >= max_writes or self._folder.size(older[-1]) <= 2 * size):
+                size += self._folder.size(older[-1])
+                merged.add(older.pop())
+        if merged:
+            rows = tidy(self._scan(before, sorted(merged)))
+            kept = [folder for folder in before.folders if folder not in merged]
             self._publish(before, rows, [*kept, *self._write(rows)])
 
     def has_batch(self, batch_id: int | None) -> bool:
@@ -160,6 +181,11 @@ class StoredTable:
         last_batch = before.last_batch if batch_id is None else batch_id
         schema = (self._schema or rows.schema).jsonValue()
         commit = _Commit(before.version + 1, schema, folders, last_batch)
+        if not set(before.folders).isdisjoint(folders) and _layout(before) != _layout(commit):
+            raise ValueError(
+                f"{self._folder.uri} keeps earlier rows with other columns or partitions; "
+                "write to another output"
+            )
         self._folder.publish_text(_commit_file(commit.version), json.dumps(commit._asdict()))
         self._seen = commit
         return commit
@@ -191,6 +217,13 @@ class StoredTable:
         return {row[0] for row in rows.select(F.concat_ws("/", *levels)).distinct().collect()}
 
 
+def _layout(commit: _Commit) -> tuple[dict[str, str], set[int]]:
+    """A version's column types and depths of partitioning."""
+    fields = StructType.fromJson(commit.schema)
+    types = {field.name: field.dataType.simpleString() for field in fields}
+    return types, {folder.count("/") for folder in commit.folders}
+
+
 def _commit_file(version: int) -> str:
     return f"_commits/{version:010d}.json"
 

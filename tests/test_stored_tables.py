@@ -95,6 +95,24 @@ def test_a_partitioned_merge_reads_and_rewrites_only_what_it_must(spark, rows, o
     assert quiet_file in stored.read().inputFiles()
 
 
+def test_small_batches_never_rewrite_the_bulk_of_a_merged_table(spark, rows, output):
+    stored = StoredTable(spark, output, schema=SCHEMA)
+    table = MergedTable(stored, ["key"], lambda both: latest(both, ["key"], "value"), max_pending=2)
+    table.merge(spark.range(20_000).selectExpr("id AS key", "0 AS value"))
+    (bulk,) = stored.writes
+    for value in range(1, 8):
+        table.merge(rows((value % 2, value)))
+        assert stored.writes[0] == bulk and len(stored.writes) <= 3
+    assert content(table.read().where("key < 3")) == [(0, 6), (1, 7), (2, 0)]
+
+
+def test_partitions_are_listed_from_the_commit(spark, rows, output):
+    table = StoredTable(spark, output, partition_by=["key"])
+    table.replace(rows((1, 1), (1, 2), (-2, 1), (None, 1)))
+    assert content(table.partitions) == [(-2,), (1,), (None,)]
+    assert not table.partitions.inputFiles()
+
+
 def test_a_second_writer_cannot_replace_a_commit(spark, output):
     Folder(spark, output).publish_text("commit", "first")
     with pytest.raises(FileExistsError):
