@@ -17,27 +17,35 @@ from poolspeed.functions.speeds import RAMP_MONTHS, RAMP_STEP
 from poolspeed.status import BAD_CPR, BAD_HORIZON, BAD_SCURVE, BAD_SPEED, SHORT_PATH
 
 
-def _checked(value: str, condition: str, message: str) -> str:
-    """``value`` where ``condition`` holds, otherwise an error; the message may format the value."""
-    return f"if({condition}, {value}, raise_error(format_string('{message}', {value})))"
+def _months(*checks: tuple[str, str, str]) -> str:
+    """The horizon's months, or an error from the first ``(condition, message, value)`` to fail.
+
+    The checks sit in the generator, which no query can prune as it can an unused column.
+    """
+    errors = " ".join(
+        f"WHEN ({condition}) IS NOT TRUE THEN raise_error(format_string('{message}', {value}))"
+        for condition, message, value in (("horizon >= 1", BAD_HORIZON, "horizon"), *checks)
+    )
+    return f"explode(sequence(0L, CASE {errors} ELSE horizon - 1 END)) AS months(t)"
 
 
 def _finite(*values: str) -> str:
     return " AND ".join(f"abs({value}) < double('inf')" for value in values)
 
 
-_HORIZON = _checked("horizon", "horizon >= 1", BAD_HORIZON)
-_MONTHS = f"explode(sequence(0L, {_HORIZON} - 1)) AS months(t)"
-_AGE = _checked("age", f"age >= 0 AND age <= {UINT32_MAX}", "age out of range: %d")
-_FLAT_CPR = _checked("annual_cpr", "annual_cpr >= 0 AND annual_cpr <= 1", BAD_CPR)
-_SPEED = _checked("speed", "speed >= 0 AND NOT isnan(speed)", BAD_SPEED)
-_WAC = _checked("wac", _finite("wac"), "wac must be finite, got %f")
-_RATE = _checked("get(rates, int(t))", _finite("get(rates, int(t))"), SHORT_PATH)
-_FLOOR = _checked(
-    "cpr_floor",
+_AGE = f"age >= 0 AND age <= {UINT32_MAX}", "age out of range: %d", "age"
+_FLAT_CPR = "annual_cpr >= 0 AND annual_cpr <= 1", BAD_CPR, "annual_cpr"
+_SPEED = "speed >= 0 AND NOT isnan(speed)", BAD_SPEED, "speed"
+_WAC = _finite("wac"), "wac must be finite, got %f", "wac"
+_PATH = "slice(rates, 1, int(horizon))"
+# A search that finds nothing gives null if the array has one, so this refuses null rates too.
+_ALL_FINITE = f"NOT arrays_overlap({_PATH}, array(double('nan'), double('inf'), double('-inf')))"
+_RATES = f"size({_PATH}) = horizon AND {_ALL_FINITE}", SHORT_PATH, "horizon"
+_CURVE = (
     "0 <= cpr_floor AND cpr_floor <= cpr_ceiling AND cpr_ceiling <= 1 AND "
     + _finite("midpoint", "steepness", "seasoning_months"),
     BAD_SCURVE,
+    "cpr_floor",
 )
 _SPEEDS = "RETURNS TABLE (t BIGINT, smm DOUBLE, cpr DOUBLE) RETURN SELECT t, cpr_to_smm(cpr), cpr"
 
@@ -48,21 +56,21 @@ _FUNCTIONS = (
     RETURN age IS NOT NULL AND age >= 0 AND age <= {UINT32_MAX}
        AND (original_term IS NULL OR original_term >= 0 AND original_term <= {UINT32_MAX})""",
     f"""project_const_cpr(annual_cpr DOUBLE, horizon BIGINT) {_SPEEDS}
-    FROM (SELECT t, {_FLAT_CPR} AS cpr FROM {_MONTHS})""",
+    FROM (SELECT t, annual_cpr AS cpr FROM {_months(_FLAT_CPR)})""",
     f"""project_psa(age BIGINT, speed DOUBLE, horizon BIGINT) {_SPEEDS}
     FROM (
-        SELECT t, least({_SPEED} * {RAMP_STEP}D * least({_AGE} + t + 1, {RAMP_MONTHS}), 1D) AS cpr
-        FROM {_MONTHS}
+        SELECT t, least(speed * {RAMP_STEP}D * least(age + t + 1, {RAMP_MONTHS}), 1D) AS cpr
+        FROM {_months(_SPEED, _AGE)}
     )""",
     f"""project_refi_scurve(
         age BIGINT, wac DOUBLE, rates ARRAY<DOUBLE>, cpr_floor DOUBLE, cpr_ceiling DOUBLE,
         midpoint DOUBLE, steepness DOUBLE, seasoning_months DOUBLE, horizon BIGINT
     ) {_SPEEDS}
     FROM (
-        SELECT t, least(({_AGE} + t + 1) / greatest(seasoning_months, 1D), 1D)
-                  * ({_FLOOR} + (cpr_ceiling - cpr_floor)
-                                / (1D + exp(-steepness * ({_WAC} - {_RATE} - midpoint)))) AS cpr
-        FROM {_MONTHS}
+        SELECT t, least((age + t + 1) / greatest(seasoning_months, 1D), 1D)
+                  * (cpr_floor + (cpr_ceiling - cpr_floor)
+                     / (1D + exp(-steepness * (wac - get(rates, int(t)) - midpoint)))) AS cpr
+        FROM {_months(_CURVE, _AGE, _WAC, _RATES)}
     )""",
 )
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StringType
 
 from poolspeed import status
 from poolspeed.functions.columns import truncated
@@ -28,6 +28,9 @@ DEFAULTS = {"original_term": 360, "balance": 0.0, "wac": 0.0, "note_rate": 0.0}
 FIELDS = ("age", *DEFAULTS)
 MONTH_FIELDS = ("age", "original_term")
 
+# Stands for a term that is given but is no number: out of range, where null would mean 360.
+_UNREADABLE_TERM = -(1 << 62)
+
 
 def typed_fields(table: DataFrame) -> dict[str, Column]:
     """The five pool fields in their proper types, null where absent. Only ``age`` is required."""
@@ -39,7 +42,9 @@ def typed_fields(table: DataFrame) -> dict[str, Column]:
 def pool_tape(table: DataFrame, count_defaults_as: str | None = None) -> DataFrame:
     """Conform a table to the pool schema: type the five fields and fill in their defaults.
 
-    Other columns pass through, and so do bad values. Fractional months are cut toward zero.
+    Other columns pass through, and so do bad values. Fractional months are cut toward zero. Blank
+    text counts as null and other text that is no number as NaN; an age of NaN is missing, and such
+    a term is out of range.
     """
     given = typed_fields(table)
     conformed = {"age": given["age"]}
@@ -90,7 +95,7 @@ def pool_rejects(
     """
     reason = F.col("reason")
     bad_value = F.when(reason == "age out of range", F.col("age")).when(
-        reason == "term out of range", F.col("original_term")
+        reason == "term out of range", F.nullif("original_term", F.lit(_UNREADABLE_TERM))
     )
     detail = F.format_string(
         "%s: age %s, term %s, balance %s, wac %s", reason, "age", "original_term", "balance", "wac"
@@ -113,6 +118,12 @@ def _typed(table: DataFrame, name: str) -> Column:
     kind = "bigint" if name in MONTH_FIELDS else "double"
     if name not in table.columns:
         return F.lit(None).cast(kind)
-    if name in MONTH_FIELDS and not isinstance(table.schema[name].dataType, IntegralType):
-        return truncated(F.col(name).cast("double"))
-    return F.col(name).cast(kind)
+    given, given_type = F.col(name), table.schema[name].dataType
+    if isinstance(given_type, IntegralType):
+        return given.cast(kind)
+    number = given.try_cast("double")
+    if isinstance(given_type, StringType):
+        number = F.when(F.trim(given) != "", F.coalesce(number, F.lit(float("nan"))))
+    if name == "original_term":
+        return F.when(F.isnan(number), _UNREADABLE_TERM).otherwise(truncated(number))
+    return truncated(number) if name == "age" else number

@@ -11,6 +11,7 @@ from poolspeed import status
 from poolspeed.functions.columns import truncated
 from poolspeed.functions.rules import Rule, first_broken, is_finite, is_uint32
 from poolspeed.operators.tape import DEFAULTS, FIELDS, MONTH_FIELDS
+from poolspeed.sources.shared_folder import checkpointed
 
 POOL_COLUMNS = ("pool_id", *FIELDS)
 
@@ -27,7 +28,8 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
     ``lines`` must come straight from the files, unshuffled. Each split of a file counts its own
     lines, and only those counts are chained, so no file has to pass through one task.
     """
-    ordered = lines.withColumn("position", F.monotonically_increasing_id())
+    # Both sides of the join below must see the same positions, so these are drawn only once.
+    ordered = checkpointed(lines.withColumn("position", F.monotonically_increasing_id()))
     file = Window.partitionBy("file_name")
     up_to_split = file.orderBy("file_block_start")
     lacks_last_break = F.sum("n_bytes").over(file) > F.col("file_size")

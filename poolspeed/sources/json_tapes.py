@@ -15,17 +15,15 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
-# Spark's parser stops at the end of the first value and ignores what follows it. A text is
-# therefore parsed inside an envelope whose seal is reached only after exactly one whole value.
-_ENVELOPE = f"items array<struct<{_TAPE}, envelope_seal: boolean>>, corrupt string"
-_OPENING, _CLOSING = '{"items": [', ', {"envelope_seal": true}]}'
-
 
 def parse_tapes(files: DataFrame) -> DataFrame:
     """Replace each ``file_text`` by its field arrays and a ``status`` for the file as a whole."""
-    sealed = F.concat(F.lit(_OPENING), "file_text", F.lit(_CLOSING))
-    tape, seal = F.get("items", 0), F.get("items", 1)["envelope_seal"]
-    is_whole = F.col("corrupt").isNull() & (F.size("items") == 2) & seal & tape.isNotNull()
+    parsed = F.struct(
+        F.from_json("file_text", f"struct<{_TAPE}, corrupt: string>", _STRICT).alias("tape"),
+        _is_one_object(F.col("file_text")).alias("is_one_object"),
+    )
+    tape = F.col("tape")
+    is_whole = F.col("is_one_object") & tape["corrupt"].isNull()
     lengths = [F.array_size(name) for name in FIELDS]
     rules = [
         Rule("malformed", is_whole),
@@ -35,10 +33,10 @@ def parse_tapes(files: DataFrame) -> DataFrame:
     ]
     return (
         # Filters cannot be pushed through a generator, so each text is parsed only once.
-        files.select("*", F.inline_outer(F.array(F.from_json(sealed, _ENVELOPE, _STRICT))))
+        files.select("*", F.inline_outer(F.array(parsed)))
         .withColumns({name: tape[name] for name in FIELDS})
         .withColumn("status", F.coalesce(first_broken(rules), F.lit(status.OK)))
-        .drop("file_text", "items", "corrupt")
+        .drop("file_text", "tape", "is_one_object")
     )
 
 
@@ -65,6 +63,23 @@ def tape_pools(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _is_one_object(text: Column) -> Column:
+    """Whether a text is exactly one JSON object.
+
+    Spark's parser stops after the first value and ignores the rest. The text is therefore put into
+    an array before a seal, which is reached only after one whole value. The seal is the text's own
+    hash, so no text can forge it.
+    """
+    seal = F.sha2(text, 256)
+    sealed = F.concat(F.lit("["), text, F.lit(', {"seal": "'), seal, F.lit('"}]'))
+    items = F.from_json(sealed, "array<struct<seal: string>>", _STRICT)
+
+    def is_intact(found: Column) -> Column:
+        return (F.size(found) == 2) & F.get(found, 0).isNotNull() & (F.get(found, 1).seal == seal)
+
+    return F.exists(F.array(items), is_intact)
+
+
 def _pools() -> Column:
     absent = F.array().cast("array<double>")
     return F.arrays_zip(*(F.coalesce(name, absent).alias(name) for name in FIELDS))

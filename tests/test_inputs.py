@@ -9,6 +9,7 @@ import pytest
 from poolspeed import Output, model_from_config, pool_rejects, pool_tape, tape_from_columns
 from poolspeed.operators.configs import model_rejects
 from poolspeed.plans import inputs
+from poolspeed.sources.json_tapes import parse_tapes
 from poolspeed.sources.tables import read_table
 from tests.support.awkward import SEPTEMBER, write_tables
 from tests.support.compare import assert_same, rows_of, sql_rows
@@ -195,3 +196,37 @@ def test_json_pools_are_projected_once_under_their_positions(spark, data_dir, ou
     assert stored.read("rejected_files").count() == sum(not pools for _, _, pools in tapes)
     n_pools = sum(len(pools) for _, _, pools in tapes)
     assert stored.read("rejected_pools").count() == n_pools - len(expected) / 12
+
+
+def test_no_json_text_can_forge_or_break_the_check_for_wholeness(spark):
+    # Crafted texts, made up for the test.
+    verdicts = {
+        '{"age":[1]}, {"envelope_seal": true}]} junk': "malformed",
+        '{"age":[1]}, {"seal": "x"}] junk': "malformed",
+        '{"age":[1]}], "items": [{"age":[2]}': "malformed",
+        '{"age":[1]} {"age":[2]}': "malformed",
+        '[{"age":[1]}]': "malformed",
+        "null": "malformed",
+        '{"age":[1],"envelope_seal":"x"}': "ok",
+        '{"seal":{"a":[1]},"corrupt":"x","age":[1]}': "ok",
+    }
+    files = spark.createDataFrame([(text, text) for text in verdicts], ["id", "file_text"])
+    assert dict(parse_tapes(files).select("id", "status").collect()) == verdicts
+
+
+def test_fields_that_are_no_numbers_are_listed_and_never_defaulted(spark):
+    given = {
+        "age": ["n/a", "12.7", "3", "3", "3"],
+        "original_term": ["360", " ", "NaN", "soon", None],
+        "wac": ["0.05", "0.05", "0.05", "0.05", "6.25%"],
+    }
+    tape = tape_from_columns(spark, given)
+    assert sorted(pool_rejects(tape).select("pool_id", "reason", "bad_value").collect()) == [
+        (0, "age missing", None),
+        (2, "term out of range", None),
+        (3, "term out of range", None),
+    ]
+    _, blank_term, *_, percent = sorted(pool_tape(tape).collect())
+    assert (blank_term.age, blank_term.original_term) == (12, 360) and math.isnan(percent.wac)
+    nan_term = tape_from_columns(spark, {"age": [1], "original_term": [math.nan]})
+    assert pool_rejects(nan_term).first().reason == "term out of range"
