@@ -88,13 +88,15 @@ class ProjectionStore:
     """A projection of the tape that follows the change feed.
 
     It holds one row per pool, with the months in an array. Replacing or removing all of a pool's
-    months is then the upsert of a single row.
+    months is then the upsert of a single row. A store keeps its first model and horizon for good.
     """
 
     _SCHEMA = "pool_id bigint, changed_at timestamp, update_id bigint, smm_path array<double>"
 
     def __init__(self, spark: SparkSession, output: str, model: Model, horizon: int):
-        table = Output(spark, output).table("paths", schema=self._SCHEMA)
+        out = Output(spark, output)
+        out.pin_settings("paths", model=model, horizon=horizon)
+        table = out.table("paths", schema=self._SCHEMA)
         self.paths = MergedTable(table, ["pool_id"], deciding_entries)
         self._model = model
         self._horizon = horizon

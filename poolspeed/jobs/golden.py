@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 from poolspeed.operators.audit import TOLERANCE, diff_runs, diff_verdicts
 from poolspeed.sources.output import Output
+from poolspeed.sources.stored import StoredTable
+
+
+def golden_table(output: Output) -> StoredTable:
+    """The golden runs, partitioned by model version."""
+    return output.table("golden", partition_by=["model_version"])
 
 
 def freeze_golden(speeds: DataFrame, output: str) -> DataFrame:
@@ -14,9 +20,9 @@ def freeze_golden(speeds: DataFrame, output: str) -> DataFrame:
 
     A version that is already there is never touched, whatever ``speeds`` holds for it.
     """
-    golden = Output(speeds.sparkSession, output).table("golden", partition_by=["model_version"])
+    golden = golden_table(Output(speeds.sparkSession, output))
     if golden.version:
-        frozen = golden.read().select("model_version").distinct().collect()
+        frozen = golden.partitions.collect()
         speeds = speeds.where(~F.col("model_version").isin([row.model_version for row in frozen]))
     golden.append(speeds)
     return golden.read()
@@ -28,10 +34,13 @@ def reconcile_runs(
     output: str,
     key: Sequence[str] = ("model_version", "pool_id", "t"),
     tolerance: float = TOLERANCE,
+    versions: DataFrame | None = None,
 ) -> DataFrame:
-    """Store and return two runs' ``differences``; ``verdicts`` passes or fails each version."""
+    """Store and return two runs' ``differences``; ``verdicts`` passes or fails each version.
+
+    Give the golden run's ``versions`` if they are known, to spare a scan for them.
+    """
     out = Output(golden.sparkSession, output)
     differences = out.store("differences", diff_runs(golden, candidate, key, tolerance))
-    versions = golden.select("model_version").union(candidate.select("model_version"))
-    out.store("verdicts", diff_verdicts(differences, versions))
+    out.store("verdicts", diff_verdicts(differences, golden if versions is None else versions))
     return differences

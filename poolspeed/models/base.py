@@ -37,6 +37,7 @@ class Model(ABC):
 
     needs_scenario = False
     inputs = LOAN_TERMS
+    outputs = ("smm",)
 
     def __post_init__(self) -> None:
         if not 0 <= operator.index(self.model_version) <= UINT32_MAX:
@@ -62,8 +63,6 @@ class FormulaModel(Model):
 class PathModel(Model):
     """A model that carries state from month to month, and so works on whole paths."""
 
-    outputs = ("smm",)
-
     @abstractmethod
     def paths(self, block: PoolBlock, rates: np.ndarray | None) -> Mapping[str, np.ndarray]:
         """One pools-by-months matrix for each name in ``outputs``."""

@@ -64,23 +64,21 @@ def run_manifest(
 def diff_runs(
     golden: DataFrame, candidate: DataFrame, key: Sequence[str], tolerance: float = TOLERANCE
 ) -> DataFrame:
-    """The speeds that a candidate run is ``missing``, has ``extra`` or has ``changed``."""
-
-    def side(run: DataFrame, name: str) -> DataFrame:
-        return run.select(*key, F.col("smm").alias(f"{name}_smm"), F.lit(True).alias(f"in_{name}"))
+    """The speeds that a candidate run is ``missing``, has ``extra`` or has ``changed``.
 
+    Each run has a row per month, or its months in ``smm_path``. Two runs of paths meet once per
+    path, and only the paths that differ are expanded.
+    """
+    runs = {"golden": golden, "candidate": candidate}
+    as_paths = all("smm_path" in run.columns for run in runs.values())
+    paired = (_pair_paths if as_paths else _pair_months)(runs, key)
     old, new = F.col("golden_smm"), F.col("candidate_smm")
     kind = (
         F.when(F.col("in_candidate").isNull(), "missing")
         .when(F.col("in_golden").isNull(), "extra")
         .when(fails(old.eqNullSafe(new) | (F.abs(old - new) <= tolerance)), "changed")
     )
-    return (
-        side(golden, "golden")
-        .join(side(candidate, "candidate"), list(key), "full")
-        .select(*key, kind.alias("kind"), old, new)
-        .where(F.col("kind").isNotNull())
-    )
+    return paired.select(*key, kind.alias("kind"), old, new).where(F.col("kind").isNotNull())
 
 
 def diff_verdicts(differences: DataFrame, versions: DataFrame) -> DataFrame:
@@ -183,17 +181,20 @@ def change_attribution(earlier: Run, later: Run, group: str) -> DataFrame:
         return [walk(*(run.sum(axis=1, keepdims=True) for run in amount)) for amount in amounts]
 
     columns = ["interest", "scheduled_principal", "prepaid_principal"]
-    measure = Measure(steps, columns, len(old_path), "step_no", [*LOAN_TERMS, "is_later", "cause"])
+    inputs = [*LOAN_TERMS, *earlier.model.inputs, *later.model.inputs]
+    measure = Measure(steps, columns, len(old_path), "step_no", [*inputs, "is_later", "cause"])
     step = F.lit(list(ATTRIBUTION_STEPS))[F.col("step_no")]
-    records = _records_by_cause(earlier.pools, later.pools, group)
+    records = _records_by_cause(earlier.pools, later.pools, group, inputs)
     return measure_groups(records, group, measure).select(
         group, F.col("step_no").cast("int"), step.alias("step"), *columns
     )
 
 
-def _records_by_cause(earlier: DataFrame, later: DataFrame, group: str) -> DataFrame:
+def _records_by_cause(
+    earlier: DataFrame, later: DataFrame, group: str, inputs: Sequence[str]
+) -> DataFrame:
     """Every live pool of either tape, with the way in which the two tapes differ on it."""
-    record = F.struct(group, *LOAN_TERMS)
+    record = F.struct(*dict.fromkeys([group, *inputs]))
     old, new = F.col("old"), F.col("new")
     cause = (
         F.when(new.isNull(), "removed pools")
@@ -211,3 +212,30 @@ def _records_by_cause(earlier: DataFrame, later: DataFrame, group: str) -> DataF
         .where(F.col("pool").isNotNull())
         .select("pool_id", "cause", (F.col("side") == 1).alias("is_later"), "pool.*")
     )
+
+
+def _pair_months(runs: dict[str, DataFrame], key: Sequence[str]) -> DataFrame:
+    """Each run's speed in each month that either has, and ``in_<run>`` where it has the month."""
+
+    def side(name: str, run: DataFrame) -> DataFrame:
+        if "smm_path" in run.columns:
+            run = run.select("*", F.posexplode("smm_path").alias("t", "smm"))
+        return run.select(*key, F.col("smm").alias(f"{name}_smm"), F.lit(True).alias(f"in_{name}"))
+
+    one, other = (side(name, run) for name, run in runs.items())
+    return one.join(other, list(key), "full")
+
+
+def _pair_paths(runs: dict[str, DataFrame], key: Sequence[str]) -> DataFrame:
+    """Like ``_pair_months``, without the months of paths that are equal."""
+    path_key = [name for name in key if name != "t"]
+    one, other = (run.select(*path_key, run["smm_path"].alias(name)) for name, run in runs.items())
+    longest = F.greatest(F.lit(1), *(F.array_size(name) for name in runs)).cast("bigint")
+    t = F.col("t")
+    return (
+        one.join(other, path_key, "full")
+        .where(~F.equal_null(*map(F.col, runs)))
+        .withColumn("t", F.explode(F.sequence(F.lit(0), longest - 1)))
+        .withColumns({f"{name}_smm": F.get(name, t.cast("int")) for name in runs})
+        .withColumns({f"in_{name}": F.when(t < F.array_size(name), True) for name in runs})
+    )

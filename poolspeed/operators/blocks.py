@@ -22,7 +22,7 @@ from poolspeed.models.base import LOAN_TERMS
 from poolspeed.models.block import PoolBlock
 from poolspeed.operators.partitioning import cluster, spread
 from poolspeed.operators.scenarios import scenario_cases
-from poolspeed.operators.sweep import TILE, tiles
+from poolspeed.operators.sweep import TILE, sweep, tiles
 
 # A block's matrices should stay within a core's cache.
 _CELLS_PER_BLOCK = 1 << 14
@@ -35,7 +35,8 @@ class Measure:
     """What to compute for each pool.
 
     ``compute(block, rates)`` returns one array per name in ``columns``: a value per pool or, if
-    ``step`` names a column, a row of values per pool, which that column then numbers from 0.
+    ``step`` names a column, a row of values per pool, which that column then numbers from 0. A
+    block holds the loan terms and any further ``inputs``.
     """
 
     compute: Callable[[PoolBlock, np.ndarray | None], Sequence[np.ndarray]]
@@ -98,6 +99,12 @@ class _Task:
             if paths:
                 yield pa.concat_batches([self._rows(block, *path) for path in paths.items()])
 
+    def run_paired(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for scenario_id in pc.unique(batch["scenario_id"]):
+                own = batch.filter(pc.equal(batch["scenario_id"], scenario_id))
+                yield from self.run([own], own.slice(0, 1).to_pylist())
+
     def _rows(
         self, block: PoolBlock, scenario_id: int | None, rates: np.ndarray | None
     ) -> pa.RecordBatch:
@@ -124,7 +131,7 @@ def _run(
     lay_out: Callable[[DataFrame, float], DataFrame],
 ) -> DataFrame:
     measure = task.measure
-    rows = pools.select(*dict.fromkeys(["pool_id", *task.keep, *measure.inputs]))
+    rows = pools.select(*dict.fromkeys(["pool_id", *task.keep, *LOAN_TERMS, *measure.inputs]))
     counters = ["scenario_id"] * (scenarios is not None) + [measure.step] * bool(measure.step)
     schema = StructType(
         [StructField(name, rows.schema[name].dataType) for name in task.keep]
@@ -142,10 +149,16 @@ def _run(
         dealt = lay_out(rows, growth * len(paths))
         return dealt.mapInArrow(lambda batches: task.run(batches, paths), schema)
 
+    if rows.isStreaming:
+        # Streams cannot be cogrouped, so each pool brings its scenario along.
+        return sweep(rows, ["pool_id"], cases, growth).mapInArrow(task.run_paired, schema)
+    group = task.keep[0] if task.summed else None
+
     def run_tile(tile_pools: pa.Table, tile_paths: pa.Table) -> pa.Table:
+        tile_pools = tile_pools.sort_by(group) if group else tile_pools
         results = list(task.run(tile_pools.to_batches(), tile_paths.to_pylist()))
         return pa.Table.from_batches(results) if results else to_arrow_schema(schema).empty_table()
 
-    tiled_pools, tiled_paths = tiles(rows, ["pool_id"], cases)
+    tiled_pools, tiled_paths = tiles(rows, ["pool_id"], cases, group)
     paired = tiled_pools.groupBy(*TILE).cogroup(tiled_paths.groupBy(*TILE))
     return paired.applyInArrow(run_tile, schema)

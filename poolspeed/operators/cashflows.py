@@ -14,9 +14,19 @@ from pyspark.sql import functions as F
 from poolspeed.functions.amortization import instalment_share, months_left, scheduled_factor
 from poolspeed.functions.columns import weighted_mean
 from poolspeed.functions.speeds import smm_to_cpr
-from poolspeed.models import AgeDrivenModel, ConfiguredModel, Model, PoolBlock, Runoff, psa
+from poolspeed.models import (
+    AgeDrivenModel,
+    ConfiguredModel,
+    CustomFormula,
+    CustomPath,
+    Model,
+    PathModel,
+    PoolBlock,
+    Runoff,
+    psa,
+)
 from poolspeed.operators.blocks import Measure, measure_groups, measure_pools
-from poolspeed.operators.partitioning import cluster, spread
+from poolspeed.operators.partitioning import cluster, spread, task_count
 from poolspeed.operators.projection import (
     POOL_KEY,
     check_horizon,
@@ -28,6 +38,8 @@ from poolspeed.operators.tape import live_pools
 
 AMOUNTS = ("begin_balance", "interest", "scheduled_principal", "prepaid_principal", "end_balance")
 
+_SURVIVING = "surviving_share"
+
 
 def runoff(model: Model, block: PoolBlock, rates: np.ndarray | None) -> Runoff:
     """A block's cash flows under a model."""
@@ -55,8 +67,16 @@ def project_cashflows(
         tape = spread(live_pools(pools), horizon, *POOL_KEY)
         speeds = monthly_speeds(model, tape, F.least(months_left(), F.lit(horizon)))
         return _with_amounts(speeds, model.survival(F.col("age"), F.col("t")))
-    speeds = project(model, live_pools(pools), horizon, scenarios, skip_invalid=True)
-    return cashflows(speeds, ["pool_id", "scenario_id"] if model.needs_scenario else POOL_KEY)
+    if isinstance(model, CustomFormula):
+        # Only the JVM can evaluate this model, so it needs the window. Dealing the tape out by
+        # pool, however large it is, spares that window a shuffle of the months.
+        tape = live_pools(pools).repartition(task_count(pools, horizon), *POOL_KEY)
+        speeds = project(model, tape, horizon, scenarios, skip_invalid=True)
+        return cashflows(speeds, ["pool_id", "scenario_id"] if model.needs_scenario else POOL_KEY)
+    tracking = _with_survival(model)
+    speeds = project(tracking, live_pools(pools), horizon, scenarios, skip_invalid=True)
+    running = speeds.where(F.col("t") < months_left())
+    return _with_amounts(running, F.col(_SURVIVING)).drop(_SURVIVING)
 
 
 def roll_forward(model: AgeDrivenModel, pools: DataFrame, months: int) -> DataFrame:
@@ -132,7 +152,8 @@ def yearly_runoff(
         amounts = (interest, year_ends[:, :-1] - year_ends[:, 1:], year_ends[:, 1:])
         return [block["balance"] * amount for amount in amounts]
 
-    measure = Measure(yearly_flows, ["interest", "principal", "end_balance"], 12 * years, "year")
+    columns = ["interest", "principal", "end_balance"]
+    measure = Measure(yearly_flows, columns, 12 * years, "year", model.inputs)
     return measure_groups(live_pools(pools), group, measure, scenarios).select(
         "scenario_id", group, (F.col("year") + 1).cast("int").alias("year_no"), *measure.columns
     )
@@ -151,7 +172,8 @@ def speed_curve(
         balance = block["balance"]
         return [balance * flows.exposure, balance * flows.prepaid, block.months_left[:, 1:] > 0]
 
-    measure = Measure(monthly_flows, ["exposure", "prepaid", "n_exposed"], horizon, step="t")
+    columns = ["exposure", "prepaid", "n_exposed"]
+    measure = Measure(monthly_flows, columns, horizon, "t", model.inputs)
     smm = F.try_divide("prepaid", "exposure")
     return (
         measure_groups(live_pools(pools), group, measure, scenarios)
@@ -206,7 +228,21 @@ def _total_prepaid(model: Model, horizon: int) -> Measure:
     def total(block: PoolBlock, rates: np.ndarray) -> list[np.ndarray]:
         return [(block["balance"] * runoff(model, block, rates).prepaid).sum(axis=1)]
 
-    return Measure(total, ["prepaid_principal"], horizon)
+    return Measure(total, ["prepaid_principal"], horizon, inputs=model.inputs)
+
+
+def _with_survival(model: Model) -> CustomPath:
+    """A model that also gives the share not yet repaid early, multiplied up along each path."""
+
+    def paths(block: PoolBlock, rates: np.ndarray | None) -> dict[str, np.ndarray]:
+        whole = isinstance(model, PathModel)
+        own = model.paths(block, rates) if whole else {"smm": model.smm_matrix(block, rates)}
+        surviving = np.ones(block.shape)
+        np.cumprod(1.0 - own["smm"][:, :-1], axis=1, out=surviving[:, 1:])
+        return {**own, _SURVIVING: surviving}
+
+    outputs, version = (*model.outputs, _SURVIVING), model.model_version
+    return CustomPath(paths, model.needs_scenario, outputs, model.inputs, model_version=version)
 
 
 def _remaining_share(model: AgeDrivenModel, months: Column) -> Column:

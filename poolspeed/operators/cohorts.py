@@ -102,7 +102,7 @@ def total_balance_by_year(
     def year_ends(block: PoolBlock, rates: np.ndarray) -> list[np.ndarray]:
         return [block["balance"] * runoff(model, block, rates).balance[:, ::12]]
 
-    measure = Measure(year_ends, ["end_balance"], 12 * years, step="year")
+    measure = Measure(year_ends, ["end_balance"], 12 * years, "year", model.inputs)
     return (
         measure_pools(live_pools(lines), measure, scenarios)
         .groupBy("scenario_id", F.col("year").cast("int").alias("year_no"))

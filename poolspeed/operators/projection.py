@@ -76,7 +76,7 @@ def project(
     Adds ``t``, ``loan_month``, ``smm``, ``cpr`` and ``model_version``. A scenario that does not
     cover the horizon raises ``ValueError`` and an invalid pool fails the job that meets it, unless
     ``skip_invalid`` leaves both out. ``pools`` may be a stream. ``key`` names the columns that
-    tell pools apart, and ``group`` one by which a rate-driven run will be summed or stored.
+    tell pools apart, and ``group`` one of the tape's by which a rate-driven run will be summed.
     """
     prepared = _prepare(model, pools, horizon, scenarios, key, skip_invalid, group)
     return _stamped(monthly_speeds(model, prepared, horizon), model)
@@ -107,6 +107,16 @@ def project_paths(
     return _stamped(prepared.withColumns(paths).drop("paths", "mortgage_rate"), model)
 
 
+def projected_columns(model: Model, as_paths: bool = False) -> list[str]:
+    """The columns that ``project`` or ``project_paths`` adds, replacing any of a tape's own."""
+    outputs = dict.fromkeys([*model.outputs, "cpr"])
+    scenario = ["scenario_id"] if model.needs_scenario else []
+    if as_paths:
+        return [*scenario, *(f"{name}_path" for name in outputs), "model_version"]
+    rate = ["mortgage_rate"] if model.needs_scenario else []
+    return [*scenario, *rate, "t", "loan_month", *outputs, "model_version"]
+
+
 def refi_incentive(pools: DataFrame, scenarios: DataFrame, horizon: int) -> DataFrame:
     """Each usable pool's coupon less the market rate, per usable scenario and month."""
     check_horizon(horizon)

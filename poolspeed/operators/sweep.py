@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from poolspeed.functions.columns import floor_div
-from poolspeed.operators.partitioning import cluster, spread, task_count, within_cluster_range
+from poolspeed.operators.partitioning import cluster, join_summary, spread, within_cluster_range
 
 INLINE_SETTING = "spark.poolspeed.inlineValues"
 TILE = ["row_block", "case_block"]
@@ -47,36 +46,38 @@ def sweep(
 ) -> DataFrame:
     """One row per row and case, laid out for ``growth`` rows' worth of work on each.
 
-    Name a ``group`` if the results will be summed or stored by it, so that a task holds few
-    groups. It may be a column of the rows or part of the cases' key.
+    Name a ``group`` column of the rows if the results will be summed or stored by it, so that a
+    task holds few groups. Columns of the rows that are named like those of the cases are dropped.
     """
+    rows = rows.drop(*cases.table.columns)
+    group = None if group in cases.key or rows.isStreaming else group
     few = cases.as_json_if_few()
     if few is None:
-        tiled_rows, tiled_cases = tiles(rows, key, cases)
+        tiled_rows, tiled_cases = tiles(rows, key, cases, group)
         return tiled_rows.join(tiled_cases.hint("merge"), TILE).drop(*TILE)
     constant = F.from_json(F.lit(f"[{','.join(few)}]"), ArrayType(cases.table.schema))
     growth *= len(few)
-    if not few:
-        return rows.select("*", F.inline(constant))
-    if group in cases.key:
-        dealt = _case_by_case(rows, key, len(few), task_count(rows, growth))
-        return dealt.select(*rows.columns, F.inline(F.array(constant[F.col("case_no")])))
-    dealt = cluster(rows, growth, group, *key) if group else spread(rows, growth, *key)
-    return dealt.select("*", F.inline(constant))
+    if few:
+        rows = cluster(rows, growth, group, *key) if group else spread(rows, growth, *key)
+    return rows.select("*", F.inline(constant))
 
 
-def tiles(rows: DataFrame, key: Sequence[str], cases: Cases) -> tuple[DataFrame, DataFrame]:
-    """Rows and cases, partitioned alike, such that each row meets each case in exactly one tile."""
+def tiles(
+    rows: DataFrame, key: Sequence[str], cases: Cases, group: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Rows and cases, partitioned alike, such that each row meets each case in exactly one tile.
+
+    Each ``group`` lies in as few blocks as its size allows. A stream cannot be counted, so each of
+    its batches is cut into a block per core.
+    """
     if rows.isStreaming:
-        raise ValueError(f"too many cases for a stream: raise {INLINE_SETTING} or run each batch")
-    row_blocks = max(1, math.ceil(rows.count() / _ROWS_PER_TILE))
+        row_blocks = rows.sparkSession.sparkContext.defaultParallelism
+    else:
+        row_blocks = max(1, math.ceil(rows.count() / _ROWS_PER_TILE))
     case_blocks = math.ceil(cases.table.count() / cases.block_size)
     tasks = within_cluster_range(rows, row_blocks * case_blocks)
-    tiled_rows = spread(rows, case_blocks).select(
-        "*",
-        block_of(key, row_blocks).alias("row_block"),
-        every_block(case_blocks).alias("case_block"),
-    )
+    blocked = spread(_with_row_block(rows, key, row_blocks, group), case_blocks)
+    tiled_rows = blocked.withColumn("case_block", every_block(case_blocks))
     tiled_cases = spread(cases.table, row_blocks).select(
         "*",
         every_block(row_blocks).alias("row_block"),
@@ -95,8 +96,13 @@ def every_block(blocks: int | Column) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(blocks).cast("bigint") - 1))
 
 
-def _case_by_case(rows: DataFrame, key: Sequence[str], n_cases: int, tasks: int) -> DataFrame:
-    """Each row once per ``case_no``, dealt out evenly such that tasks take the cases in order."""
-    numbered = spread(rows, n_cases, *key).withColumn("case_no", every_block(n_cases))
-    task = floor_div(F.col("case_no") * tasks + block_of(key, tasks), n_cases)
-    return numbered.repartitionById(tasks, task.cast("int"))
+def _with_row_block(
+    rows: DataFrame, key: Sequence[str], count: int, group: str | None
+) -> DataFrame:
+    if group is None:
+        return rows.withColumn("row_block", block_of(key, count))
+    homed = rows.withColumn("home_block", block_of([group], count))
+    spans = homed.groupBy("home_block").agg(F.ceil(F.count("*") / _ROWS_PER_TILE).alias("span"))
+    block = (F.col("home_block") + block_of(key, spans["span"])) % count
+    placed = join_summary(homed, spans, "home_block").withColumn("row_block", block)
+    return placed.drop("home_block", spans["span"])

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolspeed.jobs.feeds import store_tape_history
-from poolspeed.jobs.golden import freeze_golden, reconcile_runs
+from poolspeed.jobs.golden import freeze_golden, golden_table, reconcile_runs
 from poolspeed.jobs.projections import store_audited_run
 from poolspeed.models import psa
 from poolspeed.operators import changes
 from poolspeed.operators.audit import Run, change_attribution, property_report, version_impact
 from poolspeed.operators.configs import house_curves
-from poolspeed.operators.projection import project
+from poolspeed.operators.projection import project_paths
 from poolspeed.operators.scenarios import leading_paths
 from poolspeed.operators.tape import valid_pools
 from poolspeed.plans.house import FULL_TERM, SCURVE, base_case
@@ -52,7 +52,7 @@ def golden_diff(spark: SparkSession, data_dir: str, output: str | None = None) -
         lambda: freeze_golden(_both_versions(pools), out.location),
         lambda: out.store("candidate", _both_versions(changes.updated_tape(pools, updates))),
     )
-    return reconcile_runs(golden, candidate, out.location)
+    return reconcile_runs(golden, candidate, out.location, versions=golden_table(out).partitions)
 
 
 def model_property_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def run_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _both_versions(pools: DataFrame) -> DataFrame:
     first, second = (
-        project(model, pools, 12, skip_invalid=True).select("model_version", "pool_id", "t", "smm")
+        project_paths(model, pools, 12, skip_invalid=True)
         for model in (psa(1.0, model_version=1), psa(1.5, model_version=2))
     )
-    return first.union(second)
+    return first.union(second).select("model_version", "pool_id", "smm_path")

@@ -7,7 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from poolspeed import cashflows, const_cpr, project, project_cashflows, psa, tape_from_columns
+from poolspeed.models import CustomPath
+from poolspeed.operators import cashflows as runoff
+from poolspeed.operators.audit import Run, change_attribution
 from poolspeed.operators.cashflows import AMOUNTS, roll_forward
+from poolspeed.operators.cohorts import total_balance_by_year
 from poolspeed.plans import actuals, audit, portfolio, valuation
 from poolspeed.plans.house import SCURVE
 from tests.support.compare import assert_same, rows_of, sql_rows
@@ -169,3 +173,20 @@ def test_the_change_between_two_runs_is_fully_explained(spark, awkward_dir):
         for amount in ("interest", "scheduled_principal"):
             walked = sum(step[amount] for step in steps[:-1])
             assert walked == pytest.approx(steps[-1][amount], abs=1e-5)
+
+
+def test_a_custom_model_keeps_its_extra_inputs_in_every_runoff(table):
+    pools, scenarios = table("pools").withColumn("own_cpr", F.lit(0.25)), table("scenarios")
+    own = CustomPath(lambda block, _: smm_of(block["own_cpr"]) + 0 * block.t, inputs=("own_cpr",))
+    runs = [
+        lambda model: runoff.yearly_runoff(model, pools, scenarios, "book_id", 2),
+        lambda model: runoff.speed_curve(model, pools, scenarios, "book_id", 3),
+        lambda model: runoff.expected_prepayment(model, pools, scenarios, "book_id", 3),
+        lambda model: total_balance_by_year(model, pools, scenarios, 1),
+        lambda model: change_attribution(*[Run(pools, model, [0.05])] * 2, "book_id").where(
+            "step = 'later run'"
+        ),
+        lambda model: project_cashflows(model, pools, 3).select("pool_id", "t", *AMOUNTS),
+    ]
+    for run in runs:
+        assert_same(run(own), run(const_cpr(0.25)))

@@ -5,7 +5,7 @@ import dataclasses
 import pytest
 from pyspark.sql import functions as F
 
-from poolspeed import Output, project, psa
+from poolspeed import Output, project, project_models, project_paths, psa
 from poolspeed.cli import main
 from poolspeed.jobs.feeds import (
     ProjectionStore,
@@ -20,13 +20,16 @@ from poolspeed.jobs.registry import merge_into_registry
 from poolspeed.jobs.requests import run_requests
 from poolspeed.jobs.summaries import store_realized_speeds
 from poolspeed.operators import requests
+from poolspeed.operators.audit import diff_runs
 from poolspeed.plans import audit, projections, runoff
 from poolspeed.plans.catalog import equivalent_sql, standard_runs
-from poolspeed.plans.house import SCURVE
+from poolspeed.plans.house import BEHAVIORAL, SCURVE
 from tests.support.awkward import MONTHS, SEPTEMBER
 from tests.support.compare import assert_same, exact_rows, run_sql
 from tests.support.stops import stopped_before_commit
 
+FORMS = (project, project_paths)
+
 
 @pytest.fixture
 def expected(awkward_dir):
@@ -92,6 +95,63 @@ def test_a_stopped_sweep_resumes_without_redoing_anything(spark, table, expected
     assert skipped.count() + finished.count() == table("model_configs").count()
 
 
+@pytest.mark.parametrize("as_paths", [False, True])
+@pytest.mark.parametrize("model", [psa(), SCURVE, BEHAVIORAL], ids=lambda m: type(m).__name__)
+def test_tape_columns_named_like_results_change_nothing(table, tmp_path, model, as_paths):
+    def stored(pools, name):
+        job = model, pools, 2, str(tmp_path / name), table("scenarios").where("scenario_id = 3")
+        return store_projection(*job, as_paths=as_paths)
+
+    names = "t loan_month smm cpr smm_path burnout model_version scenario_id mortgage_rate".split()
+    clashing = table("pools").withColumns(dict.fromkeys(names, F.lit(0.5)))
+    assert_same(stored(clashing, "clashing"), stored(table("pools"), "plain"))
+
+
+def test_a_run_in_another_form_cannot_blank_an_earlier_version(spark, table, output):
+    job = table("pools"), 2, output, table("scenarios")
+    rows = store_projection(SCURVE, *job)
+    with pytest.raises(ValueError, match="other columns"):
+        store_projection(dataclasses.replace(SCURVE, model_version=3), *job, as_paths=True)
+    assert_same(Output(spark, output).read("speeds"), rows)
+    assert "smm_path" in store_projection(SCURVE, *job, as_paths=True).columns
+
+
+def test_a_sweep_redoes_what_was_finished_with_other_inputs(table, output):
+    def assert_current(*job):
+        stored = store_model_sweep(*job, output)
+        assert_same(stored, project_models(*job).select(*stored.columns))
+
+    configs, pools = table("model_configs").where("config_id < 5"), table("pools")
+    assert_current(configs, pools, 2)
+    with stopped_before_commit("finished", 3):
+        store_model_sweep(configs, pools, 12, output)
+    assert_current(configs, pools, 2)
+    assert_current(configs, pools, 12)
+    altered = configs.where("config_id > 1").withColumn("param", F.col("param") / 2)
+    assert_current(altered, pools, 12)
+    assert_current(altered, pools.where("pool_id < 9"), 12)
+
+
+def test_a_projection_store_refuses_another_model_or_horizon(spark, output):
+    for _ in range(2):
+        ProjectionStore(spark, output, psa(), 36)
+    for model, horizon in [(psa(), 12), (psa(2), 36)]:
+        with pytest.raises(ValueError, match="was started with"):
+            ProjectionStore(spark, output, model, horizon)
+
+
+def test_runs_differ_alike_as_rows_and_as_paths(table):
+    pools, key = table("pools"), ["model_version", "pool_id", "t"]
+    aged = pools.where("pool_id % 5 > 0").withColumn("age", F.try_add("age", F.col("pool_id") % 2))
+    for horizon in (3, 4):
+        jobs = (psa(), pools.where("pool_id % 7 > 0"), 3), (psa(), aged, horizon)
+        rows, paths = ([run(*job, skip_invalid=True) for job in jobs] for run in FORMS)
+        expected = diff_runs(*rows, key)
+        assert distinct(expected, "kind") == {"missing", "extra", "changed"}
+        assert_same(diff_runs(*paths, key), expected)
+        assert_same(diff_runs(paths[0], rows[1], key), expected)
+
+
 def test_requests_run_exactly_once_across_waves_and_stops(
     spark, table, expected, output, monkeypatch
 ):

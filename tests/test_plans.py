@@ -1,18 +1,33 @@
 """The shape of physical plans, and how rows spread when one key holds a third of them."""
 
 import re
+import statistics
+import threading
 from inspect import signature
 
 import pytest
 from pyspark.sql import functions as F
 
-from poolspeed import const_cpr, project, project_cashflows, project_paths, psa
+from poolspeed import (
+    CustomFormula,
+    Output,
+    cashflows,
+    const_cpr,
+    project,
+    project_cashflows,
+    project_paths,
+    psa,
+)
+from poolspeed.operators.cashflows import AMOUNTS
 from poolspeed.operators.ordering import order_statistics, rank_descending, slice_number
 from poolspeed.operators.partitioning import cluster, join_summary, spread, task_count
+from poolspeed.operators.sweep import Cases, tiles
 from poolspeed.plans import projections, runoff
 from poolspeed.plans.catalog import standard_runs
-from poolspeed.plans.house import SCURVE
+from poolspeed.plans.house import BEHAVIORAL, SCURVE
 from poolspeed.sources.shared_folder import checkpointed
+from poolspeed.sources.stored import StoredTable
+from tests.support.compare import assert_same
 
 UNSTORED = [
     name for name, run in standard_runs().items() if "output" not in signature(run).parameters
@@ -52,6 +67,67 @@ def test_age_driven_cash_flows_need_no_window(table, plan):
     assert not re.search("Window|Sort|Python", plan(project_cashflows(psa(), table("pools"), 360)))
 
 
+@pytest.mark.parametrize(
+    "model",
+    [SCURVE, BEHAVIORAL, CustomFormula(SCURVE.cpr, needs_scenario=True)],
+    ids=lambda model: type(model).__name__,
+)
+def test_rate_driven_cash_flows_never_shuffle_their_months(table, plan, setting, model):
+    job, key = (model, table("pools"), 12, table("scenarios")), ["pool_id", "scenario_id"]
+    columns = [*key, "t", "smm", "cpr", "model_version", *AMOUNTS]
+    expected = cashflows(project(*job, skip_invalid=True), key).select(columns).toArrow()
+    setting("spark.sql.files.maxPartitionBytes", "200")
+    flows = project_cashflows(*job).select(columns)
+    text = plan(flows)
+    assert "Exchange" not in text[: text.rindex("Generate")]
+    assert ("Window" in text) == isinstance(model, CustomFormula)
+    assert_same(flows, expected)
+
+
+@pytest.fixture
+def written_plans(plan, monkeypatch):
+    """The plan of the last write to each stored table, by the table's name."""
+    plans, write, one_at_a_time = {}, StoredTable._write, threading.Lock()
+
+    def noting_plan(table, rows):
+        with one_at_a_time:
+            plans[table._folder.uri.rpartition("/")[2]] = plan(rows)
+        return write(table, rows)
+
+    monkeypatch.setattr(StoredTable, "_write", noting_plan)
+    return plans
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["project_psa", "project_models", "project_refi_scurve", "project_behavioral", "audit_stamps"],
+)
+def test_stored_runs_shuffle_only_the_tape(spark, awkward_dir, written_plans, name):
+    standard_runs()[name](spark, awkward_dir)
+    above, below = written_plans["speeds"].split("Exchange")
+    assert "Generate" in above and "Generate" not in below
+
+
+def test_golden_runs_meet_as_whole_paths(spark, awkward_dir, written_plans):
+    standard_runs()["golden_diff"](spark, awkward_dir)
+    assert "Generate" not in written_plans["differences"].partition("Exchange")[2]
+    assert written_plans["verdicts"].count("FileScan") == 1
+
+
+def test_one_audited_result_set_is_read_alone(spark, awkward_dir, output, plan):
+    standard_runs()["audit_stamps"](spark, awkward_dir, output)
+    one = Output(spark, output).read("speeds").where("model_version = 2 AND scenario_id = 3")
+    assert re.search(r"PartitionFilters: \[[^\]]*model_version[^\]]*scenario_id", plan(one))
+
+
+def test_tiles_keep_small_groups_whole_and_split_a_huge_one(spark, skewed):
+    cases = Cases(spark.range(3).toDF("case_id"), ["case_id"], width=1)
+    rows, _ = tiles(skewed, ["id"], cases, group="key")
+    blocks = dict(rows.groupBy("key").agg(F.count_distinct("row_block")).collect())
+    assert blocks.pop(0) >= 10 and statistics.median(blocks.values()) == 1
+    assert rows.groupBy("row_block").count().agg(F.max("count")).first()[0] < 2500
+
+
 def test_sql_functions_are_inlined(spark, awkward_dir, plan):
     assert not re.search("Join|Python|Exchange", plan(projections.project_sql(spark, awkward_dir)))
 

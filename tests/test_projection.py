@@ -23,6 +23,8 @@ from poolspeed import (
     tape_from_columns,
 )
 from poolspeed.models.examples import fading_coupon
+from poolspeed.operators.blocks import Measure, measure_pools
+from poolspeed.operators.tape import live_pools
 from poolspeed.sources.tables import stream_table
 from tests.support.compare import assert_same
 
@@ -161,6 +163,7 @@ def test_a_custom_model_can_read_any_tape_column(spark):
     [
         lambda block, _: np.zeros((block.shape[0], block.horizon - 1)),
         lambda block, _: np.full(block.shape, np.nan),
+        lambda block, _: np.full(block.shape, np.inf),
         lambda block, _: {},
     ],
 )
@@ -169,6 +172,14 @@ def test_a_custom_model_must_fill_every_month(aged, function):
         project(CustomPath(function), aged(0), 3).collect()
 
 
+@pytest.mark.parametrize("run", [project, project_paths])
+@pytest.mark.parametrize("second_month", [None, 1.5, math.nan, -math.inf])
+def test_a_custom_formula_must_fill_every_month(aged, run, second_month):
+    model = CustomFormula(lambda month: F.when(month.t < 1, 0.05).otherwise(second_month))
+    with pytest.raises(PySparkException, match="must fill every month: t = 1"):
+        run(model, aged(0), 2).collect()
+
+
 def test_bad_runs_are_refused_before_any_work(aged, rates):
     with pytest.raises(ValueError, match="horizon"):
         project(psa(), aged(0), 0)
@@ -192,14 +203,21 @@ def test_a_pool_that_the_caller_joined_away_fails_nothing(spark, aged):
     assert len(project(psa(), chosen, 2).collect()) == 2
 
 
-def test_a_stream_is_projected_like_a_table(spark, awkward_dir, table):
+@pytest.mark.parametrize("inline_values", ["100000", "30"], ids=["inlined", "tiled"])
+def test_a_stream_is_projected_like_a_table(spark, awkward_dir, table, setting, inline_values):
     def speeds(pools):
-        rows = project(SEASONED_CURVE, pools, 3, table("scenarios"), skip_invalid=True)
+        rows = project(SEASONED_CURVE, pools, 12, table("scenarios"), skip_invalid=True)
         return rows.select("update_id", "scenario_id", "t", "smm")
 
-    writer = speeds(stream_table(spark, awkward_dir, "pool_updates")).writeStream
-    writer.trigger(availableNow=True).start(format="memory", queryName="out").awaitTermination()
-    assert_same(spark.table("out"), speeds(table("pool_updates")))
+    def incentives(pools):
+        measure = Measure(lambda block, path: [block["wac"] - path], ["incentive"], 12, step="t")
+        return measure_pools(live_pools(pools), measure, table("scenarios"), keep=["update_id"])
+
+    setting("spark.poolspeed.inlineValues", inline_values)
+    for run in (speeds, incentives):
+        writer = run(stream_table(spark, awkward_dir, "pool_updates")).writeStream
+        writer.trigger(availableNow=True).start(format="memory", queryName="out").awaitTermination()
+        assert_same(spark.table("out"), run(table("pool_updates")))
 
 
 @pytest.mark.parametrize(
@@ -230,13 +248,16 @@ def test_sql_callers_get_the_very_same_numbers(spark, aged, rates, model, call):
         ("project_psa(NULL, 1, 3)", "age out of range"),
         ("project_const_cpr(1.5, 3)", "annual CPR"),
         ("project_refi_scurve(0, 0.06, array(0.05D), .05, .45, 0, 400, 0, 2)", "short path"),
+        ("project_refi_scurve(0, 0.06, array(0.05D, NULL), .05, .45, 0, 400, 0, 2)", "short path"),
+        ("project_refi_scurve(0, 0, array(double('nan')), .05, .45, 0, 400, 0, 1)", "short path"),
         ("project_refi_scurve(0, 0.06, array(0.05D), .50, .45, 0, 400, 0, 1)", "floor <= ceiling"),
     ],
 )
-def test_sql_callers_get_errors_too(spark, call, message):
+@pytest.mark.parametrize("wanted", ["*", "t", "count(*)"])
+def test_sql_callers_get_errors_too(spark, wanted, call, message):
     register_sql(spark)
     with pytest.raises(PySparkException, match=message):
-        spark.sql(f"SELECT * FROM {call}").collect()
+        spark.sql(f"SELECT {wanted} FROM {call}").collect()
 
 
 def test_sql_callers_can_convert_speeds(spark):
