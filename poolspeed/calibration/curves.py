@@ -1,12 +1,12 @@
 """Fitting the S-curve, alone or with seasoning, burnout and seasonality, to servicer reports.
 
-The error surface has local minima, so a fit has two stages. Spark first sums the reports onto a
-coarse grid of bounded size, on which many starting points are tried cheaply. The best is then
-refined by passes over all the reports, which also gives its exact error.
+The error surface has local minima, so a fit has two stages, whatever the number of reports. Spark
+first sums them into a bounded number of cells, on which many starting points are tried cheaply.
+The best few are then refined together by passes over all the reports, which also gives the exact
+error.
 """
 
-import itertools
-from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from poolspeed.calibration.least_squares import in_memory, minimize, on_cluster, search
-from poolspeed.functions.columns import as_column, at_most, clipped, weighted_mean
+from poolspeed.calibration.least_squares import minimize, on_cluster, search
+from poolspeed.functions.columns import at_most, clipped, weighted_mean
 from poolspeed.models import Behavioral, RefiSCurve
 from poolspeed.models.base import monthly
 from poolspeed.models.rate_driven import logistic, seasoning_ramp
@@ -23,10 +23,11 @@ from poolspeed.operators.observed import condense
 from poolspeed.operators.partitioning import task_count
 from poolspeed.operators.reports import incentive_passed_up
 
-# The limits of the parameters, in order; twelve month weights follow them. A ceiling below the
-# floor counts as the floor, which keeps the two in order.
+# The limits of the parameters, in order; twelve month weights follow them. The floor is fitted as
+# a share of the ceiling, which keeps the two in order. The month weights multiply the ceiling and
+# are scaled back only if they lift its mean above 1, so one month can move without the others.
 _LIMITS = {
-    "floor": (0.0, 1.0),
+    "floor_share": (0.0, 1.0),
     "ceiling": (0.0, 1.0),
     "midpoint": (-0.05, 0.05),
     "steepness": (0.0, 2000.0),
@@ -34,13 +35,14 @@ _LIMITS = {
     "beta": (0.0, 50.0),
 }
 _BOUNDS = np.array([*_LIMITS.values(), *[(1e-6, 12.0)] * 12]).T
-_CURVE_ONLY, _WITH_BURNOUT, _EVERYTHING = 4, 6, 18
+_CURVE_ONLY, _EVERYTHING = 4, 18
 
-_START_MIDPOINTS = (-0.02, -0.005, 0.003, 0.01, 0.025)
-_START_STEEPNESSES = (100.0, 900.0)
+_STARTS = 128
 _TOLERANCE = 1e-5
-# With no more reports than this, single ones shape the error surface, so none is blurred.
-_FEW_REPORTS = 5000
+# The search runs on between half this many cells and this many, if the reports fill them.
+_SEARCH_CELLS = 4096
+# So many of its minima are refined, if they are within this factor of the lowest.
+_FINALISTS, _FINALIST_MARGIN = 4, 1.05
 _TRAITS = ("loan_month", "incentive", "passed_up")
 
 
@@ -54,11 +56,19 @@ class Fit(NamedTuple):
 
 def fit_scurve(rated: DataFrame, seasoning_months: float) -> Fit | None:
     """The floor, ceiling, midpoint and steepness that best match rated reports; None if none."""
-    loan_month = at_most(F.col("loan_month"), max(seasoning_months, 1.0)).alias("loan_month")
-    observations = condense(rated, loan_month, "incentive").withColumns(
-        {"passed_up": F.lit(0.0), "calendar": F.lit(0)}
-    )
-    fit = _fit(observations, seasoning_months, _CURVE_ONLY)
+    observations = condense(rated, ramp_position(seasoning_months), "incentive")
+    return fit_condensed_scurve(observations, seasoning_months)
+
+
+def ramp_position(seasoning_months: float) -> Column:
+    """A report's ``loan_month``, as far as it matters to a curve of the given seasoning."""
+    return at_most(F.col("loan_month"), max(seasoning_months, 1.0)).alias("loan_month")
+
+
+def fit_condensed_scurve(observations: DataFrame, seasoning_months: float) -> Fit | None:
+    """Like ``fit_scurve``, for reports already condensed by ``loan_month`` and ``incentive``."""
+    timeless = observations.withColumns({"passed_up": F.lit(0.0), "calendar": F.lit(0)})
+    fit = _fit(timeless, seasoning_months, _CURVE_ONLY)
     return fit and fit._replace(model=fit.model.curve)
 
 
@@ -89,78 +99,108 @@ def _fit(observations: DataFrame, seasoning_months: float, n_free: int) -> Fit |
     tasks = task_count(observations, growth=4)
     cached = observations.select(*needed, "n_reports", "scatter").coalesce(tasks).persist()
     try:
-        grid, n_rough = _averaged(cached, _coarse_cells(), F.lit(0)), min(n_free, _WITH_BURNOUT)
+        grid = _on_grid(cached)
         n_reports, exposure, scatter = (
             grid[name].to_numpy().sum() for name in ("n_reports", "exposure", "scatter")
         )
         if not n_reports:
             return None
-        if n_reports <= _FEW_REPORTS:
-            grid, n_rough = _averaged(cached, _TRAITS, F.col("calendar")), n_free
-        starts = (
-            completed(np.array([*neutral[:2], *shape]))[:n_rough]
-            for shape in itertools.product(_START_MIDPOINTS, _START_STEEPNESSES)
-        )
-        on_grid = in_memory(gram, grid.combine_chunks().to_batches()[0])
-        rough = search(on_grid, starts, _BOUNDS[:, :n_rough], _TOLERANCE).parameters
-        on_reports = on_cluster(gram, cached.select(*needed))
-        best = minimize(on_reports, completed(rough)[:n_free], _BOUNDS[:, :n_free], _TOLERANCE)
+        bounds, starts = _BOUNDS[:, :n_free], partial(_random_starts, n_free)
+        minima = search(cached.sparkSession, gram, _merged(grid), starts, bounds, _TOLERANCE)
+        limit = _FINALIST_MARGIN * minima[0].squared_error
+        finalists = [each.parameters for each in minima[:_FINALISTS] if each.squared_error <= limit]
+        best = minimize(on_cluster(gram, cached.select(*needed)), finalists, bounds, _TOLERANCE)
     finally:
         cached.unpersist()
     mse = (best.squared_error + scatter) / exposure
     return Fit(_model(completed(best.parameters)), int(n_reports), float(mse))
 
 
-def _coarse_cells() -> list[Column]:
-    """At most 21 ages, 161 incentives and 13 levels of burnout."""
+def _on_grid(observations: DataFrame) -> pa.Table:
+    """Totals for at most 12 calendar months, 21 ages, 161 incentives and 13 levels of burnout."""
     positions = (
         at_most(F.col("loan_month"), 60.0) / 3,
         clipped(F.col("incentive"), -0.08, 0.08) * 1000,
         at_most(F.sqrt("passed_up"), 1.2) * 10,
     )
-    return [F.floor(position) for position in positions]
-
-
-def _averaged(observations: DataFrame, cells: Sequence[Column | str], calendar: Column) -> pa.Table:
+    steps = [F.floor(at).alias(f"{name}_step") for name, at in zip(_TRAITS, positions, strict=True)]
     means = [weighted_mean(name, "exposure").alias(name) for name in (*_TRAITS, "smm")]
     sums = [F.sum(name).alias(name) for name in ("exposure", "n_reports", "scatter")]
-    keys = [as_column(cell).alias(f"cell_{i}") for i, cell in enumerate(cells)]
-    grid = observations.groupBy(*keys, calendar.alias("calendar")).agg(*means, *sums).toArrow()
+    grid = observations.groupBy("calendar", *steps).agg(*means, *sums).toArrow()
     return grid.sort_by([(name, "ascending") for name in grid.column_names])
 
 
+def _merged(grid: pa.Table) -> pa.RecordBatch:
+    """The grid in at most ``_SEARCH_CELLS`` cells, which are finest where most money lies.
+
+    Each calendar month starts as one cell, and every cell is cut at the mean of the trait in which
+    it is widest, for as long as there is room and anything left to cut.
+    """
+    steps = np.column_stack([grid[f"{name}_step"] for name in _TRAITS])
+    exposure = grid["exposure"].to_numpy()
+    _, first, cell = np.unique(grid["calendar"], return_index=True, return_inverse=True)
+
+    def mean(values: np.ndarray) -> np.ndarray:
+        return np.bincount(cell, exposure * values) / np.bincount(cell, exposure)
+
+    count = 0
+    while count < len(first) <= _SEARCH_CELLS // 2:
+        count = len(first)
+        offsets = steps - np.column_stack([mean(trait) for trait in steps.T])[cell]
+        widest = np.argmax([mean(trait**2) for trait in offsets.T], axis=0)
+        above = offsets[np.arange(len(cell)), widest[cell]] > 0
+        _, first, cell = np.unique(2 * cell + above, return_index=True, return_inverse=True)
+    means = {name: mean(grid[name].to_numpy()) for name in (*_TRAITS, "smm")}
+    calendar = grid["calendar"].to_numpy()[first]
+    return pa.record_batch({**means, "calendar": calendar, "exposure": np.bincount(cell, exposure)})
+
+
+def _random_starts(n_free: int, chance: np.random.Generator) -> np.ndarray:
+    """Points all over the bounds, denser at central midpoints and at mild seasoning and burnout."""
+    shares = chance.random((_STARTS, len(_LIMITS))) ** [1, 1, 1, 1, 2, 3]
+    shares[:, 2] = chance.beta(3, 3, _STARTS)
+    low, high = _BOUNDS[:, : len(_LIMITS)]
+    month_weights = 3.0 ** (chance.uniform(-1, 1, (_STARTS, 12)) * chance.random((_STARTS, 1)))
+    return np.hstack([low + shares * (high - low), month_weights])[:, :n_free]
+
+
 def _model(parameters: np.ndarray) -> Behavioral:
-    floor, ceiling, midpoint, steepness, seasoning_months, beta = parameters[:6].tolist()
-    factors = parameters[6:] / parameters[6:].mean()
-    curve = RefiSCurve(floor, max(ceiling, floor), midpoint, steepness, seasoning_months)
+    floor_share, ceiling, midpoint, steepness, seasoning_months, beta = parameters[:6].tolist()
+    mean_weight = float(parameters[6:].mean())
+    ceiling, factors = min(ceiling * mean_weight, 1.0), parameters[6:] / mean_weight
+    curve = RefiSCurve(floor_share * ceiling, ceiling, midpoint, steepness, seasoning_months)
     return Behavioral(curve, beta, tuple(factors.tolist()))
 
 
 def _gram(parameters: np.ndarray, n_free: int, batch: pa.RecordBatch) -> np.ndarray:
     """The weighted Gram matrix of the modelled SMM's slopes and the residual."""
-    floor, ceiling, midpoint, steepness, seasoning_months, beta = parameters[:6]
+    floor_share, ceiling, midpoint, steepness, seasoning_months, beta = parameters[:6]
     loan_month, incentive, passed_up, calendar, exposure, actual = (
         batch[name].to_numpy() for name in (*_TRAITS, "calendar", "exposure", "smm")
     )
-    weights = parameters[6:]
-    scale = seasoning_ramp(loan_month, seasoning_months) * weights[calendar] / weights.mean()
+    floor, weights = floor_share * ceiling, parameters[6:]
+    overshoot = max(ceiling * weights.mean(), 1.0)
+    scale = seasoning_ramp(loan_month, seasoning_months) * weights[calendar] / overshoot
     response = logistic(steepness * (incentive - midpoint))
-    appetite = response * np.exp(-beta * passed_up) * (ceiling >= floor)
+    appetite = response * np.exp(-beta * passed_up)
     refinancing = scale * (ceiling - floor) * appetite
     cpr = np.minimum(scale * floor + refinancing, 1.0)
     smm = monthly(cpr)
 
     cpr_slopes = [
-        scale * (1.0 - appetite),
-        scale * appetite,
+        scale * ceiling * (1.0 - appetite),
+        scale * (appetite + floor_share * (1.0 - appetite)) * (overshoot == 1.0),
         refinancing * (1.0 - response) * -steepness,
         refinancing * (1.0 - response) * (incentive - midpoint),
     ]
-    if n_free >= _WITH_BURNOUT:
+    root_weight = np.sqrt(exposure)
+    per_cpr = root_weight * (1.0 - smm) / (12.0 * np.maximum(1.0 - cpr, 1e-12))
+    terms = np.empty((n_free + 1, len(cpr)))
+    if n_free == _EVERYTHING:
         cpr_slopes += [-cpr * (loan_month < seasoning_months) / seasoning_months]
         cpr_slopes += [-refinancing * passed_up]
-    if n_free == _EVERYTHING:
-        cpr_slopes += [cpr * ((calendar == m) / weights[m] - 1 / weights.sum()) for m in range(12)]
-    smm_per_cpr = (1.0 - smm) / (12.0 * np.maximum(1.0 - cpr, 1e-12))
-    terms = np.vstack([np.array(cpr_slopes) * smm_per_cpr, actual - smm]) * np.sqrt(exposure)
+        terms[6:-1] = -cpr * per_cpr / weights.sum() * (overshoot > 1.0)
+        terms[6 + calendar, np.arange(len(cpr))] += cpr * per_cpr / weights[calendar]
+    np.multiply(cpr_slopes, per_cpr, out=terms[: len(cpr_slopes)])
+    terms[-1] = (actual - smm) * root_weight
     return terms @ terms.T

@@ -11,15 +11,27 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Gram = Callable[[np.ndarray, pa.RecordBatch], np.ndarray]
 Evaluate = Callable[[Sequence[np.ndarray]], Sequence[np.ndarray]]
 
-_MAX_STEPS = 60
-_SCAN_LEVELS = 41
+MAX_STEPS = 500
 _MIN_DAMPING, _MAX_DAMPING = 1e-9, 1e6
+_SMALL_GAINS = 2
+_SCAN_LEVELS = 41
+_NEARBY = np.geomspace(0.75, 4 / 3, 12)
+# A search ends when so many generations in a row have found no lower minimum. It waits one
+# generation longer per few minima that its random starts end in, which show a rough surface.
+_PATIENCE, _MINIMA_PER_GENERATION = 2, 5
+_PARENTS = 8
+# Errors closer than the first share count as equal, and parents must differ by the second.
+_EQUAL, _DISTINCT = 1e-4, 2e-3
+
+
+class NotConvergedError(ArithmeticError):
+    """A descent was still gaining when it had taken ``MAX_STEPS``."""
 
 
 class Solution(NamedTuple):
@@ -27,11 +39,7 @@ class Solution(NamedTuple):
 
     parameters: np.ndarray
     squared_error: float
-
-
-def in_memory(gram: Gram, observations: pa.RecordBatch) -> Evaluate:
-    """Evaluate candidates on a small batch held right here."""
-    return lambda candidates: [gram(candidate, observations) for candidate in candidates]
+    converged: bool = False
 
 
 def on_cluster(gram: Gram, observations: DataFrame) -> Evaluate:
@@ -54,49 +62,125 @@ def on_cluster(gram: Gram, observations: DataFrame) -> Evaluate:
 
 
 def minimize(
-    evaluate: Evaluate, start: np.ndarray, bounds: np.ndarray, tolerance: float
+    evaluate: Evaluate, starts: Sequence[np.ndarray], bounds: np.ndarray, tolerance: float
 ) -> Solution:
-    """Descend from ``start`` until a step gains less than ``tolerance`` of the error.
+    """The lowest minimum below any of ``starts``, all of which descend in the same passes.
 
     A Gram matrix has the residual in its last row and column. ``bounds`` has a row of lower and a
-    row of upper limits. After a failed step, several shorter ones are tried in the same pass.
+    row of upper limits. Raises :class:`NotConvergedError` rather than return an unfinished fit.
     """
-    parameters, (gram,), dampings = start, evaluate([start]), [1e-4]
-    for _ in range(_MAX_STEPS):
-        candidates = [_step(parameters, gram, bounds, each) for each in dampings]
-        grams = evaluate(candidates)
-        best = int(np.argmin([each[-1, -1] for each in grams]))
-        gain = gram[-1, -1] - grams[best][-1, -1]
-        if gain > 0:
-            parameters, gram = candidates[best], grams[best]
-            dampings = [max(dampings[best] / 10, _MIN_DAMPING)]
-        else:
-            dampings = [dampings[-1] * factor for factor in (10, 100, 1000)]
-        if abs(gain) <= tolerance * gram[-1, -1] or dampings[0] > _MAX_DAMPING:
-            break
-    return Solution(parameters, float(gram[-1, -1]))
+    best = min(_descend(evaluate, starts, bounds, tolerance), key=attrgetter("squared_error"))
+    if not best.converged:
+        raise NotConvergedError(f"the fit was still improving after {MAX_STEPS} steps")
+    return best
 
 
 def search(
-    evaluate: Evaluate, starts: Iterable[np.ndarray], bounds: np.ndarray, tolerance: float
-) -> Solution:
-    """The lowest minimum found from many starts. This is too many evaluations for large data.
-
-    Each parameter of the best is then scanned over its whole range, in case a ridge hides a
-    lower valley, and the descent starts again from the lowest point until neither gains anything.
+    spark: SparkSession,
+    gram: Gram,
+    cells: pa.RecordBatch,
+    draw_starts: Callable[[np.random.Generator], np.ndarray],
+    bounds: np.ndarray,
+    tolerance: float,
+) -> list[Solution]:
+    """The lowest distinct minima over a bounded batch of ``cells``, best first.
+
+    The executors descend from a generation of random starts, and look beyond the ridges around the
+    lowest ends. Each later generation crosses the best minima so far with each other and with new
+    random starts, which finds the narrow valleys that large payoffs cut into the error surface.
     """
-    error = attrgetter("squared_error")
-    best = min((minimize(evaluate, start, bounds, tolerance) for start in starts), key=error)
-    alone, levels = np.eye(bounds.shape[1], dtype=bool), np.linspace(*bounds, _SCAN_LEVELS)
-    for _ in range(_MAX_STEPS):
+
+    def evaluate(candidates: Sequence[np.ndarray]) -> list[np.ndarray]:
+        return [gram(candidate, cells) for candidate in candidates]
+
+    def descend(start: np.ndarray) -> Solution:
+        return _descend(evaluate, [start], bounds, tolerance)[0]
+
+    def leap(start: np.ndarray) -> Solution:
+        return _leap(evaluate, start, bounds, tolerance)
+
+    def beyond(ends: list[Solution]) -> list[Solution]:
+        return _on_executors(spark, leap, [end.parameters for end in ends[:_PARENTS]])
+
+    chance, fruitless = np.random.default_rng(0), 0
+    ends = _distinct(_on_executors(spark, descend, draw_starts(chance)))
+    minima, patience = _distinct(beyond(ends)), _PATIENCE + len(ends) // _MINIMA_PER_GENERATION
+    while fruitless < patience:
+        starts = _crossed([each.parameters for each in minima], draw_starts(chance), chance)
+        ends = _distinct(_on_executors(spark, descend, starts))
+        record, minima = minima[0], _distinct(minima + beyond(ends))[:_PARENTS]
+        fruitless = fruitless + 1 if _within(_EQUAL, minima[0], record) else 0
+    return minima
+
+
+def _on_executors(
+    spark: SparkSession, solve: Callable[[np.ndarray], Solution], starts: Sequence[np.ndarray]
+) -> list[Solution]:
+    @F.arrow_udf("array<double>")
+    def solved(numbers: pa.Array) -> pa.Array:
+        ends = (solve(starts[number]) for number in numbers.to_pylist())
+        return pa.array([[end.squared_error, *end.parameters] for end in ends])
+
+    rows = spark.range(len(starts)).select(solved("id")).collect()
+    return [Solution(np.array(end[1:]), end[0]) for (end,) in rows]
+
+
+def _leap(evaluate: Evaluate, start: np.ndarray, bounds: np.ndarray, tolerance: float) -> Solution:
+    """Scan one parameter after another over its whole range and descend, until neither gains."""
+    best = Solution(start, evaluate([start])[0][-1, -1])
+    levels = np.linspace(*bounds, _SCAN_LEVELS)
+    while True:
         here = best.parameters
-        scan = np.vstack([here, *(np.where(alone, level, here) for level in levels)])
-        lowest = scan[np.argmin([gram[-1, -1] for gram in evaluate(scan)])]
-        further = minimize(evaluate, lowest, bounds, tolerance)
-        if further.squared_error >= (1.0 - tolerance) * best.squared_error:
-            break
+        for alone in np.eye(len(here), dtype=bool):
+            nearby = np.clip(here * _NEARBY[:, None], *bounds)
+            line = np.vstack([here, np.where(alone, np.vstack([levels, nearby]), here)])
+            here = line[np.argmin([gram[-1, -1] for gram in evaluate(line)])]
+        (further,) = _descend(evaluate, [here], bounds, tolerance)
+        if _within(_EQUAL, further, best):
+            return further
         best = further
-    return best
+
+
+class _Descent:
+    """One start on its way down. After a failed step, it tries several shorter ones at once."""
+
+    def __init__(self, parameters: np.ndarray, gram: np.ndarray):
+        self.parameters, self.gram = parameters, gram
+        self.dampings, self.small_gains = [1e-4], 0
+
+    @property
+    def converged(self) -> bool:
+        return self.small_gains == _SMALL_GAINS or self.dampings[0] > _MAX_DAMPING
+
+    def propose(self, bounds: np.ndarray) -> list[np.ndarray]:
+        return [_step(self.parameters, self.gram, bounds, each) for each in self.dampings]
+
+    def learn(self, candidates: list[np.ndarray], grams: list[np.ndarray], tolerance: float):
+        best = int(np.argmin([gram[-1, -1] for gram in grams]))
+        gain = self.gram[-1, -1] - grams[best][-1, -1]
+        if gain > 0:
+            self.parameters, self.gram = candidates[best], grams[best]
+            self.dampings = [max(self.dampings[best] / 10, _MIN_DAMPING)]
+        else:
+            self.dampings = [self.dampings[-1] * factor for factor in (10, 100, 1000)]
+        if abs(gain) <= tolerance * self.gram[-1, -1]:
+            self.small_gains += 1
+        elif gain > 0:
+            self.small_gains = 0
+
+
+def _descend(
+    evaluate: Evaluate, starts: Sequence[np.ndarray], bounds: np.ndarray, tolerance: float
+) -> list[Solution]:
+    descents = [_Descent(*each) for each in zip(starts, evaluate(starts), strict=True)]
+    for _ in range(MAX_STEPS):
+        proposals = {each: each.propose(bounds) for each in descents if not each.converged}
+        if not proposals:
+            break
+        grams = iter(evaluate([candidate for own in proposals.values() for candidate in own]))
+        for descent, own in proposals.items():
+            descent.learn(own, [next(grams) for _ in own], tolerance)
+    return [Solution(d.parameters, float(d.gram[-1, -1]), d.converged) for d in descents]
 
 
 def _step(start: np.ndarray, gram: np.ndarray, bounds: np.ndarray, damping: float) -> np.ndarray:
@@ -108,3 +192,26 @@ def _step(start: np.ndarray, gram: np.ndarray, bounds: np.ndarray, damping: floa
     moved = start.copy()
     moved[free] += np.linalg.solve(system, descent[free] / scale) / scale
     return np.clip(moved, *bounds)
+
+
+def _within(share: float, lower: Solution, higher: Solution) -> bool:
+    return higher.squared_error <= (1.0 + share) * lower.squared_error
+
+
+def _distinct(solutions: list[Solution]) -> list[Solution]:
+    """One solution for each level of error, lowest first."""
+    distinct = []
+    for solution in sorted(solutions, key=attrgetter("squared_error")):
+        if not distinct or not _within(_DISTINCT, distinct[-1], solution):
+            distinct.append(solution)
+    return distinct
+
+
+def _crossed(
+    parents: list[np.ndarray], fresh: np.ndarray, chance: np.random.Generator
+) -> np.ndarray:
+    """For each fresh start, one that takes some of its parameters from two parents instead."""
+    one, other = chance.choice(parents, (2, len(fresh)))
+    inherited = np.where(chance.random(fresh.shape) < 0.75, one, other)
+    novelty = chance.uniform(0.05, 0.9, (len(fresh), 1))
+    return np.where(chance.random(fresh.shape) < novelty, fresh, inherited)

@@ -22,12 +22,14 @@ from poolspeed.operators.sweep import block_of
 
 _RATE_KNOTS_BP = (300, 400, 500, 550, 600, 650, 700, 750, 800, 1000)
 _AGE_KNOTS = (0, 12, 30, 60, 180)
-# With fewer loans than this of either outcome, a model predicts the plain share paid off.
-_MIN_OF_EACH_OUTCOME = 10
 
 
 def train_payoff_models(loans: DataFrame, folds: int = 2) -> list[LinearModel]:
-    """One model per fold, each trained on the labelled loans of the other folds."""
+    """One model per fold, each trained on the labelled loans of the other folds.
+
+    If one of the outcomes never occurs among them there is nothing to tell apart, and the model is
+    the smoothed share paid off.
+    """
     if folds < 2:
         raise ValueError(f"cross-fitting needs at least two folds, got {folds}")
     features = _features()
@@ -45,7 +47,7 @@ def train_payoff_models(loans: DataFrame, folds: int = 2) -> list[LinearModel]:
                 sum(row["count"] for row in counts if row.fold != fold and row.label == label)
                 for label in (0, 1)
             )
-            if min(stayed, paid) < _MIN_OF_EACH_OUTCOME:
+            if not (stayed and paid):
                 return LinearModel(math.log((paid + 0.5) / (stayed + 0.5)), {})
             logistic = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=0.01)
             return train(logistic, labelled.where(F.col("fold") != fold), list(features))

@@ -11,7 +11,7 @@ from poolspeed.calibration.linear import LINEAR_SCHEMA
 from poolspeed.calibration.payoff import score_loans, train_payoff_models
 from poolspeed.calibration.psa_speeds import fit_psa_speeds
 from poolspeed.jobs.registry import publish_version
-from poolspeed.models.configured import PSA, REFI_SCURVE, SCURVE_SCHEMA
+from poolspeed.models.configured import BEHAVIORAL, PSA, REFI_SCURVE, SCURVE_SCHEMA
 from poolspeed.operators.reports import REPORT_KEY, aged_reports, rated_reports
 from poolspeed.sources.output import Output
 from poolspeed.sources.tables import few_rows
@@ -38,17 +38,20 @@ def calibrate_scurve(
     fit = fit_scurve(rated_reports(remittances, market_rates), seasoning_months)
     rows = [(fit.n_reports, *fit.model.parameters, fit.mse, REFI_SCURVE)] if fit else []
     schema = f"{_CURVE_SCHEMA}, mse double, model_type string"
-    return publish_version(few_rows(remittances.sparkSession, rows, schema), output)
+    fitted = few_rows(remittances.sparkSession, rows, schema)
+    return publish_version(fitted, output, name="fitted_scurve")
 
 
 def calibrate_behavioral(remittances: DataFrame, market_rates: DataFrame, output: str) -> DataFrame:
-    """Fit the S-curve, seasoning, burnout and month factors together."""
+    """Fit the S-curve, seasoning, burnout and month factors together; see ``load_version``."""
     rows = []
     if fit := fit_behavioral(rated_reports(remittances, market_rates)):
         curve, factors = fit.model.curve.parameters, list(fit.model.month_factors)
         rows.append((fit.n_reports, *curve, fit.model.beta, factors, fit.mse))
     schema = f"{_CURVE_SCHEMA}, beta double, month_factors array<double>, mse double"
-    return publish_version(few_rows(remittances.sparkSession, rows, schema), output)
+    fitted = few_rows(remittances.sparkSession, rows, schema)
+    typed = fitted.withColumn("model_type", F.lit(BEHAVIORAL))
+    return publish_version(typed, output, name="fitted_behavioral")
 
 
 def forecast_out_of_time(

@@ -1,8 +1,9 @@
 """Stores of models in which a version, once written, is frozen."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from poolspeed.models import Model, model_from_config
 from poolspeed.models.configured import SCURVE_SCHEMA
 from poolspeed.operators.configs import registry_outcomes, unregistered_versions
 from poolspeed.sources.output import Output
@@ -29,8 +30,28 @@ def merge_into_registry(configs: DataFrame, output: str) -> DataFrame:
     return outcomes
 
 
-def publish_version(model: DataFrame, output: str) -> DataFrame:
-    """Append the rows of a fitted model to ``models`` under the next ``model_version``."""
+def publish_version(model: DataFrame, output: str, name: str | None = None) -> DataFrame:
+    """Append the rows of a fitted model to ``models`` under the next ``model_version``.
+
+    With a ``name``, the one row becomes a configuration of that name, whose id is its version.
+    """
     models = Output(model.sparkSession, output).table("models")
-    models.append(model.withColumn("model_version", F.lit(models.version + 1).cast("bigint")))
+    version = F.lit(models.version + 1).cast("bigint")
+    as_config = {"config_id": version, "model_name": F.lit(name)} if name else {}
+    models.append(model.withColumns({"model_version": version, **as_config}))
     return models.read_writes(models.writes[-1:])
+
+
+def load_version(
+    spark: SparkSession, output: str, version: int | None = None, start_month: int = 1
+) -> Model:
+    """A curve fit from ``models``, by default the newest, ready to project.
+
+    ``start_month`` is the calendar month of ``t = 0``, which only a behavioral model uses.
+    """
+    models = Output(spark, output).table("models")
+    version = models.version if version is None else version
+    found = models.read().where(F.col("model_version") == version).take(2)
+    if len(found) != 1:
+        raise ValueError(f"{output} does not hold exactly one model of version {version}")
+    return model_from_config(found[0].asDict() | {"start_month": start_month})

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from poolspeed.functions.speeds import RAMP_MONTHS, RAMP_STEP, psa_cpr, scurve_cpr
 from poolspeed.models.age_driven import ConstCpr, Psa
-from poolspeed.models.base import LOAN_TERMS, FormulaModel, Month, monthly
+from poolspeed.models.base import LOAN_TERMS, FormulaModel, Model, Month, monthly
 from poolspeed.models.block import PoolBlock
-from poolspeed.models.rate_driven import RefiSCurve, logistic, seasoning_ramp
+from poolspeed.models.rate_driven import Behavioral, RefiSCurve, logistic, seasoning_ramp
 
 # The model types, as spelled in a configuration.
 CONST_CPR = "CONST_CPR"
 PSA = "PSA"
 REFI_SCURVE = "REFI_SCURVE"
+# The type of a stored behavioral fit, which has more parameters than a configuration table holds.
+BEHAVIORAL = "BEHAVIORAL"
 
 SCURVE_COLUMNS = (
     "scurve_floor",
@@ -29,12 +31,17 @@ SCURVE_SCHEMA = ", ".join(f"{name} double" for name in SCURVE_COLUMNS)
 PARAMETER_COLUMNS = ("model_type", "param", *SCURVE_COLUMNS)
 
 
-def model_from_config(config: Mapping) -> FormulaModel:
-    """Build the model that one configuration record describes, or raise ``ValueError``."""
+def model_from_config(config: Mapping) -> Model:
+    """Build the model that a configuration or a stored fit describes, or raise ``ValueError``."""
 
     def number(name: str) -> float:
         return np.nan if config.get(name) is None else config[name]
 
+    version = config.get("model_version") or 0
+    if config.get("model_type") == BEHAVIORAL:
+        curve, factors = RefiSCurve(*map(number, SCURVE_COLUMNS)), config.get("month_factors") or ()
+        start_month = config.get("start_month") or 1
+        return Behavioral(curve, number("beta"), tuple(factors), start_month, model_version=version)
     kinds = {
         CONST_CPR: (ConstCpr, ["param"]),
         PSA: (Psa, ["param"]),
@@ -43,7 +50,7 @@ def model_from_config(config: Mapping) -> FormulaModel:
     if config.get("model_type") not in kinds:
         raise ValueError(f"unknown model type: {config.get('model_type')!r}")
     kind, names = kinds[config["model_type"]]
-    return kind(*map(number, names), model_version=config.get("model_version") or 0)
+    return kind(*map(number, names), model_version=version)
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ from poolspeed.sources.shared_folder import new_output
 from poolspeed.sources.tables import read_table, read_tables
 
 _FIRST_FORECAST_MONTH = dt.date(2025, 3, 1)
+_STAMPS = ("config_id", "model_name", "model_type", "model_version")
 
 
 def fit_psa_speed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -24,14 +25,14 @@ def fit_scurve(spark: SparkSession, data_dir: str, output: str | None = None) ->
     tables = read_tables(spark, data_dir, "remittances", "market_rates")
     output = output or new_output(spark, "scurve_fits")
     fit = calibration.calibrate_scurve(*tables, SCURVE.seasoning_months, output)
-    return fit.drop("scurve_seasoning_months", "model_type", "model_version")
+    return fit.drop("scurve_seasoning_months", *_STAMPS)
 
 
 def fit_behavioral(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The behavioral model that best matches all reports."""
     tables = read_tables(spark, data_dir, "remittances", "market_rates")
     fit = calibration.calibrate_behavioral(*tables, output or new_output(spark, "behavioral_fits"))
-    return fit.drop("model_version")
+    return fit.drop(*_STAMPS)
 
 
 def next_month_speed_forecast(
