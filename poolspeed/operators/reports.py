@@ -39,7 +39,7 @@ def report_rules() -> list[Rule]:
 
 def with_speeds(standing: DataFrame) -> DataFrame:
     """The reports that yield a speed, with ``exposure``, ``prepaid``, ``smm``, ``loan_month``."""
-    return standing.where(all_hold(report_rules())).withColumns(_speed_columns())
+    return standing.where(all_hold(report_rules())).withColumns(speed_columns())
 
 
 def kept_reports(remittances: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def realized_speeds(standing: DataFrame) -> DataFrame:
     The multiple is null without an age. An earlier report never stands in for a failed one.
     """
     return (
-        standing.withColumns({**_speed_columns(), "reason": first_broken(report_rules())})
+        standing.withColumns({**speed_columns(), "reason": first_broken(report_rules())})
         .withColumn("smm", F.when(F.col("reason").isNull(), F.col("smm")))
         .withColumn("cpr", smm_to_cpr("smm"))
         .withColumn("psa_speed", psa_multiple("cpr", "loan_month"))
@@ -165,14 +165,12 @@ def is_faster_than(psa_speed: float) -> Column:
     return smm_to_cpr("smm") > psa_speed * RAMP_STEP * ramp_month("loan_month")
 
 
-def fast_streaks(standing: DataFrame, psa_speed: float, min_months: int) -> DataFrame:
-    """Each longest run of successive months in which a pool repaid faster than ``psa_speed``."""
+def streaks(reports: DataFrame, min_months: int) -> DataFrame:
+    """Each longest run of successive months among a pool's ``reports``, which need an ``smm``."""
     month = month_index("report_month")
     starts_streak = ~F.lag(month).over(pool_history()).eqNullSafe(month - 1)
     return (
-        with_speeds(standing)
-        .where(is_faster_than(psa_speed))
-        .withColumn("starts_streak", starts_streak)
+        reports.withColumn("starts_streak", starts_streak)
         .withColumn("streak", F.count_if("starts_streak").over(pool_history()))
         .groupBy("pool_id", "streak")
         .agg(
@@ -186,7 +184,8 @@ def fast_streaks(standing: DataFrame, psa_speed: float, min_months: int) -> Data
     )
 
 
-def _speed_columns() -> dict[str, Column]:
+def speed_columns() -> dict[str, Column]:
+    """The columns of ``with_speeds``, which mean nothing for a report that breaks a rule."""
     exposure, prepaid = exact_exposure().cast("double"), F.col("prepaid_principal").cast("double")
     return {
         "exposure": exposure,

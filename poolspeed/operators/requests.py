@@ -19,8 +19,8 @@ VERDICT = ("request_id", "status", "status_code", "n_pools")
 _TILE = ["book_id", "request_block", "pool_block"]
 _REQUESTS_PER_TILE = 64
 _POOLS_PER_TILE = 256
-# The lengths of the time cells in which requests and updates meet: from 16 seconds to 12 days.
-_CELL_MICROS = [MICROS_PER_SECOND * 16**level for level in range(1, 6)]
+# The time cells in which requests and updates meet last about a minute, 2 hours and 12 days.
+_CELL_MICROS = [MICROS_PER_SECOND << bits for bits in (6, 13, 20)]
 
 
 def check_requests(
@@ -97,14 +97,22 @@ def summarize_runs(speeds: DataFrame) -> DataFrame:
     )
 
 
-def stale_requests(requests: DataFrame, updates: DataFrame, within_hours: int) -> DataFrame:
+def stale_requests(
+    requests: DataFrame, updates: DataFrame, within_hours: int, salts: int = 8
+) -> DataFrame:
     """Requests made after a change to their book took effect but before it arrived.
 
     The change must arrive within ``within_hours`` of the request. Works on tables and on streams.
     Each update is filed under the one or two time cells, of the shortest length that will do, that
     cover its blind period, and each request under one cell of every length. The join's work is
     therefore in proportion to the pairs that it returns, even inside one huge book.
+
+    The longest cells hold most pairs, and a stream's join cannot split a hot key by itself. Their
+    updates are therefore dealt into ``salts`` parts, and a request is filed under each.
     """
+    if salts < 1:
+        raise ValueError(f"salts must be at least 1, got {salts}")
+    parts = F.when(F.col("cell_length") == _CELL_MICROS[-1], salts).otherwise(1)
     received = F.unix_micros("received_at")
     asked, cell_length = F.unix_micros("requested_at"), F.col("cell_length")
     blind_from = F.col("blind_from")
@@ -114,6 +122,7 @@ def stale_requests(requests: DataFrame, updates: DataFrame, within_hours: int) -
         .dropDuplicates(["request_id"])
         .withColumn("cell_length", one_row_each(_CELL_MICROS))
         .withColumn("cell", floor_div(asked, cell_length))
+        .withColumn("salt", every_block(parts))
     )
     cells = F.sequence(floor_div(blind_from, cell_length), floor_div(received - 1, cell_length))
     earliest = received - within_hours * MICROS_PER_HOUR
@@ -124,9 +133,10 @@ def stale_requests(requests: DataFrame, updates: DataFrame, within_hours: int) -
         .dropDuplicates(["update_id"])
         .withColumn("cell_length", _shortest_cell_spanning(received - blind_from))
         .withColumn("cell", F.explode(cells))
+        .withColumn("salt", block_of(["update_id"], parts))
     )
     return (
-        filed.join(blind, ["book_id", "cell_length", "cell"])
+        filed.join(blind, ["book_id", "cell_length", "cell", "salt"])
         .where((blind_from <= asked) & (asked < received))
         .select("request_id", "update_id", "book_id", "pool_id", "received_at")
     )

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from poolspeed.sources.output import Output
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -40,18 +41,24 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result so far."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run in the background: at an interval such as ``"1 minute"``, or until caught up."""
+    def start(
+        self, *streams: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run in the background: at an interval such as ``"1 minute"``, or until caught up.
+
+        The first start fixes ``state_partitions`` for good, so choose it for the cluster that the
+        stream will grow to need. It defaults to the session's shuffle partitions, else its cores.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.plan(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        with _stream_defaults(self.output.spark):
+        with _stream_settings(self.output.spark, state_partitions):
             return writer.foreachBatch(self._on_batch).start(
                 checkpointLocation=f"{self.output.location}/checkpoint"
             )
 
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
+    def catch_up(self, *streams: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived since the last run, then return the result."""
-        with _stream_defaults(self.output.spark):
+        with _stream_settings(self.output.spark, state_partitions):
             self.start(*streams).awaitTermination()
         return self.result()
 
@@ -71,22 +78,28 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
     """Settings that suit these streams, in force for a while wherever the session has none."""
     cores = str(spark.sparkContext.defaultParallelism)
     defaults = {
         # State that is never expired belongs on disk, and is checkpointed by its changes.
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": cores,
+        _PARTITIONS: cores,
         # Otherwise every small file of a batch gets a task of its own just to be looked up.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    before = {name: spark.conf.get(name, None) for name in defaults}
+    changes = {name: value for name, value in defaults.items() if before[name] is None}
+    if state_partitions is not None:
+        changes[_PARTITIONS] = str(state_partitions)
+    for name, value in changes.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name in changes:
+            if before[name] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before[name])

@@ -1,19 +1,25 @@
 """Streaming jobs on the tape's change feed."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolspeed.functions.columns import MICROS_PER_HOUR, utc_hour_start, weighted_mean
+from poolspeed.functions.columns import MICROS_PER_HOUR, utc_hour_start
 from poolspeed.functions.rules import all_hold, fails
 from poolspeed.functions.speeds import smm_to_cpr
-from poolspeed.jobs.feeds import TapeStore
 from poolspeed.models import AgeDrivenModel, Model
-from poolspeed.operators.changes import remaining_pools, update_entries
+from poolspeed.operators.changes import ENTRY_SCHEMA, PRECEDENCE, starting_entries, update_entries
 from poolspeed.operators.projection import check_horizon, project
 from poolspeed.operators.requests import stale_requests
-from poolspeed.operators.tape import live_pools, pool_rejects, pool_tape, projection_rules
-from poolspeed.sources.stored import matching
+from poolspeed.operators.tape import cashflow_rules, pool_rejects, pool_tape, projection_rules
+from poolspeed.sources.tables import file_stream
 from poolspeed.streaming.job import StreamJob
+from poolspeed.streaming.state import neighbouring_pools, track_latest
+
+_BEFORE_ALL = -(1 << 63)
+# Balances are summed in classes of 16 binary orders of magnitude, from the least double upward.
+_LEAST_EXPONENT, _EXPONENTS_PER_CLASS = -1074, 16
 
 
 class UpdateProjection(StreamJob):
@@ -86,61 +92,100 @@ class FeedMonitor(StreamJob):
 class BookSpeeds(StreamJob):
     """Keeps each book's balance and next month's speed current in ``books``, from ``pools`` on.
 
-    A batch recomputes the books that its pools leave or enter. Subtracting old values instead
-    would let one absurd balance ruin a book's sum for good, even after its correction.
+    The state is each pool's deciding entry, so a batch withdraws what its pools contributed before
+    and adds what they contribute now, without reading the tape. The ``sums`` are decimals, kept
+    apart by order of magnitude: withdrawing even an absurd balance leaves no trace.
     """
 
-    caches_batches = False
+    _SUMS = ("n_pools", "balance", "prepaying")
+    _SUMS_SCHEMA = """book_id bigint, magnitude double, n_pools bigint, balance decimal(38,18),
+        prepaying decimal(38,18)"""
+    _SCHEMA = "book_id bigint, n_pools bigint, balance double, smm double, cpr double"
 
     def __init__(self, spark: SparkSession, output: str, model: AgeDrivenModel, pools: DataFrame):
         super().__init__(spark, output)
-        self.tape = TapeStore(spark, output)
-        self.books = self.output.table("books")
+        self.output.pin_settings("books", model=model)
+        self.sums = self.output.table("sums", schema=self._SUMS_SCHEMA)
+        self.books = self.output.table("books", schema=self._SCHEMA)
         self._model = model
-        self.tape.start_from(pools)
-        if not self.books.version:
-            self.books.replace(self._figures(self.tape.read()))
+        start = self.output.table("starting_tape", schema=ENTRY_SCHEMA)
+        if not start.version:
+            start.replace(starting_entries(pools))
+        self._starting_files = f"{self.output.location}/starting_tape/{start.writes[0]}"
+
+    def plan(self, updates: DataFrame) -> DataFrame:
+        # Every update outranks the starting tape, so that can simply be one more source.
+        start = file_stream(self.output.spark).schema(ENTRY_SCHEMA).parquet(self._starting_files)
+        is_live = ~F.col("is_deleted") & all_hold(cashflow_rules())
+        entries = pool_tape(start.unionByName(update_entries(updates))).select(
+            "pool_id",
+            F.coalesce(F.unix_micros("changed_at"), F.lit(_BEFORE_ALL)).alias("changed_at"),
+            F.coalesce("update_id", F.lit(_BEFORE_ALL)).alias("update_id"),
+            F.col("book_id").isNotNull().alias("has_book"),
+            F.coalesce("book_id", F.lit(0)).alias("book_id"),
+            F.when(is_live, F.col("balance")).otherwise(0.0).alias("balance"),
+            F.when(is_live, self._model.mean_smm(F.col("age"), 1)).otherwise(0.0).alias("smm"),
+        )
+        schema = "has_book boolean, book_id bigint, balance double, smm double, sign bigint"
+        return track_latest(entries, neighbouring_pools(), ["pool_id"], PRECEDENCE, _moves, schema)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        left = self.tape.entries.lookup(batch.select("pool_id")).select("book_id")
-        touched = left.union(batch.select("book_id")).distinct()
-        pools = remaining_pools(self.tape.entries.read(merged_with=update_entries(batch)))
-        # The books go first: until the tape has the batch, a replay still finds where pools were.
-        self.books.upsert(matching(self._figures(pools), touched), touched, batch_id)
-        self.tape.merge(batch, batch_id)
+        size_class = F.floor((F.log2("balance") - _LEAST_EXPONENT) / _EXPONENTS_PER_CLASS)
+        magnitude = F.pow(2.0, size_class * _EXPONENTS_PER_CLASS + _LEAST_EXPONENT)
+        scaled = F.col("sign") * F.col("balance") / magnitude
+        moves = batch.select(
+            F.when(F.col("has_book"), F.col("book_id")).alias("book_id"),
+            magnitude.alias("magnitude"),
+            F.col("sign").alias("n_pools"),
+            scaled.cast("decimal(38,18)").alias("balance"),
+            (scaled * F.col("smm")).cast("decimal(38,18)").alias("prepaying"),
+        )
+        sums = self.sums.read().unionByName(moves).groupBy("book_id", "magnitude")
+        totals = sums.agg(*(F.sum(name).alias(name) for name in self._SUMS))
+        self.sums.replace(totals.where(F.col("n_pools") > 0), batch_id)
+
+        balance, prepaying = (F.sum(F.col(name) * F.col("magnitude")) for name in self._SUMS[1:])
+        figures = F.sum("n_pools"), balance, prepaying / balance, smm_to_cpr(prepaying / balance)
+        books = self.sums.read().groupBy("book_id").agg(*figures)
+        self.books.replace(books.toDF("book_id", "n_pools", "balance", "smm", "cpr"), batch_id)
 
     def result(self) -> DataFrame:
         return self.books.read()
 
-    def _figures(self, pools: DataFrame) -> DataFrame:
-        return (
-            live_pools(pools)
-            .groupBy("book_id")
-            .agg(
-                F.count("*").alias("n_pools"),
-                F.sum("balance").alias("balance"),
-                weighted_mean(self._model.mean_smm(F.col("age"), 1), "balance").alias("smm"),
-            )
-            .withColumn("cpr", smm_to_cpr("smm"))
-        )
-
 
 class StaleRequests(StreamJob):
-    """Joins the streams of requests and updates, appending to ``pairs`` what must be run again."""
+    """Joins the streams of requests and updates, appending to ``pairs`` what must be run again.
+
+    A large book's pairs are made in up to ``salts`` state partitions at a time, at the price of
+    holding each request that many times. Neither setting can change once the job has started.
+    """
 
     _SCHEMA = """request_id bigint, update_id bigint, book_id bigint, pool_id bigint,
         received_at timestamp"""
 
-    def __init__(self, spark: SparkSession, output: str, within_hours: int):
+    def __init__(self, spark: SparkSession, output: str, within_hours: int, salts: int = 8):
         super().__init__(spark, output)
+        self.output.pin_settings("pairs", within_hours=within_hours, salts=salts)
         self.pairs = self.output.table("pairs", schema=self._SCHEMA)
         self._within_hours = within_hours
+        self._salts = salts
 
     def plan(self, requests: DataFrame, updates: DataFrame) -> DataFrame:
-        return stale_requests(requests, updates, self._within_hours)
+        return stale_requests(requests, updates, self._within_hours, self._salts)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.pairs.append(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.pairs.read()
+
+
+def _moves(before: np.ndarray, after: np.ndarray) -> pd.DataFrame:
+    """The live entries that have gone, with sign -1, and those that have come, with sign 1."""
+    now_at = np.searchsorted(after["pool_id"], before["pool_id"])
+    stays = after[now_at] == before
+    gone, come = before[~stays], np.delete(after, now_at[stays])
+    entries, signs = np.concatenate([gone, come]), np.repeat([-1, 1], [len(gone), len(come)])
+    live = entries["balance"] > 0
+    columns = {name: entries[name][live] for name in ("has_book", "book_id", "balance", "smm")}
+    return pd.DataFrame(columns | {"sign": signs[live]})

@@ -1,29 +1,38 @@
 """A streaming job on published rate points."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolspeed import status
 from poolspeed.functions.rules import is_finite
+from poolspeed.operators.ordering import latest
 from poolspeed.sources.merged import MergedTable
 from poolspeed.streaming.job import StreamJob
+from poolspeed.streaming.state import track_latest
+
+# Stands for a scenario's unusable points, so that it is known even if it has no others.
+_NO_MONTH = -1
 
 
 class ScenarioReadiness(StreamJob):
-    """Tracks the ``months`` that each scenario covers, and adds it to ``announcements`` once whole.
+    """Tracks each scenario's ``coverage``, and adds it to ``announcements`` once it is whole.
 
-    Only the first publication of each scenario and month is kept, however often it is revised.
+    The state is the first publication of each scenario and month, however often it is revised. A
+    batch reads the state of its own scenarios only, and writes a row for each one that it changes.
     """
 
-    caches_batches = False
-    _MONTHS_SCHEMA = "scenario_id bigint, t bigint, published_at timestamp"
-    # Stands for a scenario's unusable points, so that it is known even if it has no others.
-    _NO_MONTH = -1
+    _SCHEMA = "scenario_id bigint, n_months bigint, status string, ready_at timestamp, batch bigint"
 
     def __init__(self, spark: SparkSession, output: str, horizon: int):
         super().__init__(spark, output)
-        months = self.output.table("months", schema=self._MONTHS_SCHEMA)
-        self.months = MergedTable(months, ["scenario_id", "t"], _first_publications)
+        self.output.pin_settings("coverage", horizon=horizon)
+        self.coverage = MergedTable(
+            self.output.table("coverage", schema=self._SCHEMA),
+            ["scenario_id"],
+            lambda rows: latest(rows, ["scenario_id"], "batch"),
+        )
         self.announcements = self.output.table(
             "announcements", schema="scenario_id bigint, ready_at timestamp"
         )
@@ -31,29 +40,37 @@ class ScenarioReadiness(StreamJob):
 
     def plan(self, points: DataFrame) -> DataFrame:
         usable = F.col("t").between(0, self._horizon - 1) & is_finite(F.col("mortgage_rate"))
-        month = F.when(usable, F.col("t")).otherwise(self._NO_MONTH)
-        return points.select("scenario_id", month.alias("t"), "published_at")
+        months = points.select(
+            "scenario_id",
+            F.when(usable, F.col("t")).otherwise(_NO_MONTH).alias("t"),
+            (-F.unix_micros("published_at")).alias("earliness"),
+        )
+        schema = "scenario_id bigint, months_before bigint, n_months bigint, last_micros bigint"
+        changes = track_latest(months, months.scenario_id, ["t"], ["earliness"], _progress, schema)
+        is_whole = F.col("n_months") == self._horizon
+        return changes.withColumns(
+            {
+                "status": F.when(is_whole, status.OK).otherwise(status.SHORT_PATH),
+                "ready_at": F.when(is_whole, F.timestamp_micros("last_micros")),
+                "is_news": is_whole & (F.col("months_before") < self._horizon),
+            }
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.months.merge(batch, batch_id)
-        touched = self._readiness(self.months.lookup(batch.select("scenario_id")))
-        ready = touched.where(F.col("status") == status.OK)
-        news = ready.join(self.announcements.read(), "scenario_id", "left_anti")
-        self.announcements.append(news, batch_id)
+        self.coverage.merge(batch.withColumn("batch", F.lit(batch_id)), batch_id)
+        self.announcements.append(batch.where("is_news").hint("rebalance"), batch_id)
 
     def result(self) -> DataFrame:
         """Every scenario seen, with its months covered and, if that is all, since when."""
-        return self._readiness(self.months.read())
-
-    def _readiness(self, months: DataFrame) -> DataFrame:
-        published = F.when(F.col("t") != self._NO_MONTH, F.col("published_at"))
-        is_whole = F.count(published) == self._horizon
-        return months.groupBy("scenario_id").agg(
-            F.count(published).alias("n_months"),
-            F.when(is_whole, status.OK).otherwise(status.SHORT_PATH).alias("status"),
-            F.when(is_whole, F.max(published)).alias("ready_at"),
-        )
+        return self.coverage.read().drop("batch")
 
 
-def _first_publications(points: DataFrame) -> DataFrame:
-    return points.groupBy("scenario_id", "t").agg(F.min("published_at").alias("published_at"))
+def _progress(before: np.ndarray, after: np.ndarray) -> pd.DataFrame:
+    published = -after["earliness"][after["t"] != _NO_MONTH]
+    progress = {
+        "scenario_id": after["scenario_id"][:1],
+        "months_before": np.count_nonzero(before["t"] != _NO_MONTH),
+        "n_months": len(published),
+        "last_micros": max(published, default=0),
+    }
+    return pd.DataFrame(progress)

@@ -1,43 +1,54 @@
 """Streaming jobs on servicer reports, where a correction can overturn any earlier month.
 
 Spark's streaming aggregations cannot take a row back. These jobs therefore keep the standing
-reports in a table and, for each batch, look up just the reports that it may supersede.
+reports, in a table by month or in the state store by pool, and for each batch look up just those
+that it may supersede.
 """
 
 from abc import ABC
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolspeed.calibration.curves import fit_scurve
-from poolspeed.functions.columns import weighted_mean
+from poolspeed.calibration.curves import fit_condensed_scurve, ramp_position
+from poolspeed.functions.rules import all_hold
 from poolspeed.functions.speeds import smm_to_cpr
 from poolspeed.models import RefiSCurve, model_from_config
 from poolspeed.models.configured import REFI_SCURVE, SCURVE_SCHEMA
-from poolspeed.operators.observed import modelled_smm
+from poolspeed.operators.observed import condense, mean_squared_error, modelled_smm
+from poolspeed.operators.ordering import latest
 from poolspeed.operators.reports import (
     REPORT_KEY,
+    aged_reports,
     exact_exposure,
-    fast_streaks,
     is_faster_than,
-    rated_reports,
+    report_rules,
+    speed_columns,
     standing_reports,
+    streaks,
+    with_incentive,
     with_speeds,
 )
 from poolspeed.sources.merged import MergedTable
 from poolspeed.sources.tables import SCHEMAS, few_rows
 from poolspeed.streaming.job import StreamJob
+from poolspeed.streaming.state import neighbouring_pools, track_latest
+
+_NOT_FAST = -1.0
+# The 99.9th percentile of chi-squared with four degrees of freedom, one per refitted parameter.
+_CHANCE_GAIN = 18.47
 
 
 class ReportJob(StreamJob, ABC):
     """A job that keeps the standing ``reports``, by month so that a batch reads few of them."""
 
     caches_batches = False
-    partition_by = ("report_month",)
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        table = self.output.table("reports", self.partition_by, SCHEMAS["remittances"])
+        table = self.output.table("reports", ["report_month"], SCHEMAS["remittances"])
         self.reports = MergedTable(table, REPORT_KEY, standing_reports)
 
 
@@ -86,45 +97,69 @@ class ServicerSpeeds(ReportJob):
         )
 
 
-class SpeedAlerts(ReportJob):
+class SpeedAlerts(StreamJob):
     """Keeps in ``alerts`` every run of at least ``min_months`` months faster than ``psa_speed``.
 
-    A late report or a correction can extend, join, split or withdraw a pool's alerts, so these
-    are derived anew for each pool in the batch that has an alert or brings a fast month.
+    The state is, per pool and month, the standing report's id and its speed if that is fast. A late
+    report or a correction can extend, join, split or withdraw alerts, so a pool whose fast months
+    change gets all its alerts anew, in one row.
     """
 
-    # A streak can span any months, so partitions by month would spare no reading.
-    partition_by = ()
-    _SCHEMA = "pool_id bigint, first_month date, last_month date, n_months bigint, max_cpr double"
+    _ALERT = "first_month date, last_month date, n_months bigint, max_cpr double"
+    _SCHEMA = f"pool_id bigint, batch bigint, alerts array<struct<{_ALERT}>>"
 
     def __init__(self, spark: SparkSession, output: str, psa_speed: float, min_months: int):
         super().__init__(spark, output)
-        self.alerts = self.output.table("alerts", schema=self._SCHEMA)
+        self.output.pin_settings("alerts", psa_speed=float(psa_speed), min_months=min_months)
+        table = self.output.table("alerts", schema=self._SCHEMA)
+        key = ["pool_id"]
+        self.alerts = MergedTable(table, key, lambda rows: latest(rows, key, "batch"))
         self._psa_speed = psa_speed
         self._min_months = min_months
 
+    def plan(self, reports: DataFrame) -> DataFrame:
+        is_fast = all_hold(report_rules()) & is_faster_than(self._psa_speed)
+        months = reports.withColumns(speed_columns()).select(
+            "pool_id",
+            F.unix_date("report_month").cast("bigint").alias("day"),
+            "report_id",
+            F.when(is_fast, F.col("smm")).otherwise(_NOT_FAST).alias("smm"),
+        )
+        keys, schema = ["pool_id", "day"], "pool_id bigint, day int, smm double"
+        pools = neighbouring_pools()
+        changed = track_latest(months, pools, keys, ["report_id"], _fast_months, schema)
+        return changed.withColumn("report_month", F.date_from_unix_date("day"))
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.reports.merge(batch, batch_id)
-        alerted = self.alerts.read().join(batch.select("pool_id").distinct(), "pool_id", "semi")
-        fast = with_speeds(batch).where(is_faster_than(self._psa_speed))
-        affected = alerted.select("pool_id").union(fast.select("pool_id")).distinct()
-        alerts = fast_streaks(self.reports.lookup(affected), self._psa_speed, self._min_months)
-        self.alerts.upsert(alerts, affected, batch_id)
+        found = streaks(batch.where(F.col("smm") != _NOT_FAST), self._min_months)
+        alerts = found.select("pool_id", F.struct(*found.drop("pool_id").columns).alias("alert"))
+        by_pool = (
+            alerts.unionByName(batch.select("pool_id"), allowMissingColumns=True)
+            .groupBy("pool_id")
+            .agg(F.lit(batch_id).alias("batch"), F.collect_list("alert").alias("alerts"))
+        )
+        self.alerts.merge(by_pool, batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().select("pool_id", F.inline("alerts"))
 
 
 class Recalibration(ReportJob):
     """Refits an S-curve after each batch, and adds it to ``versions`` if the current one drifted.
 
-    Both are scored on the latest ``window_months``. The current version has drifted if there are
-    at least ``min_reports`` and its error exceeds the refit's by more than the share ``drift``.
-    ``model`` is the version to start from. No version is ever changed.
+    A batch condenses the months that it touches into ``cells``, and both curves are scored on the
+    cells of the latest ``window_months``. The current version has drifted if its error exceeds the
+    refit's by more than the share ``drift``, on top of what chance could give a refit on that many
+    reports. Every test goes to ``evaluations``. ``model`` is the version to start from, and no
+    version is ever changed.
     """
 
-    _SCHEMA = f"""model_version bigint, model_type string, {SCURVE_SCHEMA}, through_month date,
-        n_reports bigint, mse double, replaced_mse double"""
+    _EVIDENCE = "through_month date, n_reports bigint, mse double, replaced_mse double"
+    _SCHEMA = f"model_version bigint, model_type string, {SCURVE_SCHEMA}, {_EVIDENCE}"
+    _EVALUATION = f"""batch bigint, tested_version bigint, {SCURVE_SCHEMA}, {_EVIDENCE},
+        drifted boolean"""
+    _CELLS = """report_month date, loan_month double, wac double, n_reports bigint, exposure double,
+        smm double, scatter double"""
 
     def __init__(
         self,
@@ -134,46 +169,74 @@ class Recalibration(ReportJob):
         market_rates: DataFrame,
         window_months: int = 12,
         drift: float = 0.01,
-        min_reports: int = 500,
     ):
         super().__init__(spark, output)
-        self.versions = self.output.table("versions")
+        self.cells = self.output.table("cells", ["report_month"], self._CELLS)
+        self.evaluations = self.output.table("evaluations", schema=self._EVALUATION)
+        self.versions = self.output.table("versions", schema=self._SCHEMA)
         self._market_rates = market_rates
         self._window_months = window_months
         self._drift = drift
-        self._min_reports = min_reports
         if not self.versions.version:
-            self._publish(model.model_version, model, evidence=(None,) * 4)
+            first = (model.model_version, REFI_SCURVE, *model.parameters, None, None, None, None)
+            self.versions.append(few_rows(spark, [first], self._SCHEMA))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.reports.merge(batch, batch_id)
-        stored, month = self.reports.table.read(), F.col("report_month")
-        rated_months = self._market_rates.join(stored.select(month).distinct(), "report_month")
-        through = rated_months.agg(F.max(month)).first()[0]
-        if through is None or self.versions.has_batch(batch_id):
-            return
-        too_old = F.add_months(F.lit(through), -self._window_months)
-        recent = rated_reports(stored.where(month > too_old), self._market_rates)
-        current = self.current_model()
-        squared_miss = F.pow(F.col("smm") - modelled_smm(current), 2)
-        n_reports, mse = recent.agg(F.count("*"), weighted_mean(squared_miss, "exposure")).first()
-        if n_reports < self._min_reports:
-            return
-        refit = fit_scurve(recent, current.seasoning_months)
-        if mse > (1.0 + self._drift) * refit.mse:
-            evidence = (through, n_reports, refit.mse, mse)
-            self._publish(current.model_version + 1, refit.model, evidence, batch_id)
+        if not self.evaluations.has_batch(batch_id):
+            current = self.current_model()
+            touched = aged_reports(self.reports.table.read_partitions(batch))
+            traits = ramp_position(current.seasoning_months), "wac"
+            cells = condense(touched, "report_month", *traits).hint("rebalance", "report_month")
+            self.cells.replace_partitions(cells, cleared=batch)
+            rows = [(batch_id, current.model_version, *test) for test in self._evaluate(current)]
+            self.evaluations.append(few_rows(self.output.spark, rows, self._EVALUATION), batch_id)
+
+        # Publishing from the stored evaluation lets a replay finish what a stop interrupted.
+        drifted = self.evaluations.read_writes(self.evaluations.writes[-1:]).where("drifted")
+        if not drifted.isEmpty():
+            stamps = {"model_version": drifted.tested_version + 1, "model_type": F.lit(REFI_SCURVE)}
+            self.versions.append(drifted.withColumns(stamps), batch_id)
 
     def current_model(self) -> RefiSCurve:
         """The newest version."""
-        return model_from_config(self.result().orderBy(F.desc("model_version")).first().asDict())
+        newest = self.versions.read_writes(self.versions.writes[-1:])
+        return model_from_config(newest.first().asDict())
 
     def result(self) -> DataFrame:
         """Every version, with the evidence on which it replaced the one before."""
         return self.versions.read()
 
-    def _publish(
-        self, version: int, model: RefiSCurve, evidence: tuple, batch_id: int | None = None
-    ) -> None:
-        row = (version, REFI_SCURVE, *model.parameters, *evidence)
-        self.versions.append(few_rows(self.output.spark, [row], self._SCHEMA), batch_id)
+    def _evaluate(self, current: RefiSCurve) -> list[tuple]:
+        """The refit with its evidence and the verdict; nothing if the window has no report."""
+        months, month = self.cells.partitions, F.col("report_month")
+        rated_months = months.join(self._market_rates, "report_month", "semi")
+        through = rated_months.agg(F.max(month)).first()[0]
+        window = months.where(month > F.add_months(F.lit(through), -self._window_months))
+        recent = with_incentive(self.cells.read_partitions(window), self._market_rates)
+        refit = fit_condensed_scurve(recent, current.seasoning_months)
+        if refit is None:
+            return []
+        mse = recent.agg(mean_squared_error(modelled_smm(current))).first()[0]
+        drifted = has_drifted(mse, refit.mse, refit.n_reports, self._drift)
+        return [(*refit.model.parameters, through, refit.n_reports, refit.mse, mse, drifted)]
+
+
+def has_drifted(mse: float, refit_mse: float, n_reports: int, drift: float) -> bool:
+    """Whether a refit of four parameters gains more than the share ``drift`` and chance together.
+
+    This is an F test, so the fewer the reports, the larger a gain it takes.
+    """
+    excess = mse - (1.0 + drift) * refit_mse
+    return excess * max(n_reports - 4, 0) > _CHANCE_GAIN * refit_mse
+
+
+def _fast_months(before: np.ndarray, after: np.ndarray) -> pd.DataFrame:
+    """For each pool with a change to its fast months, those months and the changed ones."""
+    earlier = np.full(len(after), _NOT_FAST)
+    key = ["pool_id", "day"]
+    earlier[np.searchsorted(after[key], before[key])] = before["smm"]
+    changed = after["smm"] != earlier
+    in_changed_pool = np.isin(after["pool_id"], after["pool_id"][changed])
+    listed = after[changed | (in_changed_pool & (after["smm"] != _NOT_FAST))]
+    return pd.DataFrame({name: listed[name] for name in (*key, "smm")})

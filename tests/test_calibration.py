@@ -8,14 +8,19 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from poolspeed import Output, RefiSCurve
+from poolspeed import Output, RefiSCurve, project, project_models
+from poolspeed.calibration import least_squares
+from poolspeed.calibration.payoff import train_payoff_models
 from poolspeed.jobs.calibration import forecast_out_of_time, score_loan_payoffs
+from poolspeed.jobs.registry import load_version, merge_into_registry
 from poolspeed.operators.configs import valid_configs
+from poolspeed.operators.loans import usable_loans
 from poolspeed.plans import fits
 from poolspeed.sources.tables import read_table, stream_table
-from poolspeed.streaming.report_feed import Recalibration
+from poolspeed.streaming.report_feed import Recalibration, has_drifted
 from tests.support.awkward import MONTHS, SEPTEMBER, as_arrow, write_tables
 from tests.support.compare import assert_same, sql_rows
 from tests.support.plain import smm_of
@@ -97,6 +102,91 @@ def test_a_fit_reports_its_true_error_and_no_neighbor_beats_it(spark, data_dir,
             assert mse <= 1.001 * error_of(modelled(reports, *changed), reports)
 
 
+def least_error_from_random_starts(reports, n_free, starts):
+    """A search that shares nothing with the library's: own bounds, and slopes by differences."""
+    columns = {name: reports[name].to_numpy() for name in reports}
+    root_weight = np.sqrt(columns["exposure"] / columns["exposure"].sum())
+
+    def residuals(angles):
+        share = (1 + np.sin(angles)) / 2
+        parameters = [share[0] * share[1], share[1], share[2] / 10 - 0.05, 2000 * share[3]]
+        if n_free > 4:
+            parameters += [1 + 59 * share[4], 50 * share[5], share[6:] / share[6:].mean()]
+        with np.errstate(over="ignore"):
+            return (modelled(columns, *parameters) - columns["smm"]) * root_weight
+
+    def descend(angles):
+        miss, identity = residuals(angles), np.eye(n_free)
+        while True:
+            slopes = np.array([residuals(angles + 1e-6 * axis) - miss for axis in identity]) / 1e-6
+            curvature, error = slopes @ slopes.T, miss @ miss
+            dampings = (np.trace(curvature) + 1e-30) * np.logspace(-7, 1, 9)
+            steps = [np.linalg.solve(curvature + d * identity, slopes @ miss) for d in dampings]
+            angles = min((angles - step for step in steps), key=sum_of_squares)
+            miss = residuals(angles)
+            if miss @ miss > (1 - 1e-6) * error:
+                return min(miss @ miss, error)
+
+    def sum_of_squares(angles):
+        return np.square(residuals(angles)).sum()
+
+    return min(map(descend, np.random.default_rng(7).uniform(-1.2, 1.2, (starts, n_free))))
+
+
+ERROR_BOUNDS = [(fits.fit_scurve, 4, 1.001), (fits.fit_behavioral, 18, 1.005)]
+
+
+@pytest.mark.parametrize(("run", "n_free", "bound"), ERROR_BOUNDS)
+def test_a_fit_to_many_reports_is_as_good_as_a_plain_search(spark, larger_dir, run, n_free, bound):
+    least = least_error_from_random_starts(rated_reports(larger_dir), n_free, starts=6)
+    assert run(spark, larger_dir).first().mse <= bound * least
+
+
+@pytest.mark.parametrize("subset", range(4))
+def test_fits_to_reports_full_of_payoffs_are_as_good(spark, sample_dir, tmp_path, subset):
+    # A tenth of the reports are turned into full payoffs for the test, which roughens the error.
+    paid_off = """if(pmod(xxhash64(report_id, 1), 10) = 0,
+        cast(begin_balance - scheduled_principal AS decimal(15,2)), prepaid_principal)"""
+    remittances = read_table(spark, sample_dir, "remittances")
+    some = remittances.where(f"pmod(xxhash64(pool_id), 8) = {subset}")
+    altered = some.withColumn("prepaid_principal", F.expr(paid_off))
+    altered.write.parquet(f"{tmp_path}/remittances.parquet")
+    read_table(spark, sample_dir, "market_rates").write.parquet(f"{tmp_path}/market_rates.parquet")
+    for run, n_free, bound in ERROR_BOUNDS:
+        least = least_error_from_random_starts(rated_reports(tmp_path), n_free, starts=150)
+        assert run(spark, str(tmp_path)).first().mse <= bound * least
+
+
+def test_an_unfinished_fit_is_not_published(spark, sample_dir, output, monkeypatch):
+    monkeypatch.setattr(least_squares, "MAX_STEPS", 1)
+    with pytest.raises(least_squares.NotConvergedError):
+        fits.fit_scurve(spark, sample_dir, output)
+    assert Output(spark, output).table("models").version == 0
+
+
+def test_fits_are_registered_reloaded_and_projected(spark, table, tmp_path):
+    model, factors = (0.04, 0.55, 0.005, 300.0, 30.0, 0.0), (0.8, 0.9, 1.1, 1.2) * 3
+    tables = {"remittances": reports_following(*model, factors), "market_rates": MARKET}
+    data_dir, curves, behaviors = write_tables(tmp_path, tables), f"{tmp_path}/a", f"{tmp_path}/b"
+    job = table("pools"), 3, table("scenarios")
+    columns = ["pool_id", "scenario_id", "t", "smm", "model_version"]
+
+    fits.fit_scurve(spark, data_dir, curves)
+    stored = Output(spark, curves)
+    assert merge_into_registry(stored.read("models"), curves).first().outcome == "registered"
+    reloaded = project(load_version(spark, curves), *job, skip_invalid=True).select(columns)
+    for configs in ("models", "registry"):
+        assert_same(project_models(stored.read(configs), *job).select(columns), reloaded)
+
+    fits.fit_behavioral(spark, data_dir, behaviors)
+    reloaded = project(load_version(spark, behaviors, 1, start_month=4), *job, skip_invalid=True)
+    plain = project(RefiSCurve(*model[:5]), *job, skip_invalid=True)
+    april, usual = (each.where("t = 0").agg(F.sum("cpr")).first()[0] for each in (reloaded, plain))
+    assert april == pytest.approx(1.2 * usual, rel=1e-5)
+    with pytest.raises(ValueError, match="version 2"):
+        load_version(spark, behaviors, 2)
+
+
 def test_no_speed_fits_a_servicer_better_than_its_fitted_one(spark, data_dir, output):
     query = """SELECT servicer_id, age, smm, exposure::DOUBLE AS exposure
         FROM kept_reports WHERE age >= 0"""
@@ -161,6 +251,25 @@ def test_a_loans_own_label_never_moves_its_score(table, awkward_dir, output):
     assert after != pytest.approx(before)
 
 
+@pytest.mark.parametrize("payoffs", [0, 1, 9, 10])
+def test_any_payoff_at_all_trains_the_full_model(spark, sample_dir, payoffs):
+    loans = usable_loans(read_table(spark, sample_dir, "loans"))
+    in_fold = Window.partitionBy(F.pmod(F.xxhash64("loan_id"), F.lit(2))).orderBy("loan_id")
+    labelled = loans.withColumn("paid_off", F.row_number().over(in_fold) <= payoffs)
+    sizes = {len(model.coefficients) for model in train_payoff_models(labelled)}
+    assert sizes == {19 if payoffs else 0}
+
+
+def test_drift_takes_more_evidence_the_fewer_the_reports():
+    def least_gain(n_reports):
+        gains = np.geomspace(0.001, 100, 2000)
+        return next((gain for gain in gains if has_drifted(1 + gain, 1, n_reports, 0.01)), None)
+
+    assert least_gain(4) is None
+    assert least_gain(10) > least_gain(100) > least_gain(499) > least_gain(10**6) > 0.01
+    assert least_gain(499) == pytest.approx(least_gain(500), rel=0.01)
+
+
 def test_a_new_version_is_published_once_and_only_on_drift(spark, tmp_path, output):
     usual, drifted = (0.05, 0.45, 0.0075, 400.0), (0.08, 0.3, 0.002, 200.0)
     data_dir = write_tables(tmp_path, {"market_rates": MARKET})
@@ -187,3 +296,12 @@ def test_a_new_version_is_published_once_and_only_on_drift(spark, tmp_path, outp
     assert unchanged == first
     assert (published.model_version, published.through_month) == (4, MONTHS[-1])
     assert published[2:6] == pytest.approx(drifted, rel=0.01)
+
+    stored = Output(spark, output)
+    quiet_months = set(stored.read("cells").inputFiles())
+    correction = reports_following(*drifted, first_id=20_000)[-1]
+    pq.write_table(as_arrow("remittances", [correction]), feed / "correction.parquet")
+    assert catch_up().count() == 2
+    assert len(quiet_months - set(stored.read("cells").inputFiles())) == 1
+    evaluations = stored.read("evaluations").select("batch", "tested_version", "drifted")
+    assert sorted(evaluations.collect()) == [(0, 3, False), (1, 3, True), (2, 4, False)]

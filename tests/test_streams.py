@@ -1,15 +1,20 @@
 """Streams end up where a batch would, whatever the order, the batching and the interruptions."""
 
+import datetime as dt
 from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from poolspeed import Output, psa
 from poolspeed.plans import streams
 from poolspeed.plans.catalog import equivalent_sql
-from poolspeed.sources.tables import stream_table
-from poolspeed.streaming.pool_feed import UpdateProjection
+from poolspeed.sources.stored import StoredTable
+from poolspeed.sources.tables import read_table, stream_table
+from poolspeed.streaming.pool_feed import BookSpeeds, StaleRequests, UpdateProjection
+from poolspeed.streaming.rate_feed import ScenarioReadiness
+from poolspeed.streaming.report_feed import SpeedAlerts
 from tests.support.awkward import MONTHS, SEPTEMBER, as_arrow, awkward_tables, write_tables
 from tests.support.compare import assert_same, run_sql
 from tests.support.stops import stopped_before_commit
@@ -26,7 +31,7 @@ def deliver(folder, name, number, rows):
     ("name", "last_table"),
     [
         ("stream_projection", "speeds"),
-        ("stream_book_speeds", "tape"),
+        ("stream_book_speeds", "books"),
         ("stream_feed_monitor", "hours"),
         ("stream_stale_requests", "pairs"),
         ("stream_scenario_readiness", "announcements"),
@@ -102,3 +107,69 @@ def test_late_reports_and_corrections_join_split_and_withdraw_alerts(spark, tmp_
         alerts = streams.stream_speed_alerts(spark, str(tmp_path), output)
         spans = alerts.select("first_month", "last_month").collect()
         assert {tuple(map(MONTHS.index, span)) for span in spans} == expected
+
+
+def alerts_case(spark, folder, output, size):
+    fast = (SEPTEMBER, 40, 0.06, Decimal(1000), Decimal(0), Decimal(100))
+    reports = [(9 * pool + m, pool, 1, MONTHS[m], *fast) for pool in range(size) for m in range(9)]
+    return SpeedAlerts(spark, output, 3.0, 3), "remittances", reports
+
+
+def readiness_case(spark, folder, output, size):
+    points = [(scenario, t, 0.05, SEPTEMBER) for scenario in range(size) for t in range(12)]
+    return ScenarioReadiness(spark, output, 12), "rate_points", points
+
+
+def books_case(spark, folder, output, size):
+    pools = [(n, n % 3, None, None, 40, 360, 100.0, 0.06, 0.05, None, None) for n in range(size)]
+    tape = read_table(spark, write_tables(folder, {"pools": pools}), "pools")
+    record = (40, 360, 50.0, 0.06, 0.05)
+    updates = [(n, n, False, SEPTEMBER, SEPTEMBER, n % 3, *record) for n in range(0, size, 2)]
+    return BookSpeeds(spark, output, psa(), tape), "pool_updates", updates
+
+
+@pytest.mark.parametrize("case", [alerts_case, readiness_case, books_case])
+def test_one_row_costs_the_same_after_a_long_history(spark, tmp_path, case):
+    def rows_in(files):
+        return sum(pq.read_metadata(str(file).removeprefix("file://")).num_rows for file in files)
+
+    def cost_after(size):
+        folder, scanned, scan = tmp_path / str(size), [], StoredTable._scan
+        folder.mkdir()
+        job, feed, (last, *history) = case(spark, folder, f"{folder}/output", size)
+        deliver(folder, feed, 0, history)
+        job.catch_up(stream_table(spark, folder, feed))
+        deliver(folder, feed, 1, [last])
+        before = set(folder.rglob("*.parquet"))
+
+        def noting_files(*arguments):
+            scanned.extend((rows := scan(*arguments)).inputFiles())
+            return rows
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(StoredTable, "_scan", noting_files)
+            query = job.start(stream_table(spark, folder, feed))
+            query.awaitTermination()
+        (progress,) = query.recentProgress
+        assert progress.numInputRows == progress.stateOperators[0].numRowsUpdated == 1
+        return rows_in(scanned), rows_in(set(folder.rglob("*.parquet")) - before)
+
+    assert cost_after(3000) == cost_after(100) != (0, 0)
+
+
+def test_a_hot_book_is_spread_over_the_state_partitions(spark, tmp_path, output):
+    asked, received = (SEPTEMBER + dt.timedelta(hours=hours) for hours in (30, 60))
+    record = (40, 360, 1e6, 0.06, 0.05)
+    updates = [(n, n, False, SEPTEMBER, received, n if n % 3 else 0, *record) for n in range(1500)]
+    deliver(tmp_path, "pool_updates", 0, updates)
+    deliver(tmp_path, "run_requests", 0, [(n, asked, n % 2, 1, None, 12) for n in range(10)])
+
+    job = StaleRequests(spark, output, within_hours=168, salts=40)
+    feeds = (stream_table(spark, tmp_path, name) for name in ("run_requests", "pool_updates"))
+    pairs = job.catch_up(*feeds, state_partitions=10)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert_same(pairs, run_sql(tmp_path, equivalent_sql()["stream_stale_requests"]))
+    sizes = [row["count"] for row in pairs.groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) >= 8 and max(sizes) < sum(sizes) / 4
+    with pytest.raises(ValueError, match="was started with"):
+        StaleRequests(spark, output, within_hours=168, salts=8)
