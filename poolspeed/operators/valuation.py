@@ -69,7 +69,7 @@ def effective_duration(
     paths = [np.array(rates) + move for move in (0.0, -shift, shift)]
 
     def prices(block: PoolBlock, _: None) -> list[np.ndarray]:
-        return [100.0 * runoff(model, block, path).cash @ _discount(path) for path in paths]
+        return [100.0 * runoff(model, block, path).cash @ discount_factors(path) for path in paths]
 
     columns = ["price_base", "price_down", "price_up"]
     base, down, up = map(F.col, columns)
@@ -90,7 +90,7 @@ def strip_values(
     def values(block: PoolBlock, rates: np.ndarray) -> list[np.ndarray]:
         flows, balance = runoff(model, block, rates), block["balance"][:, 0]
         streams = (flows.interest, flows.principal_with_balloon)
-        return [*(balance * (stream @ _discount(rates)) for stream in streams), balance]
+        return [*(balance * (stream @ discount_factors(rates)) for stream in streams), balance]
 
     columns = ["interest_value", "principal_value", "face"]
     interest, principal, face = map(F.col, columns)
@@ -203,7 +203,8 @@ def _value_and_fall(cash: np.ndarray, rates: np.ndarray, spread: np.ndarray) ->
     return np.array([present.sum(axis=1), fall])
 
 
-def _discount(rates: np.ndarray) -> np.ndarray:
+def discount_factors(rates: np.ndarray) -> np.ndarray:
+    """What a payment at the end of each month is worth today."""
     return 1.0 / np.cumprod(1.0 + rates / 12.0)
 
 

@@ -1,10 +1,13 @@
 """Loading, checking and maintaining what projections read: tapes, models and scenarios."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolspeed import status
 from poolspeed.jobs.feeds import ProjectionStore, ScenarioStore, TapeStore, batches_by_time
+from poolspeed.jobs.month_end import close_month
 from poolspeed.jobs.registry import merge_into_registry
 from poolspeed.jobs.summaries import store_rolled_up_tape
 from poolspeed.models import psa
@@ -18,6 +21,7 @@ from poolspeed.sources.tables import read_table, read_tables
 from poolspeed.streaming.deliveries import CsvTapeLoad, JsonTapeProjection
 
 _BACKLOG_BATCHES = 3
+_CLOSING_MONTH = dt.date(2025, 8, 1)
 
 
 def pool_tape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +83,12 @@ def loans_to_pools(spark: SparkSession, data_dir: str, output: str | None = None
     return rolled_up.drop("original_term")
 
 
+def month_end_tape(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the tape that the reports up to August 2025 give, and how each pool compares."""
+    tables = read_tables(spark, data_dir, "remittances", "pools")
+    return close_month(*tables, _CLOSING_MONTH, output or new_output(spark, "month_end"))
+
+
 def tape_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the change feed into the stored tape, in the order in which it was received."""
     pools, updates = read_tables(spark, data_dir, "pools", "pool_updates")

@@ -1,11 +1,13 @@
-"""Lives, prices, durations, yields and spreads over a 360-month horizon."""
+"""Lives, prices, durations, yields, spreads and value at risk over a 360-month horizon."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from poolspeed.functions.rules import is_fraction
 from poolspeed.models import psa
-from poolspeed.operators import valuation
+from poolspeed.operators import risk, valuation
 from poolspeed.plans.house import FULL_TERM, PSA_LADDER, SCURVE, base_case
+from poolspeed.sources.output import Output
+from poolspeed.sources.shared_folder import new_output
 from poolspeed.sources.tables import read_table, read_tables
 
 _PRICING_SPEED = psa(1.5)
@@ -50,3 +52,12 @@ def equivalent_flat_cpr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat CPR at which each pool lives as long, on average, as at 150 PSA."""
     pools = read_table(spark, data_dir, "pools")
     return valuation.equivalent_flat_cpr(_PRICING_SPEED, pools, FULL_TERM)
+
+
+def book_value_at_risk(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store each book's value under every past rate move, and give its 99% value at risk."""
+    pools, rates = base_case(spark, data_dir, FULL_TERM, is_fraction)
+    shocks = risk.rate_shocks(read_table(spark, data_dir, "market_rates"))
+    values = risk.shocked_values(SCURVE, pools, "book_id", rates, shocks)
+    stored = Output(spark, output or new_output(spark, "value_at_risk")).store("values", values)
+    return risk.value_at_risk(stored, "book_id")

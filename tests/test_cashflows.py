@@ -12,6 +12,8 @@ from poolspeed.operators import cashflows as runoff
 from poolspeed.operators.audit import Run, change_attribution
 from poolspeed.operators.cashflows import AMOUNTS, roll_forward
 from poolspeed.operators.cohorts import total_balance_by_year
+from poolspeed.operators.risk import value_at_risk
+from poolspeed.operators.tranches import tranche_cashflows, tranche_lives
 from poolspeed.plans import actuals, audit, portfolio, valuation
 from poolspeed.plans.house import SCURVE
 from tests.support.compare import assert_same, rows_of, sql_rows
@@ -190,3 +192,28 @@ def test_a_custom_model_keeps_its_extra_inputs_in_every_runoff(table):
     ]
     for run in runs:
         assert_same(run(own), run(const_cpr(0.25)))
+
+
+def test_any_tranches_are_repaid_in_full_and_in_order(table):
+    job = SCURVE, table("pools"), table("scenarios"), "book_id"
+    monthly = tranche_cashflows(*job, {"a": 0.1, "b": 0.2, "c": 0.3, "d": 0.4}, 60)
+    key = ["book_id", "scenario_id", "tranche"]
+    lives = tranche_lives(monthly, "book_id")
+    repaid = monthly.groupBy(key).agg(F.sum("principal").alias("start_balance"))
+    assert_same(repaid, lives.select(*key, "start_balance"))
+    for _, classes in groupby(lives.orderBy(key).collect(), lambda row: row[:2]):
+        years = [row.average_life for row in classes]
+        assert len(years) == 4 and years == sorted(years)
+    with pytest.raises(ValueError, match="add up to 1"):
+        tranche_cashflows(*job, {"a": 0.5, "b": 0.4}, 60)
+
+
+@pytest.mark.parametrize(("n_shocks", "worst"), [(100, [100]), (201, [201, 200, 199])])
+def test_value_at_risk_takes_one_loss_in_a_hundred_rounded_up(spark, n_shocks, worst):
+    values = spark.range(n_shocks + 1).selectExpr(
+        "cast(NULL AS bigint) AS book_id",
+        "date_from_unix_date(nullif(int(id), 0)) AS shock_month",
+        "1000D - id AS value",
+    )
+    expected = (None, n_shocks, 1000, min(worst), sum(worst) / len(worst))
+    assert value_at_risk(values, "book_id").collect() == [expected]

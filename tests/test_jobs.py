@@ -15,6 +15,7 @@ from poolspeed.jobs.feeds import (
     store_tape_history,
 )
 from poolspeed.jobs.golden import freeze_golden, reconcile_runs
+from poolspeed.jobs.month_end import close_month
 from poolspeed.jobs.projections import store_model_sweep, store_projection
 from poolspeed.jobs.registry import merge_into_registry
 from poolspeed.jobs.requests import run_requests
@@ -289,3 +290,21 @@ def test_a_tape_rolled_forward_twice_is_projected_once(spark, awkward_dir, outpu
     first_months = Output(spark, output).read("speeds").where("t = 0")
     expected = future.select("pool_id", (F.col("age") + 1).alias("loan_month"))
     assert_same(first_months.select("pool_id", "loan_month"), expected)
+
+
+def test_a_closed_month_gives_a_tape_and_leaves_other_months_alone(spark, table, output):
+    remittances, pools = table("remittances"), table("pools")
+    earlier, later = (Output(spark, f"{output}/{month:%Y-%m}") for month in MONTHS[8:10])
+    statuses = close_month(remittances, pools, MONTHS[8], output)
+    for reports in (remittances, remittances.limit(0)):
+        close_month(reports, pools, MONTHS[9], output)
+    assert_same(earlier.read("statuses"), statuses)
+    assert distinct(later.read("statuses"), "status") == {"unreported"}
+    assert None not in distinct(earlier.read("rejected_reports"), "reason") != set()
+
+    tape, paid_off = earlier.read("tape"), statuses.where("status = 'paid off'")
+    assert tape.count() == statuses.count() - paid_off.count()
+    kept_fields = ["pool_id", "book_id", "price", "remarks"]
+    remaining = pools.join(paid_off, "pool_id", "anti").select(kept_fields)
+    assert_same(tape.join(pools, "pool_id", "semi").select(kept_fields), remaining)
+    assert not store_projection(psa(), tape, 1, output).isEmpty()
