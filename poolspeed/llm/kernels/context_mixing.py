@@ -27,98 +27,98 @@ _FIRST_REFRESH, _REFRESH_GROWTH = 80, 3
 class MixingModel:
     """One fresh model per block, all advanced in step so that each operation covers every block.
 
-    Blocks share nothing. A block's symbols are the ranks of its distinct ids, numbered on from
-    those of the blocks before it.
+    Blocks share nothing. A block's symbols are the ranks of its distinct ids, in 16 bits, and no
+    block has more than ``steps`` of them. The tables are narrow because their cache misses are
+    most of the cost.
     """
 
-    def __init__(self, alphabet_sizes: list[int]):
+    def __init__(self, alphabet_sizes: list[int], steps: int):
         blocks = np.arange(len(alphabet_sizes))
-        bounds = bounds_of(alphabet_sizes)
-        self._first_symbol = first = bounds[:-1]
-        self._first_situation = blocks * _SITUATIONS
-        self._first_pair_slot = bounds[-1] + blocks * _PAIR_SLOTS
+        # Each block has a table entry per symbol, and one more that closes its tickets.
+        self._entries = np.array(alphabet_sizes) + 1
+        bounds = bounds_of(self._entries)
+        self._first_entry = bounds[:-1]
+        self._counts = np.ones(bounds[-1], np.int32)
+        self._counts[bounds[1:] - 1] = 0
         # What last followed each symbol, then what last followed each hashed pair of symbols.
-        self._successors = np.repeat(
-            np.tile(first, 2).astype(np.int32), alphabet_sizes + [_PAIR_SLOTS] * len(blocks)
-        )
-        self._contexts = np.stack([first, self._pair_slot(first, first)])
-        self._counts = np.ones(bounds[-1], np.int64)
-        self._outcomes = np.zeros((len(blocks) * _SITUATIONS, 4), np.int64)
-        self._recent = []
-        self._step, self._next_refresh = 0, _FIRST_REFRESH
+        self._successors = np.zeros(bounds[-1] + len(blocks) * _PAIR_SLOTS, np.uint16)
+        self._first_context = np.stack([self._first_entry, bounds[-1] + blocks * _PAIR_SLOTS])
+        self._history = np.zeros((2, len(blocks)), np.uint16)
+        self._contexts = self._first_context
+        self._first_situation = blocks * _SITUATIONS
+        self._outcomes = np.zeros(len(blocks) * _SITUATIONS * 4, np.int32)
+        self._step, self._steps, self._next_refresh = 0, steps, _FIRST_REFRESH
         self._refresh()
         self._predict(np.zeros(len(blocks), np.uint8))
 
     def locate(self, target: np.ndarray) -> np.ndarray:
         """For each block, the symbol whose interval holds ``target``."""
-        guesses, weights = self._guesses, self._weights
-        target = target + self._unit * self._first_ticket
-        past = target - self._unit * self._edges.take(guesses)
+        guesses, weights, target = self._guesses, self._weights, target.astype(np.int32)
+        past = target - self._unit * self._edges.take(self._first_entry + guesses, mode="clip")
         second_is_lower = guesses[1] < guesses[0]
         past[0] -= weights[1] * second_is_lower
         past[1] -= weights[0] * ~second_is_lower
         np.minimum(np.maximum(past, 0, out=past), weights, out=past)
-        ticket = (target - past[0] - past[1]) // self._unit
-        return self._ticket_holders.take(ticket, mode="clip").astype(np.int64)
+        # Dividing doubles is exact at this size, and several times faster than dividing integers.
+        ticket = ((target - past[0] - past[1]) / self._unit).astype(np.int64)
+        return self._ticket_holders.take(self._first_ticket + ticket, mode="clip")
 
     def advance(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size, out of ``TOTAL``, of each block's next symbol; then learn from it."""
+        history = self._history
+        self._successors.put(self._contexts, symbols, mode="clip")
+        history[1] = (history[0] * _PAIR_MULTIPLIER + symbols) & (_PAIR_SLOTS - 1)
+        history[0] = symbols
+        self._contexts = self._first_context + history
+        entry = self._contexts[0]
+
         right = self._guesses == symbols
-        below = self._weights * (self._guesses < symbols)
-        own = self._weights * right
-        edge = self._edges.take(symbols)
-        start = self._unit * (edge - self._first_ticket) + below[0] + below[1]
-        size = self._unit * (self._edges[1:].take(symbols) - edge) + own[0] + own[1]
-
-        right = right.view(np.uint8)
-        outcome = right[0] + right[1] + right[1]
-        self._recent.append((symbols, self._situation, outcome))
-        self._successors[self._contexts] = symbols.astype(np.int32)
-        self._contexts[1] = self._pair_slot(self._contexts[0], symbols)
-        self._contexts[0] = symbols
-        self._step += 1
-        if self._step == self._next_refresh:
-            self._next_refresh *= _REFRESH_GROWTH
-            self._tally()
-            self._refresh()
+        below, own = self._weights * (self._guesses < symbols), self._weights * right
+        edge, end = self._edges.take(entry, mode="clip"), self._edges[1:].take(entry, mode="clip")
+        start = self._unit * edge + below[0] + below[1]
+        size = self._unit * (end - edge) + own[0] + own[1]
+
+        first_right, second_right = right.view(np.uint8)
+        outcome = first_right + second_right + second_right
+        if self._next_refresh < self._steps:
+            self._learn(entry, outcome)
         self._predict(outcome)
         return start, size
 
-    def _pair_slot(self, earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
-        # Being linear, this hash is only rotated by a block's first symbol number, so the same
-        # pairs collide whichever other blocks are coded alongside.
-        return self._first_pair_slot + ((earlier * _PAIR_MULTIPLIER + later) & (_PAIR_SLOTS - 1))
-
     def _predict(self, outcome: np.ndarray) -> None:
-        self._guesses = guesses = self._successors.take(self._contexts).astype(np.int64)
+        self._guesses = guesses = self._successors.take(self._contexts, mode="clip")
         agreed = (guesses[0] == guesses[1]).view(np.uint8)
         self._situation = self._first_situation + (outcome + outcome + agreed)
-        mixture = self._mixtures.take(self._situation, axis=1)
+        mixture = self._mixtures.take(self._situation, axis=1, mode="clip")
         self._unit, self._weights = mixture[0], mixture[1:]
 
-    def _tally(self) -> None:
-        symbols, situations, outcomes = map(np.concatenate, zip(*self._recent, strict=True))
-        self._recent = []
-        self._counts += np.bincount(symbols, minlength=len(self._counts))
-        tally = np.bincount(situations * 4 + outcomes, minlength=self._outcomes.size)
-        self._outcomes += tally.reshape(-1, 4)
+    def _learn(self, entry: np.ndarray, outcome: np.ndarray) -> None:
+        np.add.at(self._counts, entry, np.int32(1))
+        np.add.at(self._outcomes, self._situation * 4 + outcome, np.int32(1))
+        self._step += 1
+        if self._step == self._next_refresh:
+            self._next_refresh *= _REFRESH_GROWTH
+            self._refresh()
 
     def _refresh(self) -> None:
         """Give each symbol a ticket per occurrence, plus one, and each situation its weights."""
-        self._edges = bounds_of(self._counts)
-        self._first_ticket = self._edges[self._first_symbol]
-        self._holders = None
-        tickets = np.diff(self._first_ticket, append=self._edges[-1])
-
-        _, first_only, second_only, both = self._outcomes.T
-        credit = 32 * np.stack([first_only, second_only]) + 16 * both + 1
-        weights = _MOST_FOR_CONTEXTS * credit // (32 * self._outcomes.sum(axis=1) + 32)
+        tickets = self._entries - 1 + self._step
+        self._first_ticket = bounds_of(tickets)[:-1]
+        increments = np.roll(self._counts, 1)
+        increments[self._first_entry[1:]] = -tickets[:-1]
+        self._edges, self._holders = np.cumsum(increments, out=increments), None
+
+        _, first_only, second_only, both = outcomes = self._outcomes.reshape(-1, 4).T
+        credit = 32 * np.stack([first_only, second_only], dtype=np.int64) + 16 * both + 1
+        weights = _MOST_FOR_CONTEXTS * credit // (32 * outcomes.sum(axis=0) + 32)
         unit = (TOTAL - weights.sum(axis=0)) // np.repeat(tickets, _SITUATIONS)
-        self._mixtures = np.vstack([unit, weights])
+        self._mixtures = np.vstack([unit, weights]).astype(np.int32, order="C")
 
     @property
     def _ticket_holders(self) -> np.ndarray:
         """The symbol that holds each ticket, which only a decoder needs."""
         if self._holders is None:
-            self._holders = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._counts)
+            every_symbol = np.arange(self._entries.max(), dtype=np.uint16)
+            symbols = np.concatenate([every_symbol[:count] for count in self._entries.tolist()])
+            self._holders = np.repeat(symbols, self._counts)
         return self._holders

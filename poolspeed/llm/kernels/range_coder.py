@@ -47,7 +47,8 @@ def encode_blocks(ids: np.ndarray, block_ids: int) -> list[bytes]:
         raise ValueError(f"ids must lie in [0, {MAX_ID}], at most {MAX_BLOCK_IDS} to a block")
     blocks = np.split(ids.astype("<i4", copy=False), range(block_ids, len(ids), block_ids))
     alphabets, symbols = _number_symbols(blocks, int(ids.max()))
-    codes = _encode(MixingModel([len(each) for each in alphabets]), symbols, len(blocks[-1]))
+    model = MixingModel([len(each) for each in alphabets], len(symbols))
+    codes = _encode(model, symbols, len(blocks[-1]))
     return [_seal(*parts) for parts in zip(blocks, alphabets, codes, strict=True)]
 
 
@@ -56,9 +57,9 @@ def decode_blocks(blocks: Sequence[bytes]) -> np.ndarray:
     if not blocks:
         return np.zeros(0, "<i4")
     lengths, checksums, alphabets, codes = zip(*map(_open, blocks), strict=True)
-    symbols = _decode(MixingModel([len(each) for each in alphabets]), codes, np.array(lengths))
-    id_of = np.concatenate(alphabets).astype("<i4")
-    decoded = [id_of.take(row[:length]) for row, length in zip(symbols, lengths, strict=True)]
+    model = MixingModel([len(each) for each in alphabets], max(lengths))
+    by_block = zip(_decode(model, codes, np.array(lengths)), alphabets, lengths, strict=True)
+    decoded = [alphabet.take(symbols[:length]) for symbols, alphabet, length in by_block]
     if tuple(map(zlib.crc32, decoded)) != checksums:
         raise CorruptDataError("a block decodes to other ids than were stored")
     return np.concatenate(decoded)
@@ -66,18 +67,14 @@ def decode_blocks(blocks: Sequence[bytes]) -> np.ndarray:
 
 def _number_symbols(blocks: list[np.ndarray], highest: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Each block's distinct ids, and a step-by-block matrix of the model's symbols."""
-    alphabets, first = [], 0
-    symbol_of = np.zeros(highest + 1, np.int32)
-    symbols = np.empty((len(blocks), len(blocks[0])), np.int32)
+    alphabets, symbol_of = [], np.zeros(highest + 1, np.uint16)
+    symbols = np.zeros((len(blocks), len(blocks[0])), np.uint16)
     for block, row in zip(blocks, symbols, strict=True):
-        ids = block.astype(np.int64)
-        present = np.zeros(highest + 1, bool)
-        present[ids] = True
-        alphabet = np.flatnonzero(present)
-        symbol_of[alphabet] = np.arange(first, first + len(alphabet), dtype=np.int32)
-        row[: len(ids)], row[len(ids) :] = symbol_of[ids], first
+        ordered = np.sort(block)
+        alphabet = np.append(ordered[0], ordered[1:].compress(ordered[1:] != ordered[:-1]))
+        symbol_of.put(alphabet, np.arange(len(alphabet), dtype=np.uint16))
+        row[: len(block)] = symbol_of.take(block)
         alphabets.append(alphabet)
-        first += len(alphabet)
     return alphabets, _transposed(symbols)
 
 
@@ -86,10 +83,9 @@ def _encode(model: MixingModel, symbols: np.ndarray, last_length: int) -> list[b
     low, span = np.zeros(blocks, np.int64), np.full(blocks, _FULL_RANGE)
     most_words = steps * (PRECISION_BITS + 1) // _WORD_BITS + 1
     words = np.empty(blocks * most_words, np.int64)
-    first_word = np.arange(blocks) * most_words
-    next_word = first_word.copy()
+    next_word = np.arange(blocks)
     for step, row in enumerate(symbols):
-        start, size = model.advance(row.astype(np.int64))
+        start, size = model.advance(row)
         if step >= last_length:
             start[-1], size[-1] = 0, TOTAL
         span >>= PRECISION_BITS
@@ -100,9 +96,11 @@ def _encode(model: MixingModel, symbols: np.ndarray, last_length: int) -> list[b
         words[place] = settled >> _LOW_BITS
         low[narrow] = (settled & (_LEAST_RANGE - 1)) << _WORD_BITS
         span[narrow] <<= _WORD_BITS
-        next_word[narrow] = place + 1
-    ends = zip(first_word.tolist(), next_word.tolist(), low.tolist(), strict=True)
-    return [_with_carries(words[first:end], rest) for first, end, rest in ends]
+        next_word[narrow] = place + blocks
+    counts = next_word // blocks
+    by_block = _transposed(words.reshape(-1, blocks)[: counts.max()])
+    ends = zip(by_block, counts, low.tolist(), strict=True)
+    return [_with_carries(own[:count], rest) for own, count, rest in ends]
 
 
 def _with_carries(words: np.ndarray, low: int) -> bytes:
@@ -118,7 +116,7 @@ def _decode(model: MixingModel, codes: Sequence[bytes], lengths: np.ndarray) ->
     next_word = bounds_of([len(code) // 4 for code in codes])[:-1] + 2
     value = words[next_word - 2] << _WORD_BITS | words[next_word - 1]
     span = np.full(len(codes), _FULL_RANGE)
-    symbols = np.empty((lengths.max(), len(codes)), np.int32)
+    symbols = np.empty((lengths.max(), len(codes)), np.uint16)
     shortest = lengths.min()
     for step in range(len(symbols)):
         if step >= shortest:
@@ -139,8 +137,8 @@ def _decode(model: MixingModel, codes: Sequence[bytes], lengths: np.ndarray) ->
 def _transposed(matrix: np.ndarray) -> np.ndarray:
     """A transposed copy, made in strips that fit the processor's cache."""
     turned = np.empty(matrix.shape[::-1], matrix.dtype)
-    for start in range(0, len(matrix), 16):
-        turned[:, start : start + 16] = matrix[start : start + 16].T
+    for start in range(0, len(matrix), 32):
+        turned[:, start : start + 32] = matrix[start : start + 32].T
     return turned
 
 
@@ -162,4 +160,4 @@ def _open(block: bytes) -> tuple[int, int, np.ndarray, bytes]:
     length, ids_crc, alphabet_bytes = struct.unpack_from(_HEADER, body)
     code_start = _HEADER_BYTES + alphabet_bytes
     gaps = np.frombuffer(zlib.decompress(body[_HEADER_BYTES : code_start], wbits=-9), np.uint8)
-    return length, ids_crc, np.cumsum(gaps, dtype=np.int64)[gaps != _LONG_GAP], body[code_start:]
+    return length, ids_crc, np.cumsum(gaps, dtype="<i4")[gaps != _LONG_GAP], body[code_start:]
