@@ -33,7 +33,9 @@ class Ragged(NamedTuple):
 
     def to_binary(self) -> pa.Array:
         """The bytes of each row."""
-        offsets = self.bounds.astype(np.int64, copy=False) * self.values.itemsize
+        offsets = self.bounds.astype(np.int64, copy=False)
+        if self.values.itemsize > 1:
+            offsets = offsets * self.values.itemsize
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.values)]
         return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 

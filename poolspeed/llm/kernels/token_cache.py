@@ -1,62 +1,90 @@
 """Tokenizing each distinct piece of text once. Results never depend on what a cache holds."""
 
+from array import array
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from poolspeed.llm.kernels.ragged import Ragged, bounds_of, from_binary
-from poolspeed.llm.kernels.words import is_space
+from poolspeed.llm.kernels.words import hash_spans, is_space
 
-# Each call to a cache rehashes what it holds, which pays only over this much text.
-SLICE_BYTES = 8 << 20
+# In this much text most words repeat, and yet its distinct words fit the processor's cache.
+SLICE_BYTES = 2 << 20
 
 # The code points beyond ASCII that Unicode counts as white space.
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 _WORDS_PER_CALL = 128
+_BYTES_PER_SLOT = 12
 
 
 class PieceCache:
-    """The ids of up to ``capacity`` pieces of text. When full, it keeps the most used half.
+    """The ids of recently seen pieces of text, in about ``capacity`` bytes.
 
-    ``encode`` gives the ids of pieces that the cache lacks.
+    Pieces and their ids are appended to logs, and a table of hashes points into them. A hit is
+    confirmed by comparing the piece itself, and full logs start over. ``encode`` gives the ids of
+    pieces that the cache lacks.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], Ragged], capacity: int = 1_000_000):
+    def __init__(self, encode: Callable[[pa.Array], Ragged], capacity: int = 80 << 20):
         self._encode, self._capacity = encode, capacity
-        self._pieces = self._ids = pa.array([], pa.large_binary())
-        self._uses = np.zeros(0, np.int32)
+        self._start_over()
 
     def ids_of(self, pieces: pa.Array) -> Ragged:
         """The ids of each piece in a binary array."""
-        known = len(self._pieces)
-        # Distinct values are numbered in order of appearance, so known pieces keep their numbers.
-        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        new_ids = self._encode(numbered.dictionary[known:]).to_binary()
-        self._pieces, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, new_ids])
-        numbers = numbered.indices[known:]
-        found = from_binary(self._ids.take(numbers), np.int32)
-        self._note_use(numbers.to_numpy())
-        return found
-
-    def _note_use(self, numbers: np.ndarray) -> None:
-        used = np.zeros(len(self._pieces), bool)
-        used[numbers] = True
-        self._uses = np.pad(self._uses, (0, len(used) - len(self._uses))) + used
-        most_bytes = 32 * self._capacity
-        if len(used) > self._capacity or self._pieces.nbytes > most_bytes:
-            best = np.argsort(-self._uses, kind="stable")[: self._capacity // 2]
-            sizes = from_binary(self._pieces).lengths[best]
-            best = np.sort(best[np.cumsum(sizes) < most_bytes // 2])
-            self._pieces, self._ids = self._pieces.take(best), self._ids.take(best)
-            self._uses = (self._uses[best] + 1) // 2
+        numbered = pieces.dictionary_encode()
+        ids = self._ids_of_distinct(numbered.dictionary).take(numbered.indices)
+        if self._pieces.size + self._ids.size > self._capacity:
+            self._start_over()
+        return from_binary(ids, np.int32)
+
+    def _start_over(self) -> None:
+        # Entry 0, where unused slots point, is the empty piece with its lack of ids.
+        self._pieces, self._ids = _Log(), _Log()
+        self._entry_at = np.zeros(self._capacity // _BYTES_PER_SLOT + 1, np.int32)
+
+    def _ids_of_distinct(self, pieces: pa.Array) -> pa.Array:
+        data, bounds = from_binary(pieces)
+        slots = (hash_spans(data, bounds[:-1], bounds[1:]) % len(self._entry_at)).view(np.int64)
+        entries = self._entry_at[slots]
+        missing = np.flatnonzero(pc.not_equal(self._pieces.take(entries), pieces))
+        entries[missing] = len(self._pieces) + np.arange(len(missing))
+        new_pieces = pieces.take(missing)
+        self._ids.extend(self._encode(new_pieces).to_binary())
+        self._pieces.extend(new_pieces)
+        self._entry_at[slots[missing]] = entries[missing]
+        return self._ids.take(entries)
+
+
+class _Log:
+    """Binary values that can be appended to without being copied. The first is empty."""
+
+    def __init__(self):
+        self._data, self._bounds = bytearray(), array("q", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._bounds) - 1
+
+    @property
+    def size(self) -> int:
+        return len(self._data) + self._bounds.itemsize * len(self)
+
+    def extend(self, values: pa.Array) -> None:
+        data, bounds = from_binary(values)
+        self._bounds.frombytes((bounds[1:] + len(self._data)).tobytes())
+        self._data += data.data
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        held = Ragged(np.frombuffer(self._data, np.uint8), np.frombuffer(self._bounds, np.int64))
+        return held.to_binary().take(entries)
 
 
 class WordwiseEncoder:
-    """Speeds up a byte-level tokenizer whose pre-tokens never reach from a word into white space.
+    """Speeds up a byte-level tokenizer with the usual pre-tokens, which end where a word does.
 
-    Texts are cut before each run of white space, and only pieces not seen before go to ``encode``,
-    which returns the ids of some strings end to end. ``id_bytes`` is each id's length in bytes.
+    Texts are cut at those ends, and only pieces not seen before go to ``encode``, which returns the
+    ids of some strings end to end. ``id_bytes`` is each id's length in bytes.
     """
 
     def __init__(self, encode: Callable[[list[str]], np.ndarray], id_bytes: np.ndarray):
@@ -83,7 +111,10 @@ class WordwiseEncoder:
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """For each offset up to the end, whether ASCII white space there follows a non-space."""
+    """For each offset up to the end, whether a pre-token is sure to end there.
+
+    That is so where ASCII white space follows a non-space, or a mark or digit an ASCII letter.
+    """
     space = is_space(data)
     ends = np.zeros(len(data) + 1, bool)
     np.greater(space[1:], space[:-1], out=ends[1:-1])
@@ -91,4 +122,7 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     tails = data[doubtful - 2].astype(np.uint16) << 8 | data[doubtful - 1]
     wide_tails = [int.from_bytes(chr(code).encode()[-2:]) for code in _WIDE_SPACES]
     ends[doubtful[np.isin(tails, wide_tails)]] = False
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_mark = data - np.uint8(ord("!")) <= ord("@") - ord("!")
+    ends[1:-1] |= is_letter[:-1] & is_mark[1:]
     return ends

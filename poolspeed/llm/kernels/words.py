@@ -54,15 +54,15 @@ def split_words(texts: Ragged) -> Words:
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash non-empty byte spans of any length, eight bytes at a time."""
+    """Hash byte spans of any length, eight bytes at a time."""
     lengths = ends - starts
-    counts = (lengths + 7) >> 3
+    counts = np.maximum(lengths + 7, 8) >> 3
     first = bounds_of(counts)
     place = np.arange(first[-1]) - np.repeat(first[:-1], counts)
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight_bytes_at = np.ndarray(len(data), "<u8", padded, strides=(1,))
+    eight_bytes_at = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
     pieces = eight_bytes_at[np.repeat(starts, counts) + (place << 3)]
-    pieces[first[1:] - 1] <<= ((-lengths & 7) << 3).view(np.uint64)
+    pieces[first[1:] - 1] <<= ((counts << 6) - (lengths << 3)).view(np.uint64)
     pieces += place.view(np.uint64) * ODD_MULTIPLIER
     totals = np.cumsum(scramble(pieces))[first[1:] - 1]
     return scramble(np.diff(totals, prepend=np.uint64(0)) + lengths.view(np.uint64))

@@ -11,7 +11,6 @@ all. A segment holds whole documents and is, in little-endian order:
 
 import json
 import struct
-import zlib
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, pairwise
 from os import PathLike
@@ -190,16 +189,25 @@ def _in_segments(
     tokenized: Iterable[tuple[np.ndarray, np.ndarray]], segment_ids: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Regroup documents so that each group ends with the one that fills ``segment_ids``."""
-    index, ids = np.zeros(0, _DOCUMENT), np.zeros(0, np.int32)
-    for more_index, more_ids in tokenized:
-        index, ids = np.concatenate([index, more_index]), np.concatenate([ids, more_ids])
-        while len(ids) >= segment_ids:
+    held, room = [], segment_ids
+    for index, ids in tokenized:
+        while len(ids) >= room:
             starts = bounds_of(index["n_tokens"])
-            count = np.searchsorted(starts, segment_ids)
-            yield index[:count], ids[: starts[count]]
+            count = np.searchsorted(starts, room)
+            held.append((index[:count], ids[: starts[count]]))
+            segment, held, room = _joined(held), [], segment_ids
+            yield segment
             index, ids = index[count:], ids[starts[count] :]
-    if len(index):
-        yield index, ids
+        if len(index):
+            held.append((index, ids))
+            room -= len(ids)
+    if held:
+        yield _joined(held)
+
+
+def _joined(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    indexes, ids = zip(*parts, strict=True)
+    return np.concatenate(indexes), np.concatenate(ids)
 
 
 def _pack_segment(index: np.ndarray, blocks: list[bytes]) -> bytes:
