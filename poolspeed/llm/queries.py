@@ -119,4 +119,4 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's repetition measures, and whether the quality rules keep it."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    return repetition.judge_repetition(documents.select("doc_id", "text")).drop("text")
+    return repetition.measure_repetition(documents.select("doc_id", "text")).drop("text")

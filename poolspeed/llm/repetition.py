@@ -45,7 +45,7 @@ class RepetitionRules:
             raise ValueError("an n-gram needs at least one word")
 
 
-def judge_repetition(
+def measure_repetition(
     documents: DataFrame, rules: RepetitionRules | None = None, text: str = "text"
 ) -> DataFrame:
     """Add each text's counts, its coverages, ``base_failed`` and the verdict ``kept``.
@@ -55,7 +55,7 @@ def judge_repetition(
     coverages are ``line_coverage`` and one ``ngram<n>_coverage`` per length in the rules; an
     n-gram's first occurrence counts too.
 
-    A null or blank text has zeros throughout and fails on its word count. Every row is judged
+    A null or blank text has zeros throughout and fails on its word count. Every row is measured
     alone and whole, so repeated rows get equal verdicts. Other columns pass through, null or not,
     except that those named like a result are replaced.
     """
@@ -65,7 +65,7 @@ def judge_repetition(
 def drop_repetitive(
     documents: DataFrame, rules: RepetitionRules | None = None, text: str = "text"
 ) -> DataFrame:
-    """The rows that :func:`judge_repetition` keeps, with their columns untouched."""
+    """The rows that :func:`measure_repetition` keeps, with their columns untouched."""
     return documents.where(_verdict(rules or RepetitionRules(), text)["kept"])
 
 

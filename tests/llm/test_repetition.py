@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from poolspeed.llm import queries
-from poolspeed.llm.repetition import RepetitionRules, drop_repetitive, judge_repetition
+from poolspeed.llm.repetition import RepetitionRules, drop_repetitive, measure_repetition
 from tests.llm.samples import prose, words_of
 from tests.support.compare import assert_same, run_sql
 
@@ -35,7 +35,7 @@ def plain_measures(text):
 
 
 def test_odd_rows_match_plain_counting(odd):
-    rows = judge_repetition(odd).collect()
+    rows = measure_repetition(odd).collect()
     assert len(rows) == odd.count()
     for row in rows:
         expected = plain_measures(row.text)
@@ -49,9 +49,8 @@ def test_the_query_matches_its_sql(spark, larger_dir):
 
 def test_nothing_repeats_across_neighbouring_texts(documents_of):
     documents = documents_of(["a b", "c a b", "c", "a b c", "a b c"]).coalesce(1)
-    assert {(r.n_repeat_words, r.n_dup_lines) for r in judge_repetition(documents).collect()} == {
-        (0, 0)
-    }
+    repeats = measure_repetition(documents).select("n_repeat_words", "n_dup_lines")
+    assert set(repeats.collect()) == {(0, 0)}
 
 
 def test_each_rule_has_its_own_effect(documents_of):
@@ -64,13 +63,13 @@ def test_each_rule_has_its_own_effect(documents_of):
         (f"{passage}\n{prose(4, 400)}\n{passage}", False, True),
         ("\n".join(f"{prose(i, 3)}\nadvertisement" for i in range(30)), False, False),
     ]
-    found = judge_repetition(documents_of([case[0] for case in cases])).orderBy("doc_id")
+    found = measure_repetition(documents_of([case[0] for case in cases])).orderBy("doc_id")
     assert found.select("text", "base_failed", "kept").collect() == cases
 
 
 def test_other_ngram_lengths(documents_of):
     rules = RepetitionRules(min_words=1, max_ngram_coverage={1: 0.9, 2: 0.5})
-    row = judge_repetition(documents_of(["a b c a b b"]), rules).first()
+    row = measure_repetition(documents_of(["a b c a b b"]), rules).first()
     assert (row.ngram1_coverage, row.ngram2_coverage, row.kept) == (5 / 6, 4 / 6, False)
     with pytest.raises(ValueError):
         RepetitionRules(max_ngram_coverage={0: 0.5})
@@ -78,12 +77,12 @@ def test_other_ngram_lengths(documents_of):
 
 def test_clashing_columns_and_no_rows(documents_of, no_documents):
     documents = documents_of([prose(1, 80), "short"]).withColumn("kept", F.lit("mine"))
-    assert [row.kept for row in judge_repetition(documents).collect()] == [True, False]
+    assert [row.kept for row in measure_repetition(documents).collect()] == [True, False]
     assert drop_repetitive(documents).collect() == [(0, prose(1, 80), "mine")]
-    assert judge_repetition(no_documents).collect() == []
+    assert measure_repetition(no_documents).collect() == []
 
 
 def test_texts_are_measured_once_without_a_shuffle(odd, plan_of):
-    for result in (judge_repetition(odd), drop_repetitive(odd)):
+    for result in (measure_repetition(odd), drop_repetitive(odd)):
         plan = plan_of(result)
         assert plan.count("in_slices(") == 1 and "Exchange" not in plan
