@@ -83,13 +83,17 @@ class Fingerprinter:
 
     def _densified(self, least: np.ndarray) -> np.ndarray:
         """Fill each empty bin from the first bin along its probes that a shingle fell into."""
+        # Where just one bin is filled all probes end there, and would take longest to find out.
+        by_text = least.reshape(-1, self.bins)
+        single = (by_text != _EMPTY).sum(axis=1) == 1
+        by_text[single] = by_text[single].min(axis=1, keepdims=True)
         filled = least != _EMPTY
         waiting = np.flatnonzero(~filled)
         own_bin = waiting % self.bins
         every_bin = np.arange(self.bins)
         for attempt in count(1):
             if not len(waiting):
-                return least.reshape(-1, self.bins)
+                return by_text
             jumps = self._bin_of(scramble(every_bin + attempt * self.bins)) - every_bin
             probed = waiting + jumps[own_bin]
             hit = filled[probed]
