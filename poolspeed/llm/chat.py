@@ -85,13 +85,19 @@ def format_chats(
 ) -> DataFrame:
     """Format JSON records, one conversation each, and add the results as columns.
 
-    Besides those of :func:`canonical_turns`, they are ``formatted``, the training text, and
-    ``loss_spans``: the ``start`` (from 0) and ``size`` in UTF-8 bytes of each assistant text in it.
+    They are those of :func:`canonical_turns` and of :func:`format_turns`. A null role or text is
+    written as an empty one. A record that fits no layout, or is null or not JSON, keeps its row
+    with null results.
+    """
+    return format_turns(canonical_turns(records, record, layouts), template)
+
+
+def format_turns(conversations: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
+    """Add ``formatted``, the training text of some canonical ``turns``, and ``loss_spans``.
 
-    A null role or text is written as an empty one. A record that fits no layout, or is null or not
-    JSON, keeps its row with null results. A conversation is held whole while it is formatted, and
-    repeated rows are formatted alike. Other columns pass through, except that those named like a
-    result are replaced.
+    The spans give the ``start`` (from 0) and ``size`` in UTF-8 bytes of each assistant text. Null
+    turns give nulls, and repeated rows are formatted alike. Other columns pass through, except that
+    those named like a result are replaced.
     """
     template = template or ChatTemplate()
 
@@ -121,5 +127,4 @@ def format_chats(
         "formatted": F.array_join(F.transform(pieces, in_full), ""),
         "loss_spans": F.aggregate(pieces, empty_mask, extend)["spans"],
     }
-    turns = canonical_turns(records, record, layouts)
-    return turns.withColumn("formatted", F.transform("turns", marked)).withColumns(results)
+    return conversations.withColumn("formatted", F.transform("turns", marked)).withColumns(results)

@@ -1,8 +1,8 @@
 """From chat and instruction records in many JSON layouts to canonical turns.
 
 A record's *fingerprint* is a hash of the nested field paths that it uses. The fingerprint selects a
-:class:`Layout`, which declares where that kind of record keeps its turns. Everything is a column
-expression, so there is no shuffle and no Python on the executors.
+:class:`Layout`, which declares where that kind of record keeps its turns. That is all column
+expressions, with no shuffle and no Python on the executors.
 """
 
 import hashlib
@@ -144,6 +144,18 @@ def canonical_turns(
     )
 
 
+def gather_turns(rows: DataFrame, conversation: str = "conv_id") -> DataFrame:
+    """From a table with a row per ``turn``, ``role`` and ``text``, each conversation's ``turns``.
+
+    Every row is a turn, even a repeated one. Rows go by ``turn``, null last, and then by role and
+    text, of which a null one is empty. A null id is one conversation, and other columns are
+    ignored. A conversation becomes one training example, so it is held whole in one task.
+    """
+    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
+    numbered = F.collect_list(F.struct(F.isnull("turn"), "turn", _turn(role, text).alias("said")))
+    return rows.groupBy(conversation).agg(F.sort_array(numbered)["said"].alias("turns"))
+
+
 def field_paths(parsed: Column) -> Column:
     """The path of every field in a variant at any depth, such as ``messages[].role``."""
 

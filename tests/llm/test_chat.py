@@ -6,8 +6,15 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from poolspeed.llm.chat import ChatTemplate, format_chats
-from poolspeed.llm.chat_layouts import LAYOUTS, Layout, Messages, canonical_turns, field_paths
+from poolspeed.llm.chat import ChatTemplate, format_chats, format_turns
+from poolspeed.llm.chat_layouts import (
+    LAYOUTS,
+    Layout,
+    Messages,
+    canonical_turns,
+    field_paths,
+    gather_turns,
+)
 
 EXCHANGE = [("user", "q"), ("assistant", "a")]
 
@@ -67,6 +74,16 @@ def test_a_new_layout_is_only_a_declaration(spark):
         canonical_turns(records, layouts=[dialog, Layout("twin", dialog.parts)])
 
 
+def test_a_table_of_turns_with_nulls_ties_and_repeats(spark):
+    rows = [(1, None, None, "z"), (1, 2, "user", "b"), (1, 2, "user", "a"), (None, 0, "user", None)]
+    table = spark.createDataFrame([*rows, rows[1]], ["conv_id", "turn", "role", "text"])
+    formatted = format_turns(gather_turns(table))
+    assert dict(formatted.select("conv_id", ChatTemplate().parse("formatted")).collect()) == {
+        1: [("user", "a"), ("user", "b"), ("user", "b"), ("", "z")],
+        None: [("user", "")],
+    }
+
+
 def test_the_text_and_its_loss_mask(spark):
     turns = [("user", r"é </s> C:\dir"), ("assistant", "ü<|im_end|>")]
     row = format_chats(records_of(spark, [{"messages": messages(turns)}])).first()
