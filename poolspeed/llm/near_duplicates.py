@@ -8,10 +8,11 @@ components of the links between similar texts.
 1. Texts with the same words become one node, so exact copies cost nothing further.
 2. Nodes that agree on a band of Order MinHash sketches share a bucket.
 3. Each bucket's most central node is aligned with the others, and the links merge components.
-4. A bucket within one component is settled. The rest go on with further pivots until they are, so
-   no candidate is skipped and yet a group of near copies takes about one alignment per member.
-5. After the first pivot, crowded buckets give way to an exact prefix filter (Xiao, Wang, Lin and
-   Yu, 2008), which parts texts that only share boilerplate without comparing them.
+   A bucket within one component is settled, so a group of near copies takes about one alignment
+   per member.
+4. The nodes of the other buckets are regrouped by an exact prefix filter (Xiao, Wang, Lin and Yu,
+   2008), which parts texts that only share boilerplate without comparing them.
+5. What is still unsettled goes on with further pivots until nothing is, so no candidate is skipped.
 """
 
 import math
@@ -33,10 +34,10 @@ from poolspeed.llm.kernels.words import shingles, split_words
 from poolspeed.llm.tasks import per_text
 from poolspeed.operators.partitioning import join_summary
 
-# Up to 1,000 pivots a bucket, Spark picks them within each task before it shuffles.
-_PIVOTS_AT_MOST = 512
+# Pivots per bucket and pass. Up to 1,000, Spark picks them within each task before it shuffles.
+_FEW_PIVOTS, _MANY_PIVOTS = 16, 512
 # Up to this many row keys, of 16 bytes each, are sent to the texts. More meet them in a shuffle.
-_BROADCAST_KEYS = 1_000_000
+_BROADCAST_KEYS = 500_000
 _ROUNDING = 1e-6
 _SKETCH = "struct<digest binary, length int, buckets array<bigint>>"
 
@@ -47,7 +48,6 @@ class OrderMinHash:
 
     Texts of similarity s share a band with a chance of about ``s ** (minima * sketches_per_band)``.
     The defaults miss one pair in 15,000 at the threshold, and under one in a billion at 0.9.
-    ``crowd`` is the bucket size beyond which the prefix filter takes over; it loses no link.
     """
 
     threshold: float = 0.8
@@ -55,10 +55,9 @@ class OrderMinHash:
     minima: int = 3
     sketches_per_band: int = 2
     bands: int = 32
-    crowd: int = 16
 
     def __post_init__(self):
-        counts = self.kmer_words, self.minima, self.sketches_per_band, self.bands, self.crowd
+        counts = self.kmer_words, self.minima, self.sketches_per_band, self.bands
         if not 0 < self.threshold <= 1 or min(counts) < 1:
             raise ValueError("the threshold must lie in (0, 1], and every count be at least 1")
 
@@ -135,8 +134,7 @@ def _link(texts: DataFrame, nodes: DataFrame, method: OrderMinHash) -> DataFrame
 
     roots = members.select("node", "root").limit(0)
     unlike = members.select(F.col("node").alias("pivot"), "node").limit(0)
-    schedule = chain([1, min(method.crowd, _PIVOTS_AT_MOST)], repeat(_PIVOTS_AT_MOST))
-    for step, pivot_count in enumerate(schedule):
+    for step, pivot_count in enumerate(chain([1, _FEW_PIVOTS], repeat(_MANY_PIVOTS))):
         if members.isEmpty():
             return roots
         pivots = _pivots(members, pivot_count)
@@ -150,35 +148,44 @@ def _link(texts: DataFrame, nodes: DataFrame, method: OrderMinHash) -> DataFrame
         rest = members.join(pivots, ["bucket", "node"], "anti").drop("root")
         rest = rest.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         members = stored(_unsettled(rest), "members")
-        if step == 0:
-            members = _thin_out_crowds(members, words, method)
+        if step == 0 and not members.isEmpty():
+            members = _regroup_by_rare_kmers(members, words, method)
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """A row per node and bucket that it shares. Central nodes have many bucket mates."""
+    """A row per node and bucket that it shares.
+
+    Central nodes have many bucket mates. ``overlap`` is the most k-mers that a node can have in
+    common with a mate.
+    """
     entries = nodes.select("node", "length", F.explode("buckets").alias("bucket"))
+    centrality = F.sum(F.col("count") - 1).over(Window.partitionBy("node"))
+    traits = {"overlap": F.col("length"), "root": F.col("node"), "may_pivot": F.lit(True)}
+    members = _in_shared_buckets(entries).withColumns({"centrality": centrality, **traits})
+    return stored(members.drop("count"), "members")
+
+
+def _in_shared_buckets(entries: DataFrame) -> DataFrame:
+    """The entries that are not alone in their bucket, with its ``count``."""
     sizes = stored(entries.groupBy("bucket").count().where("count > 1"), "buckets")
-    shared = join_salted(entries, sizes, "bucket", "count", F.col("node")).dropna(subset="count")
-    centrality = F.sum(F.col("count") - 1).over(Window.partitionBy("node")).alias("centrality")
-    members = shared.select("bucket", "node", "length", centrality, F.col("node").alias("root"))
-    return stored(members, "members")
+    return join_salted(entries, sizes, "bucket", "count", F.col("node")).dropna(subset="count")
 
 
 def _pivots(members: DataFrame, count: int) -> DataFrame:
     """The most central nodes of each bucket. All buckets rank alike, so they share pivots."""
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("centrality"), "node"))
-    return members.withColumn("rank", rank).where(F.col("rank") <= count)
+    return members.where("may_pivot").withColumn("rank", rank).where(F.col("rank") <= count)
 
 
 def _pairs(members: DataFrame, pivots: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Each pivot with the later nodes of its buckets that it could link to another component."""
-    own = F.struct((-F.col("centrality")).alias("order"), "node", "root", "length")
+    """Each pivot with the mates that could link it to another component, the more central first."""
+    mate = F.struct((-F.col("centrality")).alias("order"), "node", "root", "length", "overlap")
     pivot = F.col("pivot")
-    met = join_summary(members, pivots.select("bucket", own.alias("pivot")), "bucket")
+    met = join_summary(members, pivots.select("bucket", mate.alias("pivot")), "bucket")
     needed = method.matches_needed(F.col("length"), pivot["length"])
-    promising = (pivot["root"] != F.col("root")) & (F.least("length", pivot["length"]) >= needed)
-    pairs = met.where((pivot < own) & promising).select(pivot["node"].alias("pivot"), "node")
-    return pairs.distinct()
+    promising = (pivot["root"] != F.col("root")) & (F.least("overlap", pivot["overlap"]) >= needed)
+    ends = F.least(pivot, mate)["node"], F.greatest(pivot, mate)["node"]
+    return met.where(promising).select(*ends).toDF("pivot", "node").distinct()
 
 
 def _verify(pairs: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -188,41 +195,42 @@ def _verify(pairs: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFra
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets that span components, with the bucket's ``size`` and ``shortest``."""
+    """The members of buckets that span components, with the bucket's ``shortest`` length.
+
+    The component of a bucket's most central node supplies no more pivots: however large it is, the
+    bucket is settled once the nodes outside it have had their turn.
+    """
     buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("size"),
         F.min("length").alias("shortest"),
+        F.max(F.struct("centrality", "root"))["root"].alias("main_root"),
         (F.min("root") < F.max("root")).alias("open"),
     )
-    still_open = buckets.where("open").drop("open")
-    return join_summary(members.drop("size", "shortest"), still_open, "bucket")
+    return (
+        join_summary(members.drop("shortest"), buckets.where("open"), "bucket")
+        .withColumn("may_pivot", F.col("root") != F.col("main_root"))
+        .drop("open", "main_root")
+    )
 
 
-def _thin_out_crowds(members: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Replace crowded buckets by one bucket per k-mer, keeping every similar pair together.
+def _regroup_by_rare_kmers(members: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Put the same nodes into one bucket per k-mer, keeping every similar pair together.
 
     Take the rarest k-mer that two similar texts share. All their other matches are commoner, so
-    each text has at least as many k-mers that common as they have matches. A text therefore enters
-    only the buckets of k-mers for which that count is high enough.
+    their overlap is at most the number of k-mers that common in either. A text therefore enters
+    only the buckets of k-mers for which that number is high enough.
     """
-    crowded = F.col("size") > method.crowd
-    nodes = members.where(crowded).select("node", "length", "centrality", "root").distinct()
-    if members.where(crowded).isEmpty():
-        return members
+    nodes = members.select("node", "length", "centrality", "root").distinct()
     labelled = per_text(partial(_labelled_kmers, method), "array<bigint>", "words")
     kmers = words.join(nodes, "node", "semi").select("node", labelled.alias("kmers"))
-    entries = kmers.select("node", F.explode_outer("kmers").alias("bucket"))
-    counts = stored(entries.groupBy("bucket").count().where("count > 1"), "kmer-counts")
-    shared = join_salted(entries, counts, "bucket", "count", F.col("node")).dropna(subset="count")
+    shared = _in_shared_buckets(kmers.select("node", F.explode_outer("kmers").alias("bucket")))
 
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
-    ranked = shared.withColumn("as_common", F.row_number().over(commonest_first))
-    length, as_common = F.col("length"), F.col("as_common")
-    prefixes = ranked.join(nodes, "node").where(as_common >= method.threshold * length - _ROUNDING)
-    in_reach = as_common >= method.matches_needed(length, F.col("shortest"))
+    ranked = shared.withColumn("overlap", F.row_number().over(commonest_first)).drop("count")
+    length, overlap = F.col("length"), F.col("overlap")
+    prefixes = ranked.join(nodes, "node").where(overlap >= method.threshold * length - _ROUNDING)
+    in_reach = overlap >= method.matches_needed(length, F.col("shortest"))
     reachable = stored(_unsettled(stored(prefixes, "prefixes")).where(in_reach), "prefixes")
-    thinned = _unsettled(reachable).select(*members.columns)
-    return stored(members.where(~crowded).union(thinned), "members")
+    return stored(_unsettled(reachable), "members")
 
 
 def _row_key() -> Column:
