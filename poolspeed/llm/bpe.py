@@ -1,11 +1,13 @@
 """Byte-level BPE encoding and decoding from a file of merge ranks.
 
-Pre-tokens are merged through a hierarchical-bitmap rank queue (``kernels.rank_queue``), once per
-distinct pre-token and Python worker. Neither direction shuffles, and only the vocabulary is
-broadcast.
+Pre-tokens are merged through a hierarchical-bitmap rank queue (``kernels.rank_queue``), and a
+worker remembers the ids of the words that it has seen. Neither direction shuffles, and only the
+vocabulary is broadcast.
 """
 
 import base64
+from collections.abc import Callable
+from functools import partial
 from itertools import chain
 from os import PathLike
 from pathlib import Path
@@ -19,8 +21,8 @@ from pyspark.sql import functions as F
 
 from poolspeed.llm.kernels.ragged import Ragged, bounds_of, from_binary
 from poolspeed.llm.kernels.rank_queue import PairMerger
-from poolspeed.llm.kernels.token_cache import SLICE_BYTES, PieceCache, WordwiseEncoder
-from poolspeed.llm.tasks import per_text, per_worker
+from poolspeed.llm.kernels.token_cache import SLICE_BYTES, WordwiseEncoder
+from poolspeed.llm.tasks import per_text_streamed, per_worker
 
 # The pre-tokens of the common 50,000-entry byte-level vocabularies: English contractions, then
 # letters, digits or other marks with one leading space, then white space.
@@ -52,7 +54,7 @@ def encode_texts(
 
     types = {"token_ids": "array<int>"} | ({"decoded": "binary"} if with_decoded else {})
     schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
-    found = per_text(encode, f"struct<{schema}>", F.make_valid_utf8(text), slice_bytes=SLICE_BYTES)
+    found = per_text_streamed(encode, f"struct<{schema}>", F.make_valid_utf8(text), SLICE_BYTES)
     return documents.withColumns({name: found[name] for name in types})
 
 
@@ -86,21 +88,17 @@ class BytePairCodec:
         by_id = {rank: token for token, rank in ranks.items()}
         # One past the highest id stays null and stands for every unknown id.
         self._tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
-        self._splitter = regex.compile(pattern)
-        if self._splitter.groups:
+        splitter = regex.compile(pattern)
+        if splitter.groups:
             raise ValueError("the split pattern must not capture groups")
-        self._merger = PairMerger(ranks)
-        self._pre_tokens = PieceCache(self._merge_each)
-        self._wordwise = None
+        self._encode = whole_texts = partial(_split_and_merge, splitter.findall, PairMerger(ranks))
         if pattern == SPLIT_PATTERN:
             id_bytes = from_binary(self._tokens).lengths
-            self._wordwise = WordwiseEncoder(lambda runs: self._split(runs).values, id_bytes)
+            self._encode = WordwiseEncoder(whole_texts, id_bytes).encode
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
-        if self._wordwise:
-            return self._wordwise.encode(texts)
-        return self._split(texts.fill_null("").to_pylist())
+        return self._encode(texts)
 
     def decode(self, ids: Ragged) -> pa.Array:
         """The bytes of each row of ids; null for a row with an unknown id."""
@@ -109,14 +107,15 @@ class BytePairCodec:
         tokens = pa.LargeListArray.from_arrays(ids.bounds, self._tokens.take(known))
         return pc.binary_join(tokens, b"")
 
-    def _split(self, texts: list[str]) -> Ragged:
-        matches = [self._splitter.findall(text) for text in texts]
-        ids = self._pre_tokens.ids_of(pa.array(chain.from_iterable(matches), pa.large_binary()))
-        return Ragged(ids.values, ids.bounds[bounds_of([len(found) for found in matches])])
-
-    def _merge_each(self, pre_tokens: pa.Array) -> Ragged:
-        ids, bounds = [], [0]
-        for piece in pre_tokens.to_numpy(zero_copy_only=False):
-            ids += self._merger.merge(piece)
-            bounds.append(len(ids))
-        return Ragged(np.array(ids, np.int32), np.array(bounds))
+
+def _split_and_merge(split: Callable[[str], list], merger: PairMerger, texts: pa.Array) -> Ragged:
+    """The ids of each text, merging each distinct pre-token once."""
+    matches = [split(text or "") for text in texts.to_pylist()]
+    pre_tokens = pa.array(chain.from_iterable(matches), pa.large_binary()).dictionary_encode()
+    ids, bounds = [], [0]
+    for piece in pre_tokens.dictionary.to_numpy(zero_copy_only=False):
+        ids += merger.merge(piece)
+        bounds.append(len(ids))
+    distinct = Ragged(np.array(ids, np.int32), np.array(bounds)).to_binary()
+    found = from_binary(distinct.take(pre_tokens.indices), np.int32)
+    return Ragged(found.values, found.bounds[bounds_of([len(own) for own in matches])])

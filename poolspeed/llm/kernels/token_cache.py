@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from poolspeed.llm.kernels.ragged import Ragged, bounds_of, from_binary
 from poolspeed.llm.kernels.words import hash_spans, is_space
 
+Encode = Callable[[pa.Array], Ragged]
+
 # In this much text most words repeat, and yet its distinct words fit the processor's cache.
 SLICE_BYTES = 2 << 20
 
@@ -23,18 +25,17 @@ class PieceCache:
     """The ids of recently seen pieces of text, in about ``capacity`` bytes.
 
     Pieces and their ids are appended to logs, and a table of hashes points into them. A hit is
-    confirmed by comparing the piece itself, and full logs start over. ``encode`` gives the ids of
-    pieces that the cache lacks.
+    confirmed by comparing the piece itself, and full logs start over.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], Ragged], capacity: int = 80 << 20):
-        self._encode, self._capacity = encode, capacity
+    def __init__(self, capacity: int = 80 << 20):
+        self._capacity = capacity
         self._start_over()
 
-    def ids_of(self, pieces: pa.Array) -> Ragged:
-        """The ids of each piece in a binary array."""
+    def ids_of(self, pieces: pa.Array, encode: Encode) -> Ragged:
+        """The ids of each piece in a binary array. ``encode`` gives those that the cache lacks."""
         numbered = pieces.dictionary_encode()
-        ids = self._ids_of_distinct(numbered.dictionary).take(numbered.indices)
+        ids = self._ids_of_distinct(numbered.dictionary, encode).take(numbered.indices)
         if self._pieces.size + self._ids.size > self._capacity:
             self._start_over()
         return from_binary(ids, np.int32)
@@ -44,14 +45,14 @@ class PieceCache:
         self._pieces, self._ids = _Log(), _Log()
         self._entry_at = np.zeros(self._capacity // _BYTES_PER_SLOT + 1, np.int32)
 
-    def _ids_of_distinct(self, pieces: pa.Array) -> pa.Array:
+    def _ids_of_distinct(self, pieces: pa.Array, encode: Encode) -> pa.Array:
         data, bounds = from_binary(pieces)
         slots = (hash_spans(data, bounds[:-1], bounds[1:]) % len(self._entry_at)).view(np.int64)
         entries = self._entry_at[slots]
         missing = np.flatnonzero(pc.not_equal(self._pieces.take(entries), pieces))
         entries[missing] = len(self._pieces) + np.arange(len(missing))
         new_pieces = pieces.take(missing)
-        self._ids.extend(self._encode(new_pieces).to_binary())
+        self._ids.extend(encode(new_pieces).to_binary())
         self._pieces.extend(new_pieces)
         self._entry_at[slots[missing]] = entries[missing]
         return self._ids.take(entries)
@@ -83,13 +84,13 @@ class _Log:
 class WordwiseEncoder:
     """Speeds up a byte-level tokenizer with the usual pre-tokens, which end where a word does.
 
-    Texts are cut at those ends, and only pieces not seen before go to ``encode``, which returns the
-    ids of some strings end to end. ``id_bytes`` is each id's length in bytes.
+    Texts are cut at those ends, and only pieces not seen before go to ``encode``. ``id_bytes`` is
+    each id's length in bytes.
     """
 
-    def __init__(self, encode: Callable[[list[str]], np.ndarray], id_bytes: np.ndarray):
+    def __init__(self, encode: Encode, id_bytes: np.ndarray):
         self._encode, self._id_bytes = encode, id_bytes
-        self._cache = PieceCache(self._encode_words)
+        self._cache = PieceCache()
 
     def encode(self, batch: pa.Array) -> Ragged:
         """The ids of each text; none for a null."""
@@ -97,7 +98,7 @@ class WordwiseEncoder:
         is_cut = _word_ends(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        ids = self._cache.ids_of(Ragged(data, cuts).to_binary())
+        ids = self._cache.ids_of(Ragged(data, cuts).to_binary(), self._encode_words)
         return Ragged(ids.values, ids.bounds[np.searchsorted(cuts, bounds)])
 
     def _encode_words(self, words: pa.Array) -> Ragged:
@@ -106,7 +107,7 @@ class WordwiseEncoder:
         apart = ~_word_ends(data)[bounds]
         apart[::_WORDS_PER_CALL] = True
         runs = Ragged(data, bounds[apart]).to_binary().cast(pa.large_string())
-        ids = self._encode(runs.to_pylist())
+        ids = self._encode(runs).values
         return Ragged(ids, np.searchsorted(bounds_of(self._id_bytes[ids]), bounds))
 
 

@@ -1,6 +1,6 @@
 """Running array kernels inside Spark tasks with bounded memory."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import TypeVar
 
 import pyarrow as pa
@@ -13,27 +13,52 @@ Tool = TypeVar("Tool")
 
 # Small enough for a kernel's working arrays to stay in the processor's cache.
 _SLICE_BYTES = 512 << 10
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
-def per_text(
-    kernel: Callable[..., pa.Array],
-    result_type: str,
-    *columns: Column | str,
-    slice_bytes: int = _SLICE_BYTES,
-) -> Column:
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Give a session that has no limit of its own on the bytes of an Arrow batch a small one.
+
+    Spark's default suits narrow rows. A batch of texts that large is held several times over, by
+    the JVM outside its heap and by the worker.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def per_text(kernel: Callable[..., pa.Array], result_type: str, *columns: Column | str) -> Column:
     """The column that ``kernel`` computes from Arrow arrays of ``columns``.
 
-    The kernel sees about ``slice_bytes`` of the first column, a string or binary, at a time. Only
+    The kernel sees a small slice of the first column, a string or binary, at a time. Only
     ``columns`` leave the JVM, so whatever else the rows hold costs nothing and cannot clash.
     """
 
     def in_slices(*arrays: pa.Array) -> pa.Array:
-        parts = slices(arrays[0], slice_bytes)
+        parts = slices(arrays[0], _SLICE_BYTES)
         return pa.concat_arrays([kernel(*(array[part] for array in arrays)) for part in parts])
 
+    limit_arrow_batches(SparkSession.active())
     return F.arrow_udf(in_slices, result_type)(*columns)
 
 
+def per_text_streamed(
+    kernel: Callable[[pa.Array], pa.Array], result_type: str, text: Column, slice_bytes: int
+) -> Column:
+    """Like :func:`per_text`, for results larger than their texts.
+
+    Each slice's result goes back at once, so neither the worker nor the JVM holds a whole batch's.
+    """
+
+    def slice_by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from (kernel(batch[part]) for part in slices(batch, slice_bytes))
+            # Workers are reused, and would carry the allocator's peak into every later job.
+            pa.default_memory_pool().release_unused()
+
+    limit_arrow_batches(SparkSession.active())
+    return F.arrow_udf(slice_by_slice, result_type)(text)
+
+
 def per_worker(spark: SparkSession, build: Callable[..., Tool], *data) -> Callable[[], Tool]:
     """A getter for ``build(*data)``, which each Python worker builds once and keeps across tasks.
 

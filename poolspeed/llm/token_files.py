@@ -11,7 +11,7 @@ all. A segment holds whole documents and is, in little-endian order:
 
 import json
 import struct
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain, pairwise
 from os import PathLike
 from pathlib import Path
@@ -34,8 +34,8 @@ from poolspeed.llm.kernels.range_coder import (
     decode_blocks,
     encode_blocks,
 )
-from poolspeed.llm.kernels.token_cache import SLICE_BYTES, WordwiseEncoder
-from poolspeed.llm.tasks import per_worker
+from poolspeed.llm.kernels.token_cache import SLICE_BYTES, Encode, WordwiseEncoder
+from poolspeed.llm.tasks import limit_arrow_batches, per_worker
 from poolspeed.operators.partitioning import task_count, within_cluster_range
 from poolspeed.sources.shared_folder import Folder
 
@@ -69,6 +69,7 @@ def write_token_files(
     Columns other than ``doc_id`` and ``text`` are ignored. No rows give an empty manifest.
     """
     spark = documents.sparkSession
+    limit_arrow_batches(spark)
     uri = empty_folder(spark, folder)
     encoder = per_worker(spark, library_encoder, Path(tokenizer_file).read_text("utf-8"))
 
@@ -131,7 +132,7 @@ def read_segment(uri: str) -> tuple[np.ndarray, Ragged]:
         raise CorruptDataError(f"{uri}: {error}") from None
 
 
-def library_encoder(definition: str) -> Callable[[pa.Array], Ragged]:
+def library_encoder(definition: str) -> Encode:
     """A function from texts to the ids that the ``tokenizers`` library gives them.
 
     A plain byte-level BPE is asked only about words that it has not seen, which gives the same
@@ -142,18 +143,19 @@ def library_encoder(definition: str) -> Callable[[pa.Array], Ragged]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: list[str]) -> Ragged:
+    def encode(batch: pa.Array) -> Ragged:
+        texts = batch.fill_null("").to_pylist()
         # One text per call keeps the library from spreading over cores that other tasks own.
         found = (tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts)
         ids = [encoding.ids for (encoding,) in found]
         return Ragged(np.fromiter(chain.from_iterable(ids), np.int32), bounds_of([*map(len, ids)]))
 
     if not _is_plain_byte_level(json.loads(definition)):
-        return lambda texts: encode(texts.fill_null("").to_pylist())
+        return encode
     vocabulary = tokenizer.get_vocab()
     id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
     id_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-    return WordwiseEncoder(lambda runs: encode(runs).values, id_bytes).encode
+    return WordwiseEncoder(encode, id_bytes).encode
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
@@ -172,7 +174,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
 
 
 def _tokenized(
-    batches: Iterable[pa.RecordBatch], encode: Callable[[pa.Array], Ragged], end_id: int
+    batches: Iterable[pa.RecordBatch], encode: Encode, end_id: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The index entries and the ids of one slice of documents after another."""
     for batch in batches:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from poolspeed.llm.files import empty_folder, open_stream, publish
 from poolspeed.llm.frames import bound, join_salted, stored
+from poolspeed.llm.tasks import limit_arrow_batches
 from poolspeed.operators.partitioning import join_summary
 
 PAGE_ID_FIELD = "page-id"
@@ -64,6 +65,7 @@ def write_warc(
     A repeated row repeats its records, ids and all. Other columns are ignored, and no rows give no
     files.
     """
+    limit_arrow_batches(pages.sparkSession)
     uri = empty_folder(pages.sparkSession, folder)
     url = F.coalesce(F.nullif("url", F.lit("")), F.lit("about:blank"))
     for space in " \t\r\n":

@@ -108,10 +108,10 @@ def test_a_cache_saves_work_and_changes_no_id_however_small(capacity, times_aske
         data, bounds = from_binary(pieces)
         return Ragged(data.astype(np.int32), bounds)
 
-    cache = PieceCache(bytes_as_ids, capacity)
+    cache = PieceCache(capacity)
     for turn in [*range(20), 5]:
         pieces = [b"rare%d" % turn, b"common", b"odd%d" % turn, b"common", b""]
-        found = cache.ids_of(pa.array(pieces, pa.large_binary()))
+        found = cache.ids_of(pa.array(pieces, pa.large_binary()), bytes_as_ids)
         assert found.to_lists().to_pylist() == [list(piece) for piece in pieces]
     assert asked.count(b"common") in times_asked
 
@@ -127,6 +127,14 @@ def test_unknown_ids_bad_bytes_and_no_rows(spark, ranks_file, no_documents):
     assert encode_texts(no_documents, ranks_file).collect() == []
 
 
+def test_two_columns_are_encoded_once_each(spark, ranks_file, expected, plan_of):
+    pairs = spark.createDataFrame([("one text", "another")], ["text", "title"])
+    first = encode_texts(pairs, ranks_file, text="title").withColumnRenamed("token_ids", "of_title")
+    both = encode_texts(first, ranks_file, with_decoded=True).drop("text", "title")
+    assert both.collect() == [(expected("another"), expected("one text"), b"one text")]
+    assert plan_of(both).count("slice_by_slice(") == 2
+
+
 def test_a_vocabulary_must_cover_every_byte(tmp_path):
     (tmp_path / "ranks").write_text("YQ== 0\n")
     with pytest.raises(ValueError, match="not byte-level"):
