@@ -51,16 +51,25 @@ def store_tape_history(
     """Store and return the ``history`` of every pool, given the starting tape and the whole feed.
 
     With ``received_since``, only pools with an update received from then on are worked out again.
-    A late update then splits the stored period that it falls into.
+    A late update then splits the stored period that it falls into. Such a run appends just those
+    pools, under a higher ``run_no`` that supersedes their earlier rows.
     """
-    history = Output(pools.sparkSession, output).table("history")
-    if received_since is None or not history.version:
-        history.replace(tape_history(pools, updates))
+
+    def latest_run(rows: DataFrame) -> DataFrame:
+        newest = rows.groupBy("pool_id").agg(F.max("run_no").alias("newest"))
+        return join_summary(rows, newest, "pool_id").where("run_no = newest").drop("newest")
+
+    table = Output(pools.sparkSession, output).table("history")
+    history, run_no = MergedTable(table, ["pool_id"], latest_run), F.lit(table.version)
+    if received_since is None or not table.version:
+        table.replace(tape_history(pools, updates).withColumn("run_no", run_no))
     else:
         changed = updates.where(F.col("received_at") >= received_since).select("pool_id").distinct()
         own_rows = (join_summary(rows, changed, "pool_id", "semi") for rows in (pools, updates))
-        history.upsert(tape_history(*own_rows), replacing=changed)
-    return history.read()
+        # A blank row supersedes a pool's earlier ones even if no version of it is left.
+        redone = tape_history(*own_rows).unionByName(changed, allowMissingColumns=True)
+        history.merge(redone.withColumn("run_no", run_no))
+    return history.read().dropna(subset="version_no").drop("run_no")
 
 
 class TapeStore:

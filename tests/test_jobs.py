@@ -195,11 +195,12 @@ def test_the_tape_survives_a_stop_and_takes_batches_in_any_order(spark, table, e
     assert_same(store.read(), expected("tape_upsert"))
 
 
-def test_late_updates_split_the_stored_periods(table, expected, output):
+def test_late_updates_split_the_stored_periods(spark, table, expected, output):
     pools, updates, cutoff = table("pools"), table("pool_updates"), SEPTEMBER.replace(day=25)
     store_tape_history(pools, updates.where(F.col("received_at") < cutoff), output)
     history = store_tape_history(pools, updates, output, received_since=cutoff)
     assert_same(history.drop("book_id", "original_term", "note_rate"), expected("tape_history"))
+    assert len(Output(spark, output).table("history").writes) == 2
 
 
 def test_a_refresh_projects_only_what_is_new(spark, table, expected, output):
