@@ -1,5 +1,10 @@
 """Connected components of a graph too large for one machine."""
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,29 +12,59 @@ from poolspeed.llm.frames import stored
 from poolspeed.operators.partitioning import join_summary
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
     """From two columns of linked nodes, each ``node`` with the lowest of its component, ``root``.
 
-    Roots themselves are left out. Every step points a node past its lowest neighbour, and hands
-    its other lower neighbours to that one. Links never grow in number, paths halve, and a node's
-    links are only ever aggregated or joined, so a hub needs no task of its own.
+    Roots themselves are left out. Two steps alternate until the links form stars. Tasks contract
+    about ``links_per_task`` links at a time into stars of their own. Then, across tasks, each node
+    points past its lowest neighbour and hands its other lower neighbours to that one. Links never
+    grow in number, and a hub's are only ever aggregated or joined, so it needs no task of its own.
     """
-    edges = stored(_downward(links, *links.columns), "links")
+    tasks = links.count() // links_per_task + 1
+    contract = partial(_contract, links_per_task)
     while True:
-        lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-        beyond = lowest.toDF("root", "beyond")
-        seen = join_summary(join_summary(edges, lowest, "node"), beyond, "root", "left")
-        is_lowest = F.col("root") == F.col("lowest")
-        moved = seen.select(
-            F.when(is_lowest, F.col("node")).otherwise(F.col("root")).alias("node"),
-            F.coalesce(F.when(is_lowest, F.col("beyond")), "lowest").alias("root"),
-            (~is_lowest | F.col("beyond").isNotNull()).alias("moved"),
-        )
-        edges = stored(moved.groupBy("node", "root").agg(F.max("moved").alias("moved")), "links")
-        if edges.where("moved").isEmpty():
-            return edges.drop("moved")
-
-
-def _downward(links: DataFrame, one: str, other: str) -> DataFrame:
-    ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
-    return links.select(*ends).where("node > root")
+        links = stored(links.coalesce(tasks).mapInArrow(contract, "node long, root long"), "links")
+        if _are_stars(links):
+            return links
+        links = stored(_rewired(links), "links")
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node has one link down or none, and those that have one are nobody's root."""
+    ends = links.select(F.posexplode(F.array("node", "root")).alias("is_root", "end"))
+    roles = ends.groupBy("end").agg(F.count("*").alias("links"), F.min("is_root").alias("is_root"))
+    return roles.where("links > 1 AND is_root = 0").count() == 0
+
+
+def _rewired(links: DataFrame) -> DataFrame:
+    lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
+    beyond = lowest.toDF("root", "beyond")
+    seen = join_summary(join_summary(links, lowest, "node"), beyond, "root", "left")
+    is_lowest = F.col("root") == F.col("lowest")
+    return seen.select(
+        F.when(is_lowest, F.col("node")).otherwise(F.col("root")).alias("node"),
+        F.coalesce(F.when(is_lowest, F.col("beyond")), "lowest").alias("root"),
+    ).distinct()
+
+
+def _contract(at_once: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(np.column_stack(batch.columns))
+        if sum(map(len, held)) >= at_once:
+            yield _stars(np.concatenate(held))
+            held = []
+    if held:
+        yield _stars(np.concatenate(held))
+
+
+def _stars(links: np.ndarray) -> pa.RecordBatch:
+    nodes, ends = np.unique(links.ravel(), return_inverse=True)
+    ends, roots = ends.reshape(-1, 2), np.arange(len(nodes))
+    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+        np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+        while not np.array_equal(higher_up := roots[roots], roots):
+            roots = higher_up
+        ends = roots[ends]
+    linked = roots != np.arange(len(nodes))
+    return pa.record_batch({"node": nodes[linked], "root": nodes[roots[linked]]})

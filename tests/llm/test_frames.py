@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from poolspeed.llm.components import connected_components
@@ -25,11 +26,14 @@ def test_stored_rows_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
-def test_components_of_a_long_path_a_hub_and_a_random_graph(spark):
+@pytest.mark.parametrize("links_per_task", [20, 10**6])
+def test_components_of_a_long_path_a_hub_and_a_random_graph(spark, setting, links_per_task):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
     draw = random.Random(6)
     path = draw.sample(range(200), 200)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(800, 999)), (5, 5), (1200, 1200)]
     links += [(draw.randrange(300, 700), draw.randrange(300, 700)) for _ in range(250)]
-    found = connected_components(spark.createDataFrame(links * 2, "one bigint, other bigint"))
+    twice = spark.createDataFrame(links * 2, "one bigint, other bigint")
+    found = connected_components(twice, links_per_task)
     expected = [(node, root) for node, root in lowest_in_component(links).items() if node != root]
     assert sorted(found.collect()) == sorted(expected)

@@ -54,7 +54,8 @@ def tangled_texts():
     return texts
 
 
-def test_classes_equal_those_from_all_pairs(documents_of, tangled_texts, setting):
+def test_classes_equal_those_from_all_pairs(documents_of, tangled_texts, setting, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_BROADCAST_ROWS", 0)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert classes_found(documents_of(tangled_texts)) == classes_by_all_pairs(tangled_texts)
 
@@ -100,7 +101,7 @@ def test_odd_rows(odd):
 
 
 def test_one_row_of_each_class_stays_with_its_columns(spark, odd, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(near_duplicates, "_BROADCAST_ROWS", 0)
     long_copy = spark.createDataFrame([(50, edited(ODD_TEXTS[-1], 500, 1), "", "")], odd.schema)
     documents = odd.union(long_copy).withColumns({"key": F.lit(1), "row": F.lit(2)})
     kept = drop_near_duplicates(documents)
