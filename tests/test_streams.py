@@ -164,7 +164,8 @@ def test_a_hot_book_is_spread_over_the_state_partitions(spark, tmp_path, output)
     deliver(tmp_path, "pool_updates", 0, updates)
     deliver(tmp_path, "run_requests", 0, [(n, asked, n % 2, 1, None, 12) for n in range(10)])
 
-    job = StaleRequests(spark, output, within_hours=168, salts=40)
+    # Salts reach partitions by hash, so an even spread takes many more salts than partitions.
+    job = StaleRequests(spark, output, within_hours=168, salts=200)
     feeds = (stream_table(spark, tmp_path, name) for name in ("run_requests", "pool_updates"))
     pairs = job.catch_up(*feeds, state_partitions=10)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
