@@ -28,7 +28,8 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", seed: int =
     The shards' row counts are at most one apart, and the lower shards have the extra rows. The
     result depends on the rows and ``seed`` alone, not on how they are laid out or on retries:
     partitions are hashes of ``key``, and the permutations hashes of whole rows. ``rows`` is read
-    three times, twice for ``key`` only.
+    three times, twice for ``key`` only. Drawing the matrix takes time in the square of ``shards``,
+    which suits up to some thousands of them.
 
     Every row gets a place of its own, even if it is repeated or its key or any other column is
     null. Columns named ``shard`` or ``slot`` are replaced, and no rows give no rows.

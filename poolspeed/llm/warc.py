@@ -143,7 +143,8 @@ def assemble_captures(records: DataFrame, content: Column | str = "payload") ->
 
     A record stored twice counts once, and one claimed by several captures joins the lowest. A
     request or metadata record without a capture comes back with a null ``response``. Records of
-    other types, such as ``warcinfo``, and records without an id are no part of any capture.
+    other types, such as ``warcinfo``, and records without an id are no part of any capture. The
+    records of one capture, which a single fetch made, are held together in one task.
     """
     kind = F.col("record_type")
     answers = kind.isin("response", "revisit", "resource")
