@@ -33,7 +33,9 @@ class TextModel(NamedTuple):
 
     def log_odds(self, text: Column | str) -> Column:
         """The log-odds that a whole text is good, by its own features."""
-        return per_text(lambda texts: pa.array(text_features(texts) @ self.weights), "double", text)
+        odds = per_text(lambda texts: pa.array(text_features(texts) @ self.weights), "double", text)
+        # Were it nullable, a filter on it would first score every text just to test for null.
+        return F.coalesce(odds, F.lit(0.0))
 
 
 class _Priors(NamedTuple):

@@ -107,6 +107,13 @@ def test_without_bad_examples_everything_is_kept(spark, documents_of, labelled):
     assert drop_low_quality(documents, model, F.lit(None), F.lit(None)).count() == 9
 
 
+def test_the_filter_scores_each_text_once(spark, documents_of, plan_of):
+    documents = documents_of([prose(seed, 9) for seed in range(5)])
+    model = fit_text_model(documents, spark.createDataFrame([(0, 1), (1, 0)], LABELS))
+    plan = plan_of(drop_low_quality(documents, model, F.lit("host"), F.lit("path")))
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_no_rows(spark, no_documents):
     model = fit_text_model(no_documents, spark.createDataFrame([(1, 1)], LABELS))
     assert classify_quality(no_documents, model, **SITES).collect() == []
