@@ -174,3 +174,14 @@ def test_a_hot_book_is_spread_over_the_state_partitions(spark, tmp_path, output)
     assert len(sizes) >= 8 and max(sizes) < sum(sizes) / 4
     with pytest.raises(ValueError, match="was started with"):
         StaleRequests(spark, output, within_hours=168, salts=8)
+
+
+def test_ids_too_large_for_a_double_pass_through_the_state_unchanged(spark, tmp_path, output):
+    huge = 2**62 + 1
+    reports = [
+        (month, pool, 1, MONTHS[month], SEPTEMBER, 40, 0.06, Decimal(1000), Decimal(0), prepaid)
+        for pool, prepaid in [(huge, Decimal(100)), *((1000 * n, Decimal(0)) for n in range(60))]
+        for month in range(3)
+    ]
+    deliver(tmp_path, "remittances", 0, reports)
+    assert streams.stream_speed_alerts(spark, str(tmp_path), output).first().pool_id == huge
