@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +11,8 @@ from poolspeed.sources.shared_folder import new_output
 ROWS_PER_SALT = 20_000
 # Any further key holds under 1/256 of the rows, and adaptive execution splits it if need be.
 _SALTED_KEYS = 256
+# A table of a few short fields a row is broadcast up to this many rows, and otherwise shuffled.
+_BROADCAST_ROWS = 250_000
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
@@ -24,6 +27,11 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def as_join_side(narrow: DataFrame) -> DataFrame:
+    """A stored table, broadcast if it is short. Otherwise Spark splits the join's hot keys."""
+    return F.broadcast(narrow) if narrow.count() <= _BROADCAST_ROWS else narrow
+
+
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` evaluated once however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]
@@ -73,20 +81,49 @@ def join_salted(
 
 
 def number_by_slices(
-    rows: DataFrame, group: str, order: str, name: str, counted: DataFrame | None = None
+    rows: DataFrame,
+    group: str,
+    order: str,
+    name: str,
+    counted: DataFrame | None = None,
+    size: Column | int = 1,
 ) -> DataFrame:
     """Number each ``group``'s rows from 0, by their ``slice`` column and then by ``order``.
 
     Each slice is sorted on its own and shifted by the sizes of those before it, so no task sees a
     whole group. ``counted`` may be a cheaper table with the same groups and slices. Neither
-    column may be null.
+    column may be null. A row takes up ``size`` numbers, and is given the first of them.
     """
-    sizes = (rows if counted is None else counted).groupBy(group, "slice").count()
+    size = F.lit(size)
+    slices = (rows if counted is None else counted).groupBy(group, "slice")
+    sizes = slices.agg(F.sum(size).alias("count"))
     ahead = F.sum("count").over(Window.partitionBy(group).orderBy("slice")) - F.col("count")
-    in_slice = F.row_number().over(Window.partitionBy(group, "slice").orderBy(order))
+    in_order = Window.partitionBy(group, "slice").orderBy(order)
+    in_slice = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - size
     return (
         rows.withColumn(name, in_slice)
         .join(sizes.select(group, "slice", ahead.alias("ahead")), [group, "slice"])
-        .withColumn(name, F.col("ahead") + F.col(name) - 1)
+        .withColumn(name, F.col("ahead") + F.col(name))
         .drop("slice", "ahead")
     )
+
+
+def with_stored_position(rows: DataFrame) -> DataFrame:
+    """Add each row's ``position``, from 0, in the order in which its Parquet table was written.
+
+    Spark reads the largest files first, so a sorted table loses its order unless it is numbered.
+    One length per file passes through one task. Rows that are not read from a Parquet table have
+    no such order and get a null. A column named ``position`` is replaced.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+        file, index = origin["file_path"].alias("file"), origin["row_index"].alias("index")
+        located = rows.select(F.struct("*").alias("row"), file, index)
+    except AnalysisException:
+        return rows.withColumn("position", F.lit(None).cast("bigint"))
+    lengths = located.groupBy("file").agg((F.max("index") + 1).alias("length"))
+    # Part numbers outgrow their five digits, so the shorter names come first.
+    ahead = F.sum("length").over(Window.orderBy(F.length("file"), "file")) - F.col("length")
+    starts = stored(lengths.select("file", ahead.alias("start")), "file-starts")
+    placed = located.join(as_join_side(starts), "file")
+    return unwrap(placed.withColumn("position", F.col("start") + F.col("index")), "position")

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolspeed.llm.components import connected_components
-from poolspeed.llm.frames import join_salted, stored
+from poolspeed.llm.frames import as_join_side, join_salted, stored
 from poolspeed.llm.kernels.order_minhash import BandHasher, aligns, with_occurrence_labels
 from poolspeed.llm.kernels.ragged import Ragged, from_binary
 from poolspeed.llm.kernels.words import shingles, split_words
@@ -35,8 +35,6 @@ from poolspeed.llm.tasks import per_text
 
 # Pivots per bucket and pass. Up to 1,000, Spark picks them within each task before it shuffles.
 _FEW_PIVOTS, _MANY_PIVOTS = 16, 512
-# A table of a few numbers a row is broadcast up to this many rows, and otherwise shuffled.
-_BROADCAST_ROWS = 250_000
 _ROUNDING = 1e-6
 _SKETCH = "struct<digest binary, length int, buckets array<bigint>>"
 
@@ -86,14 +84,14 @@ def drop_near_duplicates(documents: DataFrame, method: OrderMinHash | None = Non
     verdicts = by_key.agg(F.max("kept").alias("some_kept"), F.min("kept").alias("all_kept"))
     dropped = stored(verdicts.where("NOT all_kept"), "dropped")
     rows = documents.select(F.struct("*").alias("row"), _row_key())
-    others = rows.join(_as_join_side(dropped.select("key")), "key", "anti")
+    others = rows.join(as_join_side(dropped.select("key")), "key", "anti")
 
     # Rows with the same id and text share a key, so one of them must be picked after the join.
     repeated = dropped.where("some_kept").select("key")
     if repeated.isEmpty():
         return others.select("row.*")
     first = F.row_number().over(Window.partitionBy("key").orderBy(F.col("row").cast("string")))
-    copies = rows.join(_as_join_side(repeated), "key").withColumn("nth", first)
+    copies = rows.join(as_join_side(repeated), "key").withColumn("nth", first)
     return others.select("row.*").union(copies.where("nth = 1").select("row.*"))
 
 
@@ -105,16 +103,16 @@ def _classify(documents: DataFrame, method: OrderMinHash) -> DataFrame:
 
     by_words = sketches.groupBy("digest").agg(F.min("row").alias("node"), F.count("*").alias("n"))
     copies = stored(by_words.where("n > 1"), "copies")
-    rows = join_salted(sketches, _as_join_side(copies), "digest", "n", F.col("row"))
+    rows = join_salted(sketches, as_join_side(copies), "digest", "n", F.col("row"))
     rows = rows.withColumn("node", F.coalesce("node", "row"))
     roots = _link(texts, rows.where("row = node"), method)
 
-    rooted = rows.select("key", "row", "node").join(_as_join_side(roots), "node", "left")
+    rooted = rows.select("key", "row", "node").join(as_join_side(roots), "node", "left")
     rooted = stored(rooted.select("key", "row", F.coalesce("root", "node").alias("root")), "rooted")
     precedence = F.struct(F.isnull("key.doc_id"), "key", "row")
     by_root = rooted.groupBy("root").agg(F.min(precedence).alias("first"), F.count("*").alias("n"))
     classes = stored(by_root.where("n > 1"), "classes")
-    return join_salted(rooted, _as_join_side(classes), "root", "n", F.col("row")).select(
+    return join_salted(rooted, as_join_side(classes), "root", "n", F.col("row")).select(
         "key",
         F.coalesce("first.key", "key")["doc_id"].alias("class_id"),
         F.coalesce("n", F.lit(1)).alias("class_size"),
@@ -125,9 +123,9 @@ def _classify(documents: DataFrame, method: OrderMinHash) -> DataFrame:
 def _link(texts: DataFrame, nodes: DataFrame, method: OrderMinHash) -> DataFrame:
     """The ``root`` of every ``node`` that is linked to a lower one."""
     members = _shared_buckets(nodes)
-    in_a_bucket = _as_join_side(members.select("node"))
+    in_a_bucket = as_join_side(members.select("node"))
     wanted = stored(nodes.select("key", "node").join(in_a_bucket, "node", "semi"), "candidates")
-    hashed = texts.join(_as_join_side(wanted), "key").select(
+    hashed = texts.join(as_join_side(wanted), "key").select(
         "node", per_text(_word_hashes, "binary", "text").alias("words")
     )
     words = stored(hashed.dropDuplicates(["node"]), "words")
@@ -137,7 +135,7 @@ def _link(texts: DataFrame, nodes: DataFrame, method: OrderMinHash) -> DataFrame
     for step, pivot_count in enumerate(chain([1, _FEW_PIVOTS], repeat(_MANY_PIVOTS))):
         if members.isEmpty():
             return roots
-        pivots = _as_join_side(stored(_pivots(members, pivot_count), "pivots"))
+        pivots = as_join_side(stored(_pivots(members, pivot_count), "pivots"))
         pairs = _pairs(members, pivots, method).join(unlike, ["pivot", "node"], "anti")
         verdicts = stored(_verify(pairs, words, method), "alignments")
         unlike = unlike.union(verdicts.where("NOT similar").drop("similar"))
@@ -146,7 +144,7 @@ def _link(texts: DataFrame, nodes: DataFrame, method: OrderMinHash) -> DataFrame
             roots = connected_components(roots.union(links))
 
         rest = members.join(pivots, ["bucket", "node"], "anti").drop("root")
-        rest = rest.join(_as_join_side(roots), "node", "left")
+        rest = rest.join(as_join_side(roots), "node", "left")
         members = stored(_unsettled(rest.withColumn("root", F.coalesce("root", "node"))), "members")
         if step == 0 and not members.isEmpty():
             members = _regroup_by_rare_kmers(members, words, method)
@@ -168,7 +166,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 def _in_shared_buckets(entries: DataFrame) -> DataFrame:
     """The entries that are not alone in their bucket, with its ``count``."""
     sizes = stored(entries.groupBy("bucket").count().where("count > 1"), "buckets")
-    counted = join_salted(entries, _as_join_side(sizes), "bucket", "count", F.col("node"))
+    counted = join_salted(entries, as_join_side(sizes), "bucket", "count", F.col("node"))
     return counted.dropna(subset="count")
 
 
@@ -208,7 +206,7 @@ def _unsettled(members: DataFrame) -> DataFrame:
     )
     return (
         members.drop("shortest")
-        .join(_as_join_side(stored(buckets.where("open"), "open-buckets")), "bucket")
+        .join(as_join_side(stored(buckets.where("open"), "open-buckets")), "bucket")
         .withColumn("may_pivot", F.col("root") != F.col("main_root"))
         .drop("open", "main_root")
     )
@@ -222,7 +220,7 @@ def _regroup_by_rare_kmers(members: DataFrame, words: DataFrame, method: OrderMi
     only the buckets of k-mers for which that number is high enough.
     """
     traits = members.select("node", "length", "centrality", "root")
-    nodes = _as_join_side(stored(traits.distinct(), "unsettled"))
+    nodes = as_join_side(stored(traits.distinct(), "unsettled"))
     labelled = per_text(partial(_labelled_kmers, method), "array<bigint>", "words")
     kmers = words.join(nodes, "node", "semi").select("node", labelled.alias("kmers"))
     shared = _in_shared_buckets(kmers.select("node", F.explode_outer("kmers").alias("bucket")))
@@ -241,11 +239,6 @@ def _row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
 
 
-def _as_join_side(narrow: DataFrame) -> DataFrame:
-    """A stored table, broadcast if it is short. Otherwise Spark splits the join's hot keys."""
-    return F.broadcast(narrow) if narrow.count() <= _BROADCAST_ROWS else narrow
-
-
 def _short_hashes(words: Ragged) -> Ragged:
     return Ragged(words.values.astype(np.uint32), words.bounds)
 

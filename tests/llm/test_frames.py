@@ -3,8 +3,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from poolspeed.llm import frames
 from poolspeed.llm.components import connected_components
-from poolspeed.llm.frames import join_salted, stored
+from poolspeed.llm.frames import join_salted, stored, with_stored_position
 from tests.llm.samples import lowest_in_component
 
 
@@ -26,6 +27,24 @@ def test_stored_rows_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_a_sorted_table_is_numbered_in_its_order(spark, setting, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(frames, "_BROADCAST_ROWS", broadcast_rows)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.files.maxRecordsPerFile", "70")
+    clashing = {name: F.lit("mine") for name in ("_metadata", "file", "index", "start", "position")}
+    growing = spark.range(900, numPartitions=5).withColumn("text", F.repeat(F.lit("x"), "id"))
+    table = stored(growing.withColumns(clashing), "sorted")
+    rows = with_stored_position(table).collect()
+    assert sorted((row.position, row.id) for row in rows) == [(n, n) for n in range(900)]
+    assert {row[2:-1] for row in rows} == {("mine",) * 4}
+
+
+def test_rows_that_were_never_stored_have_no_position(spark, no_documents):
+    assert with_stored_position(spark.range(2)).collect() == [(0, None), (1, None)]
+    assert with_stored_position(stored(no_documents, "none")).collect() == []
+
+
 @pytest.mark.parametrize("links_per_task", [20, 10**6])
 def test_components_of_a_long_path_a_hub_and_a_random_graph(spark, setting, links_per_task):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "10")

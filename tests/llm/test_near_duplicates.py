@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from poolspeed.llm import near_duplicates, queries
+from poolspeed.llm import frames, near_duplicates, queries
 from poolspeed.llm.kernels.order_minhash import BandHasher, aligns
 from poolspeed.llm.near_duplicates import OrderMinHash, drop_near_duplicates, near_duplicate_classes
 from tests.llm.samples import ODD_TEXTS, edited, lowest_in_component, prose, shingles_of
@@ -55,7 +55,7 @@ def tangled_texts():
 
 
 def test_classes_equal_those_from_all_pairs(documents_of, tangled_texts, setting, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(frames, "_BROADCAST_ROWS", 0)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert classes_found(documents_of(tangled_texts)) == classes_by_all_pairs(tangled_texts)
 
@@ -101,7 +101,7 @@ def test_odd_rows(odd):
 
 
 def test_one_row_of_each_class_stays_with_its_columns(spark, odd, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(frames, "_BROADCAST_ROWS", 0)
     long_copy = spark.createDataFrame([(50, edited(ODD_TEXTS[-1], 500, 1), "", "")], odd.schema)
     documents = odd.union(long_copy).withColumns({"key": F.lit(1), "row": F.lit(2)})
     kept = drop_near_duplicates(documents)
