@@ -5,7 +5,7 @@ and due by slot ceil((k + 1) / w), and every slot goes to the released block tha
 Every prefix of the mixture then holds each source's share to within less than one block.
 
 Weights are whole numbers of slots in a period, after which the schedule repeats. So one bounded
-period is worked out, and each document finds its slot from its rank within its source.
+period is worked out, and each document finds its slot from its offset within its source.
 """
 
 import heapq
@@ -14,10 +14,10 @@ from collections.abc import Callable, Iterator, Mapping
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from poolspeed.functions.columns import floor_div
+from poolspeed.functions.columns import as_column, floor_div
 from poolspeed.llm.frames import number_by_slices, row_hash, unwrap
 from poolspeed.sources.tables import few_rows
 
@@ -50,17 +50,23 @@ def tempered_weights(sizes: Mapping[str | None, int]) -> Weights:
 def schedule_sources(
     documents: DataFrame,
     weights: Weights | Callable[[Mapping[str | None, int]], Weights] = tempered_weights,
-    block_docs: int = 8,
+    block_size: int = 8,
     seed: int = 0,
+    size: Column | str | None = None,
 ) -> DataFrame:
     """Add every document's place in the mixture of the values of its ``source`` column.
 
     ``weights`` maps sources to weights of any scale, or makes such a map from their numbers of
     blocks. Documents are shuffled by ``seed`` within their source and cut into blocks of
-    ``block_docs``. The columns added are ``target_weight``, ``block``, its ``release``,
+    ``block_size``. The columns added are ``target_weight``, ``block``, its ``release``,
     ``deadline`` and ``slot``, the document's ``position``, and ``selected``. The mixture ends when
     a source runs out, so nothing is repeated; documents placed after that are not ``selected``.
 
+    Blocks, positions and weights count documents, or else the units of ``size``, such as a column
+    of token counts. A document then belongs to the block in which it starts and may run on through
+    its source's next blocks, so a mixture of whole documents can be ahead by the rest of one per
+    source. A size that is null or below 1 counts as 1.
+
     Weights are exact if they fit a period of ``MAX_PERIOD`` slots, and are otherwise rounded down
     to it. A source too light for one slot gets one all the same, but leaves it empty once it runs
     out instead of ending the mixture. More sources than ``MAX_PERIOD`` are refused.
@@ -70,18 +76,19 @@ def schedule_sources(
     ignored. Repeated rows and rows with a null ``doc_id`` each get a place, and texts play no
     part. Other columns pass through, except that those named like a result are replaced.
     """
-    placed = _place(documents, weights, block_docs, seed)
+    placed = _place(documents, weights, block_size, seed, size)
     return unwrap(placed, *placed.drop("row").columns)
 
 
 def mix_sources(
     documents: DataFrame,
     weights: Weights | Callable[[Mapping[str | None, int]], Weights] = tempered_weights,
-    block_docs: int = 8,
+    block_size: int = 8,
     seed: int = 0,
+    size: Column | str | None = None,
 ) -> DataFrame:
     """The rows that :func:`schedule_sources` selects, untouched and in the mixture's order."""
-    placed = _place(documents, weights, block_docs, seed)
+    placed = _place(documents, weights, block_size, seed, size)
     return placed.where("selected").orderBy("position").select("row.*")
 
 
@@ -100,36 +107,41 @@ def pfair_period(quotas: list[int]) -> Iterator[Turn]:
         heapq.heappush(waiting, ((turn + 1) * period // quotas[source_no], source_no, turn + 1))
 
 
-def _place(documents: DataFrame, weights, block_docs: int, seed: int) -> DataFrame:
-    if block_docs < 1:
-        raise ValueError("a block needs at least one document")
+def _place(
+    documents: DataFrame, weights, block_size: int, seed: int, size: Column | str | None
+) -> DataFrame:
+    if block_size < 1:
+        raise ValueError("block_size must be at least 1")
+    units = F.lit(1) if size is None else F.greatest(as_column(size).try_cast("bigint"), F.lit(1))
     spark = documents.sparkSession
     rows = documents.select(
         F.struct("*").alias("row"),
         F.col("source").cast("string"),
         "doc_id",
+        units.alias("units"),
         row_hash(documents, seed).alias("luck"),
     )
-    sizes = dict(rows.groupBy("source").count().orderBy("source").take(MAX_PERIOD + 1))
-    if len(sizes) > MAX_PERIOD:
+    by_source = rows.groupBy("source").agg(F.count("*"), F.sum("units"))
+    totals = by_source.orderBy("source").take(MAX_PERIOD + 1)
+    if len(totals) > MAX_PERIOD:
         raise ValueError(f"more than {MAX_PERIOD} sources cannot be mixed; group them first")
-    blocks = {source: -(-size // block_docs) for source, size in sizes.items()}
+    blocks = {source: -(-total // block_size) for source, _, total in totals}
     weights = weights(blocks) if callable(weights) else weights
-    shares = _shares([weights.get(source, 0) for source in sizes])
+    shares = _shares([weights.get(source, 0) for source in blocks])
     quotas = [max(1, math.floor(share)) if share else 0 for share in shares]
     period, turns = max(sum(quotas), 1), list(pfair_period(quotas))
     end = _first_unfilled_slot(turns, quotas, shares, list(blocks.values()))
 
     listed = [
-        (source, source_no, quotas[source_no], min(-(-size // _ROWS_PER_SLICE), _MOST_SLICES))
-        for source_no, (source, size) in enumerate(sizes.items())
+        (source, source_no, quotas[source_no], min(-(-count // _ROWS_PER_SLICE), _MOST_SLICES))
+        for source_no, (source, count, _) in enumerate(totals)
     ]
     sources = few_rows(spark, listed, "name string, source_no int, quota bigint, slices int")
     sliced = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
     sliced = sliced.withColumn("slice", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), "slices"))
-    ranked = number_by_slices(sliced, "source_no", "luck", "rank")
+    ranked = number_by_slices(sliced, "source_no", "luck", "offset", size=F.col("units"))
 
-    quota, block = F.nullif("quota", F.lit(0)), floor_div(F.col("rank"), block_docs)
+    quota, block = F.nullif("quota", F.lit(0)), floor_div(F.col("offset"), block_size)
     timetable = few_rows(spark, turns, ", ".join(f"{name} int" for name in Turn._fields))
     timed = ranked.withColumn("turn", block % quota).join(
         F.broadcast(timetable), ["source_no", "turn"], "left"
@@ -141,7 +153,7 @@ def _place(documents: DataFrame, weights, block_docs: int, seed: int) -> DataFra
         (F.col("quota") / period).alias("target_weight"),
         block.alias("block"),
         *((elapsed + F.col(name)).alias(name) for name in ("release", "deadline", "slot")),
-        (slot * block_docs + F.col("rank") % block_docs).alias("position"),
+        (slot * block_size + F.col("offset") % block_size).alias("position"),
         F.coalesce(slot < end, F.lit(False)).alias("selected"),
     )
 

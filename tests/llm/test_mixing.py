@@ -39,7 +39,7 @@ def test_any_weights_are_met_within_their_windows(quotas):
 def test_the_mixture_keeps_its_weights_until_a_source_runs_out(spark):
     documents = corpus(spark, {"web": 3000, "books": 400, None: 500, "spam": 50})
     weights = {"web": 0.5, "books": 0.2, None: 0.3}
-    placed = schedule_sources(documents, weights | {"absent": 9}, block_docs=4)
+    placed = schedule_sources(documents, weights | {"absent": 9}, block_size=4)
     assert_pfair(sources_by_slot(placed), {"web": 5, "books": 2, None: 3})
 
     rows = placed.collect()
@@ -52,6 +52,33 @@ def test_the_mixture_keeps_its_weights_until_a_source_runs_out(spark):
     assert {(row.slot, row.selected) for row in rows if row.source == "spam"} == {(None, False)}
 
 
+def test_weights_can_count_tokens_instead_of_documents(spark):
+    longest, weights, block = {"posts": 20, "books": 900}, {"posts": 3, "books": 1}, 64
+    limit = F.when(F.col("source") == "posts", longest["posts"]).otherwise(longest["books"])
+    documents = corpus(spark, {"posts": 4000, "books": 300})
+    documents = documents.withColumn("n_tokens", F.pmod(F.xxhash64("doc_id"), limit) + 1)
+    placed = schedule_sources(documents, weights, block, size="n_tokens")
+    rows = placed.where("selected").orderBy("position").collect()
+
+    served = Counter()
+    for row in rows:
+        assert divmod(served[row.source], block) == (row.block, row.position - row.slot * block)
+        assert abs(served[row.source] - row.target_weight * row.position) < block
+        served[row.source] += row.n_tokens
+    assert Counter(row.source for row in rows)["posts"] == 4000
+    assert -block < served["books"] - served["posts"] / 3 < 2 * block + longest["books"]
+    mixed = mix_sources(documents, weights, block, size="n_tokens")
+    assert mixed.collect() == [row[:3] for row in rows]
+
+
+def test_unusable_sizes_count_as_one(spark):
+    sizes = [None, 0.0, -4.0, float("nan"), 1.0]
+    rows = [(doc_id, "only", size) for doc_id, size in enumerate(sizes)] * 2
+    documents = spark.createDataFrame(rows, "doc_id bigint, source string, size double")
+    placed = schedule_sources(documents, block_size=3, size="size").collect()
+    assert sorted(row.position for row in placed) == list(range(len(rows)))
+
+
 def test_default_weights_temper_a_dominant_source_and_use_up_the_others(spark):
     sizes = {"hot": 6400, "b": 800, "c": 500, "d": 299, "tiny": 1}
     taken = Counter(row.source for row in mix_sources(corpus(spark, sizes)).collect())
@@ -62,7 +89,7 @@ def test_default_weights_temper_a_dominant_source_and_use_up_the_others(spark):
 def test_a_source_too_light_for_a_slot_does_not_end_the_mixture(spark):
     source = F.when(F.col("id") == 0, "light").otherwise("heavy").alias("source")
     documents = spark.range(150_000).select(F.col("id").alias("doc_id"), source)
-    assert mix_sources(documents, {"heavy": 1e7, "light": 1}, block_docs=1).count() == 150_000
+    assert mix_sources(documents, {"heavy": 1e7, "light": 1}, block_size=1).count() == 150_000
 
 
 def test_mixed_rows_come_in_an_order_that_only_the_seed_changes(spark):
@@ -74,8 +101,9 @@ def test_mixed_rows_come_in_an_order_that_only_the_seed_changes(spark):
 
 
 def test_odd_rows_clashing_columns_and_no_rows(odd, no_documents):
-    documents = odd.withColumns({name: F.lit("mine") for name in ("slot", "rank", "name")})
-    rows = schedule_sources(documents, block_docs=1).collect()
+    clashing = "slot", "rank", "name", "offset", "units"
+    documents = odd.withColumns({name: F.lit("mine") for name in clashing})
+    rows = schedule_sources(documents, block_size=1).collect()
     assert Counter(row[:4] for row in rows) == Counter(odd.collect())
     assert len({row.slot for row in rows}) == len(rows)
     assert {row.slot for row in mix_sources(documents).collect()} == {"mine"}
