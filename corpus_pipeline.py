@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from poolspeed.llm import bpe, mixing, near_duplicates, quality, repetition
 from poolspeed.llm.files import vocabulary_file
-from poolspeed.llm.frames import stored
+from poolspeed.llm.frames import stored, with_stored_position
 from poolspeed.llm.queries import RANKS_FILE, SITE_COLUMNS, read_corpus_table
 
 
@@ -36,8 +36,13 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by ``token_ids``, ``n_tokens``, and whether it ``decodes_exactly``."""
-    encoded = bpe.encode_texts(docs, vocabulary_file(RANKS_FILE), with_decoded=True)
+    """Replace each text by ``token_ids``, ``n_tokens``, and whether it ``decodes_exactly``.
+
+    ``position`` is the document's place in the stored mixture, and so the order to train in. It is
+    null if ``docs`` is not read from a Parquet table.
+    """
+    in_order = with_stored_position(docs)
+    encoded = bpe.encode_texts(in_order, vocabulary_file(RANKS_FILE), with_decoded=True)
     results = {
         "n_tokens": F.size("token_ids").cast("bigint"),
         "decodes_exactly": F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary"),
