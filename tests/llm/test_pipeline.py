@@ -5,6 +5,7 @@ import corpus_pipeline
 from poolspeed.llm.bpe import decode_ids
 from poolspeed.llm.files import vocabulary_file
 from poolspeed.llm.frames import stored
+from poolspeed.llm.mixing import schedule_sources
 from poolspeed.llm.queries import RANKS_FILE, read_corpus_table
 from tests.llm.samples import SCHEMA, edited, prose
 
@@ -47,6 +48,17 @@ def test_each_stage_takes_odd_rows_and_no_rows(spark, tmp_path, odd, no_document
     assert stage(spark, no_documents, folder).collect() == []
 
 
+def test_the_token_ids_keep_the_order_of_the_mixture(spark, sample_dir, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = read_corpus_table(spark, sample_dir, "documents")
+    scheduled = schedule_sources(docs).where("selected").orderBy("position").select("doc_id")
+    for name, stage in corpus_pipeline.STAGES[-2:]:
+        docs = stored(stage(spark, docs, sample_dir), name)
+        assert len(docs.inputFiles()) > 1
+    expected = [(position, row.doc_id) for position, row in enumerate(scheduled.collect())]
+    assert sorted(docs.select("position", "doc_id").collect()) == expected
+
+
 def test_the_result_decodes_to_distinct_documents_of_the_input(spark, sample_dir):
     encoded = corpus_pipeline.run(spark, sample_dir)
     rows = decode_ids(encoded, vocabulary_file(RANKS_FILE)).collect()
