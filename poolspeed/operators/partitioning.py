@@ -10,7 +10,7 @@ lost task is run again, and its row would then be sent to another partition.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _GROWN_BYTES_PER_TASK = 512 << 20
@@ -18,6 +18,9 @@ _GROWN_BYTES_PER_TASK = 512 << 20
 _MOST_GROWN_BYTES = 8 << 30
 _MAX_TASKS = 200_000
 _UNKNOWN_SIZE = 1 << 62
+_ROWS_PER_SALT = 20_000
+# Any further key holds under 1/256 of the rows, and adaptive execution splits it if need be.
+_SALTED_KEYS = 256
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -71,6 +74,30 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
     return rows.join(summary.hint("rebalance"), key, how)
 
 
+def join_salted(
+    rows: DataFrame,
+    summary: DataFrame,
+    key: str,
+    count: str,
+    spread_by: Column,
+    how: str = "left",
+) -> DataFrame:
+    """Join ``rows`` to a ``summary`` that has one row, with a ``count``, per ``key``.
+
+    The rows of a heavy key are dealt by ``spread_by`` into parts of bounded size, and only that
+    key's summary row is repeated for each part. The summary is read twice, so it should be stored
+    or cheap to compute.
+    """
+    heavy = summary.where(F.col(count) > _ROWS_PER_SALT).orderBy(F.desc(count), key)
+    salts = F.lit(1)
+    if found := heavy.select(key, F.ceil(F.col(count) / _ROWS_PER_SALT)).take(_SALTED_KEYS):
+        by_key = F.create_map(*(F.lit(value) for pair in found for value in pair))
+        salts = F.coalesce(F.try_element_at(by_key, F.col(key)), salts)
+    dealt = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+    repeated = summary.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [key, "salt"], how).drop("salt")
+
+
 def _scan_is_fine_enough(rows: DataFrame, growth: float) -> bool:
     spark = rows.sparkSession
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()

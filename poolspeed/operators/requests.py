@@ -8,7 +8,7 @@ from poolspeed.functions.columns import MICROS_PER_HOUR, MICROS_PER_SECOND, floo
 from poolspeed.functions.rules import Rule, all_hold, fails, first_broken
 from poolspeed.models import ConfiguredModel
 from poolspeed.operators.configs import MODEL_COLUMNS, config_rules, conform_configs, is_rate_driven
-from poolspeed.operators.partitioning import join_summary
+from poolspeed.operators.partitioning import join_salted, join_summary
 from poolspeed.operators.projection import monthly_speeds
 from poolspeed.operators.scenarios import months_covered
 from poolspeed.operators.sweep import block_of, every_block
@@ -60,22 +60,26 @@ def project_requests(
     """The stamped monthly speeds of requests that passed ``check_requests``.
 
     A book's requests and pools are both cut into blocks, so a book that is large, popular or both
-    turns into many tiles of bounded size, dealt out over ``tasks``.
+    turns into many tiles of bounded size, dealt out over ``tasks``. Such a book is also salted in
+    the joins that tell its rows how many blocks it has.
     """
     books = accepted.groupBy("book_id").agg(
+        F.count("*").alias("book_requests"),
+        F.max("n_pools").alias("book_pools"),
         F.ceil(F.count("*") / _REQUESTS_PER_TILE).alias("request_blocks"),
         F.ceil(F.max("n_pools") / _POOLS_PER_TILE).alias("pool_blocks"),
     )
     runs = (
-        join_summary(accepted, books, "book_id")
+        join_salted(accepted, books, "book_id", "book_requests", F.col("request_id"), "inner")
         .withColumn("scenario_id", F.when(is_rate_driven(), F.col("scenario_id")))
         .join(scenarios.select("scenario_id", "mortgage_rate"), "scenario_id", "left")
         .withColumn("mortgage_rate", F.slice("mortgage_rate", 1, F.col("horizon")))
         .withColumn("request_block", block_of(["request_id"], F.col("request_blocks")))
         .withColumn("pool_block", every_block(F.col("pool_blocks")))
     )
+    usable = valid_pools(pools, needs_scenario=True).select("book_id", "pool_id", "age", "wac")
     members = (
-        join_summary(valid_pools(pools, needs_scenario=True), books, "book_id")
+        join_salted(usable, books, "book_id", "book_pools", F.col("pool_id"), "inner")
         .withColumn("pool_block", block_of(["pool_id"], F.col("pool_blocks")))
         .withColumn("request_block", every_block(F.col("request_blocks")))
         .select(*_TILE, "pool_id", "age", "wac")

@@ -20,7 +20,7 @@ from poolspeed.jobs.projections import store_model_sweep, store_projection
 from poolspeed.jobs.registry import merge_into_registry
 from poolspeed.jobs.requests import run_requests
 from poolspeed.jobs.summaries import store_realized_speeds
-from poolspeed.operators import requests
+from poolspeed.operators import partitioning, requests
 from poolspeed.operators.audit import diff_runs
 from poolspeed.plans import audit, projections, runoff
 from poolspeed.plans.catalog import equivalent_sql, standard_runs
@@ -158,6 +158,7 @@ def test_requests_run_exactly_once_across_waves_and_stops(
 ):
     monkeypatch.setattr(requests, "_REQUESTS_PER_TILE", 4)
     monkeypatch.setattr(requests, "_POOLS_PER_TILE", 5)
+    monkeypatch.setattr(partitioning, "_ROWS_PER_SALT", 7)
     job = (*map(table, ["run_requests", "model_configs", "scenarios", "pools"]), output)
     with stopped_before_commit("ledger", 2):
         run_requests(*job, values_per_wave=40_000)

@@ -18,9 +18,10 @@ from poolspeed import (
     project_paths,
     psa,
 )
+from poolspeed.operators import partitioning
 from poolspeed.operators.cashflows import AMOUNTS
 from poolspeed.operators.ordering import order_statistics, rank_descending, slice_number
-from poolspeed.operators.partitioning import cluster, join_summary, spread, task_count
+from poolspeed.operators.partitioning import cluster, join_salted, join_summary, spread, task_count
 from poolspeed.operators.sweep import Cases, tiles
 from poolspeed.plans import projections, runoff
 from poolspeed.plans.catalog import standard_runs
@@ -194,3 +195,17 @@ def test_ties_share_a_rank_and_nulls_have_none(skewed):
     rows = skewed.withColumn("value", F.nullif("value", F.lit(5)))
     ranked = rank_descending(rows, F.col("value"), "place").toPandas()
     assert ranked.place.equals(ranked.value.rank(method="min", ascending=False))
+
+
+def test_salting_spreads_a_key_with_a_third_of_the_rows(spark, setting, monkeypatch):
+    monkeypatch.setattr(partitioning, "_ROWS_PER_SALT", 50)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.enabled", "false")
+    setting("spark.sql.shuffle.partitions", "20")
+    key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") > 1, F.col("id") % 500)
+    rows = spark.range(9000).withColumn("key", key)
+    summary = rows.where("key != 7").groupBy("key").count()
+    joined = join_salted(rows, summary, "key", "count", F.col("id"))
+    assert set(joined.collect()) == set(rows.join(summary, "key", "left").collect())
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 9000 and max(sizes) < 900
