@@ -1,4 +1,4 @@
-"""DataFrame steps that several operators share: durable intermediates and skew-proof joins."""
+"""DataFrame steps that several operators share: durable intermediates and row numbering."""
 
 from collections.abc import Callable
 
@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 
 from poolspeed.sources.shared_folder import new_output
 
-ROWS_PER_SALT = 20_000
-# Any further key holds under 1/256 of the rows, and adaptive execution splits it if need be.
-_SALTED_KEYS = 256
 # A table of a few short fields a row is broadcast up to this many rows, and otherwise shuffled.
 _BROADCAST_ROWS = 250_000
 
@@ -57,29 +54,6 @@ def row_hash(rows: DataFrame, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *(hashable(name, kind) for name, kind in rows.dtypes))
 
 
-def join_salted(
-    rows: DataFrame,
-    summary: DataFrame,
-    key: str,
-    count: str,
-    spread_by: Column,
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
-    """Left-join ``rows`` to a stored ``summary`` that has one row, with a ``count``, per ``key``.
-
-    The rows of a heavy key are dealt by ``spread_by`` into parts of about ``rows_per_salt``, and
-    only that key's summary row is repeated for each part.
-    """
-    heavy = summary.where(F.col(count) > rows_per_salt).orderBy(F.desc(count), key)
-    salts = F.lit(1)
-    if found := heavy.select(key, F.ceil(F.col(count) / rows_per_salt)).take(_SALTED_KEYS):
-        by_key = F.create_map(*(F.lit(value) for pair in found for value in pair))
-        salts = F.coalesce(F.try_element_at(by_key, F.col(key)), salts)
-    dealt = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
-    repeated = summary.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated, [key, "salt"], "left").drop("salt")
-
-
 def number_by_slices(
     rows: DataFrame,
     group: str,

@@ -27,11 +27,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolspeed.llm.components import connected_components
-from poolspeed.llm.frames import as_join_side, join_salted, stored
+from poolspeed.llm.frames import as_join_side, stored
 from poolspeed.llm.kernels.order_minhash import BandHasher, aligns, with_occurrence_labels
 from poolspeed.llm.kernels.ragged import Ragged, from_binary
 from poolspeed.llm.kernels.words import shingles, split_words
 from poolspeed.llm.tasks import per_text
+from poolspeed.operators.partitioning import join_salted
 
 # Pivots per bucket and pass. Up to 1,000, Spark picks them within each task before it shuffles.
 _FEW_PIVOTS, _MANY_PIVOTS = 16, 512

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolspeed.functions.columns import as_column, clipped
-from poolspeed.llm.frames import join_salted, row_hash, stored, unwrap
+from poolspeed.llm.frames import row_hash, stored, unwrap
 from poolspeed.llm.kernels.text_model import FEATURES, fit_logistic, text_features
 from poolspeed.llm.tasks import per_text
+from poolspeed.operators.partitioning import join_salted
 
 # A site's prior is worth this many documents at least, when sites differ widely, and at most.
 _STRENGTH_RANGE = (2.0, 1e6)

@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolspeed.llm.files import empty_folder, open_stream, publish
-from poolspeed.llm.frames import bound, join_salted, stored
+from poolspeed.llm.frames import bound, stored
 from poolspeed.llm.tasks import limit_arrow_batches
-from poolspeed.operators.partitioning import join_summary
+from poolspeed.operators.partitioning import join_salted, join_summary
 
 PAGE_ID_FIELD = "page-id"
 
