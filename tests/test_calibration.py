@@ -1,6 +1,7 @@
 """Fits recover known models, report their true error, and hold up on data that they never saw."""
 
 import datetime as dt
+import os
 import random
 from decimal import Decimal
 
@@ -34,7 +35,8 @@ def modelled(reports, floor, ceiling, midpoint, steepness, seasoning=30, beta=0,
     refi = np.exp(-beta * reports["passed_up"]) / (
         1 + np.exp(-steepness * (reports["incentive"] - midpoint))
     )
-    scale = np.minimum((reports["age"] + 1) / seasoning, 1) * np.take(factors, reports["month"] - 1)
+    season = np.take(factors, reports["month"] - 1, axis=-1)
+    scale = np.minimum((reports["age"] + 1) / seasoning, 1) * season
     return smm_of(np.minimum(1, scale * (floor + (ceiling - floor) * refi)))
 
 
@@ -107,29 +109,29 @@ def least_error_from_random_starts(reports, n_free, starts):
     columns = {name: reports[name].to_numpy() for name in reports}
     root_weight = np.sqrt(columns["exposure"] / columns["exposure"].sum())
 
-    def residuals(angles):
-        share = (1 + np.sin(angles)) / 2
+    def residuals(points):
+        """A row of residuals for each row of angles."""
+        shares = (1 + np.sin(points)) / 2
+        share, months = shares.T[..., None], shares[:, 6:]
         parameters = [share[0] * share[1], share[1], share[2] / 10 - 0.05, 2000 * share[3]]
         if n_free > 4:
-            parameters += [1 + 59 * share[4], 50 * share[5], share[6:] / share[6:].mean()]
+            parameters += [1 + 59 * share[4], 50 * share[5], months / months.mean(1, keepdims=True)]
         with np.errstate(over="ignore"):
             return (modelled(columns, *parameters) - columns["smm"]) * root_weight
 
     def descend(angles):
-        miss, identity = residuals(angles), np.eye(n_free)
+        (miss,), identity = residuals([angles]), np.eye(n_free)
         while True:
-            slopes = np.array([residuals(angles + 1e-6 * axis) - miss for axis in identity]) / 1e-6
+            slopes = (residuals(angles + 1e-6 * identity) - miss) / 1e-6
             curvature, error = slopes @ slopes.T, miss @ miss
             dampings = (np.trace(curvature) + 1e-30) * np.logspace(-7, 1, 9)
-            steps = [np.linalg.solve(curvature + d * identity, slopes @ miss) for d in dampings]
-            angles = min((angles - step for step in steps), key=sum_of_squares)
-            miss = residuals(angles)
+            steps = np.linalg.solve(curvature + dampings[:, None, None] * identity, slopes @ miss)
+            misses = residuals(angles - steps)
+            best = np.square(misses).sum(axis=1).argmin()
+            angles, miss = angles - steps[best], misses[best]
             if miss @ miss > (1 - 1e-6) * error:
                 return min(miss @ miss, error)
 
-    def sum_of_squares(angles):
-        return np.square(residuals(angles)).sum()
-
     return min(map(descend, np.random.default_rng(7).uniform(-1.2, 1.2, (starts, n_free))))
 
 
@@ -143,7 +145,9 @@ def test_a_fit_to_many_reports_is_as_good_as_a_plain_search(spark, larger_dir, r
 
 
 @pytest.mark.parametrize("subset", range(4))
-def test_fits_to_reports_full_of_payoffs_are_as_good(spark, sample_dir, tmp_path, subset):
+def test_fits_to_reports_full_of_payoffs_are_as_good(spark, sample_dir, tmp_path, setting, subset):
+    # The search of a rough surface is long, so its starts are spread over every core.
+    setting("spark.sql.leafNodeDefaultParallelism", os.cpu_count())
     # A tenth of the reports are turned into full payoffs for the test, which roughens the error.
     paid_off = """if(pmod(xxhash64(report_id, 1), 10) = 0,
         cast(begin_balance - scheduled_principal AS decimal(15,2)), prepaid_principal)"""
