@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolspeed.llm.chat_layouts import LAYOUTS, Layout, canonical_turns
-from poolspeed.llm.frames import bound
+from poolspeed.llm.frames import bound, running_totals
 
 
 @dataclass(frozen=True)
@@ -112,19 +112,16 @@ def format_turns(conversations: DataFrame, template: ChatTemplate | None = None)
     def in_full(piece: Column) -> Column:
         return F.concat(piece["head"], piece["text"], F.lit(template.end))
 
-    def extend(mask: Column, piece: Column) -> Column:
-        start, size = mask["end"] + F.octet_length(piece["head"]), F.octet_length(piece["text"])
-        longer = F.array_append(mask["spans"], F.struct(start.alias("start"), size.alias("size")))
-        spans = F.when(piece["in_loss"], longer).otherwise(mask["spans"])
-        end = start + size + len(template.end.encode())
-        return F.struct(end.alias("end"), spans.alias("spans"))
+    def loss_span(piece: Column, end: Column) -> Column:
+        size = F.octet_length(piece["text"])
+        start = end - len(template.end.encode()) - size
+        return F.when(piece["in_loss"], F.struct(start.alias("start"), size.alias("size")))
 
-    no_spans = F.array().cast("array<struct<start: int, size: int>>")
-    empty_mask = F.struct(F.lit(0).alias("end"), no_spans.alias("spans"))
     # The escaped turns wait in the column that their text will replace, where they cannot clash.
     pieces = F.col("formatted")
+    ends = running_totals(F.transform(pieces, lambda piece: F.octet_length(in_full(piece))))
     results = {
         "formatted": F.array_join(F.transform(pieces, in_full), ""),
-        "loss_spans": F.aggregate(pieces, empty_mask, extend)["spans"],
+        "loss_spans": F.array_compact(F.zip_with(pieces, ends, loss_span)),
     }
     return conversations.withColumn("formatted", F.transform("turns", marked)).withColumns(results)

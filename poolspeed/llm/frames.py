@@ -34,6 +34,26 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def running_totals(numbers: Column) -> Column:
+    """The sum up to and including each item of an array.
+
+    Appending to an array copies it, so a plain fold would take time in the square of its length.
+    Here each pass doubles the number of items that a total covers.
+    """
+
+    def widen(totals: Column, doublings: Column) -> Column:
+        covered = F.call_function("shiftleft", F.lit(1), doublings)
+        return F.transform(
+            totals, lambda own, place: own + F.coalesce(F.get(totals, place - covered), F.lit(0))
+        )
+
+    def all_passes(items: Column) -> Column:
+        bit_length = F.length(F.bin(F.size(items)))
+        return F.aggregate(F.sequence(F.lit(0), bit_length - 1), items, widen)
+
+    return bound(numbers, all_passes)
+
+
 def unwrap(rows: DataFrame, *results: str) -> DataFrame:
     """The fields of the struct column ``row``, then ``results`` in place of any of their names.
 

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from poolspeed.llm.frames import bound, number_by_slices, row_hash, stored, unwrap
+from poolspeed.llm.frames import bound, number_by_slices, row_hash, running_totals, stored, unwrap
 from poolspeed.operators.partitioning import within_cluster_range
 
 _ROWS_PER_PARTITION = 1024
@@ -150,12 +150,7 @@ def _sum(numbers: Column) -> Column:
 
 def _with_ends(matrix: DataFrame) -> DataFrame:
     """For each partition, the place at which each shard's rows end."""
-
-    def extend(ends: Column, sent: Column) -> Column:
-        return F.array_append(ends, F.coalesce(F.try_element_at(ends, F.lit(-1)), F.lit(0)) + sent)
-
-    ends = F.aggregate("sent", F.array().cast("array<bigint>"), extend)
-    return matrix.select("partition", ends.alias("ends"))
+    return matrix.select("partition", running_totals(F.col("sent")).alias("ends"))
 
 
 def _route(rows: DataFrame, shards: int, slices: int, seed: int) -> DataFrame:

@@ -122,6 +122,16 @@ def test_no_role_or_text_can_forge_a_turn(spark, template):
         assert sum(map(formatted.count, controls)) == 3 * len(chat)
 
 
+def test_a_conversation_of_very_many_turns(spark):
+    role = F.when(F.col("id") % 2 == 0, "user").otherwise("assistant")
+    columns = {"conv_id": F.lit(1), "role": role, "text": F.format_string("é%d", "id")}
+    turns = spark.range(100_000).withColumns(columns).withColumnRenamed("id", "turn")
+    row = format_turns(gather_turns(turns)).select("formatted", "loss_spans").first()
+    data = row.formatted.encode()
+    under_mask = [data[start : start + size].decode() for start, size in row.loss_spans]
+    assert under_mask == [f"é{turn}" for turn in range(1, 100_000, 2)]
+
+
 @pytest.mark.parametrize("reserved", [("<<",), ("a",), ("[x\\",), ("<|im",)])
 def test_control_strings_that_cannot_be_escaped_are_refused(reserved):
     with pytest.raises(ValueError):

@@ -1,11 +1,12 @@
 import random
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from poolspeed.llm import frames
 from poolspeed.llm.components import connected_components
-from poolspeed.llm.frames import stored, with_stored_position
+from poolspeed.llm.frames import running_totals, stored, with_stored_position
 from tests.llm.samples import lowest_in_component
 
 
@@ -14,6 +15,14 @@ def test_stored_rows_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_running_totals_at_every_length(spark):
+    draw = random.Random(7)
+    arrays = [draw.choices(range(-9, 99), k=length) for length in [*range(35), 1024, 1025]]
+    rows = spark.createDataFrame([[each] for each in [*arrays, None]], "numbers array<bigint>")
+    found = [totals for (totals,) in rows.select(running_totals(F.col("numbers"))).collect()]
+    assert found == [*(list(accumulate(each)) for each in arrays), None]
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
 def test_a_sorted_table_is_numbered_in_its_order(spark, setting, monkeypatch, broadcast_rows):
     monkeypatch.setattr(frames, "_BROADCAST_ROWS", broadcast_rows)
