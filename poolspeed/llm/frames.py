@@ -10,6 +10,8 @@ from poolspeed.sources.shared_folder import new_output
 
 # A table of a few short fields a row is broadcast up to this many rows, and otherwise shuffled.
 _BROADCAST_ROWS = 250_000
+# A key with more rows than this is crowded. Any beyond the most crowded holds under 1/4096 of all.
+_ROWS_PER_KEY, _CROWDED_KEYS = 256, 4096
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
@@ -74,6 +76,18 @@ def row_hash(rows: DataFrame, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *(hashable(name, kind) for name, kind in rows.dtypes))
 
 
+def salted_hash(rows: DataFrame, key: str, seed: int) -> Column:
+    """A hash of ``key``, or of the whole row where many rows share the key or lack one.
+
+    It deals rows out evenly and alike on every retry; only rows equal in all columns must stay
+    together. Finding the crowded keys reads ``key`` alone, and so does the hash if there are none.
+    """
+    hashed = F.xxhash64(F.lit(seed), key)
+    counts = rows.groupBy(hashed.alias("hashed")).count().where(F.col("count") > _ROWS_PER_KEY)
+    crowded = [row.hashed for row in counts.orderBy(F.desc("count"), "hashed").take(_CROWDED_KEYS)]
+    return F.when(hashed.isin(crowded), F.xxhash64(row_hash(rows, seed))).otherwise(hashed)
+
+
 def number_by_slices(
     rows: DataFrame,
     group: str,

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolspeed.functions.columns import as_column, floor_div
-from poolspeed.llm.frames import number_by_slices, row_hash, unwrap
+from poolspeed.llm.frames import number_by_slices, row_hash, salted_hash, unwrap
 from poolspeed.sources.tables import few_rows
 
 Weights = Mapping[str | None, float]
@@ -73,8 +73,9 @@ def schedule_sources(
 
     A null source is a source of its own, under the key ``None``. Documents of a source with no
     weight have null places and are not selected; the weight of a source with no documents is
-    ignored. Repeated rows and rows with a null ``doc_id`` each get a place, and texts play no
-    part. Other columns pass through, except that those named like a result are replaced.
+    ignored. Repeated rows and rows with a null ``doc_id`` each get a place, whatever their texts,
+    and a large source or a much repeated id is cut across tasks. Other columns pass through,
+    except that those named like a result are replaced.
     """
     placed = _place(documents, weights, block_size, seed, size)
     return unwrap(placed, *placed.drop("row").columns)
@@ -117,7 +118,7 @@ def _place(
     rows = documents.select(
         F.struct("*").alias("row"),
         F.col("source").cast("string"),
-        "doc_id",
+        salted_hash(documents, "doc_id", seed).alias("lot"),
         units.alias("units"),
         row_hash(documents, seed).alias("luck"),
     )
@@ -138,7 +139,7 @@ def _place(
     ]
     sources = few_rows(spark, listed, "name string, source_no int, quota bigint, slices int")
     sliced = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
-    sliced = sliced.withColumn("slice", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), "slices"))
+    sliced = sliced.withColumn("slice", F.pmod("lot", "slices"))
     ranked = number_by_slices(sliced, "source_no", "luck", "offset", size=F.col("units"))
 
     quota, block = F.nullif("quota", F.lit(0)), floor_div(F.col("offset"), block_size)

@@ -11,7 +11,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from poolspeed.llm.frames import bound, number_by_slices, row_hash, running_totals, stored, unwrap
+from poolspeed.llm.frames import (
+    bound,
+    number_by_slices,
+    row_hash,
+    running_totals,
+    salted_hash,
+    stored,
+    unwrap,
+)
 from poolspeed.operators.partitioning import within_cluster_range
 
 _ROWS_PER_PARTITION = 1024
@@ -27,9 +35,9 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", seed: int =
 
     The shards' row counts are at most one apart, and the lower shards have the extra rows. The
     result depends on the rows and ``seed`` alone, not on how they are laid out or on retries:
-    partitions are hashes of ``key``, and the permutations hashes of whole rows. ``rows`` is read
-    three times, twice for ``key`` only. Drawing the matrix takes time in the square of ``shards``,
-    which suits up to some thousands of them.
+    partitions are hashes of ``key``, salted where many rows share one, and the permutations hashes
+    of whole rows. ``rows`` is read four times, but without such a key only once in full. Drawing
+    the matrix takes time in the square of ``shards``, which suits up to some thousands of them.
 
     Every row gets a place of its own, even if it is repeated or its key or any other column is
     null. Columns named ``shard`` or ``slot`` are replaced, and no rows give no rows.
@@ -40,7 +48,7 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", seed: int =
     halvings = min((total // _ROWS_PER_PARTITION).bit_length(), _MOST_HALVINGS)
     dealt = rows.select(
         F.struct("*").alias("row"),
-        F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << halvings)).alias("partition"),
+        F.pmod(salted_hash(rows, key, seed), F.lit(1 << halvings)).alias("partition"),
         row_hash(rows, seed).alias("luck"),
     )
     quotas = [total // shards + (shard < total % shards) for shard in range(shards)]

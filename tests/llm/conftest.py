@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.samples import SCHEMA, odd_documents
 
@@ -8,6 +9,15 @@ def odd(spark):
     return odd_documents(spark)
 
 
+@pytest.fixture(scope="session")
+def crowded(spark):
+    """Distinct texts, a third of them under one id and another third without any."""
+    third = F.col("id") % 3
+    doc_id = F.when(third == 0, -1).when(third == 1, F.col("id")).alias("doc_id")
+    text = F.format_string("text %d", "id").alias("text")
+    return spark.range(9000).select(doc_id, text, F.lit("web").alias("source"))
+
+
 @pytest.fixture(scope="session")
 def no_documents(spark):
     return spark.createDataFrame([], SCHEMA)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from poolspeed.llm import frames
 from poolspeed.llm.components import connected_components
-from poolspeed.llm.frames import running_totals, stored, with_stored_position
+from poolspeed.llm.frames import running_totals, salted_hash, stored, with_stored_position
 from tests.llm.samples import lowest_in_component
 
 
@@ -23,6 +23,18 @@ def test_running_totals_at_every_length(spark):
     assert found == [*(list(accumulate(each)) for each in arrays), None]
 
 
+def test_crowded_and_null_keys_are_dealt_out_evenly(crowded):
+    sizes = dict(crowded.groupBy(F.pmod(salted_hash(crowded, "doc_id", 0), 20)).count().collect())
+    assert max(sizes.values()) < 1.2 * crowded.count() / 20
+
+
+def test_distinct_keys_are_hashed_without_reading_the_texts(documents_of, plan_of):
+    table = stored(documents_of(["one", "two"]), "distinct")
+    assert "ReadSchema: struct<doc_id:bigint>" in plan_of(
+        table.select(salted_hash(table, "doc_id", 0))
+    )
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
 def test_a_sorted_table_is_numbered_in_its_order(spark, setting, monkeypatch, broadcast_rows):
     monkeypatch.setattr(frames, "_BROADCAST_ROWS", broadcast_rows)

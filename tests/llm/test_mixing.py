@@ -5,7 +5,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from poolspeed.llm import queries
+from poolspeed.llm import mixing, queries
+from poolspeed.llm.frames import number_by_slices
 from poolspeed.llm.mixing import mix_sources, pfair_period, schedule_sources
 
 
@@ -100,6 +101,19 @@ def test_mixed_rows_come_in_an_order_that_only_the_seed_changes(spark):
     assert mix_sources(documents, seed=1).collect() != in_order
 
 
+def test_a_crowded_id_fills_no_single_slice(crowded, monkeypatch):
+    largest = []
+
+    def noting_sizes(rows, *rest, **options):
+        largest.extend(rows.groupBy("slice").count().agg(F.max("count")).first())
+        return number_by_slices(rows, *rest, **options)
+
+    monkeypatch.setattr(mixing, "number_by_slices", noting_sizes)
+    rows = schedule_sources(crowded).collect()
+    assert sorted(row.position for row in rows) == list(range(crowded.count()))
+    assert max(largest) < len(rows) / 10
+
+
 def test_odd_rows_clashing_columns_and_no_rows(odd, no_documents):
     clashing = "slot", "rank", "name", "offset", "units"
     documents = odd.withColumns({name: F.lit("mine") for name in clashing})

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from poolspeed.llm import queries
+from poolspeed.llm import queries, sharding
 from poolspeed.llm.sharding import assign_shards, communication_matrix, hypergeometric, write_shards
 
 
@@ -40,6 +40,20 @@ def test_odd_rows_each_get_a_place(odd, shards):
     assert Counter(row[:4] for row in rows) == Counter(odd.collect())
 
 
+def test_a_crowded_key_fills_no_single_partition(crowded, monkeypatch):
+    largest = []
+
+    def noting_sizes(sizes, *rest):
+        largest.extend(sizes.agg(F.max("count")).first())
+        return communication_matrix(sizes, *rest)
+
+    monkeypatch.setattr(sharding, "communication_matrix", noting_sizes)
+    rows = assign_shards(crowded, 5).collect()
+    assert_exact_and_gapless(rows, 5)
+    assert Counter(row[:3] for row in rows) == Counter(crowded.collect())
+    assert max(largest) < len(rows) / 10
+
+
 def test_no_rows_and_no_shards(no_documents):
     assert assign_shards(no_documents, 3).collect() == []
     with pytest.raises(ValueError):
