@@ -4,38 +4,39 @@ Each source is cut into blocks. Block k of a source of weight w is released at s
 and due by slot ceil((k + 1) / w), and every slot goes to the released block that is due first.
 Every prefix of the mixture then holds each source's share to within less than one block.
 
-Weights are whole numbers of slots in a period, after which the schedule repeats. So one bounded
-period is worked out, and each document finds its slot from its offset within its source.
+Weights are never rounded. Tasks work out the schedule in windows of a bounded number of blocks, and
+each document finds its block from its offset within its source.
 """
 
-import heapq
 import math
 from collections.abc import Callable, Iterator, Mapping
 from fractions import Fraction
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolspeed.functions.columns import as_column, floor_div
-from poolspeed.llm.frames import number_by_slices, row_hash, salted_hash, unwrap
+from poolspeed.llm.frames import (
+    as_join_side,
+    number_by_slices,
+    row_hash,
+    salted_hash,
+    stored,
+    unwrap,
+)
+from poolspeed.llm.kernels.pfair import Schedule, Turn, lows_of
 from poolspeed.sources.tables import few_rows
 
 Weights = Mapping[str | None, float]
 
-MAX_PERIOD = 1 << 16
+MAX_SOURCES = 1 << 16
+_BLOCKS_PER_WINDOW = 1 << 16
 _ROWS_PER_SLICE = 256
 _MOST_SLICES = 1 << 16
-
-
-class Turn(NamedTuple):
-    """A source's ``turn``-th block of a period: its window, and the slot that it was given."""
-
-    source_no: int
-    turn: int
-    release: int
-    deadline: int
-    slot: int
+_TIMETABLE = (
+    "source_no bigint, turn bigint, release bigint, deadline bigint, slot bigint, selected boolean"
+)
 
 
 def tempered_weights(sizes: Mapping[str | None, int]) -> Weights:
@@ -59,17 +60,18 @@ def schedule_sources(
     ``weights`` maps sources to weights of any scale, or makes such a map from their numbers of
     blocks. Documents are shuffled by ``seed`` within their source and cut into blocks of
     ``block_size``. The columns added are ``target_weight``, ``block``, its ``release``,
-    ``deadline`` and ``slot``, the document's ``position``, and ``selected``. The mixture ends when
-    a source runs out, so nothing is repeated; documents placed after that are not ``selected``.
+    ``deadline`` and ``slot``, the document's ``position``, and ``selected``. Nothing is repeated:
+    once a source has run out, the mixture ends at the first slot that cannot be filled with every
+    source less than a block off its share. Documents placed after that are not ``selected``.
 
     Blocks, positions and weights count documents, or else the units of ``size``, such as a column
     of token counts. A document then belongs to the block in which it starts and may run on through
     its source's next blocks, so a mixture of whole documents can be ahead by the rest of one per
     source. A size that is null or below 1 counts as 1.
 
-    Weights are exact if they fit a period of ``MAX_PERIOD`` slots, and are otherwise rounded down
-    to it. A source too light for one slot gets one all the same, but leaves it empty once it runs
-    out instead of ending the mixture. More sources than ``MAX_PERIOD`` are refused.
+    Weights hold exactly however long the mixture is, and the work grows with the number of blocks.
+    A place too far off for a ``bigint``, which takes a vanishing weight, is null. More sources than
+    ``MAX_SOURCES`` are refused.
 
     A null source is a source of its own, under the key ``None``. Documents of a source with no
     weight have null places and are not selected; the weight of a source with no documents is
@@ -95,17 +97,7 @@ def mix_sources(
 
 def pfair_period(quotas: list[int]) -> Iterator[Turn]:
     """Schedule one period, in which source ``i`` has ``quotas[i]`` slots, by earliest deadline."""
-    period = sum(quotas)
-    waiting = [(0, source_no, 0) for source_no, quota in enumerate(quotas) if quota]
-    released = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            release, source_no, turn = heapq.heappop(waiting)
-            deadline = -(-(turn + 1) * period // quotas[source_no])
-            heapq.heappush(released, (deadline, source_no, turn, release))
-        deadline, source_no, turn, release = heapq.heappop(released)
-        yield Turn(source_no, turn, release, deadline, slot)
-        heapq.heappush(waiting, ((turn + 1) * period // quotas[source_no], source_no, turn + 1))
+    return Schedule(quotas, quotas).turns(0, sum(quotas), [])
 
 
 def _place(
@@ -123,61 +115,65 @@ def _place(
         row_hash(documents, seed).alias("luck"),
     )
     by_source = rows.groupBy("source").agg(F.count("*"), F.sum("units"))
-    totals = by_source.orderBy("source").take(MAX_PERIOD + 1)
-    if len(totals) > MAX_PERIOD:
-        raise ValueError(f"more than {MAX_PERIOD} sources cannot be mixed; group them first")
+    totals = by_source.orderBy("source").take(MAX_SOURCES + 1)
+    if len(totals) > MAX_SOURCES:
+        raise ValueError(f"more than {MAX_SOURCES} sources cannot be mixed; group them first")
     blocks = {source: -(-total // block_size) for source, _, total in totals}
     weights = weights(blocks) if callable(weights) else weights
-    shares = _shares([weights.get(source, 0) for source in blocks])
-    quotas = [max(1, math.floor(share)) if share else 0 for share in shares]
-    period, turns = max(sum(quotas), 1), list(pfair_period(quotas))
-    end = _first_unfilled_slot(turns, quotas, shares, list(blocks.values()))
+    quotas = _quotas([weights.get(source, 0) for source in blocks])
+    schedule = Schedule(quotas, list(blocks.values()))
 
     listed = [
-        (source, source_no, quotas[source_no], min(-(-count // _ROWS_PER_SLICE), _MOST_SLICES))
-        for source_no, (source, count, _) in enumerate(totals)
+        (source, no, quotas[no] / schedule.period, min(-(-count // _ROWS_PER_SLICE), _MOST_SLICES))
+        for no, (source, count, _) in enumerate(totals)
     ]
-    sources = few_rows(spark, listed, "name string, source_no int, quota bigint, slices int")
+    sources = few_rows(spark, listed, "name string, source_no bigint, weight double, slices int")
     sliced = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
     sliced = sliced.withColumn("slice", F.pmod("lot", "slices"))
     ranked = number_by_slices(sliced, "source_no", "luck", "offset", size=F.col("units"))
 
-    quota, block = F.nullif("quota", F.lit(0)), floor_div(F.col("offset"), block_size)
-    timetable = few_rows(spark, turns, ", ".join(f"{name} int" for name in Turn._fields))
-    timed = ranked.withColumn("turn", block % quota).join(
-        F.broadcast(timetable), ["source_no", "turn"], "left"
+    timed = ranked.withColumn("turn", floor_div(F.col("offset"), block_size)).join(
+        as_join_side(_timetable(spark, schedule)), ["source_no", "turn"], "left"
     )
-    elapsed = floor_div(block, quota) * period
-    slot = elapsed + F.col("slot")
+    block_start = F.try_multiply("slot", F.lit(block_size))
     return timed.select(
         "row",
-        (F.col("quota") / period).alias("target_weight"),
-        block.alias("block"),
-        *((elapsed + F.col(name)).alias(name) for name in ("release", "deadline", "slot")),
-        (slot * block_size + F.col("offset") % block_size).alias("position"),
-        F.coalesce(slot < end, F.lit(False)).alias("selected"),
+        F.col("weight").alias("target_weight"),
+        F.when(F.col("selected").isNotNull(), F.col("turn")).alias("block"),
+        *("release", "deadline", "slot"),
+        F.try_add(block_start, F.col("offset") % block_size).alias("position"),
+        F.coalesce("selected", F.lit(False)).alias("selected"),
     )
 
 
-def _shares(weights: list[float]) -> list[Fraction]:
-    """Weights scaled to the shortest period that makes them whole, or else to the longest."""
+def _quotas(weights: list[float]) -> list[int]:
+    """Whole numbers, of any size, in exactly the proportions of the weights."""
     if not all(0 <= weight < math.inf for weight in weights):
         raise ValueError("weights must be finite and not negative")
     exact = [Fraction(str(weight)) for weight in weights]
-    total, period = sum(exact) or 1, 1
-    for weight in exact:
-        period = min(math.lcm(period, (weight / total).denominator), MAX_PERIOD)
-    return [weight / total * period for weight in exact]
-
-
-def _first_unfilled_slot(
-    turns: list[Turn], quotas: list[int], shares: list[Fraction], blocks: list[int]
-) -> int:
-    """The first slot whose source, unless its share was rounded up, has no block left."""
-    slot_of = {(each.source_no, each.turn): each.slot for each in turns}
-    wanting = (
-        blocks[source_no] // quota * len(turns) + slot_of[source_no, blocks[source_no] % quota]
-        for source_no, quota in enumerate(quotas)
-        if shares[source_no] >= 1
-    )
-    return min(wanting, default=0)
+    scale = math.lcm(*(weight.denominator for weight in exact))
+    return [int(weight * scale) for weight in exact]
+
+
+def _timetable(spark: SparkSession, schedule: Schedule) -> DataFrame:
+    """The turn of every block. Only each window's lows are collected, to be carried to the next."""
+    context, size = spark.sparkContext, _BLOCKS_PER_WINDOW
+    count = sum(schedule.blocks.values()) // size + 1
+    tasks = min(count, context.defaultParallelism)
+    found = context.range(count, numSlices=tasks).map(lambda number: schedule.window(number, size))
+    windows, carried = [], []
+    for start, stop, lows in found.collect():
+        windows.append((start, stop, carried))
+        carried = lows_of([*carried, *lows])
+    shared = context.broadcast(windows)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in (number for batch in batches for number in batch[0].to_pylist()):
+            if turns := list(schedule.turns(*shared.value[number])):
+                *places, selected = zip(*turns, strict=True)
+                fitting = ([n if n < 1 << 63 else None for n in column] for column in places)
+                columns = [pa.array(column, pa.int64()) for column in fitting]
+                yield pa.record_batch([*columns, pa.array(selected)], list(Turn._fields))
+
+    numbers = spark.range(count, numPartitions=tasks)
+    return stored(numbers.mapInArrow(fill, _TIMETABLE), "mixture-turns")

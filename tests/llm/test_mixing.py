@@ -1,12 +1,15 @@
 from collections import Counter
+from functools import reduce
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolspeed.llm import mixing, queries
 from poolspeed.llm.frames import number_by_slices
+from poolspeed.llm.kernels.pfair import Schedule, lows_of
 from poolspeed.llm.mixing import mix_sources, pfair_period, schedule_sources
 
 
@@ -37,6 +40,62 @@ def test_any_weights_are_met_within_their_windows(quotas):
     assert_pfair([turn.source_no for turn in turns] * 2, dict(enumerate(quotas)))
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(
+    sources=st.lists(
+        st.tuples(st.integers(0, 60) | st.integers(0, 10**20), st.integers(1, 30)),
+        min_size=1,
+        max_size=12,
+    ),
+    size=st.integers(1, 20),
+)
+def test_windows_worked_out_apart_give_the_unbroken_schedule(sources, size):
+    quotas, blocks = zip(*sources, strict=True)
+    left = sorted(
+        (-(-(turn + 1) * sum(quotas) // quota), no, turn, turn * sum(quotas) // quota)
+        for no, (quota, count) in enumerate(sources)
+        for turn in range(count if quota else 0)
+    )
+    expected, slot = [], -1
+    while left:
+        slot = max(slot + 1, min(block[3] for block in left))
+        deadline, no, turn, release = first = next(block for block in left if block[3] <= slot)
+        left.remove(first)
+        expected.append((no, turn, release, deadline, slot))
+
+    schedule, turns, carried = Schedule(quotas, blocks), [], []
+    for number in range(len(expected) // size + 1):
+        start, stop, lows = schedule.window(number, size)
+        turns += schedule.turns(start, stop, carried)
+        carried = lows_of([*carried, *lows])
+    assert [turn[:5] for turn in turns] == expected
+    assert_pfair([turn.source_no for turn in turns if turn.selected], dict(enumerate(quotas)))
+
+
+def test_a_long_mixture_does_not_drift_from_the_weights_asked_for(spark):
+    sizes = {"hot": 250_000, "b": 70_001, "c": 50_003, "d": 20_011, "rare": 13}
+    parts = (
+        spark.range(size).select(F.col("id").alias("doc_id"), F.lit(source).alias("source"))
+        for source, size in sizes.items()
+    )
+    placed = schedule_sources(reduce(DataFrame.union, parts), block_size=1)
+    chosen = placed.where("selected").toArrow().sort_by("slot").to_pydict()
+    assert {**Counter(chosen["source"]), "hot": sizes["hot"]} == sizes
+    assert chosen["slot"] == list(range(len(chosen["slot"])))
+    weights = mixing.tempered_weights(sizes)
+    assert_pfair(chosen["source"], weights)
+    shares = {source: weight / sum(weights.values()) for source, weight in weights.items()}
+    reported = dict(zip(chosen["source"], chosen["target_weight"], strict=True))
+    assert reported == pytest.approx(shares, rel=1e-12)
+
+
+def test_the_surplus_of_a_vanishing_weight_is_kept_but_not_selected(spark):
+    documents = corpus(spark, {"heavy": 20, "light": 5})
+    rows = schedule_sources(documents, {"heavy": 1, "light": 1e-30}, block_size=1).collect()
+    assert len(rows) == 25
+    assert Counter(row.source for row in rows if row.selected) == {"heavy": 20, "light": 1}
+
+
 def test_the_mixture_keeps_its_weights_until_a_source_runs_out(spark):
     documents = corpus(spark, {"web": 3000, "books": 400, None: 500, "spam": 50})
     weights = {"web": 0.5, "books": 0.2, None: 0.3}
