@@ -36,11 +36,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages as WARC transactions, and report each page as the archives give it back."""
     folder = new_output(spark, "warc")
     warc.write_warc(read_corpus_table(spark, data_dir, "pages"), folder)
-    summary = F.struct(
-        F.octet_length("payload").cast("bigint").alias("bytes"),
-        warc.payload_digest("payload").alias("digest"),
-    )
-    captures = warc.assemble_captures(warc.read_records(spark, folder), content=summary)
+    captures = warc.assemble_captures(warc.read_records(spark, folder))
     payload = F.coalesce("original.content", "response.content")
     page_id, original_id = (
         warc.metadata_field(metadata, warc.PAGE_ID_FIELD).cast("bigint")
@@ -48,8 +44,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return warc.resolve_revisits(captures).select(
         page_id.alias("page_id"),
-        payload["bytes"].alias("payload_bytes"),
-        payload["digest"].alias("payload_digest"),
+        F.octet_length(payload).cast("bigint").alias("payload_bytes"),
+        warc.payload_digest(payload).alias("payload_digest"),
         "response.record_type",
         original_id.alias("refers_to"),
         "response.http_status",

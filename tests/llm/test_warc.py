@@ -55,6 +55,20 @@ def test_odd_and_repeated_pages_come_back_once(spark, tmp_path):
     assert report(spark, tmp_path, pages) == sorted(expected_report(PAGES), key=repr)
 
 
+def test_the_query_assembles_captures_with_their_whole_payloads(spark, tmp_path, monkeypatch):
+    resolve_revisits, contents = warc.resolve_revisits, []
+
+    def noting_contents(captures):
+        contents.extend(row.content for row in captures.select("response.content").collect())
+        return resolve_revisits(captures)
+
+    monkeypatch.setattr(warc, "resolve_revisits", noting_contents)
+    pages = [*PAGES[:2], PAGES[4]]
+    found = report(spark, tmp_path, spark.createDataFrame(pages, SCHEMA))
+    assert found == sorted(expected_report(pages), key=repr)
+    assert sorted(contents) == [b"", b"<p>twice</p>", FORGED.encode()]
+
+
 def test_no_pages(spark, tmp_path):
     assert report(spark, tmp_path, spark.createDataFrame([], SCHEMA)) == []
 
