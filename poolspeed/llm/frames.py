@@ -1,20 +1,28 @@
 """DataFrame steps that several operators share: durable intermediates and row numbering."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from poolspeed.operators.partitioning import task_count
+from poolspeed.session import default_setting
 from poolspeed.sources.shared_folder import new_output
 
 # A table of a few short fields a row is broadcast up to this many rows, and otherwise shuffled.
 _BROADCAST_ROWS = 250_000
 # A key with more rows than this is crowded. Any beyond the most crowded holds under 1/4096 of all.
 _ROWS_PER_KEY, _CROWDED_KEYS = 256, 4096
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_JOIN_BY_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
+# How much compressed text may grow in memory, and the most buckets that Spark allows a table.
+_UNPACKED_GROWTH, _MOST_BUCKETS = 8, 100_000
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
+def stored(rows: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table in the shared folder, and read them from there.
 
     The table outlives any executor. Unlike a checkpoint it is compressed, readable by column and
@@ -22,10 +30,34 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     """
     spark = rows.sparkSession
     location = new_output(spark, name)
-    rows.write.parquet(location)
+    rows.write.parquet(location, compression=compression)
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def stored_compactly(rows: DataFrame, name: str) -> DataFrame:
+    """Like ``stored``, for bulky steps: packed tighter, and Spark frees their shuffles at once."""
+    with default_setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+        return stored(rows, name, "zstd")
+
+
+@contextmanager
+def stored_in_place(rows: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``rows`` as a stored table, bucketed by a new column ``place``: the task that wrote them.
+
+    Within the block, a join or aggregation whose keys include ``place`` does not shuffle these
+    rows. The table is listed in the session's catalog for that long.
+    """
+    spark, table = rows.sparkSession, f"poolspeed_{uuid.uuid4().hex}"
+    buckets = min(task_count(rows, _UNPACKED_GROWTH), _MOST_BUCKETS)
+    writer = rows.withColumn("place", F.spark_partition_id()).write.bucketBy(buckets, "place")
+    writer.saveAsTable(table, "parquet", path=new_output(spark, name), compression="zstd")
+    try:
+        with default_setting(spark, _JOIN_BY_ALL_KEYS, "false"):
+            yield spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 def as_join_side(narrow: DataFrame) -> DataFrame:
     """A stored table, broadcast if it is short. Otherwise Spark splits the join's hot keys."""
     return F.broadcast(narrow) if narrow.count() <= _BROADCAST_ROWS else narrow

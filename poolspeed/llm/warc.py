@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolspeed.llm.files import empty_folder, open_stream, publish
-from poolspeed.llm.frames import bound, stored
+from poolspeed.llm.frames import as_join_side, bound, stored, stored_compactly, stored_in_place
 from poolspeed.llm.tasks import limit_arrow_batches
 from poolspeed.operators.partitioning import join_salted, join_summary
 
@@ -79,7 +79,7 @@ def write_warc(
     by_payload = fetched.groupBy("digest").agg(
         F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies")
     )
-    repeated = stored(by_payload.where("copies > 1"), "repeated-payloads")
+    repeated = stored_compactly(by_payload.where("copies > 1"), "repeated-payloads")
     marked = join_salted(fetched, repeated, "digest", "copies", F.col("page_id"))
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -136,10 +136,10 @@ def assemble_captures(records: DataFrame, content: Column | str = "payload") ->
     """One nested row per capture: ``capture_id``, ``response``, ``requests`` and ``metadata``.
 
     ``response`` is a response, revisit or resource record, whose id is the ``capture_id``. It
-    holds ``content``: its payload, or whatever smaller expression of it is wanted, so that only
-    that is shuffled. The other two are arrays in order of record id, with metadata parsed into
-    named fields. A link counts whichever of two records states it, and metadata may be linked by
-    way of a request.
+    holds ``content``: its payload, or whatever smaller expression of it is wanted. The other two
+    are arrays in order of record id, with metadata parsed into named fields. They are sent to where
+    their response lies, so no content is shuffled. A link counts whichever of two records states
+    it, and metadata may be linked by way of a request.
 
     A record stored twice counts once, and one claimed by several captures joins the lowest. A
     request or metadata record without a capture comes back with a null ``response``. Records of
@@ -159,43 +159,38 @@ def assemble_captures(records: DataFrame, content: Column | str = "payload") ->
     known = records.where(F.col("record_id").isNotNull()).select(
         "record_id",
         "concurrent_to",
+        answers.alias("is_response"),
         F.when(answers, response).alias("response"),
         F.when(kind == "request", request).alias("request"),
         F.when(kind == "metadata", metadata).alias("metadata"),
     )
-    parts = stored(known, "warc-records")
-    responses = parts.where("response IS NOT NULL")
-    companions = parts.where("request IS NOT NULL OR metadata IS NOT NULL")
-
-    capture_id = F.coalesce("capture_id", F.array_min("concurrent_to"), "record_id")
-    gathered = (
-        join_summary(companions, _owners(responses, companions), "record_id", "left")
-        .groupBy(capture_id.alias("capture_id"))
-        .agg(
-            F.sort_array(F.array_distinct(F.collect_list("request"))).alias("requests"),
-            F.sort_array(F.array_distinct(F.collect_list("metadata"))).alias("metadata"),
+    with stored_in_place(known, "warc-records") as parts:
+        responses = parts.where("is_response")
+        companions = parts.where("request IS NOT NULL OR metadata IS NOT NULL")
+        outlines = stored_compactly(_outlines(responses, companions), "warc-outlines")
+        key = ["place", "capture_id"]
+        answered = (
+            responses.select("place", F.col("record_id").alias("capture_id"), "response")
+            .dropDuplicates(key)
+            .join(outlines.hint("merge"), key)
         )
-    )
-    return (
-        responses.select(F.col("record_id").alias("capture_id"), "response")
-        .dropDuplicates(["capture_id"])
-        .join(gathered, "capture_id", "full")
-        .withColumns({name: F.coalesce(name, F.array()) for name in ("requests", "metadata")})
-    )
+        captures = answered.unionByName(outlines.where("place IS NULL"), allowMissingColumns=True)
+        return stored_compactly(captures.drop("place"), "captures")
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Add ``original``: the ``metadata`` and ``content`` of the capture that a revisit refers to.
 
     It is null for other captures, and for a revisit whose original is not among ``captures``.
+    These are read several times, so they should be stored, as those of ``assemble_captures`` are.
     """
-    captures = stored(captures.withColumn("refers_to", F.col("response.refers_to")), "captures")
-    wanted = captures.dropna(subset="refers_to").groupBy("refers_to").count()
+    captures = captures.withColumn("refers_to", F.col("response.refers_to"))
+    wanted = stored(captures.dropna(subset="refers_to").groupBy("refers_to").count(), "revisited")
     offered = captures.select(
         F.col("capture_id").alias("refers_to"),
         F.struct("metadata", "response.content").alias("original"),
     )
-    originals = stored(offered.join(stored(wanted, "revisited"), "refers_to"), "originals")
+    originals = stored_compactly(offered.join(as_join_side(wanted), "refers_to"), "originals")
     revisits = captures.dropna(subset="refers_to")
     resolved = join_salted(revisits, originals, "refers_to", "count", F.col("capture_id"))
     others = captures.where("refers_to IS NULL")
@@ -208,6 +203,23 @@ def metadata_field(metadata: Column | str, name: str) -> Column:
     return F.get(F.filter(fields, lambda field: field["name"] == name), 0)["value"]
 
 
+def _outlines(responses: DataFrame, companions: DataFrame) -> DataFrame:
+    """Each capture's ``requests`` and ``metadata``, and the ``place`` of its response, if any."""
+    capture_id = F.coalesce("capture_id", F.array_min("concurrent_to"), "record_id")
+    owned = join_summary(companions, _owners(responses, companions), "record_id", "left")
+    places = responses.select(F.col("record_id").alias("capture_id"), "place")
+    return (
+        owned.select(capture_id.alias("capture_id"), "request", "metadata")
+        .unionByName(places, allowMissingColumns=True)
+        .groupBy("capture_id")
+        .agg(
+            F.min("place").alias("place"),
+            F.sort_array(F.array_distinct(F.collect_list("request"))).alias("requests"),
+            F.sort_array(F.array_distinct(F.collect_list("metadata"))).alias("metadata"),
+        )
+    )
+
+
 def _owners(responses: DataFrame, companions: DataFrame) -> DataFrame:
     """The capture of each request or metadata record that has one.
 
@@ -219,7 +231,7 @@ def _owners(responses: DataFrame, companions: DataFrame) -> DataFrame:
     claims = responses.select(mention, "record_id").groupBy("mention")
     claimed = join_summary(mentions, claims.agg(F.min("record_id").alias("capture_id")), "mention")
     lowest = F.min("capture_id").alias("capture_id")
-    direct = stored(claimed.groupBy("record_id").agg(lowest), "warc-links")
+    direct = stored_compactly(claimed.groupBy("record_id").agg(lowest), "warc-links")
     unlinked = mentions.join(direct, "record_id", "anti")
     relayed = unlinked.join(direct.withColumnRenamed("record_id", "mention"), "mention")
     return direct.unionByName(relayed.groupBy("record_id").agg(lowest))

@@ -7,6 +7,7 @@ import zlib
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -162,3 +163,19 @@ def test_a_damaged_file_is_named(spark, tmp_path, name, content):
     (tmp_path / name).write_bytes(content)
     with pytest.raises(PythonException, match=f"{name} is not a readable"):
         warc.read_records(spark, str(tmp_path)).collect()
+
+
+def test_assembly_never_shuffles_its_payloads(spark, output):
+    def bytes_shuffled():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    html = F.concat(*(F.sha2(F.format_string(f"%d {n}", "id"), 512) for n in range(160)))
+    pages = spark.range(200).select("id", F.lit("http://example.com/"), html)
+    warc.write_warc(pages.toDF("page_id", "url", "html"), output)
+    before, tables = bytes_shuffled(), spark.catalog.listTables()
+    captures = warc.resolve_revisits(warc.assemble_captures(warc.read_records(spark, output)))
+    assert captures.where(F.octet_length("response.content") == 160 * 128).count() == 200
+    assert 0 < bytes_shuffled() - before < 200 * 160 * 128 / 4
+    assert spark.catalog.listTables() == tables
