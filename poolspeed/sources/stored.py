@@ -22,11 +22,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from poolspeed.session import default_setting
 from poolspeed.sources.shared_folder import Folder
 from poolspeed.sources.tables import few_rows
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A task keeps a file open for each partition that it meets, where Spark would otherwise sort and
+# spill all its rows. Every open file buffers a row group and its dictionaries, so both are small.
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 96
+_OPEN_FILE_BUFFERS = {"parquet.block.size": 4 << 20, "parquet.dictionary.page.size": 32 << 10}
+
 
 class _Commit(NamedTuple):
     version: int = 0
@@ -194,7 +200,12 @@ class StoredTable:
         if self._schema:
             rows = rows.select(*self._schema.names).to(self._schema)
         folders = [f"write=w{uuid.uuid4().hex}"]
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self._folder.uri}/{folders[0]}")
+        writer, location = rows.write, f"{self._folder.uri}/{folders[0]}"
+        if not self.partition_by:
+            writer.parquet(location)
+            return folders
+        with default_setting(rows.sparkSession, _OPEN_FILES_SETTING, str(_OPEN_FILES)):
+            writer.options(**_OPEN_FILE_BUFFERS).partitionBy(*self.partition_by).parquet(location)
         for _ in self.partition_by:
             folders = [f"{above}/{name}" for above in folders for name in self._folder.names(above)]
         return folders
