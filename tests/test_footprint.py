@@ -1,10 +1,17 @@
 """What large results cost on their way to storage: sorts, shuffles and bytes."""
 
+from itertools import groupby
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from poolspeed.jobs import projections as jobs
 from poolspeed.plans import projections
+from poolspeed.plans.house import SCURVE
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+COUPONS = 7
 
 
 @pytest.fixture
@@ -15,6 +22,25 @@ def plain_session(spark, setting):
     return spark
 
 
+@pytest.fixture
+def pools(spark):
+    """Seasoned pools whose coupons take turns."""
+    wac = 0.04 + F.col("pool_id") % COUPONS / 200
+    terms = {"age": F.lit(40), "balance": 1e6 + F.col("pool_id"), "wac": wac}
+    return spark.range(210).toDF("pool_id").withColumns(terms)
+
+
+def files_of(stored):
+    return [pq.ParquetFile(name.removeprefix("file://")) for name in stored.inputFiles()]
+
+
+def assert_coupons_lie_together(stored):
+    assert stored.inputFiles()
+    for file in files_of(stored):
+        runs = [coupon for coupon, _ in groupby(file.read()["pool_id"].to_numpy() % COUPONS)]
+        assert len(runs) == len(set(runs))
+
+
 def steps_on_months(spark, output):
     """The executed plan of the last write of speeds, from the writer down to the months' origin."""
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
@@ -28,3 +54,7 @@ def test_behavioral_months_are_written_without_a_sort(plain_session, awkward_dir
     projections.project_behavioral(plain_session, awkward_dir, output)
     assert "Sort" not in steps_on_months(plain_session, output)
     assert plain_session.conf.get(OPEN_FILES, None) is None
+
+
+def test_speeds_of_one_coupon_are_stored_side_by_side(pools, table, output):
+    assert_coupons_lie_together(jobs.store_projection(SCURVE, pools, 3, output, table("scenarios")))
