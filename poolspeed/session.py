@@ -10,8 +10,6 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column operation slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A task holds few partitions of a table, so it can write them without sorting its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 

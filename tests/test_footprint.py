@@ -58,3 +58,10 @@ def test_behavioral_months_are_written_without_a_sort(plain_session, awkward_dir
 
 def test_speeds_of_one_coupon_are_stored_side_by_side(pools, table, output):
     assert_coupons_lie_together(jobs.store_projection(SCURVE, pools, 3, output, table("scenarios")))
+
+
+def test_a_full_pass_of_a_model_sweep_is_written_without_a_sort(spark, pools, table, output):
+    one = table("model_configs").where("model_type = 'PSA' AND param = 1").limit(1)
+    configs = one.withColumn("config_id", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(64))))
+    assert jobs.store_model_sweep(configs, pools.where("pool_id = 0"), 2, output).count() == 128
+    assert "Sort" not in steps_on_months(spark, output)
