@@ -1,11 +1,13 @@
 """What large results cost on their way to storage: sorts, shuffles and bytes."""
 
 from itertools import groupby
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from poolspeed import psa
 from poolspeed.jobs import projections as jobs
 from poolspeed.plans import projections
 from poolspeed.plans.house import SCURVE
@@ -65,3 +67,13 @@ def test_a_full_pass_of_a_model_sweep_is_written_without_a_sort(spark, pools, ta
     configs = one.withColumn("config_id", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(64))))
     assert jobs.store_model_sweep(configs, pools.where("pool_id = 0"), 2, output).count() == 128
     assert "Sort" not in steps_on_months(spark, output)
+
+
+def bytes_of(stored):
+    return sum(Path(name.removeprefix("file://")).stat().st_size for name in stored.inputFiles())
+
+
+def test_cash_flows_take_less_room_than_their_bare_amounts(pools, output):
+    stored = jobs.store_cashflows(psa(), pools, 360, output)
+    assert stored.count() == 210 * 320
+    assert bytes_of(stored) < 210 * 320 * 5 * 8
