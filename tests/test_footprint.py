@@ -77,3 +77,8 @@ def test_cash_flows_take_less_room_than_their_bare_amounts(pools, output):
     stored = jobs.store_cashflows(psa(), pools, 360, output)
     assert stored.count() == 210 * 320
     assert bytes_of(stored) < 210 * 320 * 5 * 8
+
+
+def test_a_custom_rate_model_is_written_without_a_sort(plain_session, awkward_dir, output):
+    projections.project_custom_rate_state(plain_session, awkward_dir, output)
+    assert "Sort" not in steps_on_months(plain_session, output)
