@@ -7,7 +7,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from poolspeed.functions.columns import floor_div
 
@@ -15,6 +17,8 @@ Report = Callable[[np.ndarray, np.ndarray], pd.DataFrame]
 
 _NUMPY_TYPES = {"bigint": np.int64, "double": np.float64, "boolean": np.bool_}
 _POOLS_PER_GROUP = 64
+# A group is padded with a row for each kilobyte that it takes up in the worker, within these bounds.
+_LEAST_PADDING, _MOST_PADDING = 8, 1024
 
 
 def neighbouring_pools() -> Column:
@@ -35,11 +39,18 @@ def track_latest(
     A group's state is the row greatest in ``order`` for each of its ``keys``, which must be few.
     ``before`` and ``after`` are that state as numpy records sorted by key, so the stream's columns
     must be bigint, double or boolean, and never null. Rows are reduced before the shuffle, which
-    spares one task the revisions of a hot key.
+    spares one task the revisions of a hot key. A report's columns must be numbers or booleans.
+
+    A Python worker holds on to the states of all groups that it has seen until their reports fill
+    an Arrow batch. Short reports would let these pile up, so each is padded in proportion to its
+    state, and the padding is dropped as soon as it reaches the JVM.
     """
     grouped = stream.withColumn("state_group", group)
     identity = ["state_group", *keys]
     record = np.dtype([(name, _NUMPY_TYPES[kind]) for name, kind in grouped.dtypes])
+    padded = StructType.fromDDL(f"{schema}, is_report boolean")
+    fields = [(field.name, field.type.to_pandas_dtype()) for field in to_arrow_schema(padded)]
+    padding = pd.DataFrame(np.zeros(_MOST_PADDING, fields))
 
     def as_records(columns: pa.RecordBatch | pd.DataFrame) -> np.ndarray:
         return np.asarray(np.rec.fromarrays([columns[name] for name in record.names], record))
@@ -61,9 +72,11 @@ def track_latest(
             after = latest(np.concatenate([as_records(batch), after]))
         if after.tobytes() != before.tobytes():
             state.update((after.tobytes(),))
-            yield report(before, after)
+            yield report(before, after).assign(is_report=True)
+        yield padding.iloc[: _LEAST_PADDING + after.nbytes // 1024]
 
     groups = grouped.mapInArrow(reduce_early, grouped.schema).groupBy("state_group")
-    return groups.applyInPandasWithState(
-        update, schema, "rows binary", "append", GroupStateTimeout.NoTimeout
+    reports = groups.applyInPandasWithState(
+        update, padded, "rows binary", "append", GroupStateTimeout.NoTimeout
     )
+    return reports.where("is_report").drop("is_report")

@@ -1,8 +1,10 @@
 """Streams end up where a batch would, whatever the order, the batching and the interruptions."""
 
 import datetime as dt
+import gc
 from decimal import Decimal
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from poolspeed.sources.tables import read_table, stream_table
 from poolspeed.streaming.pool_feed import BookSpeeds, StaleRequests, UpdateProjection
 from poolspeed.streaming.rate_feed import ScenarioReadiness
 from poolspeed.streaming.report_feed import SpeedAlerts
+from poolspeed.streaming.state import track_latest
 from tests.support.awkward import MONTHS, SEPTEMBER, as_arrow, awkward_tables, write_tables
 from tests.support.compare import assert_same, run_sql
 from tests.support.stops import stopped_before_commit
@@ -185,3 +188,23 @@ def test_ids_too_large_for_a_double_pass_through_the_state_unchanged(spark, tmp_
     ]
     deliver(tmp_path, "remittances", 0, reports)
     assert streams.stream_speed_alerts(spark, str(tmp_path), output).first().pool_id == huge
+
+
+def test_states_do_not_pile_up_in_a_worker(spark, tmp_path, setting):
+    def frames_held(before, after):
+        is_sampled = after["scenario_id"][0] % 100 == 99
+        held = sum(type(each) is pd.DataFrame for each in gc.get_objects()) if is_sampled else 0
+        return pd.DataFrame({"scenario_id": after["scenario_id"][:1], "held": held})
+
+    setting("spark.sql.shuffle.partitions", "1")
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    ids, found = [(1 << 60) + n for n in range(900)], []
+    deliver(tmp_path, "rate_points", 0, [(n, 0, 0.05, SEPTEMBER) for n in ids])
+    points = stream_table(spark, tmp_path, "rate_points").select("scenario_id", "t")
+    schema = "scenario_id bigint, held bigint"
+    reports = track_latest(points, points.scenario_id, ["t"], [], frames_held, schema)
+    writer = reports.writeStream.foreachBatch(lambda batch, _: found.extend(batch.collect()))
+    writer = writer.trigger(availableNow=True)
+    writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert sorted(row.scenario_id for row in found) == ids
+    assert 0 < max(row.held for row in found) < 600
