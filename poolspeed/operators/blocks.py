@@ -3,24 +3,25 @@
 A balance depends on every month before it. As rows, that is a sort and a window over pools times
 scenarios times months. Here Spark deals out the pools, each task takes them a block at a time
 through a short numpy function, and only that function's results become rows. Results per group
-are summed inside the block, then inside the task, and only then shuffled.
+are summed inside the block, then inside the task, and only then shuffled. Monthly results are far
+more than the pools behind them, so those of a group that fits one task are not shuffled at all.
 """
 
 import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from poolspeed.models.base import LOAN_TERMS
 from poolspeed.models.block import PoolBlock
-from poolspeed.operators.partitioning import cluster, spread
+from poolspeed.operators.partitioning import cluster, spread, task_count
 from poolspeed.operators.scenarios import scenario_cases
 from poolspeed.operators.sweep import TILE, sweep, tiles
 
@@ -28,6 +29,10 @@ from poolspeed.operators.sweep import TILE, sweep, tiles
 _CELLS_PER_BLOCK = 1 << 14
 # Roughly how many pool-months numpy handles in the time that Spark takes for one row.
 _CELLS_PER_ROW = 20
+# A group with more pools is shared among tasks. Any beyond the largest holds under 1/4096 of all.
+_POOLS_PER_WHOLE_GROUP, _SHARED_GROUPS = 2048, 4096
+# The types of group on whose equality Spark and Arrow agree.
+_EXACT_TYPES = ("int", "bigint", "string")
 
 
 @dataclass(frozen=True)
@@ -76,9 +81,41 @@ def measure_groups(
     def lay_out(rows: DataFrame, growth: float) -> DataFrame:
         return cluster(rows, growth, group, "pool_id")
 
-    partial = _run(pools, _Task(measure, [group], summed=True), scenarios, lay_out)
-    keys = [name for name in partial.columns if name not in measure.columns]
-    return partial.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measure.columns))
+    def lay_out_whole(rows: DataFrame, growth: float) -> DataFrame:
+        return rows.repartition(task_count(rows, growth), group, group).sortWithinPartitions(group)
+
+    def across_tasks(rows: DataFrame) -> DataFrame:
+        partial = _run(rows, task, scenarios, lay_out)
+        keys = [name for name in partial.columns if name not in measure.columns]
+        return partial.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measure.columns))
+
+    task = _Task(measure, [group], summed=True)
+    if not _suits_whole_groups(pools, group, measure, scenarios):
+        return across_tasks(pools)
+    is_large = _in_large_group(pools, group)
+    small = pools if is_large is None else pools.where(~is_large)
+    totals = _run(small, replace(task, whole_groups=True), scenarios, lay_out_whole)
+    return totals if is_large is None else across_tasks(pools.where(is_large)).unionByName(totals)
+
+
+def _suits_whole_groups(
+    pools: DataFrame, group: str, measure: Measure, scenarios: DataFrame | None
+) -> bool:
+    """Whether tasks can finish groups on their own, and spare a shuffle of many steps by it."""
+    if not measure.step or pools.isStreaming or dict(pools.dtypes).get(group) not in _EXACT_TYPES:
+        return False
+    if scenarios is None:
+        return True
+    return scenario_cases(scenarios, measure.horizon).as_json_if_few() is not None
+
+
+def _in_large_group(pools: DataFrame, group: str) -> Column | None:
+    """Whether a pool's group is too large for one task, or None if no group is."""
+    hashed = F.xxhash64(group)
+    sizes = pools.groupBy(hashed.alias("hashed")).count()
+    large = sizes.where(F.col("count") > _POOLS_PER_WHOLE_GROUP).orderBy(F.desc("count"), "hashed")
+    found = [row.hashed for row in large.take(_SHARED_GROUPS)]
+    return hashed.isin(found) if found else None
 
 
 @dataclass(frozen=True)
@@ -88,6 +125,7 @@ class _Task:
     measure: Measure
     keep: Sequence[str]
     summed: bool
+    whole_groups: bool = False
 
     def run(
         self, batches: Iterable[pa.RecordBatch], scenarios: Sequence[dict] | None
@@ -95,9 +133,9 @@ class _Task:
         paths = {None: None}
         if scenarios is not None:
             paths = {row["scenario_id"]: np.array(row["mortgage_rate"]) for row in scenarios}
-        for block in blocks_of(batches, self.measure.horizon):
-            if paths:
-                yield pa.concat_batches([self._rows(block, *path) for path in paths.items()])
+        blocks = blocks_of(batches, self.measure.horizon)
+        results = (self._under_all(block, paths) for block in blocks if paths)
+        return self._across_blocks(results) if self.whole_groups else results
 
     def run_paired(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,6 +143,29 @@ class _Task:
                 own = batch.filter(pc.equal(batch["scenario_id"], scenario_id))
                 yield from self.run([own], own.slice(0, 1).to_pylist())
 
+    def _under_all(self, block: PoolBlock, paths: dict) -> pa.RecordBatch:
+        return pa.concat_batches([self._rows(block, *path) for path in paths.items()])
+
+    def _across_blocks(self, results: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Finish the sums of sorted groups: a block's last group may go on in the next block."""
+        group, held = self.keep[0], None
+        for sums in results:
+            keys = sums[group]
+            if held is not None and held[group][:1].equals(keys[:1]):
+                continued = pc.is_in(keys, keys[:1]).to_numpy(zero_copy_only=False)
+                for name in self.measure.columns:
+                    total = sums[name].to_numpy().copy()
+                    total[continued] += held[name].to_numpy()
+                    sums = sums.set_column(sums.schema.get_field_index(name), name, pa.array(total))
+            elif held is not None:
+                yield held
+            is_last = pc.is_in(keys, keys[-1:])
+            held = sums.filter(is_last)
+            if len(held) < len(sums):
+                yield sums.filter(pc.invert(is_last))
+        if held is not None:
+            yield held
+
     def _rows(
         self, block: PoolBlock, scenario_id: int | None, rates: np.ndarray | None
     ) -> pa.RecordBatch:

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from poolspeed import psa
 from poolspeed.jobs import projections as jobs
+from poolspeed.operators import blocks
+from poolspeed.operators.tranches import tranche_cashflows
 from poolspeed.plans import projections
 from poolspeed.plans.house import SCURVE
+from tests.support.compare import assert_same
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 COUPONS = 7
@@ -82,3 +85,23 @@ def test_cash_flows_take_less_room_than_their_bare_amounts(pools, output):
 def test_a_custom_rate_model_is_written_without_a_sort(plain_session, awkward_dir, output):
     projections.project_custom_rate_state(plain_session, awkward_dir, output)
     assert "Sort" not in steps_on_months(plain_session, output)
+
+
+def test_only_large_books_shuffle_their_months(pools, table, capsys, monkeypatch):
+    def tranches():
+        return tranche_cashflows(SCURVE, books, table("scenarios"), "book_id", shares, 360)
+
+    pool_id, shares = F.col("pool_id"), {"A": 0.6, "B": 0.4}
+    book_id = F.when(pool_id < 100, 3).when(pool_id < 150, pool_id % 9)
+    books = pools.withColumn("book_id", book_id)
+    whole = tranches()
+    whole.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan[: plan.index("MapInArrow")]
+    monkeypatch.setattr(blocks, "_POOLS_PER_WHOLE_GROUP", 50)
+    mixed = tranches()
+    monkeypatch.setattr(blocks, "_EXACT_TYPES", ())
+    shuffled = tranches().toArrow()
+    assert len(shuffled["book_id"].unique()) == 10
+    assert_same(whole, shuffled, absolute=1e-6)
+    assert_same(mixed, shuffled, absolute=1e-6)
