@@ -41,7 +41,8 @@ class Measure:
 
     ``compute(block, rates)`` returns one array per name in ``columns``: a value per pool or, if
     ``step`` names a column, a row of values per pool, which that column then numbers from 0. A
-    block holds the loan terms and any further ``inputs``.
+    block holds the loan terms and any further ``inputs``. A measure of ``all_paths`` has no step:
+    it is given a row of rates per scenario, and returns for each pool a value per scenario.
     """
 
     compute: Callable[[PoolBlock, np.ndarray | None], Sequence[np.ndarray]]
@@ -49,6 +50,7 @@ class Measure:
     horizon: int
     step: str | None = None
     inputs: Sequence[str] = LOAN_TERMS
+    all_paths: bool = False
 
 
 def blocks_of(batches: Iterable[pa.RecordBatch], horizon: int) -> Iterator[PoolBlock]:
@@ -144,6 +146,8 @@ class _Task:
                 yield from self.run([own], own.slice(0, 1).to_pylist())
 
     def _under_all(self, block: PoolBlock, paths: dict) -> pa.RecordBatch:
+        if self.measure.all_paths:
+            return self._rows(block, list(paths), np.array(list(paths.values())))
         return pa.concat_batches([self._rows(block, *path) for path in paths.items()])
 
     def _across_blocks(self, results: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +171,7 @@ class _Task:
             yield held
 
     def _rows(
-        self, block: PoolBlock, scenario_id: int | None, rates: np.ndarray | None
+        self, block: PoolBlock, scenario_id: int | list[int] | None, rates: np.ndarray | None
     ) -> pa.RecordBatch:
         values = [np.asarray(value, dtype=float) for value in self.measure.compute(block, rates)]
         positions = np.arange(block.shape[0])
@@ -175,10 +179,10 @@ class _Task:
             ends = pc.run_end_encode(block.rows[self.keep[0]]).run_ends.to_numpy()
             positions = np.insert(ends[:-1], 0, 0)
             values = [np.add.reduceat(value, positions, axis=0) for value in values]
-        steps = values[0].shape[1] if self.measure.step else 1
+        steps = values[0].shape[1] if self.measure.step or self.measure.all_paths else 1
         columns = {name: block.rows[name].take(np.repeat(positions, steps)) for name in self.keep}
         if scenario_id is not None:
-            columns["scenario_id"] = np.full(values[0].size, scenario_id, dtype=np.int64)
+            columns["scenario_id"] = np.full(values[0].shape, scenario_id, dtype=np.int64).ravel()
         if self.measure.step:
             columns[self.measure.step] = np.tile(np.arange(steps), len(positions))
         columns |= {name: value.ravel() for name, value in zip(self.measure.columns, values)}

@@ -1,6 +1,7 @@
 """Value at risk by historical simulation: each past move of the market rate is applied anew."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from poolspeed.functions.columns import double_array, floor_div
 from poolspeed.functions.rules import is_fraction
-from poolspeed.models import Model, PoolBlock
+from poolspeed.models import Model, PoolBlock, RefiSCurve
 from poolspeed.operators.blocks import Measure, measure_groups
 from poolspeed.operators.cashflows import runoff
 from poolspeed.operators.tape import live_pools
@@ -41,7 +42,9 @@ def shocked_values(
     base = few_rows(pools.sparkSession, [(_UNSHOCKED, 0.0)], "scenario_id bigint, shock double")
     moves = base.union(shocks.select(F.unix_date("shock_month"), "shock"))
     path = F.transform(double_array(rates), lambda rate: rate + F.col("shock"))
-    measure = Measure(value, ["value"], len(rates), inputs=model.inputs)
+    at_once = type(model) is RefiSCurve
+    compute = partial(_values_from_maturity, model) if at_once else value
+    measure = Measure(compute, ["value"], len(rates), inputs=model.inputs, all_paths=at_once)
     scenarios, number = moves.withColumn("mortgage_rate", path), F.col("scenario_id")
     month = F.when(number != _UNSHOCKED, F.date_from_unix_date(number.cast("int")))
     values = measure_groups(live_pools(pools), group, measure, scenarios)
@@ -68,3 +71,29 @@ def value_at_risk(values: DataFrame, group: str, one_in: int = 100) -> DataFrame
         .groupBy(group, *of_group)
         .agg(F.min(loss).alias("value_at_risk"), F.avg(loss).alias("expected_shortfall"))
     )
+
+
+def _values_from_maturity(
+    curve: RefiSCurve, block: PoolBlock, paths: np.ndarray
+) -> list[np.ndarray]:
+    """Each pool's value along each of ``paths``, rolled back a month at a time for all at once.
+
+    An S-curve has no memory, so a pool's premium over its balance follows from the next month's:
+    whatever is repaid, early or not, is worth par. No month past a pool's maturity is computed.
+    """
+    longest_first = np.argsort(-block.months_left[:, 0])
+    wac, loan_month = block["wac"][longest_first], block.loan_month[longest_first]
+    owed = block.scheduled_factor[longest_first]
+    with_interest = owed * (1.0 + wac / 12.0)
+    n_running = np.count_nonzero(block.months_left, axis=0)
+    rates = np.ascontiguousarray(paths.T)
+    discount = 1.0 / (1.0 + rates / 12.0)
+    premium = np.zeros((len(wac), len(paths)))
+    for t in np.flatnonzero(n_running[:-1])[::-1]:
+        n = n_running[t]
+        running = premium[:n]
+        running *= 1.0 - curve.smm_at(wac[:n] - rates[t], loan_month[:n, t, None])
+        running += with_interest[:n, t, None]
+        running *= discount[t]
+        running -= owed[:n, t, None]
+    return [block["balance"] * (1.0 + premium[np.argsort(longest_first)])]

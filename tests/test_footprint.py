@@ -7,9 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from poolspeed import psa
+from poolspeed import CustomPath, psa
 from poolspeed.jobs import projections as jobs
-from poolspeed.operators import blocks
+from poolspeed.operators import blocks, risk
 from poolspeed.operators.tranches import tranche_cashflows
 from poolspeed.plans import projections
 from poolspeed.plans.house import SCURVE
@@ -105,3 +105,17 @@ def test_only_large_books_shuffle_their_months(pools, table, capsys, monkeypatch
     assert len(shuffled["book_id"].unique()) == 10
     assert_same(whole, shuffled, absolute=1e-6)
     assert_same(mixed, shuffled, absolute=1e-6)
+
+
+@pytest.mark.parametrize("inline_values", ["131072", "800"], ids=["inlined", "tiled"])
+def test_all_shocks_are_valued_at_once_and_as_one_by_one(table, setting, monkeypatch, inline_values):
+    def values(model):
+        shocks = risk.rate_shocks(table("market_rates"))
+        rates = [0.04 + t % 30 / 1000 for t in range(360)]
+        return risk.shocked_values(model, table("pools"), "book_id", rates, shocks)
+
+    one_by_one = values(CustomPath(SCURVE.smm_matrix, needs_scenario=True)).toArrow()
+    assert len(one_by_one["shock_month"].unique()) > 2
+    setting("spark.poolspeed.inlineValues", inline_values)
+    monkeypatch.setattr(risk, "runoff", None)
+    assert_same(values(SCURVE), one_by_one)
