@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from poolspeed import CustomPath, psa
+from poolspeed import CustomPath, Output, psa
 from poolspeed.jobs import projections as jobs
 from poolspeed.operators import blocks, risk
 from poolspeed.operators.tranches import tranche_cashflows
@@ -119,3 +119,9 @@ def test_all_shocks_are_valued_at_once_and_as_one_by_one(table, setting, monkeyp
     setting("spark.poolspeed.inlineValues", inline_values)
     monkeypatch.setattr(risk, "runoff", None)
     assert_same(values(SCURVE), one_by_one)
+
+
+def test_an_audited_run_is_stored_by_coupon_without_a_sort(plain_session, pools, table, output):
+    jobs.store_audited_run(table("model_configs"), pools, table("scenarios"), 3, output)
+    assert "Sort" not in steps_on_months(plain_session, output)
+    assert_coupons_lie_together(Output(plain_session, output).read("speeds"))
