@@ -6,16 +6,22 @@
 The weights are learned from how often each prediction came true, separately for eight
 *situations*: which of the two were right last time, and whether they agree now. All arithmetic
 is on integers, so a decoder on any machine retraces the encoder exactly.
+
+Every block has a fresh model. Its symbols are the ranks of its distinct ids, in 16 bits.
 """
 
+from itertools import pairwise
+
 import numpy as np
 
-from poolspeed.llm.kernels.ragged import bounds_of
+from poolspeed.llm.kernels.ragged import Ragged, bounds_of
 
 PRECISION_BITS = 24
 TOTAL = 1 << PRECISION_BITS
+# The tables of this many blocks fit the processor's cache.
+CACHED_BLOCKS = 16
 
-_SITUATIONS = 8
+_SITUATIONS, _OUTCOMES = 8, 4
 _PAIR_SLOTS = 2048
 _PAIR_MULTIPLIER = 1265
 # Order 0 keeps at least 1/64 of the weight, so that every id stays codable.
@@ -24,101 +30,205 @@ _MOST_FOR_CONTEXTS = TOTAL - TOTAL // 64
 _FIRST_REFRESH, _REFRESH_GROWTH = 80, 3
 
 
+def intervals(symbols: np.ndarray, alphabet_sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The start and size, out of ``TOTAL``, of every symbol in a block-by-step matrix.
+
+    An encoder knows all symbols beforehand, so it need not take them one step at a time.
+    """
+    last = _delayed(symbols)
+    first = _last_successors(last, symbols)
+    second = _last_successors(_pair_slot(_delayed(last), last), symbols)
+    first_right, second_right = first == symbols, second == symbols
+    outcomes = _outcome(first_right, second_right)
+    situations = _situation(_delayed(outcomes), first, second)
+
+    shares = _Shares(alphabet_sizes)
+    edges, counts, unit, first_weight, second_weight = np.empty((5, *symbols.shape), np.int32)
+    for begin, end in pairwise(_refreshes(symbols.shape[1])):
+        now = np.s_[:, begin:end]
+        entries = shares.first_entry[:, None] + symbols[now]
+        mixtures = shares.first_situation[:, None] + situations[now]
+        edges[now], counts[now] = shares.edges.take(entries), shares.counts.take(entries)
+        unit[now], first_weight[now], second_weight[now] = shares.mixtures.take(mixtures, axis=1)
+        if end < symbols.shape[1]:
+            shares.learn(symbols[now], situations[now], outcomes[now])
+    start = unit * edges + first_weight * (first < symbols) + second_weight * (second < symbols)
+    return start, unit * counts + first_weight * first_right + second_weight * second_right
+
+
 class MixingModel:
-    """One fresh model per block, all advanced in step so that each operation covers every block.
+    """A decoder's models, all advanced in step so that each operation covers every block.
 
-    Blocks share nothing. A block's symbols are the ranks of its distinct ids, in 16 bits, and no
-    block has more than ``steps`` of them. The tables are narrow because their cache misses are
-    most of the cost.
+    No block has more than ``steps`` symbols. Those found so far are in the step-by-block matrix
+    ``symbols``. Cache misses are much of the cost, so the tables are narrow, and a guess is kept
+    as its symbol's *edge*, the number of its first ticket, which spares looking that up.
     """
 
     def __init__(self, alphabet_sizes: list[int], steps: int):
-        blocks = np.arange(len(alphabet_sizes))
-        # Each block has a table entry per symbol, and one more that closes its tickets.
-        self._entries = np.array(alphabet_sizes) + 1
-        bounds = bounds_of(self._entries)
-        self._first_entry = bounds[:-1]
-        self._counts = np.ones(bounds[-1], np.int32)
-        self._counts[bounds[1:] - 1] = 0
-        # What last followed each symbol, then what last followed each hashed pair of symbols.
-        self._successors = np.zeros(bounds[-1] + len(blocks) * _PAIR_SLOTS, np.uint16)
-        self._first_context = np.stack([self._first_entry, bounds[-1] + blocks * _PAIR_SLOTS])
-        self._history = np.zeros((2, len(blocks)), np.uint16)
-        self._contexts = self._first_context
-        self._first_situation = blocks * _SITUATIONS
-        self._outcomes = np.zeros(len(blocks) * _SITUATIONS * 4, np.int32)
-        self._step, self._steps, self._next_refresh = 0, steps, _FIRST_REFRESH
-        self._refresh()
-        self._predict(np.zeros(len(blocks), np.uint8))
-
-    def locate(self, target: np.ndarray) -> np.ndarray:
-        """For each block, the symbol whose interval holds ``target``."""
-        guesses, weights, target = self._guesses, self._weights, target.astype(np.int32)
-        past = target - self._unit * self._edges.take(self._first_entry + guesses, mode="clip")
-        second_is_lower = guesses[1] < guesses[0]
-        past[0] -= weights[1] * second_is_lower
-        past[1] -= weights[0] * ~second_is_lower
-        np.minimum(np.maximum(past, 0, out=past), weights, out=past)
+        blocks = len(alphabet_sizes)
+        self._shares = _Shares(alphabet_sizes)
+        self.symbols = np.empty((steps, blocks), np.uint16)
+        self._situations = np.empty((steps + 1, blocks), np.uint8)
+        narrow = np.uint16 if max(alphabet_sizes) + steps < 1 << 16 else np.int32
+        # Each symbol's edge lies next to what last followed it, and then comes the next edge.
+        self._edges = np.zeros(2 * len(self._shares.counts), narrow)
+        self._after_symbol, self._ends = self._edges[1:], self._edges[2:]
+        self._after_pair = np.zeros(blocks * _PAIR_SLOTS, narrow)
+        self._first_pair = np.arange(blocks) * _PAIR_SLOTS
+        self._last = np.zeros(blocks, np.uint16)
+        self._entry, self._pair = 2 * self._shares.first_entry, self._first_pair
+        self._step, self._refreshes = 0, _refreshes(steps)[1:-1]
+        self._deal_tickets()
+        self._predict(np.zeros(blocks, np.uint8))
+
+    def advance(self, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Take each block's symbol whose interval holds ``target``; return its start and size."""
+        first, second = self._guesses
+        unit, first_weight, second_weight = self._mixture
+        self.symbols[self._step] = symbols = self._locate(target.astype(np.int32))
+        entry = self._shares.first_entry + symbols
+        entry += entry
+        edge, end = self._edges.take(entry), self._ends.take(entry)
+        self._after_symbol[self._entry] = self._after_pair[self._pair] = edge
+        self._entry, self._pair = entry, self._first_pair + _pair_slot(self._last, symbols)
+        self._last = symbols
+
+        first_right, second_right = first == edge, second == edge
+        start = unit * edge + first_weight * (first < edge) + second_weight * (second < edge)
+        size = unit * (end - edge) + first_weight * first_right + second_weight * second_right
+        self._step += 1
+        self._predict(_outcome(first_right, second_right))
+        return start, size
+
+    def _locate(self, target: np.ndarray) -> np.ndarray:
+        unit, first_weight, second_weight = self._mixture
+        first, second = unit * self._guesses[0], unit * self._guesses[1]
+        # Each guess has its weight inserted at its edge. Taking out what lies below the target
+        # leaves a place among the tickets alone, whichever guess is the lower.
+        past_first = target - first_weight
+        place = np.minimum(np.maximum(np.minimum(target, first), past_first), second)
+        np.maximum(place, np.minimum(target - second_weight, first), out=place)
+        np.maximum(place, past_first - second_weight, out=place)
         # Dividing doubles is exact at this size, and several times faster than dividing integers.
-        ticket = ((target - past[0] - past[1]) / self._unit).astype(np.int64)
+        ticket = (place / unit).astype(np.int64)
         return self._ticket_holders.take(self._first_ticket + ticket, mode="clip")
 
-    def advance(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and size, out of ``TOTAL``, of each block's next symbol; then learn from it."""
-        history = self._history
-        self._successors.put(self._contexts, symbols, mode="clip")
-        history[1] = (history[0] * _PAIR_MULTIPLIER + symbols) & (_PAIR_SLOTS - 1)
-        history[0] = symbols
-        self._contexts = self._first_context + history
-        entry = self._contexts[0]
-
-        right = self._guesses == symbols
-        below, own = self._weights * (self._guesses < symbols), self._weights * right
-        edge, end = self._edges.take(entry, mode="clip"), self._edges[1:].take(entry, mode="clip")
-        start = self._unit * edge + below[0] + below[1]
-        size = self._unit * (end - edge) + own[0] + own[1]
-
-        first_right, second_right = right.view(np.uint8)
-        outcome = first_right + second_right + second_right
-        if self._next_refresh < self._steps:
-            self._learn(entry, outcome)
-        self._predict(outcome)
-        return start, size
-
     def _predict(self, outcome: np.ndarray) -> None:
-        self._guesses = guesses = self._successors.take(self._contexts, mode="clip")
-        agreed = (guesses[0] == guesses[1]).view(np.uint8)
-        self._situation = self._first_situation + (outcome + outcome + agreed)
-        mixture = self._mixtures.take(self._situation, axis=1, mode="clip")
-        self._unit, self._weights = mixture[0], mixture[1:]
-
-    def _learn(self, entry: np.ndarray, outcome: np.ndarray) -> None:
-        np.add.at(self._counts, entry, np.int32(1))
-        np.add.at(self._outcomes, self._situation * 4 + outcome, np.int32(1))
-        self._step += 1
-        if self._step == self._next_refresh:
-            self._next_refresh *= _REFRESH_GROWTH
-            self._refresh()
+        self._guess()
+        self._situations[self._step] = situation = _situation(outcome, *self._guesses)
+        if self._step in self._refreshes:
+            self._learn()
+            self._guess()
+        mixture = self._shares.mixtures.take(self._shares.first_situation + situation, axis=1)
+        self._mixture = mixture[0], mixture[1], mixture[2]
+
+    def _guess(self) -> None:
+        self._guesses = self._after_symbol.take(self._entry), self._after_pair.take(self._pair)
+
+    def _learn(self) -> None:
+        """Count the steps since the last refresh, and move all guesses to their new edges."""
+        shares, counts = self._shares, self._shares.counts.copy()
+        symbols = self.symbols[shares.seen : self._step].T
+        situations = self._situations[shares.seen : self._step + 1].T
+        shares.learn(symbols, situations[:, :-1], outcomes=situations[:, 1:] // 2)
+        moved = np.repeat(shares.edges.astype(self._edges.dtype), counts)
+        after_symbol = Ragged(self._after_symbol[::2], bounds_of(shares.entries)).rows()
+        after_pair = self._after_pair.reshape(-1, _PAIR_SLOTS)
+        for first, *tables in zip(self._first_ticket, after_symbol, after_pair, strict=True):
+            for guesses in tables:
+                guesses[:] = moved[first:].take(guesses)
+        self._deal_tickets()
+
+    def _deal_tickets(self) -> None:
+        shares = self._shares
+        self._first_ticket = bounds_of(shares.tickets)[:-1]
+        self._edges[::2] = shares.edges
+        every_symbol = np.arange(shares.entries.max(), dtype=np.uint16)
+        symbols = np.concatenate([every_symbol[:count] for count in shares.entries.tolist()])
+        self._ticket_holders = np.repeat(symbols, shares.counts)
+
+
+class _Shares:
+    """What blocks have learned: per symbol a ticket for each occurrence, plus one, and weights."""
+
+    def __init__(self, alphabet_sizes: list[int]):
+        # Each block has a table entry per symbol, and one more that closes its tickets.
+        self.entries = np.array(alphabet_sizes) + 1
+        bounds = bounds_of(self.entries)
+        self.first_entry = bounds[:-1]
+        self.counts = np.ones(bounds[-1], np.int32)
+        self.counts[bounds[1:] - 1] = 0
+        self.first_situation = np.arange(len(alphabet_sizes)) * _SITUATIONS
+        self._outcomes = np.zeros(len(alphabet_sizes) * _SITUATIONS * _OUTCOMES, np.int32)
+        self.seen = 0
+        self._refresh()
+
+    def learn(self, symbols: np.ndarray, situations: np.ndarray, outcomes: np.ndarray) -> None:
+        """Count further steps, given as block-by-step matrices."""
+        _tally(self.counts, self.first_entry, symbols)
+        _tally(self._outcomes, self.first_situation * _OUTCOMES, situations * _OUTCOMES + outcomes)
+        self.seen += symbols.shape[1]
+        self._refresh()
 
     def _refresh(self) -> None:
-        """Give each symbol a ticket per occurrence, plus one, and each situation its weights."""
-        tickets = self._entries - 1 + self._step
-        self._first_ticket = bounds_of(tickets)[:-1]
-        increments = np.roll(self._counts, 1)
-        increments[self._first_entry[1:]] = -tickets[:-1]
-        self._edges, self._holders = np.cumsum(increments, out=increments), None
-
-        _, first_only, second_only, both = outcomes = self._outcomes.reshape(-1, 4).T
+        self.tickets = self.entries - 1 + self.seen
+        increments = np.roll(self.counts, 1)
+        increments[self.first_entry[1:]] = -self.tickets[:-1]
+        self.edges = np.cumsum(increments, out=increments)
+
+        _, first_only, second_only, both = outcomes = self._outcomes.reshape(-1, _OUTCOMES).T
         credit = 32 * np.stack([first_only, second_only], dtype=np.int64) + 16 * both + 1
         weights = _MOST_FOR_CONTEXTS * credit // (32 * outcomes.sum(axis=0) + 32)
-        unit = (TOTAL - weights.sum(axis=0)) // np.repeat(tickets, _SITUATIONS)
-        self._mixtures = np.vstack([unit, weights]).astype(np.int32, order="C")
-
-    @property
-    def _ticket_holders(self) -> np.ndarray:
-        """The symbol that holds each ticket, which only a decoder needs."""
-        if self._holders is None:
-            every_symbol = np.arange(self._entries.max(), dtype=np.uint16)
-            symbols = np.concatenate([every_symbol[:count] for count in self._entries.tolist()])
-            self._holders = np.repeat(symbols, self._counts)
-        return self._holders
+        unit = (TOTAL - weights.sum(axis=0)) // np.repeat(self.tickets, _SITUATIONS)
+        self.mixtures = np.vstack([unit, weights]).astype(np.int32, order="C")
+
+
+def _tally(counts: np.ndarray, firsts: np.ndarray, values: np.ndarray) -> None:
+    """Count each row of ``values`` into the part of ``counts`` that starts at its first."""
+    for block in range(0, len(firsts), CACHED_BLOCKS):
+        few, first = slice(block, block + CACHED_BLOCKS), firsts[block]
+        found = np.bincount((values[few] + (firsts[few, None] - first)).ravel("K"))
+        counts[first : first + len(found)] += found
+
+
+def _refreshes(steps: int) -> list[int]:
+    """The steps before which shares and weights are set, followed by ``steps``."""
+    found, step = [0], _FIRST_REFRESH
+    while step < steps:
+        found.append(step)
+        step *= _REFRESH_GROWTH
+    return [*found, steps]
+
+
+def _last_successors(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """For each step, the symbol that came when its block last had the same context, or else 0."""
+    blocks, steps = symbols.shape
+    keys = contexts.astype(np.uint32) << 16 | np.arange(steps, dtype=np.uint32)
+    keys.sort()
+    order = (keys & 0xFFFF) + np.arange(blocks)[:, None] * steps
+    keys >>= 16
+    earlier = _delayed(symbols.take(order))
+    earlier[:, 1:] *= keys[:, 1:] == keys[:, :-1]
+    found = np.empty(symbols.size, np.uint16)
+    found[order.ravel()] = earlier.ravel()
+    return found.reshape(symbols.shape)
+
+
+def _delayed(matrix: np.ndarray) -> np.ndarray:
+    """Each row's values one step later, after a 0."""
+    later = np.zeros_like(matrix)
+    later[:, 1:] = matrix[:, :-1]
+    return later
+
+
+def _pair_slot(before_last: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return (before_last * _PAIR_MULTIPLIER + last) & (_PAIR_SLOTS - 1)
+
+
+def _outcome(first_right: np.ndarray, second_right: np.ndarray) -> np.ndarray:
+    second = second_right.view(np.uint8)
+    return first_right.view(np.uint8) + second + second
+
+
+def _situation(outcome: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return outcome + outcome + (first == second).view(np.uint8)

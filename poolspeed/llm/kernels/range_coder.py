@@ -14,7 +14,13 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from poolspeed.llm.kernels.context_mixing import PRECISION_BITS, TOTAL, MixingModel
+from poolspeed.llm.kernels.context_mixing import (
+    CACHED_BLOCKS,
+    PRECISION_BITS,
+    TOTAL,
+    MixingModel,
+    intervals,
+)
 from poolspeed.llm.kernels.ragged import bounds_of
 
 MAX_BLOCK_IDS = 1 << 16
@@ -47,8 +53,7 @@ def encode_blocks(ids: np.ndarray, block_ids: int) -> list[bytes]:
         raise ValueError(f"ids must lie in [0, {MAX_ID}], at most {MAX_BLOCK_IDS} to a block")
     blocks = np.split(ids.astype("<i4", copy=False), range(block_ids, len(ids), block_ids))
     alphabets, symbols = _number_symbols(blocks, int(ids.max()))
-    model = MixingModel([len(each) for each in alphabets], len(symbols))
-    codes = _encode(model, symbols, len(blocks[-1]))
+    codes = _encode(symbols, [len(each) for each in alphabets], len(blocks[-1]))
     return [_seal(*parts) for parts in zip(blocks, alphabets, codes, strict=True)]
 
 
@@ -66,7 +71,7 @@ def decode_blocks(blocks: Sequence[bytes]) -> np.ndarray:
 
 
 def _number_symbols(blocks: list[np.ndarray], highest: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Each block's distinct ids, and a step-by-block matrix of the model's symbols."""
+    """Each block's distinct ids, and a block-by-step matrix of the model's symbols."""
     alphabets, symbol_of = [], np.zeros(highest + 1, np.uint16)
     symbols = np.zeros((len(blocks), len(blocks[0])), np.uint16)
     for block, row in zip(blocks, symbols, strict=True):
@@ -75,17 +80,27 @@ def _number_symbols(blocks: list[np.ndarray], highest: int) -> tuple[list[np.nda
         symbol_of.put(alphabet, np.arange(len(alphabet), dtype=np.uint16))
         row[: len(block)] = symbol_of.take(block)
         alphabets.append(alphabet)
-    return alphabets, _transposed(symbols)
+    return alphabets, symbols
 
 
-def _encode(model: MixingModel, symbols: np.ndarray, last_length: int) -> list[bytes]:
-    steps, blocks = symbols.shape
+def _intervals_by_step(symbols: np.ndarray, alphabet_sizes: list[int]) -> np.ndarray:
+    """For each step, the starts and the sizes of all blocks' intervals."""
+    blocks, steps = symbols.shape
+    by_step = np.empty((steps, 2, blocks), np.int32)
+    for block in range(0, blocks, CACHED_BLOCKS):
+        few = slice(block, block + CACHED_BLOCKS)
+        start, size = intervals(symbols[few], alphabet_sizes[few])
+        by_step[:, 0, few], by_step[:, 1, few] = start.T, size.T
+    return by_step
+
+
+def _encode(symbols: np.ndarray, alphabet_sizes: list[int], last_length: int) -> list[bytes]:
+    blocks, steps = symbols.shape
     low, span = np.zeros(blocks, np.int64), np.full(blocks, _FULL_RANGE)
     most_words = steps * (PRECISION_BITS + 1) // _WORD_BITS + 1
     words = np.empty(blocks * most_words, np.int64)
     next_word = np.arange(blocks)
-    for step, row in enumerate(symbols):
-        start, size = model.advance(row)
+    for step, (start, size) in enumerate(_intervals_by_step(symbols, alphabet_sizes)):
         if step >= last_length:
             start[-1], size[-1] = 0, TOTAL
         span >>= PRECISION_BITS
@@ -116,14 +131,12 @@ def _decode(model: MixingModel, codes: Sequence[bytes], lengths: np.ndarray) ->
     next_word = bounds_of([len(code) // 4 for code in codes])[:-1] + 2
     value = words[next_word - 2] << _WORD_BITS | words[next_word - 1]
     span = np.full(len(codes), _FULL_RANGE)
-    symbols = np.empty((lengths.max(), len(codes)), np.uint16)
     shortest = lengths.min()
-    for step in range(len(symbols)):
+    for step in range(lengths.max()):
         if step >= shortest:
             value[lengths <= step] = 0
         span >>= PRECISION_BITS
-        symbols[step] = found = model.locate(value // span)
-        start, size = model.advance(found)
+        start, size = model.advance(value // span)
         value -= span * start
         span *= size
         (narrow,) = (span < _LEAST_RANGE).nonzero()
@@ -131,7 +144,7 @@ def _decode(model: MixingModel, codes: Sequence[bytes], lengths: np.ndarray) ->
         value[narrow] = value[narrow] << _WORD_BITS | words.take(place, mode="clip")
         span[narrow] <<= _WORD_BITS
         next_word[narrow] = place + 1
-    return _transposed(symbols)
+    return _transposed(model.symbols)
 
 
 def _transposed(matrix: np.ndarray) -> np.ndarray:

@@ -13,7 +13,9 @@ from tokenizers import Tokenizer
 
 from poolspeed.llm import queries
 from poolspeed.llm.files import vocabulary_file
+from poolspeed.llm.kernels.context_mixing import MixingModel
 from poolspeed.llm.kernels.range_coder import MAX_ID, CorruptDataError, decode_blocks, encode_blocks
+from poolspeed.llm.kernels.words import scramble
 from poolspeed.llm.token_files import library_encoder, read_token_files, write_token_files
 from tests.llm.samples import ODD_TEXTS, TRICKY_CHARACTERS
 
@@ -84,6 +86,21 @@ def test_blocks_round_trip(length, block_ids, highest):
     assert np.array_equal(decode_blocks(encode_blocks(ids, block_ids)), ids)
 
 
+@pytest.mark.parametrize(
+    "block_ids, stored_crc32",
+    [(80, 1950182535), (81, 3312658580), (721, 2197352566), (4096, 1334572702)],
+)
+def test_whole_blocks_are_modelled_at_once_and_keep_their_bytes(
+    monkeypatch, block_ids, stored_crc32
+):
+    ids = (50_000 // (scramble(np.arange(9000) % 2500) % 2000 + 1)).astype(np.int64)
+    with monkeypatch.context() as patch:
+        patch.setattr(MixingModel, "advance", None)
+        blocks = encode_blocks(ids, block_ids)
+    assert zlib.crc32(b"".join(blocks)) == stored_crc32
+    assert np.array_equal(decode_blocks(blocks), ids)
+
+
 def test_a_block_depends_on_no_other():
     ids = np.random.default_rng(1).zipf(1.3, 5300) % 50_000
     for number, block in enumerate(encode_blocks(ids, 1000)):
