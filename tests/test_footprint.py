@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from poolspeed import CustomPath, Output, psa
 from poolspeed.jobs import projections as jobs
 from poolspeed.operators import blocks, risk
+from poolspeed.operators.cashflows import AMOUNTS, project_cashflows
 from poolspeed.operators.tranches import tranche_cashflows
 from poolspeed.plans import projections
 from poolspeed.plans.house import SCURVE
@@ -82,6 +83,23 @@ def test_cash_flows_take_less_room_than_their_bare_amounts(pools, output):
     assert bytes_of(stored) < 210 * 320 * 5 * 8
 
 
+def test_scenario_cash_flows_are_stored_exactly_in_half_their_bare_size(spark, output):
+    n = F.col("pool_id")
+    terms = {"age": n % 90, "balance": 1e6 + n * 7919.37, "wac": 0.03 + n / 12007}
+    pools = spark.range(600).toDF("pool_id").withColumns(terms)
+    paths = [(s, [0.04 + s / 400 + t / 9000 for t in range(12)]) for s in range(10)]
+    scenarios = spark.createDataFrame(paths, "scenario_id bigint, mortgage_rate array<double>")
+    key = ["pool_id", "scenario_id", "t"]
+    expected = project_cashflows(SCURVE, pools, 12, scenarios).select(*key, *AMOUNTS)
+    rows = sorted(expected.collect())
+    assert len(rows) == 600 * 10 * 12
+    returned = jobs.store_cashflows(SCURVE, pools, 12, output, scenarios)
+    for stored in (returned, Output(spark, output).read("cashflows")):
+        assert stored.dtypes == expected.dtypes
+        assert sorted(stored.collect()) == rows
+        assert 0 < bytes_of(stored) < len(rows) * 5 * 8 / 2
+
+
 def test_a_custom_rate_model_is_written_without_a_sort(plain_session, awkward_dir, output):
     projections.project_custom_rate_state(plain_session, awkward_dir, output)
     assert "Sort" not in steps_on_months(plain_session, output)
