@@ -1,5 +1,6 @@
 """What large results cost on their way to storage: sorts, shuffles and bytes."""
 
+from contextlib import ExitStack
 from itertools import groupby
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from poolspeed.operators.cashflows import AMOUNTS, project_cashflows
 from poolspeed.operators.tranches import tranche_cashflows
 from poolspeed.plans import projections
 from poolspeed.plans.house import SCURVE
+from poolspeed.session import default_setting
 from tests.support.compare import assert_same
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -62,6 +64,18 @@ def test_behavioral_months_are_written_without_a_sort(plain_session, awkward_dir
     assert plain_session.conf.get(OPEN_FILES, None) is None
 
 
+def test_a_setting_lasts_until_the_last_overlapping_write_is_done(plain_session):
+    with ExitStack() as slower:
+        with default_setting(plain_session, OPEN_FILES, "96"):
+            slower.enter_context(default_setting(plain_session, OPEN_FILES, "96"))
+        assert plain_session.conf.get(OPEN_FILES, None) == "96"
+    assert plain_session.conf.get(OPEN_FILES, None) is None
+    plain_session.conf.set(OPEN_FILES, "5")
+    with default_setting(plain_session, OPEN_FILES, "96"):
+        assert plain_session.conf.get(OPEN_FILES) == "5"
+    assert plain_session.conf.get(OPEN_FILES) == "5"
+
+
 def test_speeds_of_one_coupon_are_stored_side_by_side(pools, table, output):
     assert_coupons_lie_together(jobs.store_projection(SCURVE, pools, 3, output, table("scenarios")))
 
