book_value_at_risk: stop recomputing the S-curve for every month and shock

Symptom: Revaluing 150,000 pools under every past rate move took 137 CPU seconds, 126 of them in Python.
Evidence: The valuation stage held 129 of 140 task seconds. Its profile was mostly the S-curve, with an exponential and a power for each pool, month and shock, even where shocks or rates were equal.
Fix: A task prepares its rate paths once and values equal paths once. For seasoned pools the exponential is split into a factor per rate and one per pool, and the speed at a recurring rate is looked up. Every pool is still valued in full under every shock; unrounded rates recur less and gain less.
Effect: at 1 GB of input CPU 1736 -> 652 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 7782 -> 2823 s, shuffle 2.49 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 874 -> 874 MB; with hot keys, at 1 GB of input CPU 1483 -> 675 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -10,6 +10,7 @@ more than the pools behind them, so those of a group that fits one task are not
 import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -41,16 +42,19 @@ class Measure:
 
     ``compute(block, rates)`` returns one array per name in ``columns``: a value per pool or, if
     ``step`` names a column, a row of values per pool, which that column then numbers from 0. A
-    block holds the loan terms and any further ``inputs``. A measure of ``all_paths`` has no step:
-    it is given a row of rates per scenario, and returns for each pool a value per scenario.
+    block holds the loan terms and any further ``inputs``.
+
+    A measure with ``all_paths`` has no step. That function is given a row of rates per scenario,
+    once for all blocks; ``compute`` takes its result as ``rates``, and returns for each pool a
+    value per scenario.
     """
 
-    compute: Callable[[PoolBlock, np.ndarray | None], Sequence[np.ndarray]]
+    compute: Callable[[PoolBlock, Any], Sequence[np.ndarray]]
     columns: Sequence[str]
     horizon: int
     step: str | None = None
     inputs: Sequence[str] = LOAN_TERMS
-    all_paths: bool = False
+    all_paths: Callable[[np.ndarray], Any] | None = None
 
 
 def blocks_of(batches: Iterable[pa.RecordBatch], horizon: int) -> Iterator[PoolBlock]:
@@ -132,10 +136,14 @@ class _Task:
     def run(
         self, batches: Iterable[pa.RecordBatch], scenarios: Sequence[dict] | None
     ) -> Iterator[pa.RecordBatch]:
+        blocks = blocks_of(batches, self.measure.horizon)
+        if self.measure.all_paths and scenarios:
+            ids = [row["scenario_id"] for row in scenarios]
+            together = self.measure.all_paths(np.array([row["mortgage_rate"] for row in scenarios]))
+            return (self._rows(block, ids, together) for block in blocks)
         paths = {None: None}
         if scenarios is not None:
             paths = {row["scenario_id"]: np.array(row["mortgage_rate"]) for row in scenarios}
-        blocks = blocks_of(batches, self.measure.horizon)
         results = (self._under_all(block, paths) for block in blocks if paths)
         return self._across_blocks(results) if self.whole_groups else results
 
@@ -146,8 +154,6 @@ class _Task:
                 yield from self.run([own], own.slice(0, 1).to_pylist())
 
     def _under_all(self, block: PoolBlock, paths: dict) -> pa.RecordBatch:
-        if self.measure.all_paths:
-            return self._rows(block, list(paths), np.array(list(paths.values())))
         return pa.concat_batches([self._rows(block, *path) for path in paths.items()])
 
     def _across_blocks(self, results: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +177,7 @@ class _Task:
             yield held
 
     def _rows(
-        self, block: PoolBlock, scenario_id: int | list[int] | None, rates: np.ndarray | None
+        self, block: PoolBlock, scenario_id: int | list[int] | None, rates: Any
     ) -> pa.RecordBatch:
         values = [np.asarray(value, dtype=float) for value in self.measure.compute(block, rates)]
         positions = np.arange(block.shape[0])

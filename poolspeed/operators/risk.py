@@ -1,6 +1,6 @@
 """Value at risk by historical simulation: each past move of the market rate is applied anew."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -18,6 +18,10 @@ from poolspeed.sources.tables import few_rows
 
 # A shocked path is numbered by its month's day count, which can never be as low as this.
 _UNSHOCKED = -(1 << 40)
+# A table of speeds by rate is worth its memory if a rate occurs at least this often on average.
+_USES_PER_RATE = 16
+# A factor within exp(±300) cannot make up for another that has overflowed or underflowed.
+_SAFE_EXPONENT = 300.0
 
 
 def rate_shocks(market_rates: DataFrame) -> DataFrame:
@@ -42,7 +46,7 @@ def shocked_values(
     base = few_rows(pools.sparkSession, [(_UNSHOCKED, 0.0)], "scenario_id bigint, shock double")
     moves = base.union(shocks.select(F.unix_date("shock_month"), "shock"))
     path = F.transform(double_array(rates), lambda rate: rate + F.col("shock"))
-    at_once = type(model) is RefiSCurve
+    at_once = _RatePaths if type(model) is RefiSCurve else None
     compute = partial(_values_from_maturity, model) if at_once else value
     measure = Measure(compute, ["value"], len(rates), inputs=model.inputs, all_paths=at_once)
     scenarios, number = moves.withColumn("mortgage_rate", path), F.col("scenario_id")
@@ -73,27 +77,69 @@ def value_at_risk(values: DataFrame, group: str, one_in: int = 100) -> DataFrame
     )
 
 
+class _RatePaths:
+    """What all pools share of some rate paths. Equal paths are kept once, as are equal rates."""
+
+    def __init__(self, paths: np.ndarray):
+        paths, self.path_of = np.unique(paths, axis=0, return_inverse=True)
+        self.rates = np.unique(paths)
+        self.rate_of = np.searchsorted(self.rates, paths.T)
+        # By month and path, today's worth of that month's interest at 100% and at the market rate.
+        self.interest = np.empty((*self.rate_of.shape, 2))
+        for number, path in enumerate(paths):
+            unit = discount_factors(path) / 12.0
+            self.interest[:, number] = np.column_stack([unit, unit * path])
+
+
 def _values_from_maturity(
-    curve: RefiSCurve, block: PoolBlock, paths: np.ndarray
+    curve: RefiSCurve, block: PoolBlock, paths: _RatePaths
 ) -> list[np.ndarray]:
     """Each pool's value along each of ``paths``, rolled back a month at a time for all at once.
 
-    An S-curve has no memory, so a pool's premium over its balance follows from the next month's:
-    whatever is repaid, early or not, is worth par. No month past a pool's maturity is computed.
+    Whatever is repaid, early or not, is worth par. A pool's premium over its balance is therefore
+    this month's coupon less interest at the market rate, plus next month's premium on the share
+    that stays.
+    """
+    wac, owed, loan_month = block["wac"][:, 0], block.scheduled_factor.T, block.loan_month.T
+    earning = np.ascontiguousarray(np.stack([owed * wac, -owed], axis=1))
+    is_young = loan_month < curve.seasoning_months
+    seasoned = _seasoned_staying(curve, wac, paths)
+    premium = np.zeros((paths.rate_of.shape[1], len(wac)))
+    for t in np.flatnonzero(owed[:-1].any(axis=1))[::-1]:
+        staying = seasoned(paths.rate_of[t])
+        if len(young := is_young[t].nonzero()[0]):
+            incentive = wac[young, None] - paths.rates[paths.rate_of[t]]
+            staying[:, young] = 1.0 - curve.smm_at(incentive, loan_month[t, young, None]).T
+        premium *= staying
+        premium += paths.interest[t] @ earning[t]
+    return [block["balance"] * (1.0 + premium[paths.path_of].T)]
+
+
+def _seasoned_staying(
+    curve: RefiSCurve, wac: np.ndarray, paths: _RatePaths
+) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from positions in ``paths.rates`` to 1 - SMM, by rate and seasoned pool.
+
+    The curve's exponential is a factor per rate times a factor per pool. Where rates recur, as
+    quoted ones do, the whole result is computed once for each and then looked up.
     """
-    longest_first = np.argsort(-block.months_left[:, 0])
-    wac, loan_month = block["wac"][longest_first], block.loan_month[longest_first]
-    owed = block.scheduled_factor[longest_first]
-    with_interest = owed * (1.0 + wac / 12.0)
-    n_running = np.count_nonzero(block.months_left, axis=0)
-    rates = np.ascontiguousarray(paths.T)
-    discount = 1.0 / (1.0 + rates / 12.0)
-    premium = np.zeros((len(wac), len(paths)))
-    for t in np.flatnonzero(n_running[:-1])[::-1]:
-        n = n_running[t]
-        running = premium[:n]
-        running *= 1.0 - curve.smm_at(wac[:n] - rates[t], loan_month[:n, t, None])
-        running += with_interest[:n, t, None]
-        running *= discount[t]
-        running -= owed[:n, t, None]
-    return [block["balance"] * (1.0 + premium[np.argsort(longest_first)])]
+    rates, n_paths = paths.rates[:, None], paths.rate_of.shape[1]
+    if abs(curve.steepness) * np.ptp(rates) > _SAFE_EXPONENT:
+        return lambda at: 1.0 - curve.smm_at(wac - rates[at], np.inf)
+    with np.errstate(over="ignore"):
+        by_pool = np.exp(-curve.steepness * (wac - rates[:1] - curve.midpoint))
+
+    def staying(at: np.ndarray | slice) -> np.ndarray:
+        by_rate = np.exp(curve.steepness * (rates[at] - rates[:1]))
+        with np.errstate(all="ignore"):
+            response = 1.0 / (1.0 + by_rate.dot(by_pool))
+            cpr = curve.floor + (curve.ceiling - curve.floor) * response
+            return np.exp(np.log(1.0 - cpr) * (1.0 / 12.0))
+
+    if len(rates) * _USES_PER_RATE > paths.rate_of.size:
+        return staying
+    table = np.empty((len(rates), len(wac)))
+    for start in range(0, len(rates), n_paths):
+        part = slice(start, start + n_paths)
+        table[part] = staying(part)
+    return partial(table.take, axis=0)
